@@ -159,7 +159,6 @@ def rising_alerts(
     order: str = "seq",
     interval_seconds: int = 10,
     initial: float = 0.0,
-    flush_at_end: bool = True,
     rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK,
 ) -> DataFrame:
     """Timer alerts for values that rose and did not fall for ``interval_seconds``.
@@ -168,54 +167,84 @@ def rising_alerts(
     timer.  For each row in order a timer due at or before its clock fires
     first; then a rise sets a timer for clock + interval unless one is set, a
     fall cancels it, and an equal value or NaN does neither.  A firing clears
-    the timer.  With ``flush_at_end`` pending timers fire at their due times.
+    the timer, and timers pending at the end of input fire at their due
+    times.  Output: ``(key, fired_at, seconds)``.
+    """
+    runs = rising_timer_runs(df, key, value, clock, order, interval_seconds, initial, None, rows_per_chunk)
+    due = F.concat(F.col("fired"), F.when(F.col("pending").isNotNull(), F.array("pending")).otherwise(F.array()))
+    return runs.select(key, F.explode(due).alias("_due")).select(
+        key,
+        F.timestamp_micros(F.col("_due")).alias("fired_at"),
+        F.lit(interval_seconds).cast("int").alias("seconds"),
+    )
 
-    A fall resets the timer, so a key's rows are cut into runs that start at
-    each fall; every run is folded on its own (JVM ``aggregate``), and the
-    fall that ends a run is added to it as its last trigger.  Output:
-    ``(key, fired_at, seconds)``.
+
+def rising_timer_runs(
+    df: DataFrame,
+    key: str,
+    value: str,
+    clock: str,
+    order: str,
+    interval_seconds: int,
+    initial: float,
+    prior: DataFrame | None = None,
+    rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK,
+) -> DataFrame:
+    """Fold each run between falls: ``(key, _run, fired, pending)``.
+
+    A fall resets the timer, so a key's rows are cut into runs starting at
+    each fall; each run is folded on its own with the JVM ``aggregate``, and
+    the fall that ends a run is added to it as its final trigger.  ``fired``
+    lists due times (microseconds) that fired inside the run and ``pending``
+    the timer still set at its end (only the last run of a key can have one).
+
+    ``prior`` (``key, _p_last, _p_timer``) seeds each key with the last value
+    and pending timer left by earlier input, as a stream's state does.
     """
     rows = df.where(F.col(value).isNotNull()).select(order, key, value, clock)
+    if prior is not None:
+        rows = rows.join(prior.select(key, "_p_last", "_p_timer"), on=key, how="left")
+    else:
+        rows = rows.select("*", F.lit(None).cast("double").alias("_p_last"), F.lit(None).cast("bigint").alias("_p_timer"))
     scan = OrderedScan(rows, [key], order, rows_per_chunk)
     frame = _previous(scan, scan.rows, value)
-    prev = F.when(F.col("_has_prev"), F.col("_prev")).otherwise(F.lit(initial))
+    prev = F.when(F.col("_has_prev"), F.col("_prev")).otherwise(F.coalesce(F.col("_p_last"), F.lit(initial)))
     v = F.col(value)
     fall = v < prev
     rise = v > prev
-    frame = frame.select(*scan.part, order, clock, rise.alias("_rise"), fall.alias("_fall"))
+    frame = frame.select(*scan.part, order, clock, "_p_timer", rise.alias("_rise"), fall.alias("_fall"))
     frame = scan.carry(
         frame,
         [F.count(F.when(F.col("_fall"), 1)).alias("_sfalls")],
         lambda earlier, _: [F.sum("_sfalls").over(earlier).alias("_cfalls")],
     )
     run_id = F.coalesce(F.col("_cfalls"), F.lit(0)) + F.count(F.when(F.col("_fall"), 1)).over(scan.running())
-    frame = frame.select(key, order, F.unix_micros(F.col(clock)).alias("_clock"), "_rise", "_fall",
+    frame = frame.select(key, order, "_p_timer", F.unix_micros(F.col(clock)).alias("_clock"), "_rise", "_fall",
                          run_id.alias("_run"))
-    # A fall starts run k and also closes run k - 1 as its final trigger.
     step = F.struct(F.col(order).alias("o"), F.lit(False).alias("term"), F.col("_clock").alias("c"), F.col("_rise").alias("r"))
     term = F.struct(F.col(order).alias("o"), F.lit(True).alias("term"), F.col("_clock").alias("c"), F.lit(False).alias("r"))
     entries = frame.select(
-        key,
+        key, "_p_timer",
         F.explode(
             F.when(F.col("_fall"), F.array(F.struct(F.col("_run").alias("run"), step.alias("e")),
                                              F.struct((F.col("_run") - 1).alias("run"), term.alias("e"))))
             .otherwise(F.array(F.struct(F.col("_run").alias("run"), step.alias("e"))))
         ).alias("x"),
-    ).select(key, F.col("x.run").alias("_run"), F.col("x.e").alias("e"))
-    runs = entries.groupBy(key, "_run").agg(F.array_sort(F.collect_list("e")).alias("_steps"))
-    fired = runs.select(key, F.explode(fold_timers(F.col("_steps"), interval_seconds * 1_000_000, flush_at_end)).alias("_due"))
-    return fired.select(
-        key,
-        F.timestamp_micros(F.col("_due")).alias("fired_at"),
-        F.lit(interval_seconds).cast("int").alias("seconds"),
+    ).select(key, "_p_timer", F.col("x.run").alias("_run"), F.col("x.e").alias("e"))
+    runs = entries.groupBy(key, "_run").agg(
+        F.array_sort(F.collect_list("e")).alias("_steps"), F.first("_p_timer", ignorenulls=True).alias("_p_timer")
     )
+    pending = F.when(F.col("_run") == 0, F.col("_p_timer"))
+    folded = runs.select(key, "_run", fold_timers(F.col("_steps"), interval_seconds * 1_000_000, pending).alias("_r"))
+    return folded.select(key, "_run", F.col("_r.f").alias("fired"), F.col("_r.t").alias("pending"))
 
 
-def fold_timers(steps, interval_us: int, flush_at_end: bool, pending=None):
-    """Fold one run's steps into the due times that fire (JVM ``aggregate``).
+def fold_timers(steps, interval_us: int, pending=None):
+    """Fold one run's steps into ``(f, t)``: due times that fired, and the timer left set.
 
     ``steps`` are structs ``(o, term, c, r)`` sorted by ``o``; ``pending`` is
-    an optional due time already set when the run starts.
+    an optional due time already set when the run starts.  A ``term`` step
+    (the fall closing the run) may fire the timer and then clears it.
     """
     start = F.struct(
         (F.lit(None).cast("bigint") if pending is None else pending).alias("t"),
@@ -235,9 +264,4 @@ def fold_timers(steps, interval_us: int, flush_at_end: bool, pending=None):
         )
         return F.struct(t3.alias("t"), fired2.alias("f"), (done | e["term"]).alias("done"))
 
-    def finish(acc):
-        if flush_at_end:
-            return F.when(acc["t"].isNotNull(), F.array_append(acc["f"], acc["t"])).otherwise(acc["f"])
-        return acc["f"]
-
-    return F.aggregate(steps, start, step, finish)
+    return F.aggregate(steps, start, step, lambda acc: F.struct(acc["f"].alias("f"), acc["t"].alias("t")))

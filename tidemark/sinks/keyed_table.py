@@ -67,15 +67,25 @@ class KeyedTable:
         self._fs.create(self._p(f"_commits/{version}"), True).close()
         return True
 
-    def merge(self, updates: DataFrame, version: int) -> bool:
-        """Commit the previous version merged with ``updates`` as ``version``."""
+    def merge(self, updates: DataFrame, version: int, deletes: DataFrame | None = None) -> bool:
+        """Commit the previous version merged with ``updates`` as ``version``.
+
+        Without ``order`` an incoming row replaces the stored row of its key
+        and keys listed in ``deletes`` are removed; with ``order`` the row
+        with the largest order value per key is kept, stored or incoming.
+        """
         if version in self.versions():
             return False
         base = self.read_all(self.latest(before=version))
         if base is None:
             merged = updates
+            if deletes is not None:
+                merged = merged.join(deletes.select(*self.keys).distinct(), on=self.keys, how="left_anti")
         elif self.order is None:
-            kept = base.join(updates.select(*self.keys).distinct(), on=self.keys, how="left_anti")
+            touched = updates.select(*self.keys)
+            if deletes is not None:
+                touched = touched.unionByName(deletes.select(*self.keys))
+            kept = base.join(touched.distinct(), on=self.keys, how="left_anti")
             merged = kept.unionByName(updates.select(*base.columns))
         else:
             both = base.unionByName(updates.select(*base.columns))
