@@ -31,12 +31,14 @@ def distinct_readings(spark: SparkSession, folder: str, *columns: str) -> DataFr
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A table folder read as a stream of Parquet files named ``<name>.parquet``.
+    """A table folder read as a stream of the Parquet files named ``<name>*.parquet``.
 
-    The schema comes from the batch reader, so nothing is inferred per batch.
+    Files are taken in modification order, ``max_files_per_trigger`` per
+    micro-batch.  The schema comes from ``<name>.parquet``, so nothing is
+    inferred per batch.
     """
     schema = read_table(spark, folder, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
