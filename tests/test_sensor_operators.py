@@ -191,3 +191,40 @@ def test_chunked_scan_equals_single_chunk(spark, sf001):
     chunked = windows.classify_lateness(readings.where("timestamp is not null and temperature is not null"), rows_per_chunk=4000)
     cols = ["seq", "watermark", "status"]
     assert collect(whole.select(cols)) == collect(chunked.select(cols))
+
+
+def test_upserts_replay_without_change(spark, sample, scratch):
+    from tidemark.sinks import stores
+
+    averages = aggregates.group_avg(sample)
+    initial = spark.createDataFrame([("sensor_1", 1.0), ("retired", 2.0)], "id string, temp double")
+    first = collect_rows(stores.upsert_table(spark, averages, f"{scratch}/t", initial=initial, version=1))
+    again = collect_rows(stores.upsert_table(spark, averages, f"{scratch}/t", initial=initial, version=1))
+    assert first == again
+    assert dict(first)["retired"] == 2.0 and dict(first)["sensor_1"] == pytest.approx(38.8)
+    docs = stores.documents(aggregates.group_avg(sample, name="temperature"))
+    one = collect_rows(stores.upsert_documents(spark, docs, f"{scratch}/d", version=1))
+    assert one == collect_rows(stores.upsert_documents(spark, docs, f"{scratch}/d", version=1))
+    accepted, rejected = stores.validate_for_table(
+        spark.createDataFrame([("x" * 21, 1.0), ("ok", float("nan")), ("fine", 3.0)], "id string, temp double"))
+    assert [r.id for r in accepted.collect()] == ["fine"]
+    assert sorted(r.reason for r in rejected.collect()) == ["key longer than 20", "value not finite"]
+
+
+def collect_rows(df):
+    return sorted(tuple(r) for r in df.collect())
+
+
+def test_random_walk_is_repeatable_and_chunk_independent(spark):
+    from helpers import collect
+
+    from tidemark.sources.generator import random_walk
+
+    whole = random_walk(spark, n_keys=3, n_ticks=400, seed=7, rows_per_chunk=None)
+    chunked = random_walk(spark, n_keys=3, n_ticks=400, seed=7, rows_per_chunk=100)
+    assert collect(whole) == collect(chunked)
+    first = {r.id: r.temperature for r in whole.where("timestamp = 0").collect()}
+    assert set(first) == {"sensor_1", "sensor_2", "sensor_3"}
+    assert all(-10 < v < 60 for v in first.values())
+    steps = whole.groupBy("id").count().collect()
+    assert all(r["count"] == 400 for r in steps)

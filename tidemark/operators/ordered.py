@@ -24,6 +24,18 @@ CHUNK = "_chunk"
 DEFAULT_ROWS_PER_CHUNK = 2_000_000
 
 
+# Bytes per row assumed when comparing the optimizer's size estimate with a chunk.
+BYTES_PER_ROW = 128
+
+
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate of ``df`` in bytes (no job is run)."""
+    try:
+        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        return None
+
+
 def seq_chunking(df: DataFrame, order: str, rows_per_chunk: int | None) -> tuple[int, int] | None:
     """Chunk origin and width in ``order`` units, or None for a single chunk.
 
@@ -33,6 +45,11 @@ def seq_chunking(df: DataFrame, order: str, rows_per_chunk: int | None) -> tuple
     """
     if rows_per_chunk is None:
         return None
+    estimate = estimated_bytes(df)
+    if estimate is not None and estimate < rows_per_chunk * BYTES_PER_ROW:
+        # Far below one chunk: skip the statistics job.  Chunk bounds only
+        # balance the work; any bounds give the same result.
+        return None
     stats = df.agg(
         F.count(F.col(order)).alias("n"), F.min(order).alias("lo"), F.max(order).alias("hi")
     ).first()
@@ -68,22 +85,31 @@ class OrderedScan:
         chunk_by = chunk_by or order
         self.chunking = seq_chunking(df, chunk_by, rows_per_chunk) if chunking == "auto" else chunking
         if self.chunking is None:
-            chunk = F.lit(0).cast("bigint")
+            # One chunk: partition by the keys alone, so the de-duplication and
+            # the window below reuse that single shuffle.
+            self.part = list(self.keys)
+            if self.keys:
+                spread = df.repartition(*[F.col(c) for c in self.keys])
+            else:
+                spread = df
+            self.rows = spread.dropDuplicates([*self.part, order])
         else:
             lo, width = self.chunking
             chunk = F.floor((F.col(chunk_by) - F.lit(lo)) / F.lit(width)).cast("bigint")
-        self.part = [*self.keys, CHUNK]
-        self.rows = (
-            df.withColumn(CHUNK, chunk)
-            .repartition(*[F.col(c) for c in self.part])
-            .dropDuplicates([*self.part, order])
-        )
+            self.part = [*self.keys, CHUNK]
+            self.rows = (
+                df.withColumn(CHUNK, chunk)
+                .repartition(*[F.col(c) for c in self.part])
+                .dropDuplicates([*self.part, order])
+            )
 
     @property
     def chunked(self) -> bool:
         return self.chunking is not None
 
     def window(self) -> WindowSpec:
+        if not self.part:
+            return Window.orderBy(self.order)
         return Window.partitionBy(*self.part).orderBy(self.order)
 
     def running(self) -> WindowSpec:
@@ -102,18 +128,17 @@ class OrderedScan:
         earlier chunks of the key and ``previous`` orders them for ``lag``.
         The carry columns are null for a key's first chunk.
         """
-        summaries = frame.groupBy(*self.part).agg(*summary)
+        part = [*self.keys, CHUNK]
+        source = frame if self.chunked else frame.withColumn(CHUNK, F.lit(0).cast("bigint"))
+        summaries = source.groupBy(*part).agg(*summary)
         by_chunk = Window.partitionBy(*self.keys).orderBy(CHUNK) if self.keys else Window.orderBy(CHUNK)
         earlier = by_chunk.rowsBetween(Window.unboundedPreceding, -1)
-        carry = summaries.select(*self.part, *combine(earlier, by_chunk))
+        carry = summaries.select(*part, *combine(earlier, by_chunk))
         if not self.chunked:
-            nulls = [
-                F.lit(None).cast(f.dataType).alias(f.name)
-                for f in carry.schema.fields
-                if f.name not in self.part
-            ]
+            # Only the carry's schema is used: a single chunk has nothing before it.
+            nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in carry.schema.fields if f.name not in part]
             return frame.select("*", *nulls)
-        return frame.join(carry, on=self.part, how="left")
+        return frame.join(carry, on=part, how="left")
 
 
 def distinct_rows(df: DataFrame, order: str = "seq") -> DataFrame:

@@ -76,7 +76,6 @@ def topic_average_upsert(spark: SparkSession, folder: str) -> DataFrame:
     accepted, rejected = stores.validate_for_table(averages)
     rejected.write.mode("overwrite").parquet(f"{path}/_rejected")
     initial = read_table(spark, folder, "temp_store")
-    stores.upsert_table(spark, accepted, f"{path}/table", initial=initial, version=1)
     return stores.upsert_table(spark, accepted, f"{path}/table", initial=initial, version=1)
 
 

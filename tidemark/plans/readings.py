@@ -109,11 +109,12 @@ AVERAGE_AGGREGATE_FUNCTION_SQL = AVERAGE_PER_SENSOR_SQL.replace("AS temp", "AS a
 
 
 def average_document_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Upsert one document per sensor (its average) into an index; replaying changes nothing."""
+    """Upsert one document per sensor (its average) into an index keyed by sensor id.
+
+    The index commits a version per run id, so replaying a run changes nothing.
+    """
     docs = stores.documents(aggregates.group_avg(_readings(spark, folder), name="temperature"))
-    path = work_dir(spark, "document_index")
-    stores.upsert_documents(spark, docs, path, version=1)
-    return stores.upsert_documents(spark, docs, path, version=1)
+    return stores.upsert_documents(spark, docs, work_dir(spark, "document_index"), version=1)
 
 
 AVERAGE_DOCUMENT_UPSERT_SQL = """
@@ -131,7 +132,6 @@ def average_table_upsert(spark: SparkSession, folder: str) -> DataFrame:
     path = work_dir(spark, "average_table")
     rejected.write.mode("overwrite").parquet(f"{path}/_quarantine")
     initial = read_table(spark, folder, "temp_store")
-    stores.upsert_table(spark, accepted, f"{path}/table", initial=initial, version=1)
     return stores.upsert_table(spark, accepted, f"{path}/table", initial=initial, version=1)
 
 

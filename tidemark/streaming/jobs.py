@@ -149,7 +149,7 @@ def stream_rising_alerts(spark: SparkSession, folder: str, work: str | None = No
             seed = None if prior is None else prior.select(
                 "id", F.col("last_value").alias("_p_last"), F.col("timer").alias("_p_timer"))
             runs = state.rising_timer_runs(rows, "id", "temperature", "clock", "seq", interval_seconds, 0.0, seed,
-                                           rows_per_chunk=None)
+                                           rows_per_chunk=None).persist()
             last_run = runs.groupBy("id").agg(F.max("_run").alias("_last"))
             pending = runs.join(last_run, "id").where(F.col("_run") == F.col("_last")).select("id", "pending")
             newest = rows.groupBy("id").agg(F.max("seq").alias("last_seq"), F.max_by("temperature", "seq").alias("last_value"),
@@ -158,7 +158,11 @@ def stream_rising_alerts(spark: SparkSession, folder: str, work: str | None = No
                                                                  F.col("pending").alias("timer"))
             if prior is not None:
                 updated = prior.join(updated.select("id"), "id", "left_anti").unionByName(updated)
-            now = updated.agg(F.max("key_clock")).first()[0]
+            # The stream's clock: the largest arrival time seen, in this batch or before.
+            now = rows.agg(F.max(F.unix_micros("clock"))).first()[0]
+            if prior is not None:
+                before = prior.agg(F.max("key_clock")).first()[0]
+                now = before if now is None else (now if before is None else max(now, before))
             fired_now = runs.select("id", F.explode("fired").alias("_due"))
             due = updated.where(F.col("timer").isNotNull() & (F.col("timer") <= F.lit(now))).select(
                 "id", F.col("timer").alias("_due"))
@@ -167,6 +171,7 @@ def stream_rising_alerts(spark: SparkSession, folder: str, work: str | None = No
             fired_out.write(out, batch_id)
             cleared = updated.withColumn("timer", F.when(F.col("timer") <= F.lit(now), None).otherwise(F.col("timer")))
             keyed.commit(cleared, batch_id)
+            runs.unpersist()
         finally:
             rows.unpersist()
 
