@@ -194,7 +194,9 @@ def rising_timer_runs(
 
     A fall resets the timer, so a key's rows are cut into runs starting at
     each fall; each run is folded on its own with the JVM ``aggregate``, and
-    the fall that ends a run is added to it as its final trigger.  ``fired``
+    the fall that ends a run is added to it as its final trigger.  Inside a
+    run, the readings between two rises are merged into one step first, so
+    a run's fold holds its rises, not all its readings.  ``fired``
     lists due times (microseconds) that fired inside the run and ``pending``
     the timer still set at its end (only the last run of a key can have one).
 
@@ -210,27 +212,35 @@ def rising_timer_runs(
     frame = _previous(scan, scan.rows, value)
     prev = F.when(F.col("_has_prev"), F.col("_prev")).otherwise(F.coalesce(F.col("_p_last"), F.lit(initial)))
     v = F.col(value)
-    fall = v < prev
-    rise = v > prev
+    # NaN compares false both ways (Spark would order it above every number).
+    comparable = ~F.isnan(v) & ~F.isnan(prev)
+    fall = comparable & (v < prev)
+    rise = comparable & (v > prev)
     frame = frame.select(*scan.part, order, clock, "_p_timer", rise.alias("_rise"), fall.alias("_fall"))
     frame = scan.carry(
         frame,
-        [F.count(F.when(F.col("_fall"), 1)).alias("_sfalls")],
-        lambda earlier, _: [F.sum("_sfalls").over(earlier).alias("_cfalls")],
+        [F.count(F.when(F.col("_fall"), 1)).alias("_sfalls"), F.count(F.when(F.col("_rise"), 1)).alias("_srises")],
+        lambda earlier, _: [F.sum("_sfalls").over(earlier).alias("_cfalls"),
+                            F.sum("_srises").over(earlier).alias("_crises")],
     )
-    run_id = F.coalesce(F.col("_cfalls"), F.lit(0)) + F.count(F.when(F.col("_fall"), 1)).over(scan.running())
+    running = scan.running()
+    run_id = F.coalesce(F.col("_cfalls"), F.lit(0)) + F.count(F.when(F.col("_fall"), 1)).over(running)
+    rises = F.coalesce(F.col("_crises"), F.lit(0)) + F.count(F.when(F.col("_rise"), 1)).over(running)
     frame = frame.select(key, order, "_p_timer", F.unix_micros(F.col(clock)).alias("_clock"), "_rise", "_fall",
-                         run_id.alias("_run"))
-    step = F.struct(F.col(order).alias("o"), F.lit(False).alias("term"), F.col("_clock").alias("c"), F.col("_rise").alias("r"))
-    term = F.struct(F.col(order).alias("o"), F.lit(True).alias("term"), F.col("_clock").alias("c"), F.lit(False).alias("r"))
-    entries = frame.select(
-        key, "_p_timer",
-        F.explode(
-            F.when(F.col("_fall"), F.array(F.struct(F.col("_run").alias("run"), step.alias("e")),
-                                             F.struct((F.col("_run") - 1).alias("run"), term.alias("e"))))
-            .otherwise(F.array(F.struct(F.col("_run").alias("run"), step.alias("e"))))
-        ).alias("x"),
-    ).select(key, "_p_timer", F.col("x.run").alias("_run"), F.col("x.e").alias("e"))
+                         run_id.alias("_run"), rises.alias("_rises"))
+    # Between two rises nothing can set a timer, so such a stretch can only fire a
+    # pending timer, which it does iff its largest clock reaches the due time:
+    # it folds as one step.  A fall also closes the previous run as its trigger.
+    quiet = frame.where(~F.col("_rise")).groupBy(key, "_run", "_rises").agg(
+        F.min(order).alias("o"), F.max("_clock").alias("c"), F.first("_p_timer", ignorenulls=True).alias("_p_timer"))
+    quiet = quiet.select(key, "_p_timer", "_run", F.struct("o", F.lit(False).alias("term"), "c", F.lit(False).alias("r")).alias("e"))
+    loud = frame.where(F.col("_rise")).select(
+        key, "_p_timer", "_run",
+        F.struct(F.col(order).alias("o"), F.lit(False).alias("term"), F.col("_clock").alias("c"), F.lit(True).alias("r")).alias("e"))
+    closing = frame.where(F.col("_fall")).select(
+        key, "_p_timer", (F.col("_run") - 1).alias("_run"),
+        F.struct(F.col(order).alias("o"), F.lit(True).alias("term"), F.col("_clock").alias("c"), F.lit(False).alias("r")).alias("e"))
+    entries = quiet.unionByName(loud).unionByName(closing)
     runs = entries.groupBy(key, "_run").agg(
         F.array_sort(F.collect_list("e")).alias("_steps"), F.first("_p_timer", ignorenulls=True).alias("_p_timer")
     )
