@@ -121,3 +121,18 @@ def test_replayed_batch_is_not_repeated(spark, staged, small, tmp_path):
             os.remove(f"{work}/_checkpoint/commits/{name}")
     again = jobs.stream_jump_alerts(spark, live, work=work, max_files_per_trigger=1)
     assert collect(again) == before
+
+
+def test_keyed_process_stream_equals_batch(spark, staged, small, tmp_path):
+    from tidemark.operators import udf
+
+    schema = "seq bigint, id string, previous double, current double"
+
+    def job(spark, folder, work, max_files_per_trigger):
+        return jobs.keyed_process_stream(spark, folder, udf.SeededJumps(10.0), schema, work=work,
+                                         max_files_per_trigger=max_files_per_trigger,
+                                         where="temperature IS NOT NULL")
+
+    got, _, _ = run_in_two_sessions(job, spark, staged, "readings", tmp_path)
+    expected = readings.keyed_process_user_logic(spark, small)
+    assert collect(got) == collect(expected)

@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 import json
 import math
+import pickle
 from typing import Any
 
 import numpy as np
@@ -253,37 +254,65 @@ class KeyedProcess:
         return ()
 
 
-def keyed_process(df: DataFrame, key: str, order: str, process: KeyedProcess, out_schema: str) -> DataFrame:
+def keyed_process(
+    df: DataFrame,
+    key: str,
+    order: str,
+    process: KeyedProcess,
+    out_schema: str,
+    prior: DataFrame | None = None,
+    with_state: bool = False,
+) -> DataFrame:
     """Run ``process`` over each key's rows in ``order`` (batch form).
 
     Rows are hash partitioned by key and sorted within partitions, then
     streamed through the user logic batch by batch; only per-key state is
     held, never a whole group.
+
+    ``prior`` (``key, _state`` as pickled bytes) resumes keys from earlier
+    input.  With ``with_state`` the result also carries, per key, one row
+    with ``_state`` set to the state after its last row and the output
+    columns null; output rows have a null ``_state``.
     """
     columns = df.columns
     out_cols = [f.strip().split()[0] for f in out_schema.split(",")]
+    schema = f"{out_schema}, _state_key string, _state binary" if with_state else out_schema
+    key_pos = columns.index(key)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, state = None, None
+        current, state, seen = None, None, False
         out: list[tuple] = []
+        blank = (None,) * len(out_cols)
+
+        def finish():
+            out.extend(tuple(r) + ((None, None) if with_state else ()) for r in process.close(state, current))
+            if with_state:
+                out.append(blank + (current, pickle.dumps(state)))
+
         for pdf in batches:
-            for row in pdf[columns].itertuples(index=False):
-                k = getattr(row, key)
-                if state is None or k != current:
-                    if state is not None:
-                        out.extend(process.close(state, current))
-                    current, state = k, process.open()
-                out.extend(process.process(state, row))
+            saved = pdf["_prior"] if "_prior" in pdf.columns else None
+            for i, row in enumerate(pdf[columns].itertuples(index=False)):
+                k = row[key_pos]
+                if not seen or k != current:
+                    if seen:
+                        finish()
+                    blob = None if saved is None else saved.iloc[i]
+                    current, state, seen = k, (pickle.loads(blob) if blob is not None else process.open()), True
+                out.extend(tuple(r) + ((None, None) if with_state else ()) for r in process.process(state, row))
             if out:
-                yield pd.DataFrame(out, columns=out_cols)
+                yield pd.DataFrame(out, columns=out_cols + (["_state_key", "_state"] if with_state else []))
                 out = []
-        if state is not None:
-            out.extend(process.close(state, current))
+        if seen:
+            finish()
         if out:
-            yield pd.DataFrame(out, columns=out_cols)
-
-    ordered = df.repartition(F.col(key)).sortWithinPartitions(key, order)
-    return ordered.mapInPandas(run, out_schema)
+            yield pd.DataFrame(out, columns=out_cols + (["_state_key", "_state"] if with_state else []))
+
+    rows = df
+    if prior is not None:
+        rows = rows.join(prior.select(F.col(key), F.col("_state").alias("_prior")), on=key, how="left")
+        rows = rows.select(*columns, "_prior")
+    ordered = rows.repartition(F.col(key)).sortWithinPartitions(key, order)
+    return ordered.mapInPandas(run, schema)
 
 
 class SeededJumps(KeyedProcess):

@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import aggregates, cdc, ranking, state, transforms, windows
+from tidemark.operators import aggregates, cdc, ranking, state, transforms, udf, windows
 from tidemark.session import configure, work_dir
 from tidemark.sinks import stores
 from tidemark.sinks.files import resumable_sink
@@ -269,7 +269,10 @@ def stream_windowed_min_last(spark: SparkSession, folder: str, work: str | None
     """
     work = _prepare(spark, "window_stream", work)
     seen = KeyedTable(spark, f"{work}/_seen", ["id"])
-    result = KeyedTable(spark, f"{work}/windows", ["id", "_ws"])
+    # Windows are bucketed by 15-minute slice of their start, so a batch rewrites
+    # only the slices its readings fall in, not every window seen so far.
+    result = KeyedTable(spark, f"{work}/windows", ["id", "_ws"], buckets=64,
+                        bucket_by=F.pmod(F.floor(F.col("_ws") / 900), F.lit(64)))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         prior_seen = seen.read(seen.latest(before=batch_id))
@@ -371,3 +374,50 @@ def stream_cdc_keyed_table(spark: SparkSession, folder: str, work: str | None =
     if live is None:
         return spark.createDataFrame([], table.schema)
     return live.drop("_pos")
+
+
+def keyed_process_stream(
+    spark: SparkSession,
+    folder: str,
+    process: udf.KeyedProcess,
+    out_schema: str,
+    table: str = "readings",
+    key: str = "id",
+    order: str = "seq",
+    work: str | None = None,
+    max_files_per_trigger: int | None = None,
+    where: str | None = None,
+) -> DataFrame:
+    """Run user logic over each key's rows in order on a stream of ``table``.
+
+    ``where`` (SQL text, optional) keeps only matching rows, e.g. to leave
+    out null values, which pandas would not tell apart from NaN.
+
+    Per-key state (pickled) is kept in a keyed table between batches, so a
+    restart resumes every key where it stopped.  Each key's rows must
+    arrive in ``order`` across batches; rows at or below the key's last
+    processed ``order`` are skipped as repeats.
+    """
+    work = _prepare(spark, "keyed_process", work)
+    out = BatchFolder(spark, f"{work}/out")
+    saved = KeyedTable(spark, f"{work}/_state", [key])
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        prior = saved.read(saved.latest(before=batch_id))
+        rows = batch.dropDuplicates([order])
+        if where:
+            rows = rows.where(where)
+        if prior is not None:
+            rows = rows.join(prior.select(key, "last_seq"), key, "left").where(
+                F.col("last_seq").isNull() | (F.col(order) > F.col("last_seq"))).drop("last_seq")
+        result = udf.keyed_process(rows, key, order, process, out_schema, prior=prior, with_state=True).persist()
+        try:
+            out.write(result.where(F.col("_state").isNull()).drop("_state_key", "_state"), batch_id)
+            states = result.where(F.col("_state").isNotNull()).select(F.col("_state_key").alias(key), "_state")
+            marks = rows.groupBy(key).agg(F.max(order).alias("last_seq"))
+            saved.merge(states.join(marks, key), batch_id)
+        finally:
+            result.unpersist()
+
+    _run(spark, folder, table, work, handle, max_files_per_trigger, "keyed_process")
+    return out.read(out_schema)
