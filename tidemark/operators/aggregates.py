@@ -80,7 +80,7 @@ def group_avg(df: DataFrame, key: str = "id", value: str = "temperature", order:
     The exact-copy removal shuffles on (key, order), which spreads a hot key;
     the average then aggregates partially before the small shuffle on key.
     """
-    rows = df.where(F.col(value).isNotNull()).select(key, order, value).dropDuplicates([key, order])
+    rows = df.where(F.col(value).isNotNull()).select(key, order, value).distinct()
     return rows.groupBy(key).agg(exact_average(F.col(value)).alias(name))
 
 

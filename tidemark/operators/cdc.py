@@ -37,7 +37,7 @@ def _valid(env: Column, value: Column) -> Column:
 
 def cdc_split(records: DataFrame, seq: str = "seq", topic: str = "topic", value: str = "value") -> DataFrame:
     """Parse every non-tombstone record once (copies share ``seq``) and flag validity."""
-    rows = records.where(F.col(value).isNotNull()).dropDuplicates([seq])
+    rows = records.where(F.col(value).isNotNull()).select(seq, topic, value).distinct()
     env = _envelope(F.col(value))
     return rows.select(seq, topic, value, env.alias("_env")).withColumn("_ok", _valid(F.col("_env"), F.col(value)))
 
@@ -145,28 +145,49 @@ def cdc_initial(
     return snap.unionByName(cdc_from_offset(changes, offset).select(*DECODED))
 
 
-def _image_map(image: Column) -> Column:
-    m = F.from_json(image, "map<string,variant>")
-    m = F.map_filter(m, lambda k, v: ~F.is_variant_null(v))
-    return F.coalesce(m, F.create_map().cast("map<string,variant>"))
+def _quoted(text: Column) -> Column:
+    """A string as a JSON string literal."""
+    return F.regexp_extract(F.to_json(F.array(text)), r"^\[(.*)\]$", 1)
+
+
+def image_json(image: Column) -> Column:
+    """An image as JSON object text without its null columns; ``{}`` when absent.
+
+    Value types come from parsing the image as variants; numbers keep the
+    captured text (a variant would print ``30.0`` as ``30``), strings are
+    re-quoted and nested values re-serialised.
+    """
+    texts = F.from_json(image, "map<string,string>")
+    values = F.map_filter(F.from_json(image, "map<string,variant>"), lambda k, v: ~F.is_variant_null(v))
+
+    def entry(e):
+        printed = F.to_json(e["value"])
+        # A JSON number is the only value whose text starts with a sign or a digit.
+        number = F.regexp_like(printed, F.lit("^[-0-9]"))
+        text = F.when(number, F.element_at(texts, e["key"])).otherwise(printed)
+        return F.concat(_quoted(e["key"]), F.lit(":"), text)
+
+    body = F.concat(F.lit("{"), F.array_join(F.transform(F.map_entries(values), entry), ","), F.lit("}"))
+    return F.coalesce(body, F.lit("{}"))
 
 
 def cdc_to_json(changes: DataFrame) -> DataFrame:
     """One JSON text per change: ``db``, ``tableName``, ``before``, ``after``, ``op``.
 
-    Works for any table: images are read as maps of variants, which keep
-    numbers as numbers.  A missing image is ``{}``, null columns are left out
-    and ``op`` is spelled out (READ, CREATE, UPDATE, DELETE).
+    Works for any table schema (see :func:`image_json`).  A missing image is
+    ``{}``, null columns are left out and ``op`` is spelled out (READ, CREATE,
+    UPDATE, DELETE).
     """
     op_name = F.create_map(*[x for k, v in OP_NAMES.items() for x in (F.lit(k), F.lit(v))])[F.col("op")]
-    doc = F.struct(
-        F.col("db").alias("db"),
-        F.col("table_name").alias("tableName"),
-        _image_map(F.col("before")).alias("before"),
-        _image_map(F.col("after")).alias("after"),
-        op_name.alias("op"),
+    doc = F.concat(
+        F.lit('{"db":'), _quoted(F.col("db")),
+        F.lit(',"tableName":'), _quoted(F.col("table_name")),
+        F.lit(',"before":'), image_json(F.col("before")),
+        F.lit(',"after":'), image_json(F.col("after")),
+        F.lit(',"op":'), _quoted(op_name),
+        F.lit("}"),
     )
-    return changes.select("seq", F.to_json(doc).alias("json"))
+    return changes.select("seq", doc.alias("json"))
 
 
 @dataclass(frozen=True)

@@ -92,7 +92,7 @@ class OrderedScan:
                 spread = df.repartition(*[F.col(c) for c in self.keys])
             else:
                 spread = df
-            self.rows = spread.dropDuplicates([*self.part, order])
+            self.rows = spread.distinct()
         else:
             lo, width = self.chunking
             chunk = F.floor((F.col(chunk_by) - F.lit(lo)) / F.lit(width)).cast("bigint")
@@ -100,7 +100,7 @@ class OrderedScan:
             self.rows = (
                 df.withColumn(CHUNK, chunk)
                 .repartition(*[F.col(c) for c in self.part])
-                .dropDuplicates([*self.part, order])
+                .distinct()
             )
 
     @property
@@ -141,6 +141,11 @@ class OrderedScan:
         return frame.join(carry, on=part, how="left")
 
 
-def distinct_rows(df: DataFrame, order: str = "seq") -> DataFrame:
-    """Drop exact copies, which share ``order``; other rows are kept."""
-    return df.dropDuplicates([order])
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """Drop exact copies.
+
+    Rows sharing an arrival position are equal, so ``distinct`` over the
+    needed columns removes them; it plans as a hash aggregate with a
+    map-side combine, where ``dropDuplicates`` on strings sorts.
+    """
+    return df.distinct()

@@ -79,6 +79,18 @@ def topic_average_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return stores.upsert_table(spark, accepted, f"{path}/table", initial=initial, version=1)
 
 
+TOPIC_AVERAGE_UPSERT_SQL = """
+WITH p AS (""" + PARSE_SENSOR_MESSAGES_SQL + """),
+a AS (SELECT id, CASE WHEN bool_or(temperature::VARCHAR ILIKE '%nan') THEN 'NaN'::DOUBLE ELSE avg(temperature) END AS temp
+      FROM p GROUP BY id),
+ok AS (SELECT id, temp FROM a
+       WHERE length(id) <= 20 AND NOT (temp::VARCHAR ILIKE '%nan') AND NOT (temp::VARCHAR ILIKE '%inf%'))
+SELECT id, temp FROM ok
+UNION ALL
+SELECT id, temp FROM temp_store WHERE id NOT IN (SELECT id FROM ok)
+"""
+
+
 def topic_window_min_lateness(
     spark: SparkSession,
     folder: str,

@@ -44,6 +44,16 @@ def rolling_min_record(spark: SparkSession, folder: str) -> DataFrame:
     return aggregates.rolling_min_by(_readings(spark, folder))
 
 
+ROLLING_MIN_RECORD_SQL = """
+WITH r AS (SELECT seq, id, "timestamp", temperature FROM readings WHERE temperature IS NOT NULL QUALIFY row_number() OVER (PARTITION BY seq) = 1),
+m AS (SELECT seq, id,
+             min(struct_pack(n := (temperature::VARCHAR ILIKE '%nan'), t := temperature, s := seq, ts := "timestamp")) OVER (
+               PARTITION BY id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS best
+      FROM r)
+SELECT seq, id, best.s AS min_seq, best.ts AS min_timestamp, best.t AS min_temperature FROM m
+"""
+
+
 def average_per_sensor(spark: SparkSession, folder: str) -> DataFrame:
     """Average temperature per sensor over all its readings."""
     return aggregates.group_avg(_readings(spark, folder))
@@ -94,7 +104,7 @@ def average_aggregate_function(spark: SparkSession, folder: str, name: str = "av
     Partial accumulators are built per sensor and chunk of arrival order,
     then merged per sensor, so a hot sensor is accumulated in parallel.
     """
-    rows = distinct_readings(spark, folder, "id", "temperature").where(F.col("temperature").isNotNull())
+    rows = distinct_readings(spark, folder, "id", "temperature", where=F.col("temperature").isNotNull())
     configure(spark)
     udf.average_function().register(spark, name)
     udf.chunked(rows, "seq").createOrReplaceTempView("readings_for_average")
@@ -135,12 +145,29 @@ def average_table_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return stores.upsert_table(spark, accepted, f"{path}/table", initial=initial, version=1)
 
 
+AVERAGE_TABLE_UPSERT_SQL = """
+WITH a AS (""" + AVERAGE_PER_SENSOR_SQL + """),
+ok AS (SELECT id, temp FROM a
+       WHERE length(id) <= 20 AND NOT (temp::VARCHAR ILIKE '%nan') AND NOT (temp::VARCHAR ILIKE '%inf%'))
+SELECT id, temp FROM ok
+UNION ALL
+SELECT id, temp FROM temp_store WHERE id NOT IN (SELECT id FROM ok)
+"""
+
+
 def latest_temperature_hash(spark: SparkSession, folder: str, name: str = "sensor_temp") -> DataFrame:
     """Hash ``name``: per sensor id, the temperature text of its last reading."""
     contents = stores.last_write_per_field(_readings(spark, folder), name)
     return stores.write_hash(spark, contents, work_dir(spark, "hash"))
 
 
+LATEST_TEMPERATURE_HASH_SQL = """
+SELECT 'sensor_temp' AS name, id AS field,
+       arg_max(CASE WHEN (temperature::VARCHAR ILIKE '%nan') THEN 'NaN' ELSE temperature::VARCHAR END, seq) AS value
+FROM readings WHERE temperature IS NOT NULL GROUP BY id
+"""
+
+
 # ------------------------------------------------------------ top two
 
 
@@ -184,12 +211,14 @@ def select_sensor_readings(spark: SparkSession, folder: str, sensor: str = "sens
     """
     configure(spark)
     distinct_readings(spark, folder, "id", "temperature").createOrReplaceTempView("sensor_readings")
+    # The copies are removed by a distinct over every column, so Catalyst pushes
+    # the id filter below it, down to the Parquet scan.
     return spark.sql("SELECT seq, id, temperature FROM sensor_readings WHERE id = :sensor", args={"sensor": sensor})
 
 
 def select_sensor_readings_expr(spark: SparkSession, folder: str, sensor: str = "sensor_1") -> DataFrame:
-    rows = distinct_readings(spark, folder, "id", "temperature")
-    return transforms.filter_equals(rows, "id", sensor).select("seq", "id", "temperature")
+    rows = distinct_readings(spark, folder, "id", "temperature", where=F.col("id") == F.lit(sensor))
+    return rows.select("seq", "id", "temperature")
 
 
 SELECT_SENSOR_READINGS_SQL = "SELECT seq, id, temperature FROM readings WHERE id = 'sensor_1' QUALIFY row_number() OVER (PARTITION BY seq) = 1"
@@ -214,8 +243,8 @@ def _published(spark: SparkSession, messages: DataFrame, job: str, topic: str) -
 
 def readings_to_topic_text(spark: SparkSession, folder: str, topic: str = "sensor") -> DataFrame:
     """Publish every reading as ``SensorReading(id,timestamp,temperature)`` without a key."""
-    rows = distinct_readings(spark, folder, "id", "timestamp", "temperature")
-    rows = rows.where(F.col("timestamp").isNotNull() & F.col("temperature").isNotNull())
+    rows = distinct_readings(spark, folder, "id", "timestamp", "temperature",
+                             where=F.col("timestamp").isNotNull() & F.col("temperature").isNotNull())
     return _published(spark, topics.reading_messages(rows), "topic_text", topic).select("seq", "msg_key", "value")
 
 
@@ -243,9 +272,8 @@ FROM (SELECT seq, id, temperature FROM readings WHERE id = 'sensor_1' QUALIFY ro
 
 def prefix_filter_readings(spark: SparkSession, folder: str, prefix: str = "sensor_1") -> DataFrame:
     """Readings whose id starts with ``prefix`` (so ``sensor_10`` passes for ``sensor_1``)."""
-    rows = distinct_readings(spark, folder, "id", "timestamp", "temperature")
     configure(spark)
-    return transforms.filter_prefix(rows, "id", prefix)
+    return distinct_readings(spark, folder, "id", "timestamp", "temperature", where=F.startswith(F.col("id"), F.lit(prefix)))
 
 
 PREFIX_FILTER_READINGS_SQL = """
@@ -265,7 +293,7 @@ LABEL_READINGS_SQL = "SELECT seq, id || ' temperature' AS label FROM readings QU
 
 def _with_temperature(spark: SparkSession, folder: str, *cols: str) -> DataFrame:
     configure(spark)
-    return distinct_readings(spark, folder, "id", *cols, "temperature").where(F.col("temperature").isNotNull())
+    return distinct_readings(spark, folder, "id", *cols, "temperature", where=F.col("temperature").isNotNull())
 
 
 def high_low_split_select(spark: SparkSession, folder: str, tags: tuple[str, ...] = ("high", "low")) -> DataFrame:
@@ -482,9 +510,16 @@ def reducing_state_fold(spark: SparkSession, folder: str) -> DataFrame:
     return state.reducing_fold(_readings(spark, folder))
 
 
+REDUCING_STATE_FOLD_SQL = """
+SELECT id, arg_max_null("timestamp", seq) AS last_timestamp,
+       CASE WHEN bool_or((temperature::VARCHAR ILIKE '%nan')) THEN 'NaN'::DOUBLE ELSE min(temperature) END AS min_temperature
+FROM readings WHERE temperature IS NOT NULL GROUP BY id
+"""
+
+
 def keyed_process_user_logic(spark: SparkSession, folder: str, threshold: float = 10.0) -> DataFrame:
     """User logic run over each sensor's readings in order: seeded jump alerts as an example."""
-    rows = distinct_readings(spark, folder, "id", "temperature").where(F.col("temperature").isNotNull())
+    rows = distinct_readings(spark, folder, "id", "temperature", where=F.col("temperature").isNotNull())
     configure(spark)
     return udf.keyed_process(
         rows, "id", "seq", udf.SeededJumps(threshold), "seq bigint, id string, previous double, current double"

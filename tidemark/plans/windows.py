@@ -77,7 +77,7 @@ GROUP BY id, ws
 
 def session_window_min_last(spark: SparkSession, folder: str, gap: int = 10) -> DataFrame:
     """Per sensor, event-time sessions closed by ``gap`` seconds without readings."""
-    rows = _timed(spark, folder).dropDuplicates(["seq"])
+    rows = _timed(spark, folder).select("seq", "id", "timestamp", "temperature").distinct()
     return windows.session_window(rows, gap=gap)
 
 
@@ -140,3 +140,10 @@ def late_readings(spark: SparkSession, folder: str, delay: int = 3, size: int =
 LATE_READINGS_SQL = _CLASSIFIED + """
 SELECT seq, id, "timestamp", temperature, make_timestamp((ws) * 1000000) AS window_start FROM c WHERE status = 'dropped'
 """
+
+# The final state of each window: min/last over its on-time and accepted late readings.
+WINDOWED_MIN_LAST_ACCEPTED_SQL = _CLASSIFIED + f"""
+SELECT id, make_timestamp(ws * 1000000) AS window_start, make_timestamp((ws + 15) * 1000000) AS window_end,
+       {_NANMIN} AS min_temperature, arg_max("timestamp", seq) AS last_timestamp
+FROM c WHERE status <> 'dropped' GROUP BY id, ws
+"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 READING_COLUMNS = ["seq", "id", "timestamp", "temperature", "channel", "clock"]
@@ -22,12 +22,19 @@ def readings(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "readings")
 
 
-def distinct_readings(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
-    """Readings with exact copies (same ``seq``) removed, limited to ``columns``."""
+def distinct_readings(spark: SparkSession, folder: str, *columns: str, where: Column | None = None) -> DataFrame:
+    """Readings with exact copies removed, limited to ``columns`` (``seq`` always kept).
+
+    Rows sharing a ``seq`` are equal, so ``where`` is applied first (and
+    reaches the Parquet scan), then ``distinct`` drops the copies.
+    """
     cols = list(columns) or READING_COLUMNS
     if "seq" not in cols:
         cols = ["seq", *cols]
-    return readings(spark, folder).select(*cols).dropDuplicates(["seq"])
+    rows = readings(spark, folder)
+    if where is not None:
+        rows = rows.where(where)
+    return rows.select(*cols).distinct()
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:

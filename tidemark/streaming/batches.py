@@ -60,12 +60,12 @@ def run_available(query: StreamingQuery, timeout: float | None = None) -> None:
 
 
 def new_after(batch: DataFrame, seen: DataFrame | None, key: str, order: str = "seq", seen_order: str = "last_seq") -> DataFrame:
-    """Rows of a batch not processed before: exact copies (same ``order``) once,
+    """Rows of a batch not processed before: exact copies (rows sharing ``order`` are equal) once,
     and rows at or below the key's last processed ``order`` dropped.
 
     Valid because each key's rows arrive in ``order`` across batches.
     """
-    rows = batch.dropDuplicates([order])
+    rows = batch.distinct()
     if seen is None:
         return rows
     joined = rows.join(seen.select(key, seen_order), on=key, how="left")

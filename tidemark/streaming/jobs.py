@@ -14,6 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import aggregates, cdc, ranking, state, transforms, udf, windows
+from tidemark.plans import changes as change_jobs
+from tidemark.plans import messages as message_jobs
+from tidemark.plans import readings as reading_jobs
+from tidemark.plans import windows as window_jobs
 from tidemark.session import configure, work_dir
 from tidemark.sinks import stores
 from tidemark.sinks.files import resumable_sink
@@ -24,6 +28,19 @@ from tidemark.streaming.batches import BatchFolder, new_after, run_available
 
 READING_ALERT_SCHEMA = "seq BIGINT, id STRING, previous DOUBLE, current DOUBLE"
 
+# Reference SQL: a continuous job ends with the result of its batch definition.
+RESUMABLE_READINGS_COPY_SQL = """
+SELECT seq, id, "timestamp", temperature, channel, timezone('UTC', clock) AS clock FROM readings
+"""
+STREAM_ROUTE_HIGH_LOW_SQL = reading_jobs.ROUTE_HIGH_LOW_SIDE_OUTPUT_SQL
+STREAM_SENSOR_MESSAGES_SQL = message_jobs.PARSE_SENSOR_MESSAGES_SQL
+STREAM_JUMP_ALERTS_SQL = reading_jobs.JUMP_ALERTS_SEEDED_SQL
+STREAM_AVERAGE_UPSERT_SQL = reading_jobs.AVERAGE_TABLE_UPSERT_SQL
+STREAM_TOP2_SQL = reading_jobs.TOP2_DISTINCT_TEMPS_SQL
+STREAM_WINDOWED_MIN_LAST_SQL = window_jobs.WINDOWED_MIN_LAST_ACCEPTED_SQL
+STREAM_CDC_KEYED_TABLE_SQL = change_jobs.CDC_KEYED_TABLE_SQL
+CDC_JSON_FEED_SQL = "SELECT seq, json FROM (" + change_jobs.CDC_CHANGE_JSON_SQL + ") WHERE json->>'db' = 'app_db'"
+
 
 def _run(spark: SparkSession, folder: str, table: str, work: str, handle: Callable[[DataFrame, int], None],
          max_files_per_trigger: int | None, name: str) -> None:
@@ -404,7 +421,7 @@ def keyed_process_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         prior = saved.read(saved.latest(before=batch_id))
-        rows = batch.dropDuplicates([order])
+        rows = batch.distinct()
         if where:
             rows = rows.where(where)
         if prior is not None:
