@@ -137,7 +137,7 @@ def test_windows(sample):
     w6 = windows.tumbling_window(sample, aggs=windows.first_time_last_value())
     got6 = {(r.id, int(r.window_start.timestamp()) - BASE): (r.min_timestamp - BASE, r.last_temperature) for r in w6.collect()}
     assert got6[("sensor_6", 195)] == (201, 18.4)
-    sessions = windows.session_window(sample.dropDuplicates(["seq"]))
+    sessions = windows.session_window(sample)
     got8 = {(r.id, int(r.session_start.timestamp()) - BASE, int(r.session_end.timestamp()) - BASE, r.rows) for r in sessions.collect()}
     assert ("sensor_1", 199, 210, 2) in got8 and ("sensor_1", 213, 243, 4) in got8
 
@@ -179,6 +179,7 @@ def test_chunked_scan_equals_single_chunk(spark, sf001):
         (state.jump_alerts_unseeded, {}),
         (state.bounded_history, {"n": 5}),
         (state.rising_alerts, {}),
+        (windows.session_window, {}),
     ]
     from helpers import collect
 

@@ -33,10 +33,13 @@ def top_distinct(
     sends at most its top rows.
     """
     v = _ranked(F.col(value))
-    rows = df.where(F.col(value).isNotNull()).select(key, v.alias("_v"))
+    # Distinct (key, value) pairs first: repeats of a popular value collapse
+    # map-side and the shuffle spreads a hot key by value.  A key whose values
+    # are all NaN keeps one null pair, so it still gets its padded ranks.
+    pairs = df.where(F.col(value).isNotNull()).select(key, v.alias("_v")).distinct()
     w = Window.partitionBy(key).orderBy(F.col("_v").desc_nulls_last())
-    top = rows.withColumn("_r", F.dense_rank().over(w)).where(F.col("_r") <= n)
-    per_key = top.groupBy(key).agg(F.sort_array(F.collect_set("_v"), asc=False).alias("_top"))
+    top = pairs.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= n)
+    per_key = top.groupBy(key).agg(F.sort_array(F.collect_list("_v"), asc=False).alias("_top"))
     values = F.slice(F.col("_top"), 1, n)
     if pad:
         values = F.concat(values, F.array_repeat(F.lit(PAD), F.lit(n) - F.size(values)))

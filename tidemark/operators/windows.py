@@ -87,22 +87,47 @@ def session_window(
     time: str = "timestamp",
     gap: int | str = 10,
     aggs: list[Column] | None = None,
+    order: str = "seq",
+    rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK,
 ) -> DataFrame:
-    """Event-time sessions per key closed by ``gap`` without rows.
-
-    Rows exactly one gap apart share a session.  ``session_end`` is the last
-    time plus the gap.  Sessions are merged within each input partition
-    before the shuffle, so a hot key ships session summaries, not rows.
+    """Event-time sessions per key closed by ``gap`` seconds without rows.
+
+    Rows exactly one gap apart share a session; ``session_end`` is the last
+    time plus the gap.  A key's rows are taken in time order (ties by
+    ``order``) through the chunked ordered scan: a row opens a session when
+    it is more than ``gap`` after the previous row, the session id is the
+    running count of openings, and the sessions are then aggregated with a
+    partial group-by, so a busy key is spread over many tasks.
     """
-    rows = df.where(F.col(time).isNotNull())
     g = _seconds(gap)
-    ts = F.timestamp_seconds(F.col(time))
-    grouped = rows.groupBy(key, F.session_window(ts, f"{g} seconds").alias("_s")).agg(
-        F.count(F.lit(1)).alias("rows"), *(aggs or min_last(time=time))
+    rows = df.where(F.col(time).isNotNull()).withColumn("_when", F.struct(F.col(time).alias("t"), F.col(order).alias("o")))
+    scan = OrderedScan(rows, [key], "_when", rows_per_chunk, chunk_by=time)
+    w = scan.window()
+    frame = scan.carry(
+        scan.rows,
+        [F.max(time).alias("_slast")],
+        lambda earlier, by_chunk: [F.max("_slast").over(earlier).alias("_clast")],
     )
-    rest = [c for c in grouped.columns if c not in (key, "_s")]
+    first_in_chunk = F.row_number().over(w) == 1
+    prev = F.when(first_in_chunk, F.col("_clast")).otherwise(F.lag(time).over(w))
+    frame = frame.select("*", (prev.isNull() | (F.col(time) - prev > F.lit(g))).alias("_opens"))
+    frame = scan.carry(
+        frame,
+        [F.count(F.when(F.col("_opens"), 1)).alias("_sopen")],
+        lambda earlier, _: [F.sum("_sopen").over(earlier).alias("_copen")],
+    )
+    session = F.coalesce(F.col("_copen"), F.lit(0)) + F.count(F.when(F.col("_opens"), 1)).over(scan.running())
+    frame = frame.withColumn("_session", session)
+    grouped = frame.groupBy(key, "_session").agg(
+        F.min(time).alias("_start"), F.max(time).alias("_end"), F.count(F.lit(1)).alias("rows"),
+        *(aggs or min_last(time=time, order=order)),
+    )
+    rest = [c for c in grouped.columns if c not in (key, "_session", "_start", "_end")]
     return grouped.select(
-        key, F.col("_s.start").alias("session_start"), F.col("_s.end").alias("session_end"), *rest
+        key,
+        F.timestamp_seconds("_start").alias("session_start"),
+        F.timestamp_seconds(F.col("_end") + F.lit(g)).alias("session_end"),
+        *rest,
     )
 
 

@@ -17,6 +17,11 @@ def _timed(spark: SparkSession, folder: str) -> DataFrame:
     return rows.where(F.col("timestamp").isNotNull() & F.col("temperature").isNotNull())
 
 
+def _event_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The event-time columns of the readings that take part in windows."""
+    return _timed(spark, folder).select("seq", "id", "timestamp", "temperature")
+
+
 _NANMIN = "CASE WHEN bool_or((temperature::VARCHAR ILIKE '%nan')) THEN 'NaN'::DOUBLE ELSE min(temperature) END"
 _TIMED = """(SELECT seq, id, "timestamp", temperature, clock FROM readings
              WHERE "timestamp" IS NOT NULL AND temperature IS NOT NULL QUALIFY row_number() OVER (PARTITION BY seq) = 1)"""
@@ -77,8 +82,7 @@ GROUP BY id, ws
 
 def session_window_min_last(spark: SparkSession, folder: str, gap: int = 10) -> DataFrame:
     """Per sensor, event-time sessions closed by ``gap`` seconds without readings."""
-    rows = _timed(spark, folder).select("seq", "id", "timestamp", "temperature").distinct()
-    return windows.session_window(rows, gap=gap)
+    return windows.session_window(_event_rows(spark, folder), gap=gap)
 
 
 SESSION_WINDOW_MIN_LAST_SQL = f"""
@@ -93,7 +97,7 @@ FROM s GROUP BY id, sid
 
 def late_row_classification(spark: SparkSession, folder: str, delay: int = 3, size: int = 15, lateness: int = 60) -> DataFrame:
     """Every reading with the watermark at its arrival and its status: on time, late or dropped."""
-    classified = windows.classify_lateness(_timed(spark, folder), size=size, delay=delay, lateness=lateness)
+    classified = windows.classify_lateness(_event_rows(spark, folder), size=size, delay=delay, lateness=lateness)
     return classified.select(
         "seq", "id", "timestamp", "watermark", F.timestamp_seconds("_ws").alias("window_start"), "status"
     )
@@ -113,7 +117,7 @@ SELECT seq, id, "timestamp", watermark, make_timestamp((ws) * 1000000) AS window
 
 def windowed_min_with_lateness(spark: SparkSession, folder: str, delay: int = 3, size: int = 15, lateness: int = 60) -> DataFrame:
     """Event-time windows with a watermark delay and allowed lateness: one row per firing."""
-    classified = windows.classify_lateness(_timed(spark, folder), size=size, delay=delay, lateness=lateness)
+    classified = windows.classify_lateness(_event_rows(spark, folder), size=size, delay=delay, lateness=lateness)
     return windows.lateness_firings(classified, size=size)
 
 
@@ -131,7 +135,7 @@ FROM f WHERE status = 'late' OR nxt IS NULL OR nxt <> 'on_time'
 
 def late_readings(spark: SparkSession, folder: str, delay: int = 3, size: int = 15, lateness: int = 60) -> DataFrame:
     """The readings too late even for the allowed lateness of their window (side output)."""
-    classified = windows.classify_lateness(_timed(spark, folder), size=size, delay=delay, lateness=lateness)
+    classified = windows.classify_lateness(_event_rows(spark, folder), size=size, delay=delay, lateness=lateness)
     return windows.late_rows(classified).select(
         "seq", "id", "timestamp", "temperature", F.timestamp_seconds("_ws").alias("window_start")
     )

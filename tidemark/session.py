@@ -20,6 +20,9 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Python workers receive Arrow batches for pandas functions.
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Session windows merge rows within each input partition before the
+    # shuffle, so a busy sensor ships sessions rather than rows.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
 
