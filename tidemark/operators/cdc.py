@@ -35,21 +35,23 @@ def _valid(env: Column, value: Column) -> Column:
     )
 
 
-def cdc_split(records: DataFrame, seq: str = "seq", topic: str = "topic", value: str = "value") -> DataFrame:
+def cdc_split(records: DataFrame, seq: str = "seq", topic: str = "topic", value: str = "value",
+              keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse every non-tombstone record once (copies share ``seq``) and flag validity."""
-    rows = records.where(F.col(value).isNotNull()).select(seq, topic, value).distinct()
+    rows = records.where(F.col(value).isNotNull()).select(seq, topic, value, *keep).distinct()
     env = _envelope(F.col(value))
-    return rows.select(seq, topic, value, env.alias("_env")).withColumn("_ok", _valid(F.col("_env"), F.col(value)))
+    return rows.select(seq, topic, value, *keep, env.alias("_env")).withColumn("_ok", _valid(F.col("_env"), F.col(value)))
 
 
-def cdc_decode(records: DataFrame, seq: str = "seq", topic: str = "topic", value: str = "value") -> DataFrame:
+def cdc_decode(records: DataFrame, seq: str = "seq", topic: str = "topic", value: str = "value",
+               keep: tuple[str, ...] = ()) -> DataFrame:
     """Raw change feed as ``(seq, db, table_name, op, before, after)``.
 
     Tombstones (null value) are skipped; malformed envelopes go to
     :func:`cdc_malformed` instead.  Database and table are the second and
     third dot-separated parts of the topic.
     """
-    parsed = cdc_split(records, seq, topic, value).where(F.col("_ok"))
+    parsed = cdc_split(records, seq, topic, value, keep).where(F.col("_ok"))
     parts = F.split(F.col(topic), r"\.", -1)
     return parsed.select(
         F.col(seq).alias("seq"),
@@ -58,6 +60,7 @@ def cdc_decode(records: DataFrame, seq: str = "seq", topic: str = "topic", value
         F.col("_env.op").alias("op"),
         F.col("_env.before").alias("before"),
         F.col("_env.after").alias("after"),
+        *keep,
     )
 
 

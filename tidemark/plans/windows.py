@@ -151,3 +151,24 @@ SELECT id, make_timestamp(ws * 1000000) AS window_start, make_timestamp((ws + 15
        {_NANMIN} AS min_temperature, arg_max("timestamp", seq) AS last_timestamp
 FROM c WHERE status <> 'dropped' GROUP BY id, ws
 """
+
+
+def sensor_ingest_health(spark: SparkSession, folder: str, delay: int = 3, size: int = 15, lateness: int = 60) -> DataFrame:
+    """Per sensor and event-time window: how many readings arrived on time, late or too late.
+
+    Uses the same per-reading watermark as the windowed jobs, so it shows
+    which sensors and periods feed the late-data paths.
+    """
+    classified = windows.classify_lateness(_event_rows(spark, folder), size=size, delay=delay, lateness=lateness)
+    counts = [F.count(F.when(F.col("status") == s, 1)).alias(s) for s in ("on_time", "late", "dropped")]
+    grouped = classified.groupBy("id", "_ws").agg(*counts)
+    return grouped.select("id", F.timestamp_seconds("_ws").alias("window_start"), "on_time", "late", "dropped")
+
+
+SENSOR_INGEST_HEALTH_SQL = _CLASSIFIED + """
+SELECT id, make_timestamp(ws * 1000000) AS window_start,
+       count(*) FILTER (WHERE status = 'on_time') AS on_time,
+       count(*) FILTER (WHERE status = 'late') AS late,
+       count(*) FILTER (WHERE status = 'dropped') AS dropped
+FROM c GROUP BY id, ws
+"""
