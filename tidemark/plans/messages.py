@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import aggregates, transforms, windows
 from tidemark.session import configure, work_dir
 from tidemark.sinks import stores
-from tidemark.sources.messages import parse_messages, quarantine_messages
+from tidemark.sources.messages import check_messages, parse_messages, quarantine_messages
 from tidemark.sources.tables import distinct_readings, read_table
 
 
@@ -23,21 +23,21 @@ def parse_sensor_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 _FIELDS = """
-WITH m AS (SELECT "partition", "offset", value, string_split(rtrim(value, ','), ',') AS f FROM sensor_messages),
+WITH m AS (SELECT "partition", "offset", ts AS append_ts, value, string_split(rtrim(value, ','), ',') AS f FROM sensor_messages),
 c AS (SELECT *,
-        CASE WHEN regexp_full_match(f[2], '[+-]?[0-9]+') THEN TRY_CAST(f[2] AS BIGINT) END AS ts,
+        CASE WHEN regexp_full_match(f[2], '[+-]?[0-9]+') THEN TRY_CAST(f[2] AS BIGINT) END AS ev,
         CASE WHEN regexp_full_match(trim(f[3]), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')
                OR trim(f[3]) IN ('NaN', 'Infinity', '-Infinity')
              THEN TRY_CAST(trim(f[3]) AS DOUBLE) END AS temp
       FROM m),
 r AS (SELECT *, CASE WHEN value IS NULL OR value = '' THEN 'empty'
                      WHEN len(f) < 3 THEN 'fields'
-                     WHEN ts IS NULL THEN 'timestamp'
+                     WHEN ev IS NULL THEN 'timestamp'
                      WHEN temp IS NULL THEN 'temperature' END AS reason
       FROM c)
 """
 PARSE_SENSOR_MESSAGES_SQL = _FIELDS + """
-SELECT "partition", "offset", f[1] AS id, ts AS "timestamp", temp AS temperature FROM r WHERE reason IS NULL
+SELECT "partition", "offset", f[1] AS id, ev AS "timestamp", temp AS temperature FROM r WHERE reason IS NULL
 """
 
 
@@ -68,15 +68,24 @@ SELECT 'messages' AS source, id, "timestamp", temperature FROM (""" + PARSE_SENS
 
 def topic_average_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Parse topic messages, average per sensor and upsert the valid averages into the table."""
-    messages = _messages(spark, folder)
     path = work_dir(spark, "topic_average")
-    quarantine_messages(messages).write.mode("overwrite").parquet(f"{path}/_unparsed")
-    parsed = parse_messages(messages, keep=("partition", "offset"))
-    averages = aggregates.group_avg(parsed.withColumn("seq", F.struct("partition", "offset")), order="seq")
-    accepted, rejected = stores.validate_for_table(averages)
-    rejected.write.mode("overwrite").parquet(f"{path}/_rejected")
-    initial = read_table(spark, folder, "temp_store")
-    return stores.upsert_table(spark, accepted, f"{path}/table", initial=initial, version=1)
+    # Each message is checked once; both the quarantine and the averages read the result.
+    checked = check_messages(_messages(spark, folder)).select(
+        "partition", "offset", "value", "_id", "_timestamp", "_temperature", "_reason").persist()
+    try:
+        checked.where(F.col("_reason").isNotNull()).select(
+            "partition", "offset", "value", F.col("_reason").alias("reason")).write.mode("overwrite").parquet(f"{path}/_unparsed")
+        parsed = checked.where(F.col("_reason").isNull()).select(
+            F.struct("partition", "offset").alias("seq"), F.col("_id").alias("id"), F.col("_temperature").alias("temperature"))
+        averages = aggregates.group_avg(parsed, order="seq").persist()
+        accepted, rejected = stores.validate_for_table(averages)
+        rejected.write.mode("overwrite").parquet(f"{path}/_rejected")
+        initial = read_table(spark, folder, "temp_store")
+        table = stores.upsert_table(spark, accepted, f"{path}/table", initial=initial, version=1)
+        averages.unpersist()
+        return table
+    finally:
+        checked.unpersist()
 
 
 TOPIC_AVERAGE_UPSERT_SQL = """
@@ -117,3 +126,21 @@ def topic_window_min_lateness(
     classified = windows.classify_lateness(rows, order="seq", size=size, delay=delay, lateness=lateness,
                                            chunk_by="_t")
     return windows.lateness_firings(classified, size=size)
+
+
+TOPIC_WINDOW_MIN_LATENESS_SQL = _FIELDS + """,
+p AS (SELECT "partition", "offset", append_ts AS ts, f[1] AS id, ev AS "timestamp", temp AS temperature FROM r WHERE reason IS NULL),
+v AS (SELECT * FROM p WHERE "timestamp" >= 946684800 AND "timestamp" <= epoch(ts) + 86400),
+w AS (SELECT *, max("timestamp") OVER (ORDER BY ts, "partition", "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 3 AS watermark,
+             "timestamp" - ("timestamp" % 15) AS ws FROM v),
+cls AS (SELECT *, CASE WHEN watermark IS NULL OR watermark < ws + 15 THEN 'on_time'
+                     WHEN watermark < ws + 75 THEN 'late' ELSE 'dropped' END AS status FROM w),
+f2 AS (SELECT *, count(*) FILTER (WHERE status = 'late') OVER run AS firing,
+              CASE WHEN bool_or(temperature::VARCHAR ILIKE '%nan') OVER run THEN 'NaN'::DOUBLE ELSE min(temperature) OVER run END AS mt,
+              lead(status) OVER (PARTITION BY id, ws ORDER BY ts, "partition", "offset") AS nxt
+       FROM cls WHERE status <> 'dropped'
+       WINDOW run AS (PARTITION BY id, ws ORDER BY ts, "partition", "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT id, make_timestamp(ws * 1000000) AS window_start, make_timestamp((ws + 15) * 1000000) AS window_end,
+       firing::INTEGER AS firing, mt AS min_temperature, "timestamp" AS last_timestamp
+FROM f2 WHERE status = 'late' OR nxt IS NULL OR nxt <> 'on_time'
+"""

@@ -137,12 +137,15 @@ def average_table_upsert(spark: SparkSession, folder: str) -> DataFrame:
     Rows the table cannot hold (long id, non-finite average) go to a
     quarantine folder with their reason.  The table starts as ``temp_store``.
     """
-    averages = aggregates.group_avg(_readings(spark, folder))
+    # One row per sensor: kept in memory while the quarantine and the upsert read it.
+    averages = aggregates.group_avg(_readings(spark, folder)).persist()
     accepted, rejected = stores.validate_for_table(averages)
     path = work_dir(spark, "average_table")
     rejected.write.mode("overwrite").parquet(f"{path}/_quarantine")
     initial = read_table(spark, folder, "temp_store")
-    return stores.upsert_table(spark, accepted, f"{path}/table", initial=initial, version=1)
+    table = stores.upsert_table(spark, accepted, f"{path}/table", initial=initial, version=1)
+    averages.unpersist()
+    return table
 
 
 AVERAGE_TABLE_UPSERT_SQL = """
