@@ -1,6 +1,7 @@
 """Order-dependent operators checked against straightforward sequential Python over whole tables."""
 
 import math
+import os
 
 import pandas as pd
 import pyarrow.compute as pc
@@ -13,6 +14,8 @@ from tidemark.operators import ranking, state
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def table(request, data_dir):
     folder = f"{data_dir}/{request.param}"
+    if not os.path.exists(f"{folder}/readings.parquet"):
+        pytest.skip(f"no tables in {folder}")
     table = pq.read_table(f"{folder}/readings.parquet")
     # Drop null temperatures in Arrow: pandas would treat NaN readings as missing too.
     table = table.filter(pc.is_valid(table["temperature"]))

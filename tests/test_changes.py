@@ -17,6 +17,8 @@ def user(i, name, sex):
     return {"id": i, "name": name, "sex": sex}
 
 
+# A small change log made up for the test: inserts, an update, a delete with its
+# tombstone, a re-insert, a key change, a truncated record and a repeated record.
 T0 = datetime.datetime(2024, 3, 4)
 U = "srv.cdc_test.user_info"
 O = "srv.shop.orders"

@@ -229,3 +229,15 @@ def test_random_walk_is_repeatable_and_chunk_independent(spark):
     assert all(-10 < v < 60 for v in first.values())
     steps = whole.groupBy("id").count().collect()
     assert all(r["count"] == 400 for r in steps)
+
+
+def test_processing_time_is_the_run_time(spark, sample):
+    import datetime as dt
+
+    from tidemark.functions.time import with_processing_time
+
+    before = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None) - dt.timedelta(seconds=1)
+    rows = with_processing_time(sample).collect()
+    after = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None) + dt.timedelta(seconds=1)
+    assert all(r.pt is not None and before <= r.pt <= after for r in rows)
+    assert len({r.pt for r in rows}) == 1
