@@ -136,3 +136,15 @@ def test_keyed_process_stream_equals_batch(spark, staged, small, tmp_path):
     got, _, _ = run_in_two_sessions(job, spark, staged, "readings", tmp_path)
     expected = readings.keyed_process_user_logic(spark, small)
     assert collect(got) == collect(expected)
+
+
+def test_keyed_copy_ignores_replayed_records(spark, staged, small, tmp_path):
+    got, live, work = run_in_two_sessions(jobs.stream_cdc_keyed_table, spark, staged, "change_log", tmp_path)
+    before = collect(got)
+    # The oldest records arrive again under a new file name: nothing may change.
+    replay = f"{live}/change_log-replay.parquet"
+    shutil.copy(staged["change_log"][0], replay)
+    later = time.time() + 100
+    os.utime(replay, (later, later))
+    again = jobs.stream_cdc_keyed_table(spark, live, work=work, max_files_per_trigger=1)
+    assert collect(again) == before == collect(changes.cdc_keyed_table(spark, small))
