@@ -241,3 +241,12 @@ def test_processing_time_is_the_run_time(spark, sample):
     after = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None) + dt.timedelta(seconds=1)
     assert all(r.pt is not None and before <= r.pt <= after for r in rows)
     assert len({r.pt for r in rows}) == 1
+
+
+def test_retract_stream_folds_to_the_grouped_average_exactly(spark, sf001):
+    readings = spark.read.parquet(f"{sf001}/readings.parquet")
+    folded = {r.id: r.temp for r in aggregates.fold_retractions(aggregates.retract_aggregate(readings), ["id"]).collect()}
+    grouped = {r.id: r.temp for r in aggregates.group_avg(readings).collect()}
+    assert folded.keys() == grouped.keys()
+    for key, value in grouped.items():
+        assert (value != value and folded[key] != folded[key]) or folded[key] == value, key

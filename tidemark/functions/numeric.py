@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 # Temperatures carry one decimal; six keep any reasonable sensor value exact.
 EXACT_DECIMAL = "decimal(38,6)"
+NAN = float("nan")
 
 
 def _col(c: Column | str) -> Column:
@@ -17,56 +18,55 @@ def is_finite(x: Column) -> Column:
     return ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
 
 
-def average_parts(c: Column | str) -> list[Column]:
-    """Partial aggregates of an exact average, named ``_avg_*``.
+# Names of the parts of an exact average, in the order of ``average_part_aggs``.
+AVERAGE_PARTS = ["_n", "_s", "_ds", "_w", "_nan", "_pi", "_ni"]
 
-    The sum is taken over decimals, so the result does not depend on the
-    order in which partitions are combined.  Finite values too large for the
-    decimal type fall back to a double sum, flagged by ``_avg_wide``.
+
+def average_part_aggs(x: Column) -> list[Column]:
+    """Aggregates whose sums give an exact average of ``x``.
+
+    Count, decimal sum of finite values, double sum of finite values, count
+    of finite values too wide for the decimal type, and counts of NaN, +inf
+    and -inf.  Every part is a sum, so partial results merge in any order.
     """
-    x = _col(c)
     dec = x.try_cast(EXACT_DECIMAL)
     finite = is_finite(x)
     return [
-        F.count(x).alias("_avg_n"),
-        F.sum(F.when(finite, dec)).alias("_avg_sum"),
-        F.sum(F.when(finite, x)).alias("_avg_dsum"),
-        F.count(F.when(finite & dec.isNull(), 1)).alias("_avg_wide"),
-        F.count(F.when(F.isnan(x), 1)).alias("_avg_nan"),
-        F.count(F.when(x == F.lit(float("inf")), 1)).alias("_avg_pinf"),
-        F.count(F.when(x == F.lit(float("-inf")), 1)).alias("_avg_ninf"),
+        F.count(x),
+        F.sum(F.when(finite, dec)),
+        F.sum(F.when(finite, x)),
+        F.count(F.when(finite & dec.isNull(), 1)),
+        F.count(F.when(F.isnan(x), 1)),
+        F.count(F.when(x == F.lit(float("inf")), 1)),
+        F.count(F.when(x == F.lit(float("-inf")), 1)),
     ]
 
 
-def average_from_parts(
-    n: Column, total: Column, dtotal: Column, wide: Column, nan: Column, pinf: Column, ninf: Column
-) -> Column:
-    """Average from the parts of :func:`average_parts` (or running sums of them)."""
-    exact = total.cast("double") / n.cast("double")
-    return (
+def average_value(n, s, ds, w, nan, pi, ni) -> tuple[Column, Column]:
+    """(exact quotient or null, double average) from the parts.
+
+    The double is derived from the exact quotient alone, so equal averages
+    always give bit-identical doubles, whatever the order of summation.
+    NaN if any value is NaN (or both infinities occur), otherwise an
+    infinity if one occurs.
+    """
+    q = s.try_cast("decimal(25,6)") / n.cast("decimal(19,0)")
+    special = (nan > 0) | (pi > 0) | (ni > 0) | (w > 0) | q.isNull()
+    dbl = (
         F.when(n == 0, F.lit(None).cast("double"))
-        .when((nan > 0) | ((pinf > 0) & (ninf > 0)), F.lit(float("nan")))
-        .when(pinf > 0, F.lit(float("inf")))
-        .when(ninf > 0, F.lit(float("-inf")))
-        .when(wide > 0, dtotal / n.cast("double"))
-        .otherwise(F.coalesce(exact, F.lit(0.0)))
+        .when((nan > 0) | ((pi > 0) & (ni > 0)), F.lit(NAN))
+        .when(pi > 0, F.lit(float("inf")))
+        .when(ni > 0, F.lit(float("-inf")))
+        .when(w > 0, ds / n.cast("double"))
+        .when(q.isNull(), F.coalesce(ds, F.lit(0.0)) / n.cast("double"))
+        .otherwise(q.cast("double"))
     )
+    return F.when(special, F.lit(None).cast("decimal(38,19)")).otherwise(q), dbl
 
 
 def exact_average(c: Column | str) -> Column:
     """Average of the non-null values: exact decimal sum, NaN if any value is NaN."""
-    x = _col(c)
-    dec = x.try_cast(EXACT_DECIMAL)
-    finite = is_finite(x)
-    return average_from_parts(
-        F.count(x),
-        F.sum(F.when(finite, dec)),
-        F.sum(F.when(finite, x)),
-        F.count(F.when(finite & dec.isNull(), 1)),
-        F.count(F.when(F.isnan(x), 1)),
-        F.count(F.when(x == F.lit(float("inf")), 1)),
-        F.count(F.when(x == F.lit(float("-inf")), 1)),
-    )
+    return average_value(*average_part_aggs(_col(c)))[1]
 
 
 def nan_aware_min(c: Column | str) -> Column:
@@ -75,4 +75,4 @@ def nan_aware_min(c: Column | str) -> Column:
     Spark orders NaN above every number, so a plain ``min`` would skip it.
     """
     x = _col(c)
-    return F.when(F.max(F.isnan(x)), F.lit(float("nan"))).otherwise(F.min(x))
+    return F.when(F.max(F.isnan(x)), F.lit(NAN)).otherwise(F.min(x))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.numeric import EXACT_DECIMAL, exact_average, is_finite
+from tidemark.functions.numeric import AVERAGE_PARTS, average_part_aggs, average_value, exact_average
 from tidemark.operators.ordered import DEFAULT_ROWS_PER_CHUNK, OrderedScan
 
 NAN = float("nan")
@@ -84,41 +84,7 @@ def group_avg(df: DataFrame, key: str = "id", value: str = "temperature", order:
     return rows.groupBy(key).agg(exact_average(F.col(value)).alias(name))
 
 
-_PARTS = ["_n", "_s", "_ds", "_w", "_nan", "_pi", "_ni"]
-
-
-def average_part_aggs(x):
-    """Aggregates whose sums give an exact average of ``x`` (see ``_PARTS``)."""
-    dec = x.try_cast(EXACT_DECIMAL)
-    finite = is_finite(x)
-    return [
-        F.count(x),
-        F.sum(F.when(finite, dec)),
-        F.sum(F.when(finite, x)),
-        F.count(F.when(finite & dec.isNull(), 1)),
-        F.count(F.when(F.isnan(x), 1)),
-        F.count(F.when(x == F.lit(float("inf")), 1)),
-        F.count(F.when(x == F.lit(float("-inf")), 1)),
-    ]
-
-
-def average_value(n, s, ds, w, nan, pi, ni):
-    """(exact quotient or null, double average) from running parts.
-
-    The double is derived from the exact quotient alone, so equal averages
-    always give bit-identical doubles.
-    """
-    q = (s.try_cast("decimal(25,6)") / n.cast("decimal(19,0)"))
-    special = (nan > 0) | (pi > 0) | (ni > 0) | (w > 0) | q.isNull()
-    dbl = (
-        F.when((nan > 0) | ((pi > 0) & (ni > 0)), F.lit(NAN))
-        .when(pi > 0, F.lit(float("inf")))
-        .when(ni > 0, F.lit(float("-inf")))
-        .when(w > 0, ds / n.cast("double"))
-        .when(q.isNull(), F.coalesce(ds, F.lit(0.0)) / n.cast("double"))
-        .otherwise(q.cast("double"))
-    )
-    return F.when(special, F.lit(None).cast("decimal(38,19)")).otherwise(q), dbl
+_PARTS = AVERAGE_PARTS
 
 
 def retract_aggregate(
