@@ -18,6 +18,11 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Broadcast only what has been measured: no broadcast from size estimates
+    # at planning time; adaptive execution broadcasts a join side once its
+    # actual shuffle output is known to be below the limit.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
     # Python workers receive Arrow batches for pandas functions.
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Session windows merge rows within each input partition before the
