@@ -167,6 +167,8 @@ def stream_rising_alerts(spark: SparkSession, folder: str, work: str | None = No
                 "id", F.col("last_value").alias("_p_last"), F.col("timer").alias("_p_timer"))
             runs = state.rising_timer_runs(rows, "id", "temperature", "clock", "seq", interval_seconds, 0.0, seed,
                                            rows_per_chunk=None).persist()
+            # Build the cache once, before two branches of one query read it.
+            runs.count()
             last_run = runs.groupBy("id").agg(F.max("_run").alias("_last"))
             pending = runs.join(last_run, "id").where(F.col("_run") == F.col("_last")).select("id", "pending")
             newest = rows.groupBy("id").agg(F.max("seq").alias("last_seq"), F.max_by("temperature", "seq").alias("last_value"),
@@ -175,6 +177,8 @@ def stream_rising_alerts(spark: SparkSession, folder: str, work: str | None = No
                                                                  F.col("pending").alias("timer"))
             if prior is not None:
                 updated = prior.join(updated.select("id"), "id", "left_anti").unionByName(updated)
+            # One row per sensor, read by both outputs below.
+            updated = updated.persist()
             # The stream's clock: the largest arrival time seen, in this batch or before.
             now = rows.agg(F.max(F.unix_micros("clock"))).first()[0]
             if prior is not None:
@@ -188,6 +192,7 @@ def stream_rising_alerts(spark: SparkSession, folder: str, work: str | None = No
             fired_out.write(out, batch_id)
             cleared = updated.withColumn("timer", F.when(F.col("timer") <= F.lit(now), None).otherwise(F.col("timer")))
             keyed.commit(cleared, batch_id)
+            updated.unpersist()
             runs.unpersist()
         finally:
             rows.unpersist()
