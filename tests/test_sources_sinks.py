@@ -76,3 +76,57 @@ def test_hash_sink_keeps_last_write(spark, scratch):
     contents = stores.last_write_per_field(df, "sensor_temp")
     stored = {r.field: r.value for r in stores.write_hash(spark, contents, f"{scratch}/h").collect()}
     assert stored == {"a": "850.0", "b": "NaN"}
+
+
+def test_project_union_and_sql_over_view(spark):
+    from tidemark.operators import transforms
+
+    df = spark.createDataFrame([(1, "a", 1.0), (2, "b", 31.0)], "seq bigint, id string, temperature double")
+    renamed = transforms.project(df, {"id": "sensor", "temperature": "temp"})
+    assert renamed.columns == ["sensor", "temp"]
+    assert transforms.union_all(df, df).count() == 4
+    hot = transforms.sql_over_view(spark, df, "readings_view", "SELECT id FROM readings_view WHERE temperature > 30")
+    assert [r.id for r in hot.collect()] == ["b"]
+    tags = transforms.split_select(df, ["high"])
+    assert [r.seq for r in tags.collect()] == [2]
+
+
+def test_topic_csv_source_decodes_binary_messages(spark):
+    from tidemark.sources.messages import topic_csv_source
+
+    raw = spark.createDataFrame([(0, 5, bytearray(b"k"), bytearray(b"sensor_1,1547718199,35.8"))],
+                                "partition int, offset bigint, key binary, value binary")
+    row = topic_csv_source(raw).first()
+    assert (row.partition, row.offset, row.key, row.id, row.timestamp, row.temperature) == (
+        0, 5, "k", "sensor_1", 1547718199, 35.8)
+
+
+def test_bulk_actions_and_merge_text(spark):
+    import json
+
+    docs = stores.documents(spark.createDataFrame([("sensor_1", 38.8)], "id string, temperature double"))
+    action, body = stores.bulk_upsert_actions(docs, "sensor").first().action.split("\n")
+    assert json.loads(action) == {"update": {"_index": "sensor", "_id": "sensor_1"}}
+    assert json.loads(body) == {"doc": {"id": "sensor_1", "temperature": 38.8}, "doc_as_upsert": True}
+    sql = stores.standard_merge("temp_store", "temp_store_staging", ["id"], ["id", "temp"])
+    assert sql.startswith("MERGE INTO temp_store t USING temp_store_staging s ON t.id = s.id")
+    assert "UPDATE SET temp = s.temp" in sql and "INSERT (id, temp) VALUES (s.id, s.temp)" in sql
+
+
+def test_stream_lines_reads_landing_folder(spark, scratch):
+    import os
+
+    from tidemark.streaming.batches import run_available
+
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    for i, chunk in enumerate([LINES[:2], LINES[2:3]]):
+        with open(f"{landing}/part-{i}.txt", "w") as fh:
+            fh.write("\n".join(chunk))
+    lines = sources.stream_lines(spark, landing)
+    parsed = sources.parse_readings(lines, strict=False)
+    query = (parsed.writeStream.format("parquet").option("path", f"{scratch}/out")
+             .option("checkpointLocation", f"{scratch}/ckpt").trigger(availableNow=True).start())
+    run_available(query)
+    got = sorted((r.id, r.temperature) for r in spark.read.parquet(f"{scratch}/out").collect())
+    assert got == [(" sensor_7", 6.7), ("sensor_1", 35.8), ("sensor_6", 15.4)]
