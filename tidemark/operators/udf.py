@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf, udtf
 
 from tidemark.operators.ordered import CHUNK, DEFAULT_ROWS_PER_CHUNK, seq_chunking
+from tidemark.session import ship_package
 
 
 # ---------------------------------------------------------------- scalar
@@ -31,6 +32,8 @@ from tidemark.operators.ordered import CHUNK, DEFAULT_ROWS_PER_CHUNK, seq_chunki
 def scalar_function(spark: SparkSession, name: str, fn: Callable[[pd.Series], pd.Series], return_type: str):
     """Register ``fn`` (Series in, Series out) for SQL under ``name``; return the column function."""
 
+    ship_package(spark)
+
     def call(values: pd.Series) -> pd.Series:
         return fn(values)
 
@@ -84,6 +87,7 @@ class SplitWords:
 
 def table_function(spark: SparkSession, name: str, cls: type, schema: str):
     """Register a table function class (``eval`` yields rows) for lateral use in SQL."""
+    ship_package(spark)
     f = udtf(cls, returnType=schema)
     spark.udtf.register(name, f)
     return f
@@ -107,6 +111,7 @@ class AggregateFunction:
     def register(self, spark: SparkSession, name: str):
         """Register ``<name>_partial`` (values to accumulator) and ``<name>`` (accumulators to result)."""
         create, accumulate, merge, result = self.create, self.accumulate, self.merge, self.result
+        ship_package(spark)
 
         @pandas_udf("string")
         def partial(values: pd.Series) -> str:
@@ -212,6 +217,7 @@ def table_aggregate(
     """Apply a table aggregate per key: partial accumulators per (key, chunk), then merge and emit."""
     create, accumulate, merge, emit = agg.create, agg.accumulate, agg.merge, agg.emit
     key_type = dict(df.dtypes)[key]
+    ship_package(df.sparkSession)
 
     def partial(pdf: pd.DataFrame) -> pd.DataFrame:
         acc = create()
@@ -274,6 +280,7 @@ def keyed_process(
     with ``_state`` set to the state after its last row and the output
     columns null; output rows have a null ``_state``.
     """
+    ship_package(df.sparkSession)
     columns = df.columns
     out_cols = [f.strip().split()[0] for f in out_schema.split(",")]
     schema = f"{out_schema}, _state_key string, _state binary" if with_state else out_schema
