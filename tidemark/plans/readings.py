@@ -220,6 +220,7 @@ def select_sensor_readings(spark: SparkSession, folder: str, sensor: str = "sens
 
 
 def select_sensor_readings_expr(spark: SparkSession, folder: str, sensor: str = "sensor_1") -> DataFrame:
+    """The same selection in expression form; the id filter reaches the Parquet scan."""
     rows = distinct_readings(spark, folder, "id", "temperature", where=F.col("id") == F.lit(sensor))
     return rows.select("seq", "id", "temperature")
 
