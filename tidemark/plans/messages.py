@@ -74,12 +74,12 @@ def topic_average_upsert(spark: SparkSession, folder: str) -> DataFrame:
         "partition", "offset", "value", "_id", "_timestamp", "_temperature", "_reason").persist()
     try:
         checked.where(F.col("_reason").isNotNull()).select(
-            "partition", "offset", "value", F.col("_reason").alias("reason")).write.mode("overwrite").parquet(f"{path}/_unparsed")
+            "partition", "offset", "value", F.col("_reason").alias("reason")).write.mode("errorifexists").parquet(f"{path}/_unparsed")
         parsed = checked.where(F.col("_reason").isNull()).select(
             F.struct("partition", "offset").alias("seq"), F.col("_id").alias("id"), F.col("_temperature").alias("temperature"))
         averages = aggregates.group_avg(parsed, order="seq").persist()
         accepted, rejected = stores.validate_for_table(averages)
-        rejected.write.mode("overwrite").parquet(f"{path}/_rejected")
+        rejected.write.mode("errorifexists").parquet(f"{path}/_rejected")
         initial = read_table(spark, folder, "temp_store")
         table = stores.upsert_table(spark, accepted, f"{path}/table", initial=initial, version=1)
         averages.unpersist()

@@ -141,7 +141,7 @@ def average_table_upsert(spark: SparkSession, folder: str) -> DataFrame:
     averages = aggregates.group_avg(_readings(spark, folder)).persist()
     accepted, rejected = stores.validate_for_table(averages)
     path = work_dir(spark, "average_table")
-    rejected.write.mode("overwrite").parquet(f"{path}/_quarantine")
+    rejected.write.mode("errorifexists").parquet(f"{path}/_quarantine")
     initial = read_table(spark, folder, "temp_store")
     table = stores.upsert_table(spark, accepted, f"{path}/table", initial=initial, version=1)
     averages.unpersist()
@@ -322,7 +322,7 @@ def route_high_low_side_output(spark: SparkSession, folder: str) -> DataFrame:
         routed,
         {
             name: (lambda df, name=name: df.where(F.col("output") == name).drop("output")
-                   .write.mode("overwrite").parquet(f"{path}/{name}"))
+                   .write.mode("errorifexists").parquet(f"{path}/{name}"))
             for name in ("high", "low")
         },
     )

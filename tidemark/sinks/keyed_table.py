@@ -2,9 +2,9 @@
 
 Rows are spread over ``buckets`` by a hash of the key (or by a caller's
 bucket expression, such as a time range).  A merge rewrites only the buckets
-its updates touch, under ``v=<version>/_bucket=<b>``, and then writes the
-manifest ``_manifests/<version>.json`` naming, for every bucket, the version
-holding its current files.  The manifest is the commit: readers only follow
+its updates touch, into a new folder ``v=<version>-<uuid>/_bucket=<b>``, and
+then writes the manifest ``_manifests/<version>.json`` naming, for every
+bucket, the folder holding its current files.  Nothing is ever deleted.  The manifest is the commit: readers only follow
 committed manifests, so files of an unfinished merge are never read, and
 committing a version that exists already does nothing, which makes a
 replayed micro-batch (same batch id) harmless.  Paths go through the Hadoop
@@ -14,6 +14,7 @@ file system of the session, so the folder can live on any shared store.
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -92,8 +93,8 @@ class KeyedTable:
     def _read_buckets(self, manifest: dict, only: set[int] | None = None) -> DataFrame:
         schema = StructType.fromJson(json.loads(manifest["schema"]))
         paths = [
-            f"{self.path}/v={v}/{BUCKET}={b}"
-            for b, v in sorted(manifest["buckets"].items(), key=lambda kv: int(kv[0]))
+            f"{self.path}/{folder}/{BUCKET}={b}"
+            for b, folder in sorted(manifest["buckets"].items(), key=lambda kv: int(kv[0]))
             if only is None or int(b) in only
         ]
         if not paths:
@@ -124,8 +125,9 @@ class KeyedTable:
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets))
 
     def _store(self, rows: DataFrame, version: int, base: dict | None, touched: set[int] | None) -> None:
-        rows.write.mode("overwrite").partitionBy(BUCKET).parquet(f"{self.path}/v={version}")
-        written_dir = self._p(f"v={version}")
+        folder = f"v={version}-{uuid.uuid4().hex}"
+        rows.write.mode("errorifexists").partitionBy(BUCKET).parquet(f"{self.path}/{folder}")
+        written_dir = self._p(folder)
         written = set()
         if self._fs.exists(written_dir):
             for st in self._fs.listStatus(written_dir):
@@ -136,7 +138,7 @@ class KeyedTable:
         for b in touched if touched is not None else set(map(int, buckets)):
             buckets.pop(str(b), None)
         for b in written:
-            buckets[str(b)] = version
+            buckets[str(b)] = folder
         schema = rows.drop(BUCKET).schema.json()
         self._write_manifest(version, {"schema": schema, "buckets": buckets})
 

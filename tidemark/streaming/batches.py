@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,11 +11,13 @@ from pyspark.sql.types import StructType
 
 
 class BatchFolder:
-    """Rows appended per micro-batch under ``batch=<id>``, visible once committed.
+    """Rows appended per micro-batch, visible once committed.
 
-    A batch id that is already committed is not written again, so replaying
-    a batch after a failure neither loses nor repeats rows.  Files of a batch
-    whose marker is missing are never read.
+    Each attempt at a batch writes its own folder ``batch=<id>/attempt=<uuid>``
+    and the marker ``_committed/<id>`` names the attempt that finished.  A
+    batch id that is already committed is not written again, so replaying a
+    batch after a failure neither loses nor repeats rows; files of attempts
+    without a marker are never read, and nothing is ever deleted.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -31,21 +35,36 @@ class BatchFolder:
         d = self._p("_committed")
         if not self._fs.exists(d):
             return []
-        return sorted(int(s.getPath().getName()) for s in self._fs.listStatus(d))
+        names = [s.getPath().getName() for s in self._fs.listStatus(d)]
+        return sorted(int(n) for n in names if n.isdigit())
 
     def write(self, df: DataFrame, batch_id: int) -> bool:
         if batch_id in self.committed():
             return False
-        df.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
+        attempt = f"batch={batch_id}/attempt={uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(f"{self.path}/{attempt}")
         self._fs.mkdirs(self._p("_committed"))
-        self._fs.create(self._p(f"_committed/{batch_id}"), True).close()
+        out = self._fs.create(self._p(f"_committed/.{batch_id}.tmp"), True)
+        try:
+            out.write(bytearray(attempt.encode("utf-8")))
+        finally:
+            out.close()
+        self._fs.rename(self._p(f"_committed/.{batch_id}.tmp"), self._p(f"_committed/{batch_id}"))
         return True
 
+    def _attempt(self, batch_id: int) -> str:
+        stream = self._fs.open(self._p(f"_committed/{batch_id}"))
+        try:
+            reader = self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            return reader.readLine()
+        finally:
+            stream.close()
+
     def read(self, schema: StructType | str) -> DataFrame:
         ids = self.committed()
         if not ids:
             return self.spark.createDataFrame([], schema)
-        paths = [f"{self.path}/batch={i}" for i in ids]
+        paths = [f"{self.path}/{self._attempt(i)}" for i in ids]
         return self.spark.read.schema(schema).parquet(*paths)
 
 
