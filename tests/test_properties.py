@@ -25,7 +25,7 @@ def frame(spark, rows):
 
 
 def model(rows):
-    """Sequential reference: per key in order, rolling minimum and jumps (seeded at 0.0)."""
+    """Sequential model: per key in order, rolling minimum and jumps (seeded at 0.0)."""
     mins, jumps, last, low, nan_seen = {}, set(), {}, {}, {}
     for i, (key, value, _) in enumerate(rows):
         if value is None:
