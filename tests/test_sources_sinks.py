@@ -130,3 +130,25 @@ def test_stream_lines_reads_landing_folder(spark, scratch):
     run_available(query)
     got = sorted((r.id, r.temperature) for r in spark.read.parquet(f"{scratch}/out").collect())
     assert got == [(" sensor_7", 6.7), ("sensor_1", 35.8), ("sensor_6", 15.4)]
+
+
+def test_keyed_table_rewrites_only_touched_buckets(spark, scratch):
+    from tidemark.sinks.keyed_table import KeyedTable
+
+    table = KeyedTable(spark, f"{scratch}/kt", ["id"], buckets=8)
+    base = spark.createDataFrame([(f"k{i}", float(i)) for i in range(40)], "id string, temp double")
+    assert table.commit(base, 0)
+    before = table._manifest(0)["buckets"]
+    update = spark.createDataFrame([("k3", 99.0)], "id string, temp double")
+    gone = spark.createDataFrame([("k5",)], "id string")
+    assert table.merge(update, 1, deletes=gone)
+    assert not table.merge(update, 1)  # a replayed version changes nothing
+    after = table._manifest(1)["buckets"]
+    changed = {b for b in after if after[b] != before.get(b)} | (set(before) - set(after))
+    assert 1 <= len(changed) <= 2 < len(before)
+    rows = {r.id: r.temp for r in table.read().collect()}
+    assert rows["k3"] == 99.0 and "k5" not in rows and len(rows) == 39
+    ordered = KeyedTable(spark, f"{scratch}/ko", ["id"], order="pos", deleted="dead", buckets=4)
+    ordered.commit(spark.createDataFrame([("a", 5, True)], "id string, pos int, dead boolean"), 0)
+    ordered.merge(spark.createDataFrame([("a", 3, False)], "id string, pos int, dead boolean"), 1)
+    assert ordered.read().count() == 0  # an older change cannot revive a deleted row
