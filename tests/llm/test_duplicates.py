@@ -9,7 +9,7 @@ import pytest
 
 from tidemark.llm.components import components
 from tidemark.llm.embedding_duplicates import duplicate_embeddings, embedding_duplicates
-from tidemark.llm.near_duplicates import near_duplicate_documents, near_duplicates
+from tidemark.llm.near_duplicates import drop_near_duplicates, near_duplicate_documents, near_duplicates
 from tidemark.sources.tables import read_table
 
 
@@ -87,7 +87,16 @@ def test_empty_table_and_repeated_rows(spark):
     kind = "doc_id long, text string"
     assert near_duplicates(spark.createDataFrame([], kind)).count() == 0
     got = near_duplicates(spark.createDataFrame([(2, "a b"), (2, "a b"), (None, "a b"), (None, None)], kind)).collect()
-    assert sorted((r.doc_id or 0, r.component_id or 0, r.kept) for r in got) == [(0, 0, False), (0, 2, False), (2, 2, True), (2, 2, True)]
+    assert sorted((r.doc_id or 0, r.component_id or 0, r.kept) for r in got) == [(0, 0, True), (0, 2, False), (2, 2, True), (2, 2, True)]
+
+
+def test_one_row_of_each_group_stays(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [(3, text), (5, text + " end"), (5, text + " end"), (8, "other words here"), (8, "other words here"), (9, None), (None, "no id")]
+    docs = spark.createDataFrame([(i, t, "k") for i, t in rows], "doc_id long, text string, kept string")
+    got = drop_near_duplicates(docs)
+    assert got.columns == docs.columns
+    assert sorted((r.doc_id or 0) for r in got.collect()) == [0, 3, 8, 9]
 
 
 def expected_vectors(vectors, cosine):

@@ -25,3 +25,27 @@ def pair_blocks(members: DataFrame, bucket: str, member: str, size: int = 256) -
         .withColumn("second", F.greatest("chunk", "other"))
         .drop("chunks", "other")
     )
+
+
+def search_blocks(members: DataFrame, bucket: str, member: str, asks: str, size: int = 512) -> DataFrame:
+    """Groups ``(bucket, first, second)`` in which each member that ``asks`` meets every member of its bucket once.
+
+    The asking members of a bucket are dealt into chunks, and all members are;
+    a group holds one chunk of either.  ``asks`` is true on the rows of the
+    former.  A row is copied once for each chunk of the other side only.
+    """
+    chunks = members.groupBy(bucket).agg(
+        F.ceil(F.count(F.when(F.col(asks), 1)) / size).cast("int").alias("asking"),
+        F.ceil(F.count("*") / size).cast("int").alias("asked"),
+    )
+    drawn = F.xxhash64(member)
+    numbers = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
+    as_asked = F.transform(numbers("asking"), lambda i: F.struct(F.lit(False).alias(asks), i.alias("first"), F.pmod(drawn, "asked").cast("int").alias("second")))
+    as_asking = F.transform(numbers("asked"), lambda i: F.struct(F.lit(True).alias(asks), F.pmod(drawn, "asking").cast("int").alias("first"), i.alias("second")))
+    return (
+        members.join(chunks.where("asking > 0"), bucket)
+        .withColumn("place", F.explode(F.when(F.col(asks), F.concat(as_asked, as_asking)).otherwise(as_asked)))
+        .drop(asks, "asking", "asked")
+        .select("*", "place.*")
+        .drop("place")
+    )

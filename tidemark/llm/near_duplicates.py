@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.blocks import pair_blocks
+from tidemark.llm.blocks import search_blocks
 from tidemark.llm.components import components
 from tidemark.llm.minhash import band_keys, shingle_sets, signatures
 from tidemark.llm.words import SPACED, batch_words, mix, slices
@@ -101,20 +101,21 @@ def _confirmed(percent: int):
 
 
 def _across(percent: int):
-    """Links between members of different components within one pair of chunks."""
+    """Links of the members that ask with members of other components, within one pair of chunks."""
 
     def run(table: pa.Table) -> pa.Table:
         node = table.column("node").to_numpy()
         root = table.column("root").to_numpy()
-        minor = table.column("minor").to_numpy(zero_copy_only=False)
+        asks = table.column("minor").to_numpy(zero_copy_only=False)
         sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("members")]
-        bounds = np.concatenate([[0], np.cumsum([len(x) for x in sets])])
-        values, out = np.concatenate(sets), []
-        for i in np.flatnonzero(minor):
-            near = _similar(sets[i], values, bounds, percent) & (root != root[i])
+        asked = np.flatnonzero(~asks)
+        bounds = np.concatenate([[0], np.cumsum([len(sets[i]) for i in asked])]).astype(np.int64)
+        values, out = np.concatenate([np.zeros(0, np.uint64), *(sets[i] for i in asked)]), []
+        for i in np.flatnonzero(asks) if len(asked) else ():
+            near = asked[_similar(sets[i], values, bounds, percent) & (root[asked] != root[i])]
             # One link to each component met is enough to join them.
             for j in np.unique(root[near], return_index=True)[1]:
-                out.append((node[i], node[near][j]))
+                out.append((node[i], node[near[j]]))
         a, b = np.array(out, dtype=np.int64).reshape(-1, 2).T
         return pa.table({"a": a, "b": b})
 
@@ -185,7 +186,7 @@ def near_duplicates(
     )
     open_places = placed.join(largest, "bucket").withColumn("minor", F.col("root") != F.col("major")).drop("major")
     more = stored(
-        pair_blocks(open_places, "bucket", "node")
+        search_blocks(open_places, "bucket", "node", "minor")
         .join(sets, "node")
         .select("bucket", "first", "second", "node", "root", "minor", "members")
         .groupBy("bucket", "first", "second")
@@ -205,11 +206,17 @@ def near_duplicates(
             F.col("id").alias(id_column),
             "n_shingles",
             F.coalesce("component_id", "id").alias("component_id"),
-            F.coalesce(F.col("id") == F.coalesce("component_id", "id"), F.lit(False)).alias("kept"),
+            F.col("id").eqNullSafe(F.coalesce("component_id", "id")).alias("kept"),
         )
     )
 
 
+def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **how: int) -> DataFrame:
+    """One row of each group of near duplicates, the one with the smallest id; repeated rows count once."""
+    kept = near_duplicates(docs, id_column, text_column, **how).where("kept").select(F.col(id_column).alias("kept_id")).distinct()
+    return docs.join(kept, F.col(id_column).eqNullSafe(F.col("kept_id")), "left_semi").dropDuplicates([id_column, text_column])
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Near duplicates among ``documents`` by two-word shingles, to keep one text of each group."""
     return near_duplicates(read_table(spark, folder, "documents"), shingle=2)

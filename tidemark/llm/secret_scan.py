@@ -150,10 +150,13 @@ def redact(text: str, vocabulary: str) -> str:
     return "".join([*out, text[at:]])
 
 
-def redact_secrets(docs: DataFrame, text_column: str = "text", vocabulary: str | None = None) -> DataFrame:
-    """``docs`` with every secret in the text replaced; all rows and other columns stay as they are."""
+def redact_secrets(
+    docs: DataFrame, text_column: str = "text", size_column: str = "n_chars", vocabulary: str | None = None
+) -> DataFrame:
+    """``docs`` with every secret in the text replaced, and the text's length where it changed; all else stays."""
     ship_package(docs.sparkSession)
-    path, place = vocabulary_path(vocabulary), docs.columns.index(text_column)
+    path, docs_columns = vocabulary_path(vocabulary), docs.columns
+    place = docs_columns.index(text_column)
 
     def run(batches):
         for batch in batches:
@@ -161,10 +164,15 @@ def redact_secrets(docs: DataFrame, text_column: str = "text", vocabulary: str |
                 texts = part.column(place)
                 rows = np.flatnonzero(_suspects(texts.cast(pa.binary())))
                 if len(rows):
-                    values = texts.to_pylist()
-                    for i in rows:
-                        values[i] = redact(values[i], path)
+                    values, changed = texts.to_pylist(), {}
+                    for i in rows.tolist():
+                        if (clean := redact(values[i], path)) != values[i]:
+                            values[i], changed[i] = clean, len(clean)
                     part = part.set_column(place, part.schema.field(place), pa.array(values, texts.type))
+                    if size_column in docs_columns:
+                        at = docs_columns.index(size_column)
+                        sizes = [changed.get(i, n) for i, n in enumerate(part.column(at).to_pylist())]
+                        part = part.set_column(at, part.schema.field(at), pa.array(sizes, part.schema.field(at).type))
                 yield part
 
     return docs.mapInArrow(run, docs.schema)
