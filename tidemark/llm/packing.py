@@ -29,7 +29,7 @@ LENGTH = 2048
 END = 0  # token that closes each document
 PIECES = 20_000  # of an average partition
 ROUNDS = 6
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 
 
 class WordEncoder:
@@ -47,20 +47,46 @@ class WordEncoder:
         if self.tokenizer.encode(" a \n b ", add_special_tokens=False).ids != [*self._slow(b"a"), *self._slow(b"b")]:
             raise ValueError(f"the vocabulary keeps white space: {path}")
         self.known: dict[bytes, bytes] = {}
+        # Whether a plain word is one piece in lower case, and a closing mark another.
+        self.plain = all(self._word(w) == self._slow(w) for w in (b"Word", b"word,", b"WORD."))
 
     def _slow(self, word: bytes) -> list[int]:
         return self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
 
+    def _word(self, word: bytes) -> list[int]:
+        """Ids of ASCII letters, with or without one closing mark, straight from the merge table."""
+        letters, mark = (word[:-1], word[-1:]) if word[-1:] in (b".", b",") else (word, b"")
+        return [t.id for part in (letters.lower(), mark) if part for t in self.tokenizer.model.tokenize(part.decode())]
+
+    def _learn(self, words: list[bytes]) -> None:
+        rest = []
+        for word in words:
+            letters = word[:-1] if word[-1:] in (b".", b",") else word
+            if not (self.plain and letters.isalpha()):
+                rest.append(word)
+                continue
+            low = letters.lower()
+            ids = self.known.get(low)
+            if ids is None:
+                ids = self.known[low] = np.array(self._word(low), dtype="<u4").tobytes()
+            if len(letters) < len(word):
+                mark = word[-1:]
+                if mark not in self.known:
+                    self.known[mark] = np.array(self._slow(mark), dtype="<u4").tobytes()
+                ids += self.known[mark]
+            self.known[word] = ids
+        found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in rest], add_special_tokens=False)
+        self.known.update((w, np.array(e.ids, dtype="<u4").tobytes()) for w, e in zip(rest, found))
+
     def __call__(self, text: bytes) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers."""
         words = text.split()
-        new = [w for w in set(words) if w not in self.known]
+        new = set(words).difference(self.known)
         if new:
             if len(self.known) > CACHED_WORDS:
                 self.known.clear()
-                new = list(set(words))
-            found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, dtype="<u4").tobytes()) for w, e in zip(new, found))
+                new = set(words)
+            self._learn(list(new))
         return b"".join(map(self.known.__getitem__, words))
 
 
