@@ -26,7 +26,7 @@ def average_part_aggs(x: Column) -> list[Column]:
     """Aggregates whose sums give an exact average of ``x``.
 
     Count, decimal sum of finite values, double sum of finite values, count
-    of finite values too wide for the decimal type, and counts of NaN, +inf
+    of finite values that the decimal type does not hold exactly, and counts of NaN, +inf
     and -inf.  Every part is a sum, so partial results merge in any order.
     """
     dec = x.try_cast(EXACT_DECIMAL)
@@ -35,7 +35,7 @@ def average_part_aggs(x: Column) -> list[Column]:
         F.count(x),
         F.sum(F.when(finite, dec)),
         F.sum(F.when(finite, x)),
-        F.count(F.when(finite & dec.isNull(), 1)),
+        F.count(F.when(finite & ~F.coalesce(dec.cast("double") == x, F.lit(False)), 1)),
         F.count(F.when(F.isnan(x), 1)),
         F.count(F.when(x == F.lit(float("inf")), 1)),
         F.count(F.when(x == F.lit(float("-inf")), 1)),

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-ENVELOPE = "struct<before:string,after:string,op:string,ts_ms:bigint,_corrupt:string>"
+ENVELOPE = "struct<before:string,after:string,op:string,_corrupt:string>"
 OPS = ("r", "c", "u", "d")
 # Operation names used in the JSON change text.
 OP_NAMES = {"r": "READ", "c": "CREATE", "u": "UPDATE", "d": "DELETE"}
@@ -26,12 +26,17 @@ def _envelope(value: Column) -> Column:
 
 
 def _valid(env: Column, value: Column) -> Column:
-    """A complete JSON object whose op is one of r, c, u, d."""
+    """A complete JSON object, and nothing after it, whose op is one of r, c, u, d."""
+    # from_json stops at the object's end and takes single quotes; a list of one holds neither.
+    listed = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
     return (
         env.isNotNull()
         & env["_corrupt"].isNull()
         & env["op"].isin(*OPS)
         & F.startswith(F.ltrim(value), F.lit("{"))
+        & listed.isNotNull()
+        & F.try_variant_get(listed, "$[1]", "string").isNull()
+        & F.regexp_like(value, F.lit(r"\}\s*\z"))
     )
 
 
@@ -97,7 +102,8 @@ def _image_key(image: Column, tables: Column, primary_keys: Mapping[str, Sequenc
     for name, cols in primary_keys.items():
         key = F.to_json(F.struct(*[F.get_json_object(image, f"$.{c}").alias(c) for c in cols]))
         branches = (F.when(tables == name, key) if branches is None else branches.when(tables == name, key))
-    return branches if branches is not None else F.lit(None).cast("string")
+    # Rows of a table without a declared key are told apart by all their values.
+    return branches.otherwise(image) if branches is not None else image
 
 
 def expand_images(changes: DataFrame) -> DataFrame:

@@ -24,18 +24,6 @@ CHUNK = "_chunk"
 DEFAULT_ROWS_PER_CHUNK = 2_000_000
 
 
-# Bytes per row assumed when comparing the optimizer's size estimate with a chunk.
-BYTES_PER_ROW = 128
-
-
-def estimated_bytes(df: DataFrame) -> int | None:
-    """The optimizer's size estimate of ``df`` in bytes (no job is run)."""
-    try:
-        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
-    except Exception:
-        return None
-
-
 def seq_chunking(df: DataFrame, order: str, rows_per_chunk: int | None) -> tuple[int, int] | None:
     """Chunk origin and width in ``order`` units, or None for a single chunk.
 
@@ -45,11 +33,6 @@ def seq_chunking(df: DataFrame, order: str, rows_per_chunk: int | None) -> tuple
     """
     if rows_per_chunk is None:
         return None
-    estimate = estimated_bytes(df)
-    if estimate is not None and estimate < rows_per_chunk * BYTES_PER_ROW:
-        # Far below one chunk: skip the statistics job.  Chunk bounds only
-        # balance the work; any bounds give the same result.
-        return None
     stats = df.agg(
         F.count(F.col(order)).alias("n"), F.min(order).alias("lo"), F.max(order).alias("hi")
     ).first()
@@ -139,13 +122,3 @@ class OrderedScan:
             nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in carry.schema.fields if f.name not in part]
             return frame.select("*", *nulls)
         return frame.join(carry, on=part, how="left")
-
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Drop exact copies.
-
-    Rows sharing an arrival position are equal, so ``distinct`` over the
-    needed columns removes them; it plans as a hash aggregate with a
-    map-side combine, where ``dropDuplicates`` on strings sorts.
-    """
-    return df.distinct()

@@ -69,7 +69,7 @@ def jump_alerts(
 def alerts_from_states(states: DataFrame, key: str, order: str, threshold: float) -> DataFrame:
     """Keep the rows of a ``(previous, current)`` frame that jump by more than ``threshold``."""
     prev, cur = F.col("previous"), F.col("current")
-    jump = (F.abs(cur - prev) > F.lit(threshold)) & ~F.isnan(prev) & ~F.isnan(cur)
+    jump = (F.abs(cur - prev) > F.lit(threshold)) & ~F.isnan(cur - prev)  # also for equal infinities
     return states.where(jump).select(order, key, "previous", "current")
 
 

@@ -30,10 +30,15 @@ def last_write_per_field(
     return last.select(F.lit(name).alias("name"), "field", "value")
 
 
-def write_hash(spark: SparkSession, contents: DataFrame, path: str, version: int = 0) -> DataFrame:
+def _version(table: KeyedTable, version: int | None) -> int:
+    """``version``, by which a replay is known and ignored, or by default the next one."""
+    return version if version is not None else (table.latest() if table.versions() else 0) + 1
+
+
+def write_hash(spark: SparkSession, contents: DataFrame, path: str, version: int | None = None) -> DataFrame:
     """Store hash contents in a keyed folder table and return what it holds."""
     store = KeyedTable(spark, path, ["name", "field"])
-    store.merge(contents, version)
+    store.merge(contents, _version(store, version))
     return store.read()
 
 
@@ -65,10 +70,10 @@ def bulk_upsert_actions(docs: DataFrame, index: str) -> DataFrame:
     return docs.select("doc_id", F.concat_ws("\n", action, body).alias("action"))
 
 
-def upsert_documents(spark: SparkSession, docs: DataFrame, path: str, version: int = 0) -> DataFrame:
+def upsert_documents(spark: SparkSession, docs: DataFrame, path: str, version: int | None = None) -> DataFrame:
     """Upsert documents by ``doc_id`` into a folder index and return the index."""
     index = KeyedTable(spark, path, ["doc_id"])
-    index.merge(docs, version)
+    index.merge(docs, _version(index, version))
     return index.read()
 
 
@@ -96,13 +101,13 @@ def upsert_table(
     path: str,
     keys: Sequence[str] = ("id",),
     initial: DataFrame | None = None,
-    version: int = 1,
+    version: int | None = None,
 ) -> DataFrame:
     """Upsert ``rows`` on ``keys`` into a folder table seeded with ``initial``; return the table."""
     table = KeyedTable(spark, path, keys)
     if initial is not None and not table.versions():
         table.commit(initial.select(*rows.columns), 0)
-    table.merge(rows, version)
+    table.merge(rows, _version(table, version))
     return table.read()
 
 

@@ -9,8 +9,8 @@ from tidemark.functions.strings import java_split
 
 # Declared schema of a parsed reading.
 READING_FIELDS = "id STRING, timestamp BIGINT, temperature DOUBLE"
-INTEGER = r"^[+-]?[0-9]+$"
-DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+INTEGER = r"^[+-]?[0-9]+\z"
+DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 SPECIAL_NUMBERS = ("NaN", "Infinity", "-Infinity")
 
 

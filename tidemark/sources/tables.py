@@ -38,17 +38,17 @@ def distinct_readings(spark: SparkSession, folder: str, *columns: str, where: Co
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A table folder read as a stream of the Parquet files named ``<name>*.parquet``.
+    """A table read as a stream: ``<name>.parquet``, a file or a folder of part files, and later ``<name>-*.parquet``.
 
     Files are taken in modification order, ``max_files_per_trigger`` per
     micro-batch.  The schema comes from ``<name>.parquet``, so nothing is
     inferred per batch.
     """
     schema = read_table(spark, folder, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}{{,-*}}.parquet")
 
 
 def with_arrival_order(df: DataFrame, name: str = "seq") -> DataFrame:
