@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 ENVELOPE = "struct<before:string,after:string,op:string,_corrupt:string>"
@@ -29,7 +29,7 @@ def _valid(env: Column, value: Column) -> Column:
     """A complete JSON object, and nothing after it, whose op is one of r, c, u, d."""
     # from_json stops at the object's end and takes single quotes; a list of one holds neither.
     listed = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
-    return (
+    valid = (
         env.isNotNull()
         & env["_corrupt"].isNull()
         & env["op"].isin(*OPS)
@@ -38,6 +38,7 @@ def _valid(env: Column, value: Column) -> Column:
         & F.try_variant_get(listed, "$[1]", "string").isNull()
         & F.regexp_like(value, F.lit(r"\}\s*\z"))
     )
+    return F.coalesce(valid, F.lit(False))
 
 
 def cdc_split(records: DataFrame, seq: str = "seq", topic: str = "topic", value: str = "value",
@@ -56,7 +57,11 @@ def cdc_decode(records: DataFrame, seq: str = "seq", topic: str = "topic", value
     :func:`cdc_malformed` instead.  Database and table are the second and
     third dot-separated parts of the topic.
     """
-    parsed = cdc_split(records, seq, topic, value, keep).where(F.col("_ok"))
+    return changes_of(cdc_split(records, seq, topic, value, keep).where(F.col("_ok")), seq, topic, keep)
+
+
+def changes_of(parsed: DataFrame, seq: str = "seq", topic: str = "topic", keep: tuple[str, ...] = ()) -> DataFrame:
+    """The valid rows of :func:`cdc_split` as changes."""
     parts = F.split(F.col(topic), r"\.", -1)
     return parsed.select(
         F.col(seq).alias("seq"),
@@ -252,6 +257,35 @@ def cdc_table(changes: DataFrame, table: CapturedTable = USER_INFO) -> DataFrame
     return folded.where(F.col("_last.is_add")).select("_last._row.*")
 
 
+def _canonical(text: Column) -> Column:
+    """JSON text without spaces, object keys in order, so that equal values have equal texts."""
+    return F.coalesce(F.to_json(F.try_parse_json(text)), text)
+
+
+def row_history(records: DataFrame) -> DataFrame:
+    """Every version of every captured row, with the log positions and times between which it was valid.
+
+    The record's key names the primary-key columns; without a key all columns
+    serve.  An update that changes nothing starts no version, one that changes
+    the key ends the old row, and a row that still exists has no end.
+    """
+    rows = expand_images(cdc_decode(records, keep=("key", "ts")))
+    columns = F.from_json("image", "map<string,variant>")
+    names = F.coalesce(F.json_object_keys("key"), F.map_keys(columns))
+    pk = _canonical(F.to_json(F.map_filter(columns, lambda name, _: F.array_contains(names, name))))
+    rows = rows.select("db", "table_name", pk.alias("pk"), "seq", "ts", "is_add", "image",
+                       F.when(F.col("is_add"), _canonical(F.col("image"))).alias("_state"))
+    log = Window.partitionBy("db", "table_name", "pk").orderBy("seq", "is_add")
+    # An update retracts and adds under one position; only the later of the two counts.
+    rows = rows.withColumn("_next", F.lead("seq").over(log)).where(~F.col("seq").eqNullSafe(F.col("_next")))
+    rows = rows.withColumn("_before", F.lag("_state").over(log)).where(~F.col("_state").eqNullSafe(F.col("_before")))
+    return rows.select(
+        "db", "table_name", "pk", F.col("image").alias("row"), F.col("seq").alias("from_seq"),
+        F.lead("seq").over(log).alias("to_seq"), F.col("ts").alias("valid_from"), F.lead("ts").over(log).alias("valid_to"),
+        "is_add",
+    ).where("is_add").drop("is_add")
+
+
 def local_to_utc(text: Column, zone: str = "Asia/Shanghai") -> Column:
     """The instant at which a wall clock in ``zone`` shows ``text`` (``yyyy-MM-dd HH:mm:ss``)."""
     return F.try_to_timestamp(F.concat(text, F.lit(" "), F.lit(zone)), F.lit("yyyy-MM-dd HH:mm:ss VV"))

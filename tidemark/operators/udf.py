@@ -12,15 +12,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 import json
-import math
 import pickle
 from typing import Any
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf, udtf
+from pyspark.sql.functions import arrow_udf, pandas_udf, udtf
 
 from tidemark.operators.ordered import CHUNK, DEFAULT_ROWS_PER_CHUNK, seq_chunking
 from tidemark.session import ship_package
@@ -100,51 +100,43 @@ class AggregateFunction:
     """A user aggregate: ``create() -> acc``, ``accumulate(acc, v) -> acc``,
     ``merge(acc, acc) -> acc`` and ``result(acc) -> float``.
 
-    Accumulators are lists of floats.  Arrow turns a NaN returned by a pandas
-    function into null, so accumulators and results travel as text and the
-    SQL caller casts the result back to a double.
+    Accumulators are lists of floats, passed between tasks as JSON text.
+    Nulls are not accumulated; NaN is.
     """
 
     def __init__(self, create, accumulate, merge, result):
         self.create, self.accumulate, self.merge, self.result = create, accumulate, merge, result
 
     def register(self, spark: SparkSession, name: str):
-        """Register ``<name>_partial`` (values to accumulator) and ``<name>`` (accumulators to result)."""
+        """Register ``<name>`` and ``<name>_partial`` for SQL; return their column functions, partial first.
+
+        ``<name>`` takes a column of numbers, all values of a group in one task.
+        For groups too large for that, ``<name>_partial`` gives the
+        accumulator of a part of a group, and ``<name>`` takes those as well.
+        """
         create, accumulate, merge, result = self.create, self.accumulate, self.merge, self.result
         ship_package(spark)
 
-        @pandas_udf("string")
-        def partial(values: pd.Series) -> str:
+        def folded(values: pa.Array) -> list:
             acc = create()
-            # Nulls are filtered before the call; NaN values are accumulated.
-            for v in values:
-                acc = accumulate(acc, float(v))
-            return json.dumps([float(x) for x in acc])
+            parts = pa.types.is_string(values.type) or pa.types.is_large_string(values.type)
+            for v in values.drop_null().to_pylist():
+                acc = merge(acc, json.loads(v)) if parts else accumulate(acc, float(v))
+            return acc
 
-        @pandas_udf("string")
-        def final(accs: pd.Series) -> str:
-            acc = create()
-            for a in accs:
-                acc = merge(acc, json.loads(a))
-            return number_text(result(acc))
+        @arrow_udf("string")
+        def partial(values: pa.Array) -> str:
+            return json.dumps([float(x) for x in folded(values)])
+
+        @arrow_udf("double")
+        def final(values: pa.Array) -> float:
+            return result(folded(values))
 
         spark.udf.register(f"{name}_partial", partial)
         spark.udf.register(name, final)
         return partial, final
 
 
-def number_text(x) -> str | None:
-    """A float as text that Spark casts back exactly, NaN and infinities included."""
-    if x is None:
-        return None
-    x = float(x)
-    if math.isnan(x):
-        return "NaN"
-    if math.isinf(x):
-        return "Infinity" if x > 0 else "-Infinity"
-    return repr(x)
-
-
 def average_function() -> AggregateFunction:
     """The average as a user aggregate keeping a sum and a count."""
     return AggregateFunction(
@@ -247,7 +239,8 @@ class KeyedProcess:
 
     ``open()`` builds per-key state, ``process(state, row) -> iterable of
     output tuples`` handles one row, and ``close(state, key) -> iterable``
-    runs after a key's last row (for example to fire pending timers).
+    runs after a key's last row in a table.  A stream has no last row, so
+    ``close`` never runs there.
     """
 
     def open(self) -> dict:
@@ -292,9 +285,10 @@ def keyed_process(
         blank = (None,) * len(out_cols)
 
         def finish():
-            out.extend(tuple(r) + ((None, None) if with_state else ()) for r in process.close(state, current))
-            if with_state:
+            if with_state:  # more rows of the key may follow later
                 out.append(blank + (current, pickle.dumps(state)))
+            else:
+                out.extend(tuple(r) for r in process.close(state, current))
 
         for pdf in batches:
             saved = pdf["_prior"] if "_prior" in pdf.columns else None

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import aggregates, transforms, windows
 from tidemark.session import configure, work_dir
 from tidemark.sinks import stores
+from tidemark.sinks.files import store_apart
+from tidemark.sources.files import read_lines
 from tidemark.sources.messages import check_messages, parse_messages, quarantine_messages
 from tidemark.sources.tables import distinct_readings, read_table
 
@@ -17,9 +19,38 @@ def _messages(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "sensor_messages")
 
 
+def _accepted(messages: DataFrame, path: str, keep: tuple[str, ...] = ("partition", "offset"),
+              invalid: Column | None = None) -> DataFrame:
+    """Readings of the messages that parse; the others are stored below ``path`` in the same pass, with their reason.
+
+    ``invalid`` (optional) is a further reason, null for good readings, over the parsed fields.
+    """
+    checked = check_messages(messages).select(
+        *keep, "value", F.col("_id").alias("id"), F.col("_timestamp").alias("timestamp"),
+        F.col("_temperature").alias("temperature"), F.col("_reason").alias("reason"))
+    if invalid is not None:
+        checked = checked.withColumn("reason", F.coalesce("reason", invalid))
+    checked = checked.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
+    readings, _ = store_apart(checked, "reason", path)
+    return readings.drop("value", "reason")
+
+
 def parse_sensor_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Every well-formed CSV message as a typed reading ``(partition, offset, id, timestamp, temperature)``."""
-    return parse_messages(_messages(spark, folder))
+    """Every well-formed CSV message as a typed reading ``(partition, offset, id, timestamp, temperature)``.
+
+    The rest is kept in a quarantine in the work folder, with the first rule each message breaks.
+    """
+    return _accepted(_messages(spark, folder), work_dir(spark, "parsed_messages"))
+
+
+def rolling_min_of_files(spark: SparkSession, path: str) -> DataFrame:
+    """Each sensor's lowest temperature so far, for every reading in a folder of text files, in line order.
+
+    Lines that are no readings are kept in a quarantine in the work folder.
+    """
+    configure(spark)
+    parsed = _accepted(read_lines(spark, path), work_dir(spark, "parsed_lines"), keep=("seq",))
+    return aggregates.rolling_min_latest(parsed).select("id", "timestamp", "min_temperature")
 
 
 _FIELDS = """
@@ -55,7 +86,7 @@ def union_readings_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Typed readings and readings parsed from the topic as one stream, duplicates kept."""
     cols = ["id", "timestamp", "temperature"]
     typed = distinct_readings(spark, folder, *cols).select(F.lit("readings").alias("source"), *cols)
-    parsed = parse_sensor_messages(spark, folder).select(F.lit("messages").alias("source"), *cols)
+    parsed = parse_messages(_messages(spark, folder)).select(F.lit("messages").alias("source"), *cols)
     return transforms.union_all(typed, parsed)
 
 
@@ -69,23 +100,16 @@ SELECT 'messages' AS source, id, "timestamp", temperature FROM (""" + PARSE_SENS
 def topic_average_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Parse topic messages, average per sensor and upsert the valid averages into the table."""
     path = work_dir(spark, "topic_average")
-    # Each message is checked once; both the quarantine and the averages read the result.
-    checked = check_messages(_messages(spark, folder)).select(
-        "partition", "offset", "value", "_id", "_timestamp", "_temperature", "_reason").persist()
+    parsed = _accepted(_messages(spark, folder), f"{path}/_messages").select(
+        F.struct("partition", "offset").alias("seq"), "id", "temperature")
+    averages = aggregates.group_avg(parsed, order="seq").persist()
     try:
-        checked.where(F.col("_reason").isNotNull()).select(
-            "partition", "offset", "value", F.col("_reason").alias("reason")).write.mode("errorifexists").parquet(f"{path}/_unparsed")
-        parsed = checked.where(F.col("_reason").isNull()).select(
-            F.struct("partition", "offset").alias("seq"), F.col("_id").alias("id"), F.col("_temperature").alias("temperature"))
-        averages = aggregates.group_avg(parsed, order="seq").persist()
         accepted, rejected = stores.validate_for_table(averages)
         rejected.write.mode("errorifexists").parquet(f"{path}/_rejected")
         initial = read_table(spark, folder, "temp_store")
-        table = stores.upsert_table(spark, accepted, f"{path}/table", initial=initial, version=1)
-        averages.unpersist()
-        return table
+        return stores.upsert_table(spark, accepted, f"{path}/table", initial=initial, version=1)
     finally:
-        checked.unpersist()
+        averages.unpersist()
 
 
 TOPIC_AVERAGE_UPSERT_SQL = """
@@ -115,16 +139,18 @@ def topic_window_min_lateness(
     event time before ``earliest`` or more than ``max_ahead_seconds`` after
     their append time are set aside; dropped readings are a side output.
     """
-    messages = _messages(spark, folder)
-    parsed = parse_messages(messages, keep=("partition", "offset", "ts"))
+    path = work_dir(spark, "topic_windows")
     lo = F.unix_timestamp(F.to_timestamp(F.lit(earliest)))
     plausible = (F.col("timestamp") >= lo) & (F.col("timestamp") <= F.unix_seconds("ts") + F.lit(max_ahead_seconds))
-    rows = parsed.where(F.col("temperature").isNotNull() & plausible)
+    rows = _accepted(_messages(spark, folder), f"{path}/messages", keep=("partition", "offset", "ts"),
+                     invalid=F.when(~plausible, "event_time"))
     # A sortable arrival position: append time in microseconds, then partition and offset.
     rows = rows.withColumn("seq", F.struct(F.unix_micros("ts").alias("t"), "partition", "offset"))
     rows = rows.withColumn("_t", F.unix_micros("ts"))
     classified = windows.classify_lateness(rows, order="seq", size=size, delay=delay, lateness=lateness,
                                            chunk_by="_t")
+    late = F.when(F.col("status") == "dropped", "late")
+    classified, _ = store_apart(classified.withColumn("reason", late), "reason", f"{path}/readings")
     return windows.lateness_firings(classified, size=size)
 
 

@@ -109,7 +109,7 @@ def average_aggregate_function(spark: SparkSession, folder: str, name: str = "av
     udf.average_function().register(spark, name)
     udf.chunked(rows, "seq").createOrReplaceTempView("readings_for_average")
     return spark.sql(
-        f"""SELECT id, CAST({name}(acc) AS DOUBLE) AS avg_temp
+        f"""SELECT id, {name}(acc) AS avg_temp
             FROM (SELECT id, {name}_partial(temperature) AS acc FROM readings_for_average GROUP BY id, _chunk)
             GROUP BY id"""
     )

@@ -2,17 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.sources.tables import with_arrival_order
-
 READING_SCHEMA = "id STRING, timestamp BIGINT, temperature DOUBLE"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line (``value``) with ``seq`` giving line order."""
-    return with_arrival_order(spark.read.text(path))
+    """One row per line (``value``), numbered from 0 (``seq``) through all files in order of their paths.
+
+    Rows of a file block stay together and in order within a task, so a line's
+    number is its place in its block plus the lines of all earlier blocks.
+    """
+    lines = spark.read.text(path).select(
+        "value", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_row"))
+    blocks = lines.groupBy("_file", "_start").agg(F.min("_row").alias("_first"), F.count("*").alias("_lines"))
+    earlier = Window.orderBy("_file", "_start").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select("_file", "_start", "_first", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_before"))
+    return lines.join(blocks, ["_file", "_start"]).select(
+        "value", (F.col("_before") + F.col("_row") - F.col("_first")).alias("seq"))
 
 
 def stream_lines(spark: SparkSession, folder: str, max_files_per_trigger: int = 1) -> DataFrame:

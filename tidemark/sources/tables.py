@@ -49,12 +49,3 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trig
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(f"{folder.rstrip('/')}/{name}{{,-*}}.parquet")
-
-
-def with_arrival_order(df: DataFrame, name: str = "seq") -> DataFrame:
-    """Add a unique, increasing arrival order to a batch file read.
-
-    ``monotonically_increasing_id`` follows file and row position within a
-    scan, so it preserves line order without a shuffle.
-    """
-    return df.withColumn(name, F.monotonically_increasing_id())
