@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.numeric import exact_average
 from tidemark.operators.cdc import cdc_decode, cdc_initial, row_history
-from tidemark.operators.state import jump_alerts
+from tidemark.operators.state import jump_alerts, rising_alerts
 from tidemark.operators import udf
 from tidemark.plans.messages import rolling_min_of_files
 from tidemark.sinks import files, stores
@@ -117,3 +117,24 @@ def test_row_history_follows_updates_key_changes_and_deletes(spark):
     assert [(r.pk, json.loads(r.row), r.from_seq, r.to_seq) for r in got] == [
         ('{"id":1}', one, 1, 3), ('{"id":1}', two, 3, 4), ('{"id":2}', moved, 4, 5), ('{"id":2}', moved, 6, None)]
     assert [(r.valid_from.second, r.valid_to and r.valid_to.second) for r in got] == [(1, 3), (3, 4), (4, 5), (6, None)]
+
+
+def test_timers_of_user_logic_equal_the_built_in_alerts(spark, sf001):
+    rows = read_table(spark, sf001, "readings").where("temperature IS NOT NULL").select("seq", "id", "temperature", "clock").distinct()
+    got = udf.keyed_process(rows, "id", "seq", udf.RisingAlerts(), "id string, fired_at timestamp", clock="clock")
+    expected = rising_alerts(read_table(spark, sf001, "readings")).select("id", "fired_at")
+    assert expected.count() > 0
+    assert sorted(map(str, got.collect())) == sorted(map(str, expected.collect()))
+
+
+def test_timers_and_state_last_from_batch_to_batch(spark):
+    start = datetime.datetime(2024, 1, 1)
+    rows = [(i, "a", float(t), start + datetime.timedelta(seconds=s)) for i, (t, s) in enumerate([(1, 0), (2, 5), (3, 20), (1, 25), (2, 26)])]
+    df = spark.createDataFrame(rows, "seq long, id string, temperature double, clock timestamp")
+    run = lambda part, prior: udf.keyed_process(
+        part, "id", "seq", udf.RisingAlerts(), "id string, fired_at timestamp", prior=prior, with_state=True, clock="clock").persist()
+    first = run(df.where("seq < 2"), None)
+    saved = first.where("_state IS NOT NULL").selectExpr("_state_key AS id", "_state")
+    second = run(df.where("seq >= 2"), saved)
+    assert first.where("_state IS NULL").count() == 0
+    assert [r.fired_at for r in second.where("_state IS NULL").collect()] == [start + datetime.timedelta(seconds=10)]

@@ -234,6 +234,14 @@ def table_aggregate(
 # ---------------------------------------------------------------- keyed process
 
 
+class KeyState(dict):
+    """A key's state, and the times at which ``on_timer`` is due for it (``timers``, a set to add to and discard from)."""
+
+    def __init__(self, *values):
+        super().__init__(*values)
+        self.timers = set()
+
+
 class KeyedProcess:
     """User logic over each key's rows in order.
 
@@ -241,6 +249,10 @@ class KeyedProcess:
     output tuples`` handles one row, and ``close(state, key) -> iterable``
     runs after a key's last row in a table.  A stream has no last row, so
     ``close`` never runs there.
+
+    ``on_timer(state, key, due) -> iterable`` runs for each due time in
+    ``state.timers``, earliest first, after removing it: before the key's next
+    row whose clock has reached it, or else after the last row of a table.
     """
 
     def open(self) -> dict:
@@ -249,6 +261,9 @@ class KeyedProcess:
     def process(self, state: dict, row) -> Sequence[tuple]:
         return ()
 
+    def on_timer(self, state: KeyState, key, due) -> Sequence[tuple]:
+        return ()
+
     def close(self, state: dict, key) -> Sequence[tuple]:
         return ()
 
@@ -261,6 +276,7 @@ def keyed_process(
     out_schema: str,
     prior: DataFrame | None = None,
     with_state: bool = False,
+    clock: str | None = None,
 ) -> DataFrame:
     """Run ``process`` over each key's rows in ``order`` (batch form).
 
@@ -272,23 +288,36 @@ def keyed_process(
     input.  With ``with_state`` the result also carries, per key, one row
     with ``_state`` set to the state after its last row and the output
     columns null; output rows have a null ``_state``.
+
+    ``clock`` names the column whose values fire timers.
     """
     ship_package(df.sparkSession)
     columns = df.columns
     out_cols = [f.strip().split()[0] for f in out_schema.split(",")]
     schema = f"{out_schema}, _state_key string, _state binary" if with_state else out_schema
     key_pos = columns.index(key)
+    clock_pos = None if clock is None else columns.index(clock)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current, state, seen = None, None, False
         out: list[tuple] = []
         blank = (None,) * len(out_cols)
 
+        def emit(rows):
+            out.extend(tuple(r) + ((None, None) if with_state else ()) for r in rows)
+
+        def fire(now=None):
+            while state.timers and (now is None or min(state.timers) <= now):
+                due = min(state.timers)
+                state.timers.discard(due)
+                emit(process.on_timer(state, current, due))
+
         def finish():
             if with_state:  # more rows of the key may follow later
                 out.append(blank + (current, pickle.dumps(state)))
             else:
-                out.extend(tuple(r) for r in process.close(state, current))
+                fire()
+                emit(process.close(state, current))
 
         for pdf in batches:
             saved = pdf["_prior"] if "_prior" in pdf.columns else None
@@ -298,8 +327,10 @@ def keyed_process(
                     if seen:
                         finish()
                     blob = None if saved is None else saved.iloc[i]
-                    current, state, seen = k, (pickle.loads(blob) if blob is not None else process.open()), True
-                out.extend(tuple(r) + ((None, None) if with_state else ()) for r in process.process(state, row))
+                    current, state, seen = k, (pickle.loads(blob) if blob is not None else KeyState(process.open())), True
+                if clock_pos is not None and not pd.isna(row[clock_pos]):
+                    fire(row[clock_pos])
+                emit(process.process(state, row))
             if out:
                 yield pd.DataFrame(out, columns=out_cols + (["_state_key", "_state"] if with_state else []))
                 out = []
@@ -333,3 +364,25 @@ class SeededJumps(KeyedProcess):
         if abs(cur - prev) > self.threshold:
             return [(getattr(row, self.order), getattr(row, self.key), prev, cur)]
         return ()
+
+
+class RisingAlerts(KeyedProcess):
+    """Example with timers: alert when a value rose and did not fall for ``seconds`` of the column ``clock``."""
+
+    def __init__(self, seconds: int = 10, value: str = "temperature", clock: str = "clock"):
+        self.wait, self.value, self.clock = pd.Timedelta(seconds=seconds), value, clock
+
+    def open(self) -> dict:
+        return {"last": 0.0}
+
+    def process(self, state: KeyState, row):
+        value = getattr(row, self.value)
+        if value > state["last"] and not state.timers:
+            state.timers.add(getattr(row, self.clock) + self.wait)
+        elif value < state["last"]:
+            state.timers.clear()
+        state["last"] = value
+        return ()
+
+    def on_timer(self, state: KeyState, key, due):
+        return [(key, due)]

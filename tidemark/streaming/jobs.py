@@ -409,6 +409,7 @@ def keyed_process_stream(
     work: str | None = None,
     max_files_per_trigger: int | None = None,
     where: str | None = None,
+    clock: str | None = None,
 ) -> DataFrame:
     """Run user logic over each key's rows in order on a stream of ``table``.
 
@@ -418,7 +419,8 @@ def keyed_process_stream(
     Per-key state (pickled) is kept in a keyed table between batches, so a
     restart resumes every key where it stopped.  Each key's rows must
     arrive in ``order`` across batches; rows at or below the key's last
-    processed ``order`` are skipped as repeats.
+    processed ``order`` are skipped as repeats.  Timers fire before the key's
+    next row whose ``clock`` has reached them, in whichever batch that comes.
     """
     work = _prepare(spark, "keyed_process", work)
     out = BatchFolder(spark, f"{work}/out")
@@ -432,7 +434,8 @@ def keyed_process_stream(
         if prior is not None:
             rows = rows.join(prior.select(key, "last_seq"), key, "left").where(
                 F.col("last_seq").isNull() | (F.col(order) > F.col("last_seq"))).drop("last_seq")
-        result = udf.keyed_process(rows, key, order, process, out_schema, prior=prior, with_state=True).persist()
+        result = udf.keyed_process(rows, key, order, process, out_schema, prior=prior, with_state=True,
+                                   clock=clock).persist()
         try:
             out.write(result.where(F.col("_state").isNull()).drop("_state_key", "_state"), batch_id)
             states = result.where(F.col("_state").isNotNull()).select(F.col("_state_key").alias(key), "_state")
