@@ -74,10 +74,9 @@ def connect_map(
     High rows keep their value with status ``warning``; low rows become
     ``healthy`` with a null value, so both branches share one schema.
     """
-    streams = side_output(df, value, threshold)
-    high = streams["high"].select(*keep, key, F.col(value), F.lit("warning").alias("status"))
-    low = streams["low"].select(*keep, key, F.lit(None).cast("double").alias(value), F.lit("healthy").alias("status"))
-    return high.unionByName(low)
+    high = above(F.col(value), threshold)
+    return df.where(F.col(value).isNotNull()).select(
+        *keep, key, F.when(high, F.col(value)).alias(value), F.when(high, "warning").otherwise("healthy").alias("status"))
 
 
 def union_all(*dfs: DataFrame) -> DataFrame:

@@ -318,16 +318,8 @@ def route_high_low_side_output(spark: SparkSession, folder: str) -> DataFrame:
     rows = _with_temperature(spark, folder, "timestamp")
     path = work_dir(spark, "side_output")
     routed = transforms.route(rows)
-    stores.fan_out(
-        routed,
-        {
-            name: (lambda df, name=name: df.where(F.col("output") == name).drop("output")
-                   .write.mode("errorifexists").parquet(f"{path}/{name}"))
-            for name in ("high", "low")
-        },
-    )
-    back = [spark.read.parquet(f"{path}/{name}").withColumn("output", F.lit(name)) for name in ("high", "low")]
-    return transforms.union_all(*back).select("output", "seq", "id", "timestamp", "temperature")
+    routed.write.partitionBy("output").parquet(path)
+    return spark.read.schema(routed.schema).parquet(path).select("output", "seq", "id", "timestamp", "temperature")
 
 
 ROUTE_HIGH_LOW_SIDE_OUTPUT_SQL = f"""

@@ -151,8 +151,9 @@ def stream_rising_alerts(spark: SparkSession, folder: str, work: str | None = No
                          max_files_per_trigger: int | None = None, interval_seconds: int = 10) -> DataFrame:
     """Rising-temperature timer alerts over the readings stream, timers kept across restarts.
 
-    The stream's clock is the largest ``clock`` seen so far; at the end of
-    each batch every pending timer due by then fires.
+    A timer fires for good at its sensor's next reading, which may still cancel
+    it.  The result adds the timers still set that are due by the largest
+    ``clock`` seen so far.
     """
     work = _prepare(spark, "rising_stream", work)
     fired_out = BatchFolder(spark, f"{work}/alerts")
@@ -177,28 +178,21 @@ def stream_rising_alerts(spark: SparkSession, folder: str, work: str | None = No
                                                                  F.col("pending").alias("timer"))
             if prior is not None:
                 updated = prior.join(updated.select("id"), "id", "left_anti").unionByName(updated)
-            # One row per sensor, read by both outputs below.
-            updated = updated.persist()
-            # The stream's clock: the largest arrival time seen, in this batch or before.
-            now = rows.agg(F.max(F.unix_micros("clock"))).first()[0]
-            if prior is not None:
-                before = prior.agg(F.max("key_clock")).first()[0]
-                now = before if now is None else (now if before is None else max(now, before))
-            fired_now = runs.select("id", F.explode("fired").alias("_due"))
-            due = updated.where(F.col("timer").isNotNull() & (F.col("timer") <= F.lit(now))).select(
-                "id", F.col("timer").alias("_due"))
-            out = fired_now.unionByName(due).select(
-                "id", F.timestamp_micros("_due").alias("fired_at"), F.lit(interval_seconds).alias("seconds"))
-            fired_out.write(out, batch_id)
-            cleared = updated.withColumn("timer", F.when(F.col("timer") <= F.lit(now), None).otherwise(F.col("timer")))
-            keyed.commit(cleared, batch_id)
-            updated.unpersist()
+            fired_out.write(runs.select("id", F.explode("fired").alias("_due")).select(
+                "id", F.timestamp_micros("_due").alias("fired_at"), F.lit(interval_seconds).alias("seconds")), batch_id)
+            keyed.commit(updated, batch_id)
             runs.unpersist()
         finally:
             rows.unpersist()
 
     _run(spark, folder, "readings", work, handle, max_files_per_trigger, "rising")
-    return fired_out.read("id STRING, fired_at TIMESTAMP, seconds INT")
+    alerts, left = fired_out.read("id STRING, fired_at TIMESTAMP, seconds INT"), keyed.read()
+    if left is None:
+        return alerts
+    now = left.agg(F.max("key_clock")).first()[0]
+    due = left.where(F.col("timer") <= F.lit(now)).select(
+        "id", F.timestamp_micros("timer").alias("fired_at"), F.lit(interval_seconds).alias("seconds"))
+    return alerts.unionByName(due)
 
 
 def stream_average_upsert(spark: SparkSession, folder: str, work: str | None = None,
