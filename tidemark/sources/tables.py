@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 READING_COLUMNS = ["seq", "id", "timestamp", "temperature", "channel", "clock"]
 
