@@ -15,6 +15,7 @@ from tidemark.sinks import files, stores
 from tidemark.sources.files import read_lines
 from tidemark.sources.messages import parse_messages
 from tidemark.sources.tables import read_table, stream_table
+from tidemark.streaming import jobs
 
 
 def test_average_keeps_small_values(spark):
@@ -127,14 +128,13 @@ def test_timers_of_user_logic_equal_the_built_in_alerts(spark, sf001):
     assert sorted(map(str, got.collect())) == sorted(map(str, expected.collect()))
 
 
-def test_timers_and_state_last_from_batch_to_batch(spark):
+def test_timers_and_state_last_from_batch_to_batch(spark, tmp_path):
     start = datetime.datetime(2024, 1, 1)
     rows = [(i, "a", float(t), start + datetime.timedelta(seconds=s)) for i, (t, s) in enumerate([(1, 0), (2, 5), (3, 20), (1, 25), (2, 26)])]
     df = spark.createDataFrame(rows, "seq long, id string, temperature double, clock timestamp")
-    run = lambda part, prior: udf.keyed_process(
-        part, "id", "seq", udf.RisingAlerts(), "id string, fired_at timestamp", prior=prior, with_state=True, clock="clock").persist()
-    first = run(df.where("seq < 2"), None)
-    saved = first.where("_state IS NOT NULL").selectExpr("_state_key AS id", "_state")
-    second = run(df.where("seq >= 2"), saved)
-    assert first.where("_state IS NULL").count() == 0
-    assert [r.fired_at for r in second.where("_state IS NULL").collect()] == [start + datetime.timedelta(seconds=10)]
+    run = lambda: jobs.keyed_process_stream(
+        spark, f"{tmp_path}/in", udf.RisingAlerts(), "id string, fired_at timestamp", work=f"{tmp_path}/work", clock="clock")
+    df.where("seq < 2").write.parquet(f"{tmp_path}/in/readings.parquet")
+    assert run().count() == 0
+    df.where("seq >= 1").write.parquet(f"{tmp_path}/in/readings-later.parquet")
+    assert [r.fired_at for r in run().collect()] == [start + datetime.timedelta(seconds=10)]

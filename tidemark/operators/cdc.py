@@ -43,8 +43,13 @@ def _valid(env: Column, value: Column) -> Column:
 
 def cdc_split(records: DataFrame, seq: str = "seq", topic: str = "topic", value: str = "value",
               keep: tuple[str, ...] = ()) -> DataFrame:
-    """Parse every non-tombstone record once (copies share ``seq``) and flag validity."""
-    rows = records.where(F.col(value).isNotNull()).select(seq, topic, value, *keep).distinct()
+    """Parse every non-tombstone record once (copies share ``seq``) and flag validity.
+
+    A stream must bring each record once already.
+    """
+    rows = records.where(F.col(value).isNotNull()).select(seq, topic, value, *keep)
+    if not rows.isStreaming:
+        rows = rows.distinct()
     env = _envelope(F.col(value))
     return rows.select(seq, topic, value, *keep, env.alias("_env")).withColumn("_ok", _valid(F.col("_env"), F.col(value)))
 
@@ -185,7 +190,7 @@ def image_json(image: Column) -> Column:
     return F.coalesce(body, F.lit("{}"))
 
 
-def cdc_to_json(changes: DataFrame) -> DataFrame:
+def cdc_to_json(changes: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One JSON text per change: ``db``, ``tableName``, ``before``, ``after``, ``op``.
 
     Works for any table schema (see :func:`image_json`).  A missing image is
@@ -201,7 +206,7 @@ def cdc_to_json(changes: DataFrame) -> DataFrame:
         F.lit(',"op":'), _quoted(op_name),
         F.lit("}"),
     )
-    return changes.select("seq", doc.alias("json"))
+    return changes.select("seq", doc.alias("json"), *keep)
 
 
 @dataclass(frozen=True)

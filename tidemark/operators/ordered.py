@@ -7,9 +7,6 @@ are computed inside each (key, chunk); a small table of per-chunk summaries
 then gives each chunk the state left by all earlier chunks of its key (the
 *carry*), and the two are combined with plain projections.  When the input
 fits in one chunk the carry is empty and the plan is a single keyed window.
-
-The same carry mechanism feeds streaming jobs, where the state left by earlier
-micro-batches plays the role of the earlier chunks.
 """
 
 from __future__ import annotations

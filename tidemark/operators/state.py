@@ -170,7 +170,7 @@ def rising_alerts(
     the timer, and timers pending at the end of input fire at their due
     times.  Output: ``(key, fired_at, seconds)``.
     """
-    runs = rising_timer_runs(df, key, value, clock, order, interval_seconds, initial, None, rows_per_chunk)
+    runs = rising_timer_runs(df, key, value, clock, order, interval_seconds, initial, rows_per_chunk)
     due = F.concat(F.col("fired"), F.when(F.col("pending").isNotNull(), F.array("pending")).otherwise(F.array()))
     return runs.select(key, F.explode(due).alias("_due")).select(
         key,
@@ -187,7 +187,6 @@ def rising_timer_runs(
     order: str,
     interval_seconds: int,
     initial: float,
-    prior: DataFrame | None = None,
     rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK,
 ) -> DataFrame:
     """Fold each run between falls: ``(key, _run, fired, pending)``.
@@ -199,24 +198,17 @@ def rising_timer_runs(
     a run's fold holds its rises, not all its readings.  ``fired``
     lists due times (microseconds) that fired inside the run and ``pending``
     the timer still set at its end (only the last run of a key can have one).
-
-    ``prior`` (``key, _p_last, _p_timer``) seeds each key with the last value
-    and pending timer left by earlier input, as a stream's state does.
     """
     rows = df.where(F.col(value).isNotNull()).select(order, key, value, clock)
-    if prior is not None:
-        rows = rows.join(prior.select(key, "_p_last", "_p_timer"), on=key, how="left")
-    else:
-        rows = rows.select("*", F.lit(None).cast("double").alias("_p_last"), F.lit(None).cast("bigint").alias("_p_timer"))
     scan = OrderedScan(rows, [key], order, rows_per_chunk)
     frame = _previous(scan, scan.rows, value)
-    prev = F.when(F.col("_has_prev"), F.col("_prev")).otherwise(F.coalesce(F.col("_p_last"), F.lit(initial)))
+    prev = F.when(F.col("_has_prev"), F.col("_prev")).otherwise(F.lit(initial))
     v = F.col(value)
     # NaN compares false both ways (Spark would order it above every number).
     comparable = ~F.isnan(v) & ~F.isnan(prev)
     fall = comparable & (v < prev)
     rise = comparable & (v > prev)
-    frame = frame.select(*scan.part, order, clock, "_p_timer", rise.alias("_rise"), fall.alias("_fall"))
+    frame = frame.select(*scan.part, order, clock, rise.alias("_rise"), fall.alias("_fall"))
     frame = scan.carry(
         frame,
         [F.count(F.when(F.col("_fall"), 1)).alias("_sfalls"), F.count(F.when(F.col("_rise"), 1)).alias("_srises")],
@@ -226,38 +218,35 @@ def rising_timer_runs(
     running = scan.running()
     run_id = F.coalesce(F.col("_cfalls"), F.lit(0)) + F.count(F.when(F.col("_fall"), 1)).over(running)
     rises = F.coalesce(F.col("_crises"), F.lit(0)) + F.count(F.when(F.col("_rise"), 1)).over(running)
-    frame = frame.select(key, order, "_p_timer", F.unix_micros(F.col(clock)).alias("_clock"), "_rise", "_fall",
+    frame = frame.select(key, order, F.unix_micros(F.col(clock)).alias("_clock"), "_rise", "_fall",
                          run_id.alias("_run"), rises.alias("_rises"))
     # Between two rises nothing can set a timer, so such a stretch can only fire a
     # pending timer, which it does iff its largest clock reaches the due time:
     # it folds as one step.  A fall also closes the previous run as its trigger.
     quiet = frame.where(~F.col("_rise")).groupBy(key, "_run", "_rises").agg(
-        F.min(order).alias("o"), F.max("_clock").alias("c"), F.first("_p_timer", ignorenulls=True).alias("_p_timer"))
-    quiet = quiet.select(key, "_p_timer", "_run", F.struct("o", F.lit(False).alias("term"), "c", F.lit(False).alias("r")).alias("e"))
+        F.min(order).alias("o"), F.max("_clock").alias("c"))
+    quiet = quiet.select(key, "_run", F.struct("o", F.lit(False).alias("term"), "c", F.lit(False).alias("r")).alias("e"))
     loud = frame.where(F.col("_rise")).select(
-        key, "_p_timer", "_run",
+        key, "_run",
         F.struct(F.col(order).alias("o"), F.lit(False).alias("term"), F.col("_clock").alias("c"), F.lit(True).alias("r")).alias("e"))
     closing = frame.where(F.col("_fall")).select(
-        key, "_p_timer", (F.col("_run") - 1).alias("_run"),
+        key, (F.col("_run") - 1).alias("_run"),
         F.struct(F.col(order).alias("o"), F.lit(True).alias("term"), F.col("_clock").alias("c"), F.lit(False).alias("r")).alias("e"))
     entries = quiet.unionByName(loud).unionByName(closing)
-    runs = entries.groupBy(key, "_run").agg(
-        F.array_sort(F.collect_list("e")).alias("_steps"), F.first("_p_timer", ignorenulls=True).alias("_p_timer")
-    )
-    pending = F.when(F.col("_run") == 0, F.col("_p_timer"))
-    folded = runs.select(key, "_run", fold_timers(F.col("_steps"), interval_seconds * 1_000_000, pending).alias("_r"))
+    runs = entries.groupBy(key, "_run").agg(F.array_sort(F.collect_list("e")).alias("_steps"))
+    folded = runs.select(key, "_run", fold_timers(F.col("_steps"), interval_seconds * 1_000_000).alias("_r"))
     return folded.select(key, "_run", F.col("_r.f").alias("fired"), F.col("_r.t").alias("pending"))
 
 
-def fold_timers(steps, interval_us: int, pending=None):
+def fold_timers(steps, interval_us: int):
     """Fold one run's steps into ``(f, t)``: due times that fired, and the timer left set.
 
-    ``steps`` are structs ``(o, term, c, r)`` sorted by ``o``; ``pending`` is
-    an optional due time already set when the run starts.  A ``term`` step
-    (the fall closing the run) may fire the timer and then clears it.
+    ``steps`` are structs ``(o, term, c, r)`` sorted by ``o``.  A
+    ``term`` step (the fall closing the run) may fire the timer and then
+    clears it.
     """
     start = F.struct(
-        (F.lit(None).cast("bigint") if pending is None else pending).alias("t"),
+        F.lit(None).cast("bigint").alias("t"),
         F.array().cast("array<bigint>").alias("f"),
         F.lit(False).alias("done"),
     )

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 import json
-import pickle
 from typing import Any
 
 import numpy as np
@@ -268,83 +267,65 @@ class KeyedProcess:
         return ()
 
 
+def fire_timers(process: KeyedProcess, state: KeyState, key, now=None) -> Iterator[tuple]:
+    """Output of a key's timers due by ``now`` (of all its timers without it), earliest first."""
+    while state.timers and (now is None or min(state.timers) <= now):
+        due = min(state.timers)
+        state.timers.discard(due)
+        yield from process.on_timer(state, key, due)
+
+
+def handle_row(process: KeyedProcess, state: KeyState, key, row, clock_pos: int | None) -> Iterator[tuple]:
+    """Output of one row, after that of the timers its clock (the column at ``clock_pos``) has reached."""
+    now = None if clock_pos is None else row[clock_pos]
+    if now is not None and not pd.isna(now):
+        yield from fire_timers(process, state, key, now)
+    yield from process.process(state, row)
+
+
 def keyed_process(
     df: DataFrame,
     key: str,
     order: str,
     process: KeyedProcess,
     out_schema: str,
-    prior: DataFrame | None = None,
-    with_state: bool = False,
     clock: str | None = None,
 ) -> DataFrame:
     """Run ``process`` over each key's rows in ``order`` (batch form).
 
     Rows are hash partitioned by key and sorted within partitions, then
     streamed through the user logic batch by batch; only per-key state is
-    held, never a whole group.
-
-    ``prior`` (``key, _state`` as pickled bytes) resumes keys from earlier
-    input.  With ``with_state`` the result also carries, per key, one row
-    with ``_state`` set to the state after its last row and the output
-    columns null; output rows have a null ``_state``.
-
-    ``clock`` names the column whose values fire timers.
+    held, never a whole group.  ``clock`` names the column whose values fire
+    timers.  ``streaming.jobs.keyed_process_stream`` is the form for streams.
     """
     ship_package(df.sparkSession)
-    columns = df.columns
     out_cols = [f.strip().split()[0] for f in out_schema.split(",")]
-    schema = f"{out_schema}, _state_key string, _state binary" if with_state else out_schema
-    key_pos = columns.index(key)
-    clock_pos = None if clock is None else columns.index(clock)
+    key_pos = df.columns.index(key)
+    clock_pos = None if clock is None else df.columns.index(clock)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, state, seen = None, None, False
-        out: list[tuple] = []
-        blank = (None,) * len(out_cols)
-
-        def emit(rows):
-            out.extend(tuple(r) + ((None, None) if with_state else ()) for r in rows)
-
-        def fire(now=None):
-            while state.timers and (now is None or min(state.timers) <= now):
-                due = min(state.timers)
-                state.timers.discard(due)
-                emit(process.on_timer(state, current, due))
-
-        def finish():
-            if with_state:  # more rows of the key may follow later
-                out.append(blank + (current, pickle.dumps(state)))
-            else:
-                fire()
-                emit(process.close(state, current))
+        current, state = None, None
+
+        def finish() -> Iterator[tuple]:
+            if state is not None:
+                yield from fire_timers(process, state, current)
+                yield from process.close(state, current)
 
         for pdf in batches:
-            saved = pdf["_prior"] if "_prior" in pdf.columns else None
-            for i, row in enumerate(pdf[columns].itertuples(index=False)):
+            out: list[tuple] = []
+            for row in pdf.itertuples(index=False):
                 k = row[key_pos]
-                if not seen or k != current:
-                    if seen:
-                        finish()
-                    blob = None if saved is None else saved.iloc[i]
-                    current, state, seen = k, (pickle.loads(blob) if blob is not None else KeyState(process.open())), True
-                if clock_pos is not None and not pd.isna(row[clock_pos]):
-                    fire(row[clock_pos])
-                emit(process.process(state, row))
+                if state is None or k != current:
+                    out.extend(finish())
+                    current, state = k, KeyState(process.open())
+                out.extend(handle_row(process, state, k, row, clock_pos))
             if out:
-                yield pd.DataFrame(out, columns=out_cols + (["_state_key", "_state"] if with_state else []))
-                out = []
-        if seen:
-            finish()
-        if out:
-            yield pd.DataFrame(out, columns=out_cols + (["_state_key", "_state"] if with_state else []))
-
-    rows = df
-    if prior is not None:
-        rows = rows.join(prior.select(F.col(key), F.col("_state").alias("_prior")), on=key, how="left")
-        rows = rows.select(*columns, "_prior")
-    ordered = rows.repartition(F.col(key)).sortWithinPartitions(key, order)
-    return ordered.mapInPandas(run, schema)
+                yield pd.DataFrame(out, columns=out_cols)
+        last = list(finish())
+        if last:
+            yield pd.DataFrame(last, columns=out_cols)
+
+    return df.repartition(F.col(key)).sortWithinPartitions(key, order).mapInPandas(run, out_schema)
 
 
 class SeededJumps(KeyedProcess):

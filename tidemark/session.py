@@ -28,6 +28,11 @@ RUNTIME_SETTINGS = {
     # Session windows merge rows within each input partition before the
     # shuffle, so a busy sensor ships sessions rather than rows.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # Keyed stream state lives in RocksDB, beyond the executors' heap; no batch
+    # runs without input just to drop old state.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 

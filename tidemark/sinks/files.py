@@ -42,14 +42,17 @@ def store_apart(df: DataFrame, reason: str, path: str) -> tuple[DataFrame, DataF
 
 
 def resumable_sink(
-    stream: DataFrame, path: str, checkpoint: str, fmt: str = "parquet", available_now: bool = True
+    stream: DataFrame, path: str, checkpoint: str, fmt: str = "parquet", available_now: bool = True,
+    partition_by: tuple[str, ...] = (),
 ) -> StreamingQuery:
     """Append a stream to a folder with durable progress.
 
     The file sink records each batch in its metadata log after its files are
     written, and readers of the folder use that log, so files of a batch
     that did not finish are never read and a replayed batch is not repeated.
+    ``partition_by`` gives each value of these columns its own subfolder.
     """
     writer = stream.writeStream.format(fmt).option("path", path).option("checkpointLocation", checkpoint)
+    writer = writer.partitionBy(*partition_by) if partition_by else writer
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

@@ -1,71 +1,8 @@
-"""Per-batch output folders with commit markers."""
+"""Running streams over the input that is there."""
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
-
-
-class BatchFolder:
-    """Rows appended per micro-batch, visible once committed.
-
-    Each attempt at a batch writes its own folder ``batch=<id>/attempt=<uuid>``
-    and the marker ``_committed/<id>`` names the attempt that finished.  A
-    batch id that is already committed is not written again, so replaying a
-    batch after a failure neither loses nor repeats rows; files of attempts
-    without a marker are never read, and nothing is ever deleted.
-    """
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        jvm = spark.sparkContext._jvm
-        conf = spark._jsparkSession.sessionState().newHadoopConf()
-        self._jvm = jvm
-        self._fs = jvm.org.apache.hadoop.fs.Path(self.path).getFileSystem(conf)
-
-    def _p(self, rel: str):
-        return self._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{rel}")
-
-    def committed(self) -> list[int]:
-        d = self._p("_committed")
-        if not self._fs.exists(d):
-            return []
-        names = [s.getPath().getName() for s in self._fs.listStatus(d)]
-        return sorted(int(n) for n in names if n.isdigit())
-
-    def write(self, df: DataFrame, batch_id: int) -> bool:
-        if batch_id in self.committed():
-            return False
-        attempt = f"batch={batch_id}/attempt={uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(f"{self.path}/{attempt}")
-        self._fs.mkdirs(self._p("_committed"))
-        out = self._fs.create(self._p(f"_committed/.{batch_id}.tmp"), True)
-        try:
-            out.write(bytearray(attempt.encode("utf-8")))
-        finally:
-            out.close()
-        self._fs.rename(self._p(f"_committed/.{batch_id}.tmp"), self._p(f"_committed/{batch_id}"))
-        return True
-
-    def _attempt(self, batch_id: int) -> str:
-        stream = self._fs.open(self._p(f"_committed/{batch_id}"))
-        try:
-            reader = self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            return reader.readLine()
-        finally:
-            stream.close()
-
-    def read(self, schema: StructType | str) -> DataFrame:
-        ids = self.committed()
-        if not ids:
-            return self.spark.createDataFrame([], schema)
-        paths = [f"{self.path}/{self._attempt(i)}" for i in ids]
-        return self.spark.read.schema(schema).parquet(*paths)
 
 
 def run_available(query: StreamingQuery, timeout: float | None = None) -> None:
@@ -76,16 +13,3 @@ def run_available(query: StreamingQuery, timeout: float | None = None) -> None:
     err = query.exception()
     if err is not None:
         raise RuntimeError(f"stream {query.name or query.id} failed: {err}")
-
-
-def new_after(batch: DataFrame, seen: DataFrame | None, key: str, order: str = "seq", seen_order: str = "last_seq") -> DataFrame:
-    """Rows of a batch not processed before: exact copies (rows sharing ``order`` are equal) once,
-    and rows at or below the key's last processed ``order`` dropped.
-
-    Valid because each key's rows arrive in ``order`` across batches.
-    """
-    rows = batch.distinct()
-    if seen is None:
-        return rows
-    joined = rows.join(seen.select(key, seen_order), on=key, how="left")
-    return joined.where(F.col(seen_order).isNull() | (F.col(order) > F.col(seen_order))).drop(seen_order)

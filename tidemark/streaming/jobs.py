@@ -1,9 +1,10 @@
 """Continuous jobs over tables arriving as files.
 
-Every job reads its input folder as a stream (``maxFilesPerTrigger`` cuts
-it into batches), keeps checkpoints, outputs and state under ``work``, runs
-until the available input is consumed, and returns its output read back.
-Running it again with the same ``work`` resumes where it stopped.
+Every job reads its input folder as a stream, ``max_files_per_trigger`` files
+a batch, keeps its checkpoint (with Spark's state store) and its output under
+``work``, runs until the available input is consumed, and returns its output
+read back.  Running it again with the same ``work`` resumes where it stopped.
+Files must arrive in the order of their rows, except within one batch.
 """
 
 from __future__ import annotations
@@ -13,7 +14,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import aggregates, cdc, ranking, state, transforms, udf, windows
+from tidemark.functions.numeric import AVERAGE_PARTS, average_part_aggs, average_value
+from tidemark.operators import cdc, ranking, transforms, udf, windows
 from tidemark.plans import changes as change_jobs
 from tidemark.plans import messages as message_jobs
 from tidemark.plans import readings as reading_jobs
@@ -24,9 +26,11 @@ from tidemark.sinks.files import resumable_sink
 from tidemark.sinks.keyed_table import KeyedTable
 from tidemark.sources.messages import check_messages
 from tidemark.sources.tables import read_table, stream_table
-from tidemark.streaming.batches import BatchFolder, new_after, run_available
+from tidemark.streaming.batches import run_available
+from tidemark.streaming.keyed import SAVED, HighestTwo, StreamedProcess, each_once
 
 READING_ALERT_SCHEMA = "seq BIGINT, id STRING, previous DOUBLE, current DOUBLE"
+FILES_PER_BATCH = 100
 
 # Reference SQL: a continuous job ends with the result of its batch definition.
 RESUMABLE_READINGS_COPY_SQL = """
@@ -42,113 +46,103 @@ STREAM_CDC_KEYED_TABLE_SQL = change_jobs.CDC_KEYED_TABLE_SQL
 CDC_JSON_FEED_SQL = "SELECT seq, json FROM (" + change_jobs.CDC_CHANGE_JSON_SQL + ") WHERE json->>'db' = 'app_db'"
 
 
-def _run(spark: SparkSession, folder: str, table: str, work: str, handle: Callable[[DataFrame, int], None],
-         max_files_per_trigger: int | None, name: str) -> None:
-    source = stream_table(spark, folder, table, max_files_per_trigger)
-    query = (
-        source.writeStream.foreachBatch(handle)
-        .option("checkpointLocation", f"{work}/_checkpoint")
-        .trigger(availableNow=True)
-        .queryName(f"{name}_{abs(hash(work)) % 10**8}")
-        .start()
-    )
-    run_available(query)
-
-
 def _prepare(spark: SparkSession, job: str, work: str | None) -> str:
     configure(spark)
     return work or work_dir(spark, job)
 
 
+def _append(rows: DataFrame, work: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Append the stream ``rows`` to ``<work>/out`` until its input is used up; the folder's rows."""
+    run_available(resumable_sink(rows, f"{work}/out", f"{work}/_checkpoint", partition_by=partition_by))
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{work}/out")
+
+
+def _update(rows: DataFrame, work: str, handle: Callable[[DataFrame, int], None]) -> None:
+    """Hand each batch's new and changed rows to ``handle`` until the input is used up."""
+    run_available(rows.writeStream.foreachBatch(handle).outputMode("update")
+                  .option("checkpointLocation", f"{work}/_checkpoint").trigger(availableNow=True).start())
+
+
 # ------------------------------------------------------------ copies and routing
 
 
 def resumable_readings_copy(spark: SparkSession, folder: str, work: str | None = None,
-                            max_files_per_trigger: int | None = None) -> DataFrame:
+                            max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Copy the readings stream into a folder; stops and restarts neither lose nor repeat rows."""
     work = _prepare(spark, "readings_copy", work)
-    source = stream_table(spark, folder, "readings", max_files_per_trigger)
-    run_available(resumable_sink(source, f"{work}/out", f"{work}/_checkpoint"))
-    return spark.read.parquet(f"{work}/out")
+    return _append(stream_table(spark, folder, "readings", max_files_per_trigger), work)
 
 
 def stream_route_high_low(spark: SparkSession, folder: str, work: str | None = None,
-                          max_files_per_trigger: int | None = None, threshold: float = 30.0) -> DataFrame:
-    """Route each batch of readings to a high and a low sink, reading the batch once."""
+                          max_files_per_trigger: int = FILES_PER_BATCH, threshold: float = 30.0) -> DataFrame:
+    """Route each batch of readings to a high and a low folder in one pass."""
     work = _prepare(spark, "route_stream", work)
-    sinks = {name: BatchFolder(spark, f"{work}/{name}") for name in ("high", "low")}
-    seen = KeyedTable(spark, f"{work}/_seen", ["id"])
     cols = ["seq", "id", "timestamp", "temperature"]
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.where(F.col("temperature").isNotNull()).select(*cols)
-        rows = new_after(rows, seen.read(seen.latest(before=batch_id)), "id")
-        routed = transforms.route(rows, threshold=threshold)
-        stores.fan_out(routed, {
-            name: (lambda df, name=name: sinks[name].write(df.where(F.col("output") == name).select(*cols), batch_id))
-            for name in sinks
-        })
-        seen.merge(rows.groupBy("id").agg(F.max("seq").alias("last_seq")), batch_id)
-
-    _run(spark, folder, "readings", work, handle, max_files_per_trigger, "route")
-    schema = "seq BIGINT, id STRING, timestamp BIGINT, temperature DOUBLE"
-    parts = [sinks[n].read(schema).withColumn("output", F.lit(n)) for n in sinks]
-    return transforms.union_all(*parts).select("output", *cols)
+    rows = stream_table(spark, folder, "readings", max_files_per_trigger).where("temperature IS NOT NULL").select(*cols)
+    return _append(transforms.route(each_once(rows), threshold=threshold), work, ("output",)).select("output", *cols)
 
 
 def stream_sensor_messages(spark: SparkSession, folder: str, work: str | None = None,
-                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Ingest the telemetry topic into a readings folder and a quarantine folder."""
+                           max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
+    """Ingest the telemetry topic into the folder ``outcome=accepted``; rejected messages go to ``outcome=rejected``."""
     work = _prepare(spark, "message_ingest", work)
-    good, bad = BatchFolder(spark, f"{work}/readings"), BatchFolder(spark, f"{work}/quarantine")
+    checked = check_messages(stream_table(spark, folder, "sensor_messages", max_files_per_trigger))
+    rows = checked.select(
+        "partition", "offset", F.col("_id").alias("id"), F.col("_timestamp").alias("timestamp"),
+        F.col("_temperature").alias("temperature"), F.when(F.col("_reason").isNotNull(), F.col("value")).alias("value"),
+        F.col("_reason").alias("reason"), F.when(F.col("_reason").isNull(), "accepted").otherwise("rejected").alias("outcome"))
+    stored = _append(rows, work, ("outcome",))
+    return stored.where("outcome = 'accepted'").select("partition", "offset", "id", "timestamp", "temperature")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        checked = check_messages(batch).persist()
-        try:
-            good.write(checked.where(F.col("_reason").isNull()).select(
-                "partition", "offset", F.col("_id").alias("id"), F.col("_timestamp").alias("timestamp"),
-                F.col("_temperature").alias("temperature")), batch_id)
-            bad.write(checked.where(F.col("_reason").isNotNull()).select(
-                "partition", "offset", "value", F.col("_reason").alias("reason")), batch_id)
-        finally:
-            checked.unpersist()
 
-    _run(spark, folder, "sensor_messages", work, handle, max_files_per_trigger, "ingest")
-    return good.read("partition INT, offset BIGINT, id STRING, timestamp BIGINT, temperature DOUBLE")
+# ------------------------------------------------------------ keyed state
 
 
-# ------------------------------------------------------------ keyed state
+def _process(rows: DataFrame, process: udf.KeyedProcess, out_schema: str, work: str, key: str = "id",
+             order: str = "seq", clock: str | None = None) -> DataFrame:
+    names = [f.strip().split()[0] for f in out_schema.split(",")]
+    logic = StreamedProcess(process, key, order, names, clock)
+    return _append(rows.groupBy(key).transformWithStateInPandas(logic, out_schema, "Append", "None"), work)
+
+
+def keyed_process_stream(
+    spark: SparkSession,
+    folder: str,
+    process: udf.KeyedProcess,
+    out_schema: str,
+    table: str = "readings",
+    key: str = "id",
+    order: str = "seq",
+    work: str | None = None,
+    max_files_per_trigger: int = FILES_PER_BATCH,
+    where: str | None = None,
+    clock: str | None = None,
+) -> DataFrame:
+    """Run user logic over each key's rows in order on a stream of ``table``.
+
+    ``where`` (SQL text, optional) keeps only matching rows, e.g. to leave
+    out null values, which pandas would not tell apart from NaN.
+
+    A restart resumes every key where it stopped.  Rows at or below the key's
+    last processed ``order`` are skipped as repeats.  Timers fire before the
+    key's next row whose ``clock`` (a timestamp column) has reached them, in
+    whichever batch that comes.
+    """
+    work = _prepare(spark, "keyed_process", work)
+    rows = stream_table(spark, folder, table, max_files_per_trigger)
+    return _process(rows.where(where) if where else rows, process, out_schema, work, key, order, clock)
 
 
 def stream_jump_alerts(spark: SparkSession, folder: str, work: str | None = None,
-                       max_files_per_trigger: int | None = None, threshold: float = 10.0) -> DataFrame:
+                       max_files_per_trigger: int = FILES_PER_BATCH, threshold: float = 10.0) -> DataFrame:
     """Seeded jump alerts over the readings stream; each key's last reading is kept as state."""
     work = _prepare(spark, "jump_stream", work)
-    alerts = BatchFolder(spark, f"{work}/alerts")
-    last = KeyedTable(spark, f"{work}/_state", ["id"])
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        prior = last.read(last.latest(before=batch_id))
-        rows = batch.where(F.col("temperature").isNotNull()).select("seq", "id", "temperature")
-        rows = new_after(rows, prior, "id")
-        if prior is not None:
-            seeds = prior.select(F.col("last_seq").alias("seq"), "id", F.col("last_value").alias("temperature"))
-            rows = rows.unionByName(seeds)
-        found = state.jump_alerts(rows, threshold=threshold, initial=0.0, rows_per_chunk=None)
-        if prior is not None:
-            found = found.join(prior.select("id", "last_seq"), on="id", how="left").where(
-                F.col("last_seq").isNull() | (F.col("seq") > F.col("last_seq"))).drop("last_seq")
-        alerts.write(found.select("seq", "id", "previous", "current"), batch_id)
-        newest = rows.groupBy("id").agg(F.max("seq").alias("last_seq"),
-                                        F.max_by("temperature", "seq").alias("last_value"))
-        last.merge(newest, batch_id)
-
-    _run(spark, folder, "readings", work, handle, max_files_per_trigger, "jumps")
-    return alerts.read(READING_ALERT_SCHEMA)
+    rows = stream_table(spark, folder, "readings", max_files_per_trigger).where("temperature IS NOT NULL")
+    return _process(rows.select("seq", "id", "temperature"), udf.SeededJumps(threshold), READING_ALERT_SCHEMA, work)
 
 
 def stream_rising_alerts(spark: SparkSession, folder: str, work: str | None = None,
-                         max_files_per_trigger: int | None = None, interval_seconds: int = 10) -> DataFrame:
+                         max_files_per_trigger: int = FILES_PER_BATCH, interval_seconds: int = 10) -> DataFrame:
     """Rising-temperature timer alerts over the readings stream, timers kept across restarts.
 
     A timer fires for good at its sensor's next reading, which may still cancel
@@ -156,47 +150,18 @@ def stream_rising_alerts(spark: SparkSession, folder: str, work: str | None = No
     ``clock`` seen so far.
     """
     work = _prepare(spark, "rising_stream", work)
-    fired_out = BatchFolder(spark, f"{work}/alerts")
-    keyed = KeyedTable(spark, f"{work}/_state", ["id"])
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        prior = keyed.read(keyed.latest(before=batch_id))
-        rows = batch.where(F.col("temperature").isNotNull()).select("seq", "id", "temperature", "clock")
-        rows = new_after(rows, prior, "id").persist()
-        try:
-            seed = None if prior is None else prior.select(
-                "id", F.col("last_value").alias("_p_last"), F.col("timer").alias("_p_timer"))
-            runs = state.rising_timer_runs(rows, "id", "temperature", "clock", "seq", interval_seconds, 0.0, seed,
-                                           rows_per_chunk=None).persist()
-            # Build the cache once, before two branches of one query read it.
-            runs.count()
-            last_run = runs.groupBy("id").agg(F.max("_run").alias("_last"))
-            pending = runs.join(last_run, "id").where(F.col("_run") == F.col("_last")).select("id", "pending")
-            newest = rows.groupBy("id").agg(F.max("seq").alias("last_seq"), F.max_by("temperature", "seq").alias("last_value"),
-                                            F.max(F.unix_micros("clock")).alias("key_clock"))
-            updated = newest.join(pending, "id", "left").select("id", "last_seq", "last_value", "key_clock",
-                                                                 F.col("pending").alias("timer"))
-            if prior is not None:
-                updated = prior.join(updated.select("id"), "id", "left_anti").unionByName(updated)
-            fired_out.write(runs.select("id", F.explode("fired").alias("_due")).select(
-                "id", F.timestamp_micros("_due").alias("fired_at"), F.lit(interval_seconds).alias("seconds")), batch_id)
-            keyed.commit(updated, batch_id)
-            runs.unpersist()
-        finally:
-            rows.unpersist()
-
-    _run(spark, folder, "readings", work, handle, max_files_per_trigger, "rising")
-    alerts, left = fired_out.read("id STRING, fired_at TIMESTAMP, seconds INT"), keyed.read()
-    if left is None:
-        return alerts
-    now = left.agg(F.max("key_clock")).first()[0]
-    due = left.where(F.col("timer") <= F.lit(now)).select(
-        "id", F.timestamp_micros("timer").alias("fired_at"), F.lit(interval_seconds).alias("seconds"))
-    return alerts.unionByName(due)
+    rows = stream_table(spark, folder, "readings", max_files_per_trigger).where("temperature IS NOT NULL")
+    fired = _process(rows.select("seq", "id", "temperature", "clock"), udf.RisingAlerts(interval_seconds),
+                     "id STRING, fired_at TIMESTAMP", work, clock="clock")
+    saved = spark.read.format("statestore").option("stateVarName", SAVED).load(f"{work}/_checkpoint")
+    now = saved.agg(F.max("value.clock")).first()[0]
+    due = saved.where(F.col("value.timer") <= F.lit(now)).select(
+        F.col("key.id").alias("id"), F.timestamp_micros("value.timer").alias("fired_at"))
+    return fired.unionByName(due).withColumn("seconds", F.lit(interval_seconds))
 
 
 def stream_average_upsert(spark: SparkSession, folder: str, work: str | None = None,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
+                          max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Per-sensor averages over the readings stream, upserted into the average table after each batch.
 
     The table starts as ``temp_store``.  Averages the table cannot hold go to
@@ -204,102 +169,74 @@ def stream_average_upsert(spark: SparkSession, folder: str, work: str | None = N
     becomes NaN gets back its value from before the job (or is removed).
     """
     work = _prepare(spark, "average_stream", work)
-    parts = KeyedTable(spark, f"{work}/_state", ["id"])
     table = KeyedTable(spark, f"{work}/table", ["id"])
-    quarantine = BatchFolder(spark, f"{work}/quarantine")
+    quarantine = KeyedTable(spark, f"{work}/quarantine", ["id"])
     initial = read_table(spark, folder, "temp_store").select("id", "temp")
-    names = aggregates._PARTS
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if not table.versions():
-            table.commit(initial, 0)
-        prior = parts.read(parts.latest(before=batch_id))
-        rows = batch.where(F.col("temperature").isNotNull()).select("seq", "id", F.col("temperature").alias("_x"))
-        rows = new_after(rows, prior, "id")
-        fresh = rows.groupBy("id").agg(F.max("seq").alias("last_seq"),
-                                       *[a.alias(n) for a, n in zip(aggregates.average_part_aggs(F.col("_x")), names)])
-        if prior is not None:
-            both = fresh.unionByName(prior.join(fresh.select("id"), "id", "left_semi"))
-            fresh = both.groupBy("id").agg(F.max("last_seq").alias("last_seq"), *[F.sum(n).alias(n) for n in names])
-        fresh = fresh.persist()
-        try:
-            _, avg = aggregates.average_value(*[F.col(n) for n in names])
-            averages = fresh.select("id", avg.alias("temp"))
-            accepted, rejected = stores.validate_for_table(averages)
-            quarantine.write(rejected, batch_id)
-            restore = rejected.select("id").join(initial, "id")
-            gone = rejected.select("id").join(initial, "id", "left_anti")
-            table.merge(accepted.unionByName(restore), batch_id + 1, deletes=gone)
-            parts.merge(fresh, batch_id)
-        finally:
-            fresh.unpersist()
+    table.commit(initial, 0)
+    rows = stream_table(spark, folder, "readings", max_files_per_trigger).where("temperature IS NOT NULL")
+    parts = each_once(rows.select("seq", "id", "temperature")).groupBy("id").agg(
+        *[part.alias(name) for part, name in zip(average_part_aggs(F.col("temperature")), AVERAGE_PARTS)])
+    _, average = average_value(*[F.col(name) for name in AVERAGE_PARTS])
+
+    def upsert(changed: DataFrame, version: int) -> None:
+        accepted, rejected = stores.validate_for_table(changed)
+        restored = rejected.select("id").join(initial, "id")
+        gone = rejected.select("id").join(initial, "id", "left_anti")
+        table.merge(accepted.unionByName(restored), version, deletes=gone)
+
+    def handle(changed: DataFrame, batch_id: int) -> None:
+        stores.fan_out(changed, {
+            "quarantine": lambda rows: quarantine.merge(stores.validate_for_table(rows)[1], batch_id),
+            "table": lambda rows: upsert(rows, batch_id + 1),
+        })
 
-    _run(spark, folder, "readings", work, handle, max_files_per_trigger, "averages")
-    return table.read() if table.versions() else initial
+    _update(parts.select("id", average.alias("temp")), work, handle)
+    return table.read()
 
 
 def stream_top2(spark: SparkSession, folder: str, work: str | None = None,
-                max_files_per_trigger: int | None = None) -> DataFrame:
+                max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Each sensor's two highest distinct temperatures, maintained over the readings stream."""
     work = _prepare(spark, "top2_stream", work)
-    ranked = KeyedTable(spark, f"{work}/_state", ["id"])
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        prior = ranked.read(ranked.latest(before=batch_id))
-        rows = batch.where(F.col("temperature").isNotNull()).select("seq", "id", "temperature")
-        rows = new_after(rows, prior, "id")
-        values = rows.select("id", "temperature")
-        if prior is not None:
-            kept = prior.join(rows.select("id").distinct(), "id", "left_semi")
-            seeds = kept.select("id", F.explode(F.array("first", "second")).alias("temperature")).where(
-                F.col("temperature") != F.lit(ranking.PAD))
-            # A key seen before with only NaN values keeps a NaN seed so it still ranks as present.
-            seeds = seeds.unionByName(kept.where(F.col("first") == F.lit(ranking.PAD)).select(
-                "id", F.lit(float("nan")).alias("temperature")))
-            values = values.unionByName(seeds)
-        top = ranking.top_distinct(values, "id", "temperature", 2, True, "temp", "rank")
-        wide = top.groupBy("id").agg(F.max_by("temp", F.col("rank") == 1).alias("first"),
-                                     F.max_by("temp", F.col("rank") == 2).alias("second"))
-        seen = rows.groupBy("id").agg(F.max("seq").alias("last_seq"))
-        if prior is not None:
-            seen = seen.unionByName(prior.select("id", "last_seq")).groupBy("id").agg(F.max("last_seq").alias("last_seq"))
-        ranked.merge(wide.join(seen, "id"), batch_id)
-
-    _run(spark, folder, "readings", work, handle, max_files_per_trigger, "top2")
+    ranked = KeyedTable(spark, f"{work}/table", ["id"])
+    rows = stream_table(spark, folder, "readings", max_files_per_trigger).where("temperature IS NOT NULL")
+    schema = "id STRING, first DOUBLE, second DOUBLE"
+    top = rows.select("id", "temperature").groupBy("id").transformWithStateInPandas(
+        HighestTwo("id", "temperature", ranking.PAD), schema, "Update", "None")
+    _update(top, work, lambda changed, batch_id: ranked.merge(changed, batch_id))
     final = ranked.read()
     if final is None:
-        return spark.createDataFrame([], "id STRING, temp DOUBLE, rank INT")
+        final = spark.createDataFrame([], schema)
     return final.select("id", F.posexplode(F.array("first", "second")).alias("_p", "temp")).select(
         "id", "temp", (F.col("_p") + 1).cast("int").alias("rank"))
 
 
 def stream_windowed_min_last(spark: SparkSession, folder: str, work: str | None = None,
-                             max_files_per_trigger: int | None = None, delay: int = 3, size: int = 15,
+                             max_files_per_trigger: int = FILES_PER_BATCH, delay: int = 3, size: int = 15,
                              lateness: int = 60) -> DataFrame:
     """Event-time windows with watermark and lateness, kept as an updating result table.
 
     The watermark is taken per reading over all earlier readings (not per
-    batch), so the result does not depend on how the input is cut.  State is
-    the highest event time seen, each key's last ``seq`` and each window's
-    partial aggregate.
+    batch), so the result does not depend on how the input is cut.  Spark's own
+    watermark moves per batch, so the highest event time before each batch is
+    stored beside the windows.
     """
     work = _prepare(spark, "window_stream", work)
-    seen = KeyedTable(spark, f"{work}/_seen", ["id"])
+    reached = KeyedTable(spark, f"{work}/reached", ["stream"], buckets=1)
     # Windows are bucketed by 15-minute slice of their start, so a batch rewrites
     # only the slices its readings fall in, not every window seen so far.
     result = KeyedTable(spark, f"{work}/windows", ["id", "_ws"], buckets=64,
                         bucket_by=F.pmod(F.floor(F.col("_ws") / 900), F.lit(64)))
+    rows = stream_table(spark, folder, "readings", max_files_per_trigger).where(
+        "timestamp IS NOT NULL AND temperature IS NOT NULL").select("seq", "id", "timestamp", "temperature")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        prior_seen = seen.read(seen.latest(before=batch_id))
-        rows = batch.where(F.col("timestamp").isNotNull() & F.col("temperature").isNotNull()).select(
-            "seq", "id", "timestamp", "temperature")
-        rows = new_after(rows, prior_seen, "id").persist()
+        batch = batch.persist()
         try:
-            high = None if prior_seen is None else prior_seen.agg(F.max("max_time")).first()[0]
+            before = reached.read(reached.latest(before=batch_id))
+            high = None if before is None else before.agg(F.max("time")).first()[0]
             classified = windows.classify_lateness(
-                rows, size=size, delay=delay, lateness=lateness, rows_per_chunk=None,
-                prior_max=None if high is None else F.lit(high))
+                batch, size=size, delay=delay, lateness=lateness, prior_max=None if high is None else F.lit(high))
             kept = classified.where(F.col("status") != "dropped")
             v = F.col("temperature")
             fresh = kept.groupBy("id", "_ws").agg(
@@ -312,15 +249,12 @@ def stream_windowed_min_last(spark: SparkSession, folder: str, work: str | None
                     F.min("low").alias("low"), F.max("nan").alias("nan"), F.max("last_seq").alias("last_seq"),
                     F.max_by("last_timestamp", "last_seq").alias("last_timestamp"))
             result.merge(fresh, batch_id)
-            marks = rows.groupBy("id").agg(F.max("seq").alias("last_seq"), F.max("timestamp").alias("max_time"))
-            if prior_seen is not None:
-                marks = marks.unionByName(prior_seen).groupBy("id").agg(
-                    F.max("last_seq").alias("last_seq"), F.max("max_time").alias("max_time"))
-            seen.merge(marks, batch_id)
+            newest = batch.agg(F.greatest(F.max("timestamp"), F.lit(high).cast("bigint")).alias("time"))
+            reached.merge(newest.select(F.lit("readings").alias("stream"), "time"), batch_id)
         finally:
-            rows.unpersist()
+            batch.unpersist()
 
-    _run(spark, folder, "readings", work, handle, max_files_per_trigger, "windows")
+    _update(each_once(rows), work, handle)
     final = result.read()
     if final is None:
         return spark.createDataFrame([], "id STRING, window_start TIMESTAMP, window_end TIMESTAMP, "
@@ -334,38 +268,24 @@ def stream_windowed_min_last(spark: SparkSession, folder: str, work: str | None
 
 
 def cdc_json_feed(spark: SparkSession, folder: str, work: str | None = None,
-                  max_files_per_trigger: int | None = None, database: str = "app_db") -> DataFrame:
+                  max_files_per_trigger: int = FILES_PER_BATCH, database: str = "app_db") -> DataFrame:
     """Follow the change log from the start and deliver one database's changes as JSON text.
 
-    The log is read in ``seq`` order, so a record at or below the highest
-    ``seq`` already processed is a repeat.
+    They go to the folder ``outcome=accepted``; malformed records of the log go to ``outcome=rejected``.
     """
     work = _prepare(spark, "cdc_feed", work)
-    out, bad = BatchFolder(spark, f"{work}/changes"), BatchFolder(spark, f"{work}/quarantine")
-    mark = KeyedTable(spark, f"{work}/_seen", ["log"])
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        prior = mark.read(mark.latest(before=batch_id))
-        high = None if prior is None else prior.first()["last_seq"]
-        rows = batch if high is None else batch.where(F.col("seq") > F.lit(high))
-        rows = rows.persist()
-        try:
-            changes = cdc.cdc_select_tables(cdc.cdc_decode(rows), [database])
-            out.write(cdc.cdc_to_json(changes), batch_id)
-            bad.write(cdc.cdc_malformed(rows), batch_id)
-            top = rows.agg(F.max("seq").alias("last_seq")).select(F.lit("change_log").alias("log"), "last_seq")
-            if high is not None:
-                top = top.select("log", F.greatest("last_seq", F.lit(high)).alias("last_seq"))
-            mark.merge(top, batch_id)
-        finally:
-            rows.unpersist()
-
-    _run(spark, folder, "change_log", work, handle, max_files_per_trigger, "cdc_feed")
-    return out.read("seq BIGINT, json STRING")
+    log = stream_table(spark, folder, "change_log", max_files_per_trigger).select("seq", "topic", "value")
+    kept = ("topic", "value", "_ok")
+    changes = cdc.changes_of(cdc.cdc_split(each_once(log)), keep=kept).where(~F.col("_ok") | (F.col("db") == database))
+    good = F.col("_ok")
+    rows = cdc.cdc_to_json(changes, kept).select(
+        "seq", F.when(good, F.col("json")).alias("json"), F.when(~good, F.col("topic")).alias("topic"),
+        F.when(~good, F.col("value")).alias("value"), F.when(good, "accepted").otherwise("rejected").alias("outcome"))
+    return _append(rows, work, ("outcome",)).where("outcome = 'accepted'").select("seq", "json")
 
 
 def stream_cdc_keyed_table(spark: SparkSession, folder: str, work: str | None = None,
-                           max_files_per_trigger: int | None = None,
+                           max_files_per_trigger: int = FILES_PER_BATCH,
                            table: cdc.CapturedTable = cdc.USER_INFO) -> DataFrame:
     """Keep a keyed copy of a captured table up to date by merging its change stream.
 
@@ -385,58 +305,8 @@ def stream_cdc_keyed_table(spark: SparkSession, folder: str, work: str | None =
                              "_pos", (~F.col("_l.is_add")).alias("_deleted"))
         copy.merge(rows, batch_id)
 
-    _run(spark, folder, "change_log", work, handle, max_files_per_trigger, "cdc_table")
+    _update(stream_table(spark, folder, "change_log", max_files_per_trigger), work, handle)
     live = copy.read()
     if live is None:
         return spark.createDataFrame([], table.schema)
     return live.drop("_pos")
-
-
-def keyed_process_stream(
-    spark: SparkSession,
-    folder: str,
-    process: udf.KeyedProcess,
-    out_schema: str,
-    table: str = "readings",
-    key: str = "id",
-    order: str = "seq",
-    work: str | None = None,
-    max_files_per_trigger: int | None = None,
-    where: str | None = None,
-    clock: str | None = None,
-) -> DataFrame:
-    """Run user logic over each key's rows in order on a stream of ``table``.
-
-    ``where`` (SQL text, optional) keeps only matching rows, e.g. to leave
-    out null values, which pandas would not tell apart from NaN.
-
-    Per-key state (pickled) is kept in a keyed table between batches, so a
-    restart resumes every key where it stopped.  Each key's rows must
-    arrive in ``order`` across batches; rows at or below the key's last
-    processed ``order`` are skipped as repeats.  Timers fire before the key's
-    next row whose ``clock`` has reached them, in whichever batch that comes.
-    """
-    work = _prepare(spark, "keyed_process", work)
-    out = BatchFolder(spark, f"{work}/out")
-    saved = KeyedTable(spark, f"{work}/_state", [key])
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        prior = saved.read(saved.latest(before=batch_id))
-        rows = batch.distinct()
-        if where:
-            rows = rows.where(where)
-        if prior is not None:
-            rows = rows.join(prior.select(key, "last_seq"), key, "left").where(
-                F.col("last_seq").isNull() | (F.col(order) > F.col("last_seq"))).drop("last_seq")
-        result = udf.keyed_process(rows, key, order, process, out_schema, prior=prior, with_state=True,
-                                   clock=clock).persist()
-        try:
-            out.write(result.where(F.col("_state").isNull()).drop("_state_key", "_state"), batch_id)
-            states = result.where(F.col("_state").isNotNull()).select(F.col("_state_key").alias(key), "_state")
-            marks = rows.groupBy(key).agg(F.max(order).alias("last_seq"))
-            saved.merge(states.join(marks, key), batch_id)
-        finally:
-            result.unpersist()
-
-    _run(spark, folder, table, work, handle, max_files_per_trigger, "keyed_process")
-    return out.read(out_schema)
