@@ -1,5 +1,6 @@
 """Streaming jobs fed file by file, stopped and restarted, equal their batch definitions."""
 
+import json
 import os
 import shutil
 import time
@@ -75,6 +76,13 @@ def last_firings(df):
     return df.join(last, ["id", "window_start", "firing"]).drop("firing")
 
 
+def orders_with_users(spark, folder):
+    users = changes.cdc_keyed_table(spark, folder).select(
+        F.col("id").alias("user_id"), F.lit(True).alias("_found"), F.col("name").alias("user_name"), F.col("sex").alias("user_sex"))
+    joined = changes.cdc_orders_table(spark, folder).join(users, "user_id", "left")
+    return joined.withColumn("user_found", F.col("_found").isNotNull())
+
+
 CASES = {
     "stream_jump_alerts": ("readings", lambda s, f: readings.jump_alerts_seeded(s, f)),
     "stream_route_high_low": ("readings", lambda s, f: readings.route_high_low_side_output(s, f)),
@@ -83,6 +91,8 @@ CASES = {
     "stream_windowed_min_last": ("readings", lambda s, f: last_firings(windows.windowed_min_with_lateness(s, f))),
     "stream_sensor_messages": ("sensor_messages", lambda s, f: messages.parse_sensor_messages(s, f)),
     "stream_cdc_keyed_table": ("change_log", lambda s, f: changes.cdc_keyed_table(s, f)),
+    "stream_cdc_database_mirror": ("change_log", lambda s, f: changes.cdc_row_history(s, f).where("to_seq IS NULL")),
+    "stream_cdc_orders_with_users": ("change_log", orders_with_users),
     "cdc_json_feed": ("change_log", lambda s, f: changes.cdc_change_json(s, f).where(
         F.get_json_object("json", "$.db") == "app_db")),
 }
@@ -148,3 +158,24 @@ def test_keyed_copy_ignores_replayed_records(spark, staged, small, tmp_path):
     os.utime(replay, (later, later))
     again = jobs.stream_cdc_keyed_table(spark, live, work=work, max_files_per_trigger=1)
     assert collect(again) == before == collect(changes.cdc_keyed_table(spark, small))
+
+
+def test_orders_follow_their_user(spark, tmp_path):
+    def record(seq, table, op, before, after):
+        # Made-up change records.
+        return seq, f"srv.app_db.{table}", None, json.dumps({"before": before, "after": after, "op": op, "ts_ms": seq}), None
+
+    user = {"id": "7", "name": "Ann", "sex": "f"}
+    order = {"order_id": 1, "user_id": "7", "amount": 2.5, "status": "new", "created_at": "2024-01-01 08:00:00"}
+    steps = [
+        ([record(1, "orders", "c", None, order)], (False, None)),
+        ([record(2, "user_info", "c", None, user)], (True, "Ann")),
+        ([record(3, "user_info", "u", user, {**user, "name": "Bea"})], (True, "Bea")),
+        ([record(4, "user_info", "d", {**user, "name": "Bea"}, None), record(2, "user_info", "c", None, user)], (False, None)),
+        ([record(5, "orders", "d", order, None)], None),
+    ]
+    for i, (log, expected) in enumerate(steps):
+        name = "change_log.parquet" if i == 0 else f"change_log-{i}.parquet"
+        spark.createDataFrame(log, "seq long, topic string, key string, value string, ts timestamp").write.parquet(f"{tmp_path}/in/{name}")
+        got = jobs.stream_cdc_orders_with_users(spark, f"{tmp_path}/in", work=f"{tmp_path}/work").collect()
+        assert [(r.user_found, r.user_name) for r in got] == ([] if expected is None else [expected])

@@ -267,18 +267,27 @@ def _canonical(text: Column) -> Column:
     return F.coalesce(F.to_json(F.try_parse_json(text)), text)
 
 
-def row_history(records: DataFrame) -> DataFrame:
-    """Every version of every captured row, with the log positions and times between which it was valid.
+def keyed_images(changes: DataFrame) -> DataFrame:
+    """Changes of any tables as images added to and taken from them, with the row's primary key ``pk`` as JSON text.
 
-    The record's key names the primary-key columns; without a key all columns
-    serve.  An update that changes nothing starts no version, one that changes
-    the key ends the old row, and a row that still exists has no end.
+    ``changes`` carry the record's ``key``, which names the primary-key
+    columns; without a key all columns serve.
     """
-    rows = expand_images(cdc_decode(records, keep=("key", "ts")))
+    rows = expand_images(changes)
     columns = F.from_json("image", "map<string,variant>")
     names = F.coalesce(F.json_object_keys("key"), F.map_keys(columns))
     pk = _canonical(F.to_json(F.map_filter(columns, lambda name, _: F.array_contains(names, name))))
-    rows = rows.select("db", "table_name", pk.alias("pk"), "seq", "ts", "is_add", "image",
+    return rows.withColumn("pk", pk)
+
+
+def row_history(records: DataFrame) -> DataFrame:
+    """Every version of every captured row, with the log positions and times between which it was valid.
+
+    An update that changes nothing starts no version, one that changes the
+    primary key ends the old row, and a row that still exists has no end.
+    """
+    rows = keyed_images(cdc_decode(records, keep=("key", "ts")))
+    rows = rows.select("db", "table_name", "pk", "seq", "ts", "is_add", "image",
                        F.when(F.col("is_add"), _canonical(F.col("image"))).alias("_state"))
     log = Window.partitionBy("db", "table_name", "pk").orderBy("seq", "is_add")
     # An update retracts and adds under one position; only the later of the two counts.

@@ -44,6 +44,11 @@ STREAM_TOP2_SQL = reading_jobs.TOP2_DISTINCT_TEMPS_SQL
 STREAM_WINDOWED_MIN_LAST_SQL = window_jobs.WINDOWED_MIN_LAST_ACCEPTED_SQL
 STREAM_CDC_KEYED_TABLE_SQL = change_jobs.CDC_KEYED_TABLE_SQL
 CDC_JSON_FEED_SQL = "SELECT seq, json FROM (" + change_jobs.CDC_CHANGE_JSON_SQL + ") WHERE json->>'db' = 'app_db'"
+STREAM_CDC_ORDERS_WITH_USERS_SQL = f"""
+SELECT o.*, u.id IS NOT NULL AS user_found, u.name AS user_name, u.sex AS user_sex
+FROM ({change_jobs.CDC_ORDERS_TABLE_SQL}) o LEFT JOIN ({change_jobs.CDC_KEYED_TABLE_SQL}) u ON u.id = o.user_id
+"""
+
 
 
 def _prepare(spark: SparkSession, job: str, work: str | None) -> str:
@@ -284,29 +289,103 @@ def cdc_json_feed(spark: SparkSession, folder: str, work: str | None = None,
     return _append(rows, work, ("outcome",)).where("outcome = 'accepted'").select("seq", "json")
 
 
-def stream_cdc_keyed_table(spark: SparkSession, folder: str, work: str | None = None,
-                           max_files_per_trigger: int = FILES_PER_BATCH,
-                           table: cdc.CapturedTable = cdc.USER_INFO) -> DataFrame:
-    """Keep a keyed copy of a captured table up to date by merging its change stream.
+def _latest(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Each key's last image of ``rows`` (``seq, is_add, <columns>``), with its position and a mark if it was taken away."""
+    cols = [c for c in rows.columns if c not in ("seq", "is_add", *keys)]
+    place = F.struct("seq", "is_add")
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*cols, "is_add"), place).alias("_l"), F.max(place).alias("_pos"))
+    return latest.select(*keys, *[F.col(f"_l.{c}").alias(c) for c in cols], "_pos", (~F.col("_l.is_add")).alias("_deleted"))
+
+
+def _copy(spark: SparkSession, path: str, keys: list[str]) -> KeyedTable:
+    """A keyed copy of captured rows.
 
     Deletions stay as tombstones with their position, so replaying an older
     record cannot bring a deleted row back.
     """
+    return KeyedTable(spark, path, keys, order="_pos", deleted="_deleted")
+
+
+def stream_cdc_keyed_table(spark: SparkSession, folder: str, work: str | None = None,
+                           max_files_per_trigger: int = FILES_PER_BATCH,
+                           table: cdc.CapturedTable = cdc.USER_INFO) -> DataFrame:
+    """Keep a keyed copy of a captured table up to date by merging its change stream."""
     work = _prepare(spark, "cdc_table", work)
     keys = list(table.primary_key)
-    copy = KeyedTable(spark, f"{work}/table", keys, order="_pos", deleted="_deleted")
+    copy = _copy(spark, f"{work}/table", keys)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        expanded = cdc.cdc_retract_stream(cdc.cdc_decode(batch), table)
-        cols = [c for c in expanded.columns if c not in ("seq", "is_add")]
-        last = F.max_by(F.struct(*[F.col(c) for c in cols if c not in keys], "is_add"), F.struct("seq", "is_add"))
-        latest = expanded.groupBy(*keys).agg(last.alias("_l"), F.max(F.struct("seq", "is_add")).alias("_pos"))
-        rows = latest.select(*keys, *[F.col(f"_l.{c}").alias(c) for c in cols if c not in keys],
-                             "_pos", (~F.col("_l.is_add")).alias("_deleted"))
-        copy.merge(rows, batch_id)
+        copy.merge(_latest(cdc.cdc_retract_stream(cdc.cdc_decode(batch), table), keys), batch_id)
 
     _update(stream_table(spark, folder, "change_log", max_files_per_trigger), work, handle)
     live = copy.read()
     if live is None:
         return spark.createDataFrame([], table.schema)
     return live.drop("_pos")
+
+
+def stream_cdc_database_mirror(spark: SparkSession, folder: str, work: str | None = None,
+                               max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
+    """Mirror every captured table, whatever its columns: one row per present row, as JSON text under its primary key.
+
+    Malformed records are kept in a quarantine.
+    """
+    work = _prepare(spark, "cdc_mirror", work)
+    keys = ["db", "table_name", "pk"]
+    copy, quarantine = _copy(spark, f"{work}/rows", keys), KeyedTable(spark, f"{work}/quarantine", ["seq"])
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        images = cdc.keyed_images(cdc.cdc_decode(batch, keep=("key",)))
+        stores.fan_out(batch, {
+            "rows": lambda _: copy.merge(
+                _latest(images.select(*keys, "seq", "is_add", F.col("image").alias("row")), keys), batch_id),
+            "quarantine": lambda log: quarantine.merge(cdc.cdc_malformed(log), batch_id),
+        })
+
+    _update(stream_table(spark, folder, "change_log", max_files_per_trigger), work, handle)
+    live = copy.read()
+    if live is None:
+        return spark.createDataFrame([], "db STRING, table_name STRING, pk STRING, row STRING")
+    return live.drop("_pos")
+
+
+def stream_cdc_orders_with_users(spark: SparkSession, folder: str, work: str | None = None,
+                                 max_files_per_trigger: int = FILES_PER_BATCH, zone: str = "Asia/Shanghai") -> DataFrame:
+    """Keep captured orders joined with their user's current data, up to date as either table changes.
+
+    Each batch joins again only the orders that changed or whose user did.
+    """
+    work = _prepare(spark, "cdc_orders_users", work)
+    orders, users = _copy(spark, f"{work}/orders", ["order_id"]), _copy(spark, f"{work}/users", ["id"])
+    joined = KeyedTable(spark, f"{work}/joined", ["order_id"])
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        changes = cdc.cdc_decode(batch).persist()
+        try:
+            new_orders = _latest(cdc.cdc_retract_stream(changes, cdc.ORDERS), ["order_id"])
+            new_users = _latest(cdc.cdc_retract_stream(changes, cdc.USER_INFO), ["id"])
+            orders.merge(new_orders, batch_id)
+            users.merge(new_users, batch_id)
+            current = orders.read().drop("_pos")
+            changed = new_orders.select("order_id", F.lit(True).alias("_order_changed"))
+            touched = (
+                current.join(changed, "order_id", "left")
+                .join(new_users.select(F.col("id").alias("user_id"), F.lit(True).alias("_user_changed")), "user_id", "left")
+                .where("_order_changed OR _user_changed")
+            )
+            found = users.read().select(
+                F.col("id").alias("user_id"), F.lit(True).alias("user_found"), F.col("name").alias("user_name"),
+                F.col("sex").alias("user_sex"))
+            rows = touched.join(found, "user_id", "left").select(
+                "order_id", "user_id", "amount", "status", cdc.local_to_utc(F.col("created_at"), zone).alias("created_at"),
+                F.coalesce("user_found", F.lit(False)).alias("user_found"), "user_name", "user_sex")
+            joined.merge(rows, batch_id, deletes=changed.join(current, "order_id", "left_anti"))
+        finally:
+            changes.unpersist()
+
+    _update(stream_table(spark, folder, "change_log", max_files_per_trigger), work, handle)
+    final = joined.read()
+    if final is None:
+        return spark.createDataFrame([], "order_id BIGINT, user_id STRING, amount DOUBLE, status STRING, created_at TIMESTAMP, "
+                                         "user_found BOOLEAN, user_name STRING, user_sex STRING")
+    return final
