@@ -361,9 +361,9 @@ def stream_cdc_orders_with_users(spark: SparkSession, folder: str, work: str | N
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         changes = cdc.cdc_decode(batch).persist()
+        new_orders = _latest(cdc.cdc_retract_stream(changes, cdc.ORDERS), ["order_id"]).persist()
+        new_users = _latest(cdc.cdc_retract_stream(changes, cdc.USER_INFO), ["id"]).persist()
         try:
-            new_orders = _latest(cdc.cdc_retract_stream(changes, cdc.ORDERS), ["order_id"])
-            new_users = _latest(cdc.cdc_retract_stream(changes, cdc.USER_INFO), ["id"])
             orders.merge(new_orders, batch_id)
             users.merge(new_users, batch_id)
             current = orders.read().drop("_pos")
@@ -381,7 +381,8 @@ def stream_cdc_orders_with_users(spark: SparkSession, folder: str, work: str | N
                 F.coalesce("user_found", F.lit(False)).alias("user_found"), "user_name", "user_sex")
             joined.merge(rows, batch_id, deletes=changed.join(current, "order_id", "left_anti"))
         finally:
-            changes.unpersist()
+            for cached in (new_orders, new_users, changes):
+                cached.unpersist()
 
     _update(stream_table(spark, folder, "change_log", max_files_per_trigger), work, handle)
     final = joined.read()
