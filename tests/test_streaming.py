@@ -12,7 +12,7 @@ from helpers import collect
 from pyspark.sql import functions as F
 
 from tidemark.plans import changes, messages, readings, windows
-from tidemark.streaming import jobs
+from tidemark.streaming import jobs, keyed
 
 PARTS = 4
 
@@ -115,6 +115,31 @@ def test_rising_alerts_stream(spark, staged, small, tmp_path):
     assert collect(got) == collect(expected)
 
 
+@pytest.mark.parametrize("name", [
+    "stream_route_high_low", "stream_average_upsert", "stream_windowed_min_last", "cdc_json_feed", "stream_jump_alerts"])
+def test_files_may_come_in_any_order(spark, staged, small, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(keyed, "SORTED_ROWS", 200)
+    table, batch = CASES[name]
+    live = tmp_path / "in"
+    live.mkdir()
+    shutil.copy(f"{small}/temp_store.parquet", live)
+    pq.write_table(pq.read_table(staged[table][0]).slice(0, 0), f"{live}/{table}.parquet")
+    stage(staged[table][::-1], str(live), PARTS)
+    got = getattr(jobs, name)(spark, str(live), work=str(tmp_path / "work"), max_files_per_trigger=1)
+    assert collect(got) == collect(batch(spark, small).select(*got.columns))
+
+
+@pytest.mark.parametrize("name", ["stream_jump_alerts", "stream_windowed_min_last"])
+def test_rows_too_late_for_their_place_stop_the_job(spark, staged, tmp_path, name):
+    live = tmp_path / "in"
+    live.mkdir()
+    shutil.copy(staged["readings"][1], f"{live}/readings.parquet")
+    getattr(jobs, name)(spark, str(live), work=str(tmp_path / "work"))
+    shutil.copy(staged["readings"][0], f"{live}/readings-0.parquet")
+    with pytest.raises(Exception, match="belong before it"):
+        getattr(jobs, name)(spark, str(live), work=str(tmp_path / "work"))
+
+
 def test_resumable_copy_keeps_every_row_once(spark, staged, small, tmp_path):
     got, _, _ = run_in_two_sessions(jobs.resumable_readings_copy, spark, staged, "readings", tmp_path)
     expected = spark.read.parquet(f"{small}/readings.parquet")

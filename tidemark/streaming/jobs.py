@@ -4,7 +4,9 @@ Every job reads its input folder as a stream, ``max_files_per_trigger`` files
 a batch, keeps its checkpoint (with Spark's state store) and its output under
 ``work``, runs until the available input is consumed, and returns its output
 read back.  Running it again with the same ``work`` resumes where it stopped.
-Files must arrive in the order of their rows, except within one batch.
+Files may come in any order.  Jobs whose result depends on the order of rows
+first sort what has arrived; a row that belongs before those of an earlier run
+stops them with an error.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ from tidemark.sinks.keyed_table import KeyedTable
 from tidemark.sources.messages import check_messages
 from tidemark.sources.tables import read_table, stream_table
 from tidemark.streaming.batches import run_available
-from tidemark.streaming.keyed import SAVED, HighestTwo, StreamedProcess, each_once
+from tidemark.streaming.keyed import SAVED, HighestTwo, StreamedProcess, each_once, in_order, refuse_late
 
 READING_ALERT_SCHEMA = "seq BIGINT, id STRING, previous DOUBLE, current DOUBLE"
 FILES_PER_BATCH = 100
@@ -103,10 +105,11 @@ def stream_sensor_messages(spark: SparkSession, folder: str, work: str | None =
 # ------------------------------------------------------------ keyed state
 
 
-def _process(rows: DataFrame, process: udf.KeyedProcess, out_schema: str, work: str, key: str = "id",
-             order: str = "seq", clock: str | None = None) -> DataFrame:
+def _process(rows: DataFrame, process: udf.KeyedProcess, out_schema: str, work: str, max_files_per_trigger: int,
+             key: str = "id", order: str = "seq", clock: str | None = None) -> DataFrame:
     names = [f.strip().split()[0] for f in out_schema.split(",")]
     logic = StreamedProcess(process, key, order, names, clock)
+    rows = in_order(rows, work, max_files_per_trigger, (key, order))
     return _append(rows.groupBy(key).transformWithStateInPandas(logic, out_schema, "Append", "None"), work)
 
 
@@ -128,22 +131,23 @@ def keyed_process_stream(
     ``where`` (SQL text, optional) keeps only matching rows, e.g. to leave
     out null values, which pandas would not tell apart from NaN.
 
-    A restart resumes every key where it stopped.  Rows at or below the key's
-    last processed ``order`` are skipped as repeats.  Timers fire before the
+    A restart resumes every key where it stopped.  Repeats of a key's ``order``
+    are skipped; a new row below the key's last one stops the job.  Timers fire before the
     key's next row whose ``clock`` (a timestamp column) has reached them, in
     whichever batch that comes.
     """
     work = _prepare(spark, "keyed_process", work)
-    rows = stream_table(spark, folder, table, max_files_per_trigger)
-    return _process(rows.where(where) if where else rows, process, out_schema, work, key, order, clock)
+    rows = stream_table(spark, folder, table)
+    return _process(rows.where(where) if where else rows, process, out_schema, work, max_files_per_trigger, key, order, clock)
 
 
 def stream_jump_alerts(spark: SparkSession, folder: str, work: str | None = None,
                        max_files_per_trigger: int = FILES_PER_BATCH, threshold: float = 10.0) -> DataFrame:
     """Seeded jump alerts over the readings stream; each key's last reading is kept as state."""
     work = _prepare(spark, "jump_stream", work)
-    rows = stream_table(spark, folder, "readings", max_files_per_trigger).where("temperature IS NOT NULL")
-    return _process(rows.select("seq", "id", "temperature"), udf.SeededJumps(threshold), READING_ALERT_SCHEMA, work)
+    rows = stream_table(spark, folder, "readings").where("temperature IS NOT NULL")
+    return _process(rows.select("seq", "id", "temperature"), udf.SeededJumps(threshold), READING_ALERT_SCHEMA, work,
+                    max_files_per_trigger)
 
 
 def stream_rising_alerts(spark: SparkSession, folder: str, work: str | None = None,
@@ -155,9 +159,9 @@ def stream_rising_alerts(spark: SparkSession, folder: str, work: str | None = No
     ``clock`` seen so far.
     """
     work = _prepare(spark, "rising_stream", work)
-    rows = stream_table(spark, folder, "readings", max_files_per_trigger).where("temperature IS NOT NULL")
+    rows = stream_table(spark, folder, "readings").where("temperature IS NOT NULL")
     fired = _process(rows.select("seq", "id", "temperature", "clock"), udf.RisingAlerts(interval_seconds),
-                     "id STRING, fired_at TIMESTAMP", work, clock="clock")
+                     "id STRING, fired_at TIMESTAMP", work, max_files_per_trigger, clock="clock")
     saved = spark.read.format("statestore").option("stateVarName", SAVED).load(f"{work}/_checkpoint")
     now = saved.agg(F.max("value.clock")).first()[0]
     due = saved.where(F.col("value.timer") <= F.lit(now)).select(
@@ -223,8 +227,8 @@ def stream_windowed_min_last(spark: SparkSession, folder: str, work: str | None
 
     The watermark is taken per reading over all earlier readings (not per
     batch), so the result does not depend on how the input is cut.  Spark's own
-    watermark moves per batch, so the highest event time before each batch is
-    stored beside the windows.
+    watermark moves per batch, so the highest event time and position before
+    each batch are stored beside the windows.
     """
     work = _prepare(spark, "window_stream", work)
     reached = KeyedTable(spark, f"{work}/reached", ["stream"], buckets=1)
@@ -232,14 +236,16 @@ def stream_windowed_min_last(spark: SparkSession, folder: str, work: str | None
     # only the slices its readings fall in, not every window seen so far.
     result = KeyedTable(spark, f"{work}/windows", ["id", "_ws"], buckets=64,
                         bucket_by=F.pmod(F.floor(F.col("_ws") / 900), F.lit(64)))
-    rows = stream_table(spark, folder, "readings", max_files_per_trigger).where(
+    rows = stream_table(spark, folder, "readings").where(
         "timestamp IS NOT NULL AND temperature IS NOT NULL").select("seq", "id", "timestamp", "temperature")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
             before = reached.read(reached.latest(before=batch_id))
-            high = None if before is None else before.agg(F.max("time")).first()[0]
+            high, last = (None, None) if before is None else before.select("time", "seq").first()
+            if last is not None:
+                refuse_late(batch.where(F.col("seq") <= last).count(), last, "seq")
             classified = windows.classify_lateness(
                 batch, size=size, delay=delay, lateness=lateness, prior_max=None if high is None else F.lit(high))
             kept = classified.where(F.col("status") != "dropped")
@@ -254,12 +260,13 @@ def stream_windowed_min_last(spark: SparkSession, folder: str, work: str | None
                     F.min("low").alias("low"), F.max("nan").alias("nan"), F.max("last_seq").alias("last_seq"),
                     F.max_by("last_timestamp", "last_seq").alias("last_timestamp"))
             result.merge(fresh, batch_id)
-            newest = batch.agg(F.greatest(F.max("timestamp"), F.lit(high).cast("bigint")).alias("time"))
-            reached.merge(newest.select(F.lit("readings").alias("stream"), "time"), batch_id)
+            newest = batch.agg(F.greatest(F.max("timestamp"), F.lit(high).cast("bigint")).alias("time"),
+                               F.greatest(F.max("seq"), F.lit(last).cast("bigint")).alias("seq"))
+            reached.merge(newest.select(F.lit("readings").alias("stream"), "time", "seq"), batch_id)
         finally:
             batch.unpersist()
 
-    _update(each_once(rows), work, handle)
+    _update(in_order(rows, work, max_files_per_trigger), work, handle)
     final = result.read()
     if final is None:
         return spark.createDataFrame([], "id STRING, window_start TIMESTAMP, window_end TIMESTAMP, "

@@ -1,30 +1,63 @@
-"""Per-key stream state in Spark's state store, and repeats removed by position."""
+"""Per-key stream state in Spark's state store, repeats removed by position, and rows put in order."""
 
 from __future__ import annotations
 
 import pickle
+import time
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from tidemark.operators.udf import KeyedProcess, KeyState, fire_timers, handle_row
+from tidemark.streaming.batches import run_available
 
 SAVED = "saved"
+SORTED_ROWS = 100_000  # of a file sorted for a stream
 
 
-def each_once(stream: DataFrame, order: str = "seq") -> DataFrame:
-    """Rows of a stream that arrives in ``order``, each once.
+def each_once(stream: DataFrame, *position: str) -> DataFrame:
+    """Rows of a stream, each ``position`` (default ``seq``) once, in whatever order they arrive.
 
-    ``order`` (whole numbers) serves as event time: the state store remembers
-    the positions of the newest batches only, and whatever lies at or below
-    the highest position before them is a repeat.  Rows of one batch may come
-    in any order.
+    The state store remembers every position, so a late row is never taken for a repeat.
     """
-    marked = stream.withColumn("_position", F.timestamp_millis(order)).withWatermark("_position", "0 seconds")
-    return marked.dropDuplicates([order, "_position"]).drop("_position")
+    return stream.dropDuplicates(list(position) or ["seq"])
+
+
+def in_order(rows: DataFrame, work: str, max_files_per_trigger: int, position: tuple[str, ...] = ("seq",)) -> DataFrame:
+    """The stream ``rows``, each once, as a stream in the order of the last column of ``position``.
+
+    What has arrived is sorted into files under ``<work>/_sorted``.  Streams
+    take files by modification time, so that rises with the files' rows.
+    """
+    spark, path = rows.sparkSession, f"{work}/_sorted"
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{batch_id}")
+        files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+        if not files.exists(spark._jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")):
+            batch = batch.persist()
+            try:
+                count = -(-batch.count() // SORTED_ROWS)
+                batch.repartitionByRange(max(1, count), position[-1]).write.mode("append").parquet(f"{path}/{batch_id}")
+            finally:
+                batch.unpersist()
+        parts = sorted((f.getPath() for f in files.listStatus(folder)), key=lambda part: part.getName())
+        now = int(time.time() * 1000)
+        for i, part in enumerate(parts):
+            files.setTimes(part, now - len(parts) + i, -1)
+
+    run_available(each_once(rows, *position).writeStream.foreachBatch(publish)
+                  .option("checkpointLocation", f"{work}/_arrived").trigger(availableNow=True).start())
+    return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(f"{path}/*")
+
+
+def refuse_late(late: int, last: int, order: str) -> None:
+    """Stop a job whose result depends on the order of rows, rather than leave rows out."""
+    if late:
+        raise ValueError(f"{late} rows arrived after a row with {order} {last} was handled, but belong before it; "
+                         "run the job over all files with a new work folder")
 
 
 class StreamedProcess(StatefulProcessor):
@@ -33,7 +66,8 @@ class StreamedProcess(StatefulProcessor):
     Per key, the state store holds the position of its last row, its largest
     ``clock`` and next timer (microseconds), and the state of the user logic.
     A key's rows of one batch are held together to be put in order, so the
-    files taken per batch bound the memory it needs.
+    files taken per batch bound the memory it needs.  Rows must come once and
+    in order, as :func:`in_order` gives them; a late one stops the job.
     """
 
     def __init__(self, process: KeyedProcess, key: str, order: str, out_columns: list[str], clock: str | None = None):
@@ -47,13 +81,11 @@ class StreamedProcess(StatefulProcessor):
         clock = None
         if self.saved.exists():
             position, clock, _, logic = self.saved.get()
-            batch = batch[batch[self.order] > position]
+            refuse_late(int((batch[self.order] <= position).sum()), position, self.order)
             state = pickle.loads(logic)
         else:
             state = KeyState(self.process.open())
         batch = batch.drop_duplicates(self.order).sort_values(self.order)
-        if batch.empty:
-            return
         clock_pos = None if self.clock is None else batch.columns.get_loc(self.clock)
         out = []
         for row in batch.itertuples(index=False):
