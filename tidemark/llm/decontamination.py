@@ -29,7 +29,6 @@ from tidemark.sources.tables import read_table
 BUCKETS = 1 << 13  # of hashed words
 RANK = 64
 STEP = 12  # words; a passage has two steps, and one starts at each
-FITTED_TEXTS = 10_000  # that the decomposition is fitted on; all texts are searched
 NEAR = 0.5  # least cosine of a candidate
 SHARED = 0.4  # least weight of an item passage's words that a candidate holds
 SURE, LIKELY = 0.8, 0.6  # shares of an item's words, in order: enough alone, and enough with the answer
@@ -131,19 +130,13 @@ def _project(vectors: np.ndarray):
     return add
 
 
-def word_vectors(texts: DataFrame, rank: int = RANK, most: int = FITTED_TEXTS) -> tuple[np.ndarray, np.ndarray]:
-    """A vector and a weight for each word bucket, from ``text`` (binary).
-
-    The weights count the words of all texts.  The decomposition is fitted on
-    about ``most`` texts, drawn by a hash of the text.
-    """
+def word_vectors(texts: DataFrame, rank: int = RANK) -> tuple[np.ndarray, np.ndarray]:
+    """A vector and a weight for each word bucket, from ``text`` (binary), both from all texts."""
     count = _summed(texts, 1, _count)[:, 0]
     idf = np.log1p(count.sum() / np.maximum(count, 1))[:, None]
-    share = min(1.0, most / max(1, texts.count()))
-    drawn = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < math.ceil(share * 1_000_000))
     start = np.random.default_rng(1).standard_normal((BUCKETS, rank))
-    basis, _ = np.linalg.qr(idf * _summed(drawn, rank, _project((idf * start).astype(np.float32))))
-    image = idf * _summed(drawn, rank, _project((idf * basis).astype(np.float32)))
+    basis, _ = np.linalg.qr(idf * _summed(texts, rank, _project((idf * start).astype(np.float32))))
+    image = idf * _summed(texts, rank, _project((idf * basis).astype(np.float32)))
     square, turn = np.linalg.eigh((basis.T @ image + image.T @ basis) / 2)
     scale = 1 / np.sqrt(np.maximum(square, max(square[-1], 1e-12) * 1e-9))
     return (idf * (basis @ turn) * scale).astype(np.float32), idf[:, 0]
