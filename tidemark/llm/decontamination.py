@@ -8,6 +8,8 @@
 3. Every passage of every document is compared with every benchmark item, in
    blocks of items.  Near ones are confirmed by their longest common
    subsequence of words, and doubtful ones by the item's closing words, its answer.
+4. A long run of an item's words is a leak by itself, however long the item is.
+   Runs are looked up by hash in every text.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.words import ALNUM, Words, batch_words, slices
+from tidemark.llm.words import ALNUM, Words, batch_words, mix, slices
 from tidemark.session import ship_package, stored
 from tidemark.sources.tables import read_table
 
@@ -33,6 +35,7 @@ NEAR = 0.5  # least cosine of a candidate
 SHARED = 0.4  # least weight of an item passage's words that a candidate holds
 SURE, LIKELY = 0.8, 0.6  # shares of an item's words, in order: enough alone, and enough with the answer
 ANSWER = 4  # closing words of an item
+RUN = 13  # consecutive words of an item that are enough alone
 SHORTEST = 8  # words of an item that can be told from chance
 ITEM_BLOCK = 4 << 20  # bytes of benchmark text compared at a time
 
@@ -165,6 +168,39 @@ def _share(item: np.ndarray, text: np.ndarray) -> float:
     return share if share >= LIKELY and told else 0.0
 
 
+def _runs(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, first word and text of every ``RUN`` consecutive words of a text."""
+    text = np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds))
+    start = np.flatnonzero(np.arange(len(text)) + RUN <= words.bounds[1:][text])
+    total = np.zeros(max(0, len(text) - RUN + 1), np.uint64)
+    for k in range(RUN):
+        total = total * np.uint64(0x9E3779B97F4A7C15) + words.hashes[k : k + len(total)]
+    return mix(total)[start], start, text[start]
+
+
+def _run_index(items: Words) -> Callable[[Words], Iterator[tuple[int, int, int]]]:
+    """A search for ``(text, item, first word)`` of texts that hold a run of an item, each pair once."""
+    runs, _, owner = _runs(items)
+    order = np.argsort(runs, kind="stable")
+    runs, owner = runs[order], owner[order]
+    seen = np.zeros(1 << 22, dtype=bool)  # by a part of the hash, as few words of a text start a run
+    low = np.uint64(len(seen) - 1)
+    seen[runs & low] = True
+
+    def find(words: Words) -> Iterator[tuple[int, int, int]]:
+        found, start, text = _runs(words)
+        maybe = np.flatnonzero(seen[found & low])
+        first, last = (np.searchsorted(runs, found[maybe], side) for side in ("left", "right"))
+        met = set()
+        for at, a, b in zip(maybe[last > first].tolist(), first[last > first].tolist(), last[last > first].tolist()):
+            for item in owner[a:b].tolist():
+                if (pair := (int(text[at]), item)) not in met:
+                    met.add(pair)
+                    yield *pair, int(start[at])
+
+    return find
+
+
 def _search(vectors: np.ndarray, idf: np.ndarray, items: list[np.ndarray]):
     """Rows ``(id, item, share)`` for every leak of an item in a text."""
     words = Words(np.concatenate(items), np.concatenate([[0], np.cumsum([len(x) for x in items])]), *[np.zeros(0)] * 2)
@@ -172,6 +208,7 @@ def _search(vectors: np.ndarray, idf: np.ndarray, items: list[np.ndarray]):
     places = np.minimum(wanted.starts[:, None] + np.arange(2 * STEP), len(words.hashes) - 1)
     weight = np.where(wanted.words >= 0, idf[_buckets(words)[places]], 0)
     weight /= weight.sum(axis=1, keepdims=True)
+    runs_in = _run_index(words)
 
     def candidates(found: Passages) -> Iterator[tuple[int, int]]:
         """Passages and items' passages that are near and share words that weigh enough."""
@@ -197,6 +234,11 @@ def _search(vectors: np.ndarray, idf: np.ndarray, items: list[np.ndarray]):
                         low = max(int(words.bounds[row]), start - len(items[i]))
                         high = min(int(words.bounds[row + 1]), start + 2 * STEP + len(items[i]))
                         leaks[row, i] = max(leaks.get((row, i), 0), _share(items[i], words.hashes[low:high]))
+                for row, i, start in runs_in(words):
+                    if not leaks.get((row, i)):
+                        low = max(int(words.bounds[row]), start - len(items[i]))
+                        high = min(int(words.bounds[row + 1]), start + RUN + len(items[i]))
+                        leaks[row, i] = common_words(items[i], words.hashes[low:high]) / len(items[i])
                 rows = [(r, i, s) for (r, i), s in leaks.items() if s]
                 yield pa.RecordBatch.from_arrays(
                     [
