@@ -55,8 +55,8 @@ def url_features(urls: DataFrame) -> DataFrame:
 
 
 def train_url_filter(labelled: DataFrame, most: int = TRAINING_ROWS) -> LogisticRegressionModel | None:
-    """Fit on ``(host, path, verdict)``, at most ``most`` rows drawn by a hash; None without any row."""
-    drawn = labelled.orderBy(F.xxhash64("host", "path"), "host", "path").limit(most)
+    """Fit on ``(host, path, verdict)``, at most ``most`` different rows drawn by a hash; None without any row."""
+    drawn = labelled.select("host", "path", "verdict").distinct().orderBy(F.xxhash64("host", "path"), "host", "path").limit(most)
     rows = url_features(drawn).select("features", (F.col("verdict") == "block").cast("double").alias("label"))
     if rows.isEmpty():
         return None
