@@ -10,6 +10,8 @@
    subsequence of words, and doubtful ones by the item's closing words, its answer.
 4. A long run of an item's words is a leak by itself, however long the item is.
    Runs are looked up by hash in every text.
+5. An item of few words, or in a script without spaces, is looked for as it
+   stands, but for its punctuation and upper case.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +39,9 @@ SHARED = 0.4  # least weight of an item passage's words that a candidate holds
 SURE, LIKELY = 0.8, 0.6  # shares of an item's words, in order: enough alone, and enough with the answer
 ANSWER = 4  # closing words of an item
 RUN = 13  # consecutive words of an item that are enough alone
-SHORTEST = 8  # words of an item that can be told from chance
+SHORTEST = 8  # words of an item that passages and runs can tell from chance
+SHORT_BYTES = 24  # of a shorter item that is looked for as it stands
+TASKS_TOGETHER = 1000  # whose sums are merged first
 ITEM_BLOCK = 4 << 20  # bytes of benchmark text compared at a time
 
 
@@ -91,7 +96,11 @@ def passages(words: Words, vectors: np.ndarray) -> Passages:
 
 
 def _summed(docs: DataFrame, width: int, add: Callable[[Words, np.ndarray], None]) -> np.ndarray:
-    """The sum over all texts of what ``add`` puts into a ``(BUCKETS, width)`` array; tasks send one array each."""
+    """The sum over all texts of what ``add`` puts into a ``(BUCKETS, width)`` array.
+
+    Tasks send one array each; those of ``TASKS_TOGETHER`` tasks are summed up
+    first, so that no task gets the arrays of all.
+    """
     parts = 64
     rows = BUCKETS // parts
 
@@ -101,19 +110,21 @@ def _summed(docs: DataFrame, width: int, add: Callable[[Words, np.ndarray], None
             for part in slices(batch, "text", 1 << 20):
                 add(batch_words(part.column("text"), ALNUM)[0], total)
         sums = [total[i * rows : (i + 1) * rows].astype(np.float32).tobytes() for i in range(parts)]
-        yield pa.RecordBatch.from_arrays([pa.array(range(parts), pa.int32()), pa.array(sums, pa.binary())], names=["part", "sums"])
+        lane = TaskContext.get().partitionId() // TASKS_TOGETHER
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(range(parts), pa.int32()), pa.array([lane] * parts, pa.int32()), pa.array(sums, pa.binary())], names=["part", "lane", "sums"])
 
     def merge(table: pa.Table) -> pa.Table:
         total = np.zeros(rows * width)
         for x in table.column("sums"):
             total += np.frombuffer(x.as_buffer(), np.float32)
-        return pa.table({"part": table.column("part")[:1], "sums": pa.array([total.tobytes()], pa.binary())})
+        return pa.table({"part": table.column("part")[:1], "lane": table.column("lane")[:1], "sums": pa.array([total.astype(np.float32).tobytes()], pa.binary())})
 
-    kind = "part int, sums binary"
-    merged = docs.mapInArrow(run, kind).groupBy("part").applyInArrow(merge, kind).collect()
+    kind = "part int, lane int, sums binary"
+    merged = docs.mapInArrow(run, kind).groupBy("part", "lane").applyInArrow(merge, kind).groupBy("part").applyInArrow(merge, kind).collect()
     out = np.zeros((parts, rows * width))
     for r in merged:
-        out[r.part] = np.frombuffer(r.sums)
+        out[r.part] = np.frombuffer(r.sums, np.float32)
     return out.reshape(BUCKETS, width)
 
 
@@ -201,8 +212,8 @@ def _run_index(items: Words) -> Callable[[Words], Iterator[tuple[int, int, int]]
     return find
 
 
-def _search(vectors: np.ndarray, idf: np.ndarray, items: list[np.ndarray]):
-    """Rows ``(id, item, share)`` for every leak of an item in a text."""
+def _search(vectors: np.ndarray, idf: np.ndarray, items: list[np.ndarray], numbers: list[int]):
+    """Rows ``(id, item, share)`` for every leak of an item in a text; ``numbers`` names the items."""
     words = Words(np.concatenate(items), np.concatenate([[0], np.cumsum([len(x) for x in items])]), *[np.zeros(0)] * 2)
     wanted = passages(words, vectors)
     places = np.minimum(wanted.starts[:, None] + np.arange(2 * STEP), len(words.hashes) - 1)
@@ -243,7 +254,7 @@ def _search(vectors: np.ndarray, idf: np.ndarray, items: list[np.ndarray]):
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column("id").take(pa.array([r for r, _, _ in rows], pa.int64())),
-                        pa.array([i for _, i, _ in rows], pa.int32()),
+                        pa.array([numbers[i] for _, i, _ in rows], pa.int32()),
                         pa.array([s for _, _, s in rows], pa.float64()),
                     ],
                     names=["id", "item", "share"],
@@ -252,6 +263,42 @@ def _search(vectors: np.ndarray, idf: np.ndarray, items: list[np.ndarray]):
     return run
 
 
+def _plain(text: bytes) -> str:
+    """The words of a text, A-Z lower-cased, with a space before, between and after them."""
+    raw = np.frombuffer(b" " + text + b" ", np.uint8)
+    low = np.where(ALNUM[raw], np.where((raw >= 65) & (raw <= 90), raw + 32, raw), 32).astype(np.uint8)
+    keep = low != 32
+    keep[1:] |= low[:-1] != 32
+    keep[0] = True
+    return low[keep].tobytes().decode("utf-8", "replace")
+
+
+def _pattern(item: str) -> str:
+    """An item's plain form; beside a letter of a script without spaces, any character may stand."""
+    return item[0 if item[1] < "\x80" else 1 : len(item) if item[-2] < "\x80" else -1]
+
+
+def _exact(items: dict[str, list[int]]):
+    """Rows ``(id, item, share)`` for every text that holds one of ``items`` (patterns with their numbers) whole."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from ahocorasick import Automaton
+
+        known = Automaton()
+        for pattern, numbers in items.items():
+            known.add_word(pattern, numbers)
+        known.make_automaton()
+        for batch in batches:
+            texts = enumerate(batch.column("text"))
+            found = sorted({(row, i) for row, text in texts if text.is_valid for _, own in known.iter(_plain(text.as_buffer().to_pybytes())) for i in own})
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id").take(pa.array([r for r, _ in found], pa.int64())), pa.array([i for _, i in found], pa.int32()), pa.array([1.0] * len(found), pa.float64())],
+                names=["id", "item", "share"],
+            )
+
+    return run
+
+
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -262,8 +309,9 @@ def find_leaks(
 ) -> DataFrame:
     """``(id, item id, share)`` for each document that holds a benchmark item; ``share`` of its words occur in order.
 
-    Null and empty texts hold nothing, and items of fewer than ``SHORTEST``
-    words are not looked for, as they occur by chance.  Repeated rows of
+    Null and empty texts hold nothing.  Items of fewer than ``SHORTEST`` words
+    must occur whole and in one piece; those that hold fewer than ``SHORT_BYTES``
+    bytes as well occur by chance and are not looked for.  Repeated rows of
     ``docs`` are all reported.
     """
     spark = docs.sparkSession
@@ -278,12 +326,19 @@ def find_leaks(
         words, _, _ = batch_words(pa.array([bytes(r.text) for r in rows], pa.binary()), ALNUM)
         own = [words.hashes[a:b] for a, b in zip(words.bounds, words.bounds[1:])]
         long = [i for i, x in enumerate(own) if len(x) >= SHORTEST]
-        if not long:
-            continue
-        vectors = word_vectors(texts.select("text")) if vectors is None else vectors
-        names = spark.createDataFrame([(n, rows[i][0]) for n, i in enumerate(long)], f"item int, {item_column} {items.schema[0].dataType.simpleString()}")
-        found = stored(texts.mapInArrow(_search(*vectors, [own[i] for i in long]), f"id {kind}, item int, share double"), "leaks")
-        leaks.append(found.join(names, "item").select(F.col("id").alias(id_column), item_column, "share"))
+        plain = {i: _plain(bytes(rows[i].text)) for i in range(len(own)) if len(own[i]) < SHORTEST}
+        short: dict[str, list[int]] = {}
+        for i, item in plain.items():
+            if len(item.encode()) - 2 >= SHORT_BYTES:
+                short.setdefault(_pattern(item), []).append(i)
+        searches = [_exact(short)] if short else []
+        if long:
+            vectors = word_vectors(texts.select("text")) if vectors is None else vectors
+            searches.append(_search(*vectors, [own[i] for i in long], long))
+        names = spark.createDataFrame([(i, r[0]) for i, r in enumerate(rows)], f"item int, {item_column} {items.schema[0].dataType.simpleString()}")
+        for search in searches:
+            found = stored(texts.mapInArrow(search, f"id {kind}, item int, share double"), "leaks")
+            leaks.append(found.join(names, "item").select(F.col("id").alias(id_column), item_column, "share"))
     if not leaks:
         return spark.createDataFrame([], f"{id_column} {kind}, {item_column} {items.schema[0].dataType.simpleString()}, share double")
     return functools.reduce(DataFrame.unionByName, leaks)

@@ -43,7 +43,6 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         if self.tokenizer.encode(" a \n b ", add_special_tokens=False).ids != [*self._slow(b"a"), *self._slow(b"b")]:
             raise ValueError(f"the vocabulary keeps white space: {path}")
         self.known: dict[bytes, bytes] = {}
@@ -205,6 +204,8 @@ def pack_documents(
     the id, ``piece``, ``start`` (ids before it), ``length``, ``ids_crc32``,
     ``sequence_id`` and ``offset``.  ``vocabulary`` is the path of a tokenizer
     file (default: ``word_bpe_49k.json`` in the folder ``TOKENIZER_DIR`` names).
+    A special token's name in a text becomes that token, as the tokenizer has
+    it.  Repeated rows are packed as documents of their own.
     """
     ship_package(docs.sparkSession)
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
