@@ -1,5 +1,6 @@
 """Streaming jobs fed file by file, stopped and restarted, equal their batch definitions."""
 
+import inspect
 import json
 import os
 import shutil
@@ -12,7 +13,7 @@ from helpers import collect
 from pyspark.sql import functions as F
 
 from tidemark.plans import changes, messages, readings, windows
-from tidemark.streaming import jobs, keyed
+from tidemark.streaming import jobs
 
 PARTS = 4
 
@@ -56,6 +57,11 @@ def staged(small, tmp_path_factory):
     return out
 
 
+def many_batches(job):
+    """Arguments that cut the job's input into many batches."""
+    return {"rows_per_batch": 2000} if "rows_per_batch" in inspect.signature(job).parameters else {"max_files_per_trigger": 1}
+
+
 def run_in_two_sessions(job, spark, staged, table, tmp_path, extra=(), **kw):
     live = tmp_path / "in"
     live.mkdir()
@@ -65,10 +71,11 @@ def run_in_two_sessions(job, spark, staged, table, tmp_path, extra=(), **kw):
     empty = pq.read_table(staged[table][0]).slice(0, 0)
     pq.write_table(empty, f"{live}/{table}.parquet")
     work = str(tmp_path / "work")
+    kw |= many_batches(job)
     stage(staged[table], str(live), 2)
-    job(spark, str(live), work=work, max_files_per_trigger=1, **kw)
+    job(spark, str(live), work=work, **kw)
     stage(staged[table], str(live), PARTS)
-    return job(spark, str(live), work=work, max_files_per_trigger=1, **kw), str(live), work
+    return job(spark, str(live), work=work, **kw), str(live), work
 
 
 def last_firings(df):
@@ -117,15 +124,14 @@ def test_rising_alerts_stream(spark, staged, small, tmp_path):
 
 @pytest.mark.parametrize("name", [
     "stream_route_high_low", "stream_average_upsert", "stream_windowed_min_last", "cdc_json_feed", "stream_jump_alerts"])
-def test_files_may_come_in_any_order(spark, staged, small, tmp_path, monkeypatch, name):
-    monkeypatch.setattr(keyed, "SORTED_ROWS", 200)
+def test_files_may_come_in_any_order(spark, staged, small, tmp_path, name):
     table, batch = CASES[name]
     live = tmp_path / "in"
     live.mkdir()
     shutil.copy(f"{small}/temp_store.parquet", live)
     pq.write_table(pq.read_table(staged[table][0]).slice(0, 0), f"{live}/{table}.parquet")
     stage(staged[table][::-1], str(live), PARTS)
-    got = getattr(jobs, name)(spark, str(live), work=str(tmp_path / "work"), max_files_per_trigger=1)
+    got = getattr(jobs, name)(spark, str(live), work=str(tmp_path / "work"), **many_batches(getattr(jobs, name)))
     assert collect(got) == collect(batch(spark, small).select(*got.columns))
 
 
@@ -154,7 +160,7 @@ def test_replayed_batch_is_not_repeated(spark, staged, small, tmp_path):
     for name in (f"{commits[-1]}", f".{commits[-1]}.crc"):
         if os.path.exists(f"{work}/_checkpoint/commits/{name}"):
             os.remove(f"{work}/_checkpoint/commits/{name}")
-    again = jobs.stream_jump_alerts(spark, live, work=work, max_files_per_trigger=1)
+    again = jobs.stream_jump_alerts(spark, live, work=work)
     assert collect(again) == before
 
 
@@ -163,9 +169,8 @@ def test_keyed_process_stream_equals_batch(spark, staged, small, tmp_path):
 
     schema = "seq bigint, id string, previous double, current double"
 
-    def job(spark, folder, work, max_files_per_trigger):
-        return jobs.keyed_process_stream(spark, folder, udf.SeededJumps(10.0), schema, work=work,
-                                         max_files_per_trigger=max_files_per_trigger,
+    def job(spark, folder, work, rows_per_batch):
+        return jobs.keyed_process_stream(spark, folder, udf.SeededJumps(10.0), schema, work=work, rows_per_batch=rows_per_batch,
                                          where="temperature IS NOT NULL")
 
     got, _, _ = run_in_two_sessions(job, spark, staged, "readings", tmp_path)

@@ -140,6 +140,66 @@ def latest_per_subkey(
     )
 
 
+def compare_with_subkey(
+    df: DataFrame, wanted: str, key: str = "id", subkey: str = "channel", value: str = "temperature", order: str = "seq",
+    rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK,
+) -> DataFrame:
+    """Map state read while it changes: what the key's map held under ``wanted`` just before each row was put into it.
+
+    Adds ``found``, ``other`` (null if not found) and ``difference``.  A row with a null sub-key looks up but puts nothing.
+    """
+    rows = df.where(F.col(value).isNotNull()).select(order, key, subkey, value)
+    scan = OrderedScan(rows, [key], order, rows_per_chunk)
+    put = F.when(F.col(subkey) == wanted, F.struct(F.col(value).alias("v")))
+    frame = scan.carry(
+        scan.rows,
+        [F.max_by(put, F.when(put.isNotNull(), F.col(order))).alias("_sput")],
+        lambda earlier, _: [F.last("_sput", ignorenulls=True).over(earlier).alias("_cput")],
+    )
+    before = scan.window().rowsBetween(Window.unboundedPreceding, -1)
+    held = F.coalesce(F.last(put, ignorenulls=True).over(before), F.col("_cput"))
+    frame = frame.select(order, key, subkey, value, held.alias("_held"))
+    return frame.select(order, key, subkey, value, F.col("_held").isNotNull().alias("found"), F.col("_held.v").alias("other"),
+                        (F.col(value) - F.col("_held.v")).alias("difference"))
+
+
+def activity_history(
+    df: DataFrame, key: str = "id", value: str = "temperature", clock: str = "clock", order: str = "seq",
+    n: int = 5, silence: int = 10, rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK,
+) -> DataFrame:
+    """List state that takes in each second's rows together and starts anew after ``silence`` seconds without any.
+
+    Per key and whole second: ``restarted``, whether its values replaced the
+    list, and ``history``, the list's last ``n`` values after it, oldest first.
+    """
+    if n < 1:
+        raise ValueError("n must be at least 1")
+    rows = df.where(F.col(value).isNotNull()).select(key, F.unix_seconds(clock).alias("_second"), order, value).distinct()
+    # No more than the last n values of a second can matter.
+    newest = Window.partitionBy(key, "_second").orderBy(F.col(order).desc())
+    rows = rows.withColumn("_n", F.row_number().over(newest)).where(F.col("_n") <= n)
+    values = F.transform(F.array_sort(F.collect_list(F.struct(order, value))), lambda s: s[value])
+    scan = OrderedScan(rows.groupBy(key, "_second").agg(values.alias("_values")), [key], "_second", rows_per_chunk)
+    frame = _previous(scan, scan.rows, "_second")
+    frame = frame.withColumn("restarted", ~F.col("_has_prev") | (F.col("_second") - F.col("_prev") > silence))
+    begun = F.when(F.col("restarted"), F.col("_second"))
+    from_end = F.row_number().over(Window.partitionBy(*scan.part).orderBy(F.col("_second").desc()))
+    upload = F.struct("_second", "_values")
+    frame = scan.carry(
+        frame.select(*scan.part, "_second", "_values", "restarted", from_end.alias("_from_end")),
+        [F.max(begun).alias("_sbegun"), F.array_sort(F.collect_list(F.when(F.col("_from_end") < n, upload))).alias("_stail")],
+        lambda earlier, by_chunk: [F.max("_sbegun").over(earlier).alias("_cbegun"),
+                                   F.flatten(F.collect_list("_stail").over(by_chunk.rowsBetween(-n, -1))).alias("_ctail")],
+    )
+    recent = F.collect_list(upload).over(scan.window().rowsBetween(1 - n, Window.currentRow))
+    frame = frame.select(
+        key, "_second", "restarted", F.coalesce(F.max(begun).over(scan.running()), F.col("_cbegun")).alias("_begun"),
+        F.when(F.col("_ctail").isNull(), recent).otherwise(F.concat("_ctail", recent)).alias("_uploads"))
+    history = F.flatten(F.transform(F.filter("_uploads", lambda u: u["_second"] >= F.col("_begun")), lambda u: u["_values"]))
+    return frame.select(key, F.timestamp_seconds("_second").alias("second"), "restarted",
+                        F.slice(history, F.greatest(F.size(history) - n + 1, F.lit(1)), n).alias("history"))
+
+
 def reducing_fold(
     df: DataFrame, key: str = "id", value: str = "temperature", time: str = "timestamp", order: str = "seq"
 ) -> DataFrame:

@@ -230,6 +230,58 @@ def table_aggregate(
     return parts.groupBy(key).applyInPandas(final, f"{key} {key_type}, {agg.schema}")
 
 
+# ---------------------------------------------------------------- reducer
+
+
+def reduce_records(
+    df: DataFrame, key: str, order: str, reducer: Callable[[dict, dict], dict], rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK,
+) -> DataFrame:
+    """One record per key: its rows folded in ``order`` by ``reducer(older, newer)``, which returns a record like its arguments.
+
+    The reducer must be associative; it may care about the order.  Runs of
+    consecutive rows are folded first, in parallel also within a key, and then
+    their results in order.  Only one record per task is held.  Records are
+    dicts of all columns, in which a null is None and NaN a number; rows that
+    share ``order`` are copies and count once.
+    """
+    ship_package(df.sparkSession)
+
+    def folded(group: list[str]):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            current, record, last = None, None, None
+            schema = None
+            for batch in batches:
+                schema, done = batch.schema, []
+                for row in batch.to_pylist():
+                    name = tuple(row[c] for c in group)
+                    if record is None or name != current:
+                        if record is not None:
+                            done.append(record)
+                        current, record = name, row
+                    elif row[order] != last:
+                        record = {**reducer(record, row), **dict(zip(group, name))}
+                    last = row[order]
+                yield pa.RecordBatch.from_pylist(done, schema=schema)
+            if record is not None:
+                yield pa.RecordBatch.from_pylist([record], schema=schema)
+
+        return run
+
+    def fold(rows: DataFrame, group: list[str], by: str) -> DataFrame:
+        return rows.repartition(*group).sortWithinPartitions(*group, by).mapInArrow(folded(group), rows.schema)
+
+    plan = seq_chunking(df, order, rows_per_chunk)
+    if plan is None:
+        return fold(df, [key], order)
+    chunk = F.floor((F.col(order) - F.lit(plan[0])) / F.lit(plan[1])).cast("bigint")
+    return fold(fold(df.withColumn(CHUNK, chunk), [key, CHUNK], order), [key], CHUNK).drop(CHUNK)
+
+
+def latest_known(older: dict, newer: dict) -> dict:
+    """Reducer that keeps each field's latest value that is not null."""
+    return {name: older[name] if value is None else value for name, value in newer.items()}
+
+
 # ---------------------------------------------------------------- keyed process
 
 
@@ -348,10 +400,10 @@ class SeededJumps(KeyedProcess):
 
 
 class RisingAlerts(KeyedProcess):
-    """Example with timers: alert when a value rose and did not fall for ``seconds`` of the column ``clock``."""
+    """Example with timers: alert when a value rose and did not fall for ``wait`` units of the column ``clock``."""
 
-    def __init__(self, seconds: int = 10, value: str = "temperature", clock: str = "clock"):
-        self.wait, self.value, self.clock = pd.Timedelta(seconds=seconds), value, clock
+    def __init__(self, wait: int | pd.Timedelta = pd.Timedelta(seconds=10), value: str = "temperature", clock: str = "clock"):
+        self.wait, self.value, self.clock = wait, value, clock
 
     def open(self) -> dict:
         return {"last": 0.0}
@@ -367,3 +419,60 @@ class RisingAlerts(KeyedProcess):
 
     def on_timer(self, state: KeyState, key, due):
         return [(key, due)]
+
+
+class SilenceAlerts(KeyedProcess):
+    """Watchdog: every row puts the key's timer off by ``wait``; one that fires tells the last row before the silence.
+
+    Gives ``(order, key, clock of the last row, due time)``.
+    """
+
+    def __init__(self, wait: int | pd.Timedelta, clock: str = "now", order: str = "seq"):
+        self.wait, self.clock, self.order = wait, clock, order
+
+    def process(self, state: KeyState, row):
+        now = getattr(row, self.clock)
+        state.timers.clear()
+        state.timers.add(now + self.wait)
+        state["last"] = (getattr(row, self.order), now)
+        return ()
+
+    def on_timer(self, state: KeyState, key, due):
+        order, seen = state["last"]
+        return [(order, key, seen, due)]
+
+
+class OpenSessions(KeyedProcess):
+    """Sessions as merging intervals: ``[time, time + gap)`` of each row, joined where they overlap or touch.
+
+    A session is given out once a row's ``watermark`` has reached its end, and
+    nothing joins it after that; a row that meets no open session and ends by
+    its own watermark is dropped.  Gives ``(key, first time, last time, rows,
+    lowest value or NaN if any is NaN, time of the last row)``.
+    """
+
+    def __init__(self, gap: int, key: str = "id", time: str = "timestamp", value: str = "temperature", watermark: str = "watermark"):
+        self.gap, self.key, self.time, self.value, self.watermark = gap, key, time, value, watermark
+
+    def open(self) -> dict:
+        return {"sessions": []}
+
+    def process(self, state: KeyState, row):
+        time, value, mark = (getattr(row, c) for c in (self.time, self.value, self.watermark))
+        closed, apart, joined = [], [], (time, time, 1, value, time)
+        for session in state["sessions"]:
+            first, last, rows, low, _ = session
+            if last + self.gap <= mark:  # false for a missing watermark
+                closed.append((getattr(row, self.key), *session))
+            elif first <= time + self.gap and time <= last + self.gap:
+                low = min(low, joined[3]) if low == low and joined[3] == joined[3] else float("nan")
+                joined = min(first, joined[0]), max(last, joined[1]), joined[2] + rows, low, time
+            else:
+                apart.append(session)
+        if joined[2] > 1 or not time + self.gap <= mark:
+            apart.append(joined)
+        state["sessions"] = apart
+        return closed
+
+    def close(self, state: KeyState, key):
+        return [(key, *session) for session in state["sessions"]]

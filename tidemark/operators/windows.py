@@ -131,6 +131,26 @@ def session_window(
     )
 
 
+def resample(
+    df: DataFrame, key: str = "id", value: str = "temperature", time: str = "timestamp", order: str = "seq",
+    step: int = 15, longest: int = 60,
+) -> DataFrame:
+    """Each key's value at every multiple of ``step`` seconds: that of its latest row, if less than ``longest`` seconds old.
+
+    ``age`` tells how old it is.  Only the latest row before each grid time is
+    carried on, to the few grid times it can reach, so everything aggregates
+    before it is shuffled and no key's rows meet in one task.
+    """
+    t, rows = F.col(time), df.where(F.col(time).isNotNull() & F.col(value).isNotNull())
+    latest = F.max_by(F.struct(F.col(value).alias("v"), t.alias("t")), F.struct(t, F.col(order))).alias("_last")
+    first = rows.groupBy(key, (t + F.pmod(-t, F.lit(step))).alias("_grid")).agg(latest)
+    reached = F.sequence(F.col("_grid"), F.greatest(F.col("_last.t") + longest - 1, F.col("_grid")), F.lit(step).cast("long"))
+    carried = first.where(F.col("_grid") - F.col("_last.t") < longest).select(key, "_last", F.explode(reached).alias("_grid"))
+    grid = carried.groupBy(key, "_grid").agg(F.max_by("_last", "_last.t").alias("_last"))
+    return grid.select(key, F.timestamp_seconds("_grid").alias("grid_time"), F.col("_last.v").alias(value),
+                       (F.col("_grid") - F.col("_last.t")).alias("age"))
+
+
 def watermark(
     df: DataFrame,
     time: str = "timestamp",
@@ -182,14 +202,13 @@ def classify_lateness(
     s = _seconds(size)
     marked = watermark(df, time, order, delay, "watermark", rows_per_chunk, prior_max, chunk_by)
     start = F.col(time) - F.pmod(F.col(time), F.lit(s))
-    end = start + F.lit(s)
-    wm = F.col("watermark")
-    status = (
-        F.when(wm.isNull() | (wm < end), "on_time")
-        .when(wm < end + F.lit(_seconds(lateness)), "late")
-        .otherwise("dropped")
-    )
-    return marked.select("*", start.alias("_ws"), status.alias("status"))
+    return marked.select("*", start.alias("_ws"), lateness_status(F.col(time), F.col("watermark"), s, _seconds(lateness)).alias("status"))
+
+
+def lateness_status(time: Column, mark: Column, size: int, lateness: int) -> Column:
+    """``on_time``, ``late`` or ``dropped`` for a row at ``time`` (epoch seconds) that meets the watermark ``mark``."""
+    end = time - F.pmod(time, F.lit(size)) + F.lit(size)
+    return F.when(mark.isNull() | (mark < end), "on_time").when(mark < end + F.lit(lateness), "late").otherwise("dropped")
 
 
 def lateness_firings(

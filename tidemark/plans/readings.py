@@ -513,6 +513,50 @@ FROM readings WHERE temperature IS NOT NULL GROUP BY id
 """
 
 
+def user_reducer_latest_record(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sensor: its current record, field by field the latest known value, folded by a user reducer."""
+    rows = _readings(spark, folder).select("id", "seq", "timestamp", "temperature", "channel", "clock")
+    return udf.reduce_records(rows, "id", "seq", udf.latest_known)
+
+
+USER_REDUCER_LATEST_RECORD_SQL = """
+SELECT id, max(seq) AS seq, arg_max("timestamp", seq) AS "timestamp", arg_max(temperature, seq) AS temperature,
+       arg_max(channel, seq) AS channel, timezone('UTC', arg_max(clock, seq)) AS clock
+FROM readings GROUP BY id
+"""
+
+
+def compare_with_channel(spark: SparkSession, folder: str, channel: str = "ambient") -> DataFrame:
+    """Per reading: the difference from its sensor's latest temperature on ``channel``."""
+    return state.compare_with_subkey(_readings(spark, folder), channel)
+
+
+COMPARE_WITH_CHANNEL_SQL = """
+WITH r AS (SELECT seq, id, channel, temperature FROM readings WHERE temperature IS NOT NULL QUALIFY row_number() OVER (PARTITION BY seq) = 1),
+h AS (SELECT *, last_value(CASE WHEN channel = 'ambient' THEN seq END IGNORE NULLS) OVER (
+        PARTITION BY id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS held FROM r)
+SELECT h.seq, h.id, h.channel, h.temperature, held IS NOT NULL AS found, o.temperature AS other, h.temperature - o.temperature AS difference
+FROM h LEFT JOIN r o ON o.seq = held
+"""
+
+
+def activity_history_list(spark: SparkSession, folder: str, n: int = 5, silence: int = 10) -> DataFrame:
+    """Per sensor and second: its last ``n`` temperatures since it was last silent for more than ``silence`` seconds."""
+    return state.activity_history(_readings(spark, folder), n=n, silence=silence)
+
+
+ACTIVITY_HISTORY_LIST_SQL = """
+WITH r AS (SELECT seq, id, temperature, epoch_us(date_trunc('second', clock)) // 1000000 AS s
+           FROM readings WHERE temperature IS NOT NULL QUALIFY row_number() OVER (PARTITION BY seq) = 1),
+u AS (SELECT id, s, list(temperature ORDER BY seq) AS v FROM r GROUP BY id, s),
+b AS (SELECT *, coalesce(s - lag(s) OVER (PARTITION BY id ORDER BY s) > 10, true) AS restarted FROM u),
+g AS (SELECT *, sum(restarted::INT) OVER (PARTITION BY id ORDER BY s) AS spell FROM b)
+SELECT id, make_timestamp(s * 1000000) AS second, restarted,
+       flatten(list(v) OVER (PARTITION BY id, spell ORDER BY s ROWS BETWEEN 4 PRECEDING AND CURRENT ROW))[-5:] AS history
+FROM g
+"""
+
+
 def keyed_process_user_logic(spark: SparkSession, folder: str, threshold: float = 10.0) -> DataFrame:
     """User logic run over each sensor's readings in order: seeded jump alerts as an example."""
     rows = distinct_readings(spark, folder, "id", "temperature", where=F.col("temperature").isNotNull())

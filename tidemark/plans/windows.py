@@ -172,3 +172,16 @@ SELECT id, make_timestamp(ws * 1000000) AS window_start,
        count(*) FILTER (WHERE status = 'dropped') AS dropped
 FROM c GROUP BY id, ws
 """
+
+
+def resample_readings(spark: SparkSession, folder: str, step: int = 15, longest: int = 60) -> DataFrame:
+    """Every sensor's temperature on a regular time grid, short gaps filled with the last known one."""
+    return windows.resample(_event_rows(spark, folder), step=step, longest=longest)
+
+
+RESAMPLE_READINGS_SQL = f"""
+SELECT id, make_timestamp(g * 1000000) AS grid_time, arg_max(temperature, struct_pack(t := "timestamp", s := seq)) AS temperature,
+       g - max("timestamp") AS age
+FROM (SELECT *, unnest(range((("timestamp" + 14) // 15) * 15, "timestamp" + 60, 15)) AS g FROM {_TIMED})
+GROUP BY id, g
+"""

@@ -1,8 +1,8 @@
 """Continuous jobs: file-fed streams with durable progress and keyed state.
 
-Each job is a ``foreachBatch`` query.  Its outputs are written per batch id
-with a commit marker, so a batch replayed after a failure is skipped, and its
-keyed state is a versioned table whose version is the batch id, so the state
-a batch reads is always the one left by the batches before it.  The batch
-operators do the work, fed with the state as prior rows.
+Keyed state lives in Spark's state store.  Jobs that only add rows append them
+through the file sink; jobs that keep a result up to date merge each batch's
+changed rows into a keyed table, under the batch's number, so that a batch
+replayed after a failure changes nothing.  Jobs whose result depends on the
+order of rows get them through ``keyed.in_order``.
 """

@@ -29,7 +29,9 @@ from tidemark.sinks.keyed_table import KeyedTable
 from tidemark.sources.messages import check_messages
 from tidemark.sources.tables import read_table, stream_table
 from tidemark.streaming.batches import run_available
-from tidemark.streaming.keyed import SAVED, HighestTwo, StreamedProcess, each_once, in_order, refuse_late
+from tidemark.streaming.keyed import (
+    BEFORE, ROWS_PER_BATCH, SAVED, HighestTwo, StreamedProcess, each_once, in_order, outstanding,
+)
 
 READING_ALERT_SCHEMA = "seq BIGINT, id STRING, previous DOUBLE, current DOUBLE"
 FILES_PER_BATCH = 100
@@ -105,12 +107,27 @@ def stream_sensor_messages(spark: SparkSession, folder: str, work: str | None =
 # ------------------------------------------------------------ keyed state
 
 
-def _process(rows: DataFrame, process: udf.KeyedProcess, out_schema: str, work: str, max_files_per_trigger: int,
-             key: str = "id", order: str = "seq", clock: str | None = None) -> DataFrame:
-    names = [f.strip().split()[0] for f in out_schema.split(",")]
-    logic = StreamedProcess(process, key, order, names, clock)
-    rows = in_order(rows, work, max_files_per_trigger, (key, order))
-    return _append(rows.groupBy(key).transformWithStateInPandas(logic, out_schema, "Append", "None"), work)
+def _process(
+    rows: DataFrame, process: udf.KeyedProcess, out_schema: str, work: str, rows_per_batch: int, key: str = "id", order: str = "seq",
+    clock: str | None = None, highest: str | None = None, prepare: Callable[[DataFrame], DataFrame] = lambda delivered: delivered,
+    ends_now: bool = False,
+) -> DataFrame:
+    """Run user logic over each key's rows in order; with ``ends_now``, add what it would give if the stream ended here.
+
+    ``prepare`` makes the logic's rows from those delivered, which have the
+    running maximum of ``highest`` (see :func:`in_order`).
+    """
+    spark, names = rows.sparkSession, [f.strip().split()[0] for f in out_schema.split(",")]
+    logic = StreamedProcess(process, order, names, clock)
+    reached = in_order(rows, work, lambda delivered: _append(
+        prepare(delivered).groupBy(key).transformWithStateInPandas(logic, out_schema, "Append", "None"), work), order, highest, rows_per_batch)
+    if reached.last is None:
+        return spark.createDataFrame([], out_schema)
+    out = spark.read.schema(out_schema).parquet(f"{work}/out")
+    if not ends_now:
+        return out
+    states = spark.read.format("statestore").option("stateVarName", SAVED).load(f"{work}/_checkpoint")
+    return out.unionByName(outstanding(states, process, out_schema, reached.highest))
 
 
 def keyed_process_stream(
@@ -122,7 +139,7 @@ def keyed_process_stream(
     key: str = "id",
     order: str = "seq",
     work: str | None = None,
-    max_files_per_trigger: int = FILES_PER_BATCH,
+    rows_per_batch: int = ROWS_PER_BATCH,
     where: str | None = None,
     clock: str | None = None,
 ) -> DataFrame:
@@ -132,41 +149,72 @@ def keyed_process_stream(
     out null values, which pandas would not tell apart from NaN.
 
     A restart resumes every key where it stopped.  Repeats of a key's ``order``
-    are skipped; a new row below the key's last one stops the job.  Timers fire before the
+    are skipped; a new row below the last one handled stops the job.  Timers fire before the
     key's next row whose ``clock`` (a timestamp column) has reached them, in
     whichever batch that comes.
     """
     work = _prepare(spark, "keyed_process", work)
     rows = stream_table(spark, folder, table)
-    return _process(rows.where(where) if where else rows, process, out_schema, work, max_files_per_trigger, key, order, clock)
+    return _process(rows.where(where) if where else rows, process, out_schema, work, rows_per_batch, key, order, clock)
 
 
 def stream_jump_alerts(spark: SparkSession, folder: str, work: str | None = None,
-                       max_files_per_trigger: int = FILES_PER_BATCH, threshold: float = 10.0) -> DataFrame:
+                       rows_per_batch: int = ROWS_PER_BATCH, threshold: float = 10.0) -> DataFrame:
     """Seeded jump alerts over the readings stream; each key's last reading is kept as state."""
     work = _prepare(spark, "jump_stream", work)
     rows = stream_table(spark, folder, "readings").where("temperature IS NOT NULL")
-    return _process(rows.select("seq", "id", "temperature"), udf.SeededJumps(threshold), READING_ALERT_SCHEMA, work,
-                    max_files_per_trigger)
+    return _process(rows.select("seq", "id", "temperature"), udf.SeededJumps(threshold), READING_ALERT_SCHEMA, work, rows_per_batch)
 
 
 def stream_rising_alerts(spark: SparkSession, folder: str, work: str | None = None,
-                         max_files_per_trigger: int = FILES_PER_BATCH, interval_seconds: int = 10) -> DataFrame:
+                         rows_per_batch: int = ROWS_PER_BATCH, interval_seconds: int = 10) -> DataFrame:
     """Rising-temperature timer alerts over the readings stream, timers kept across restarts.
 
     A timer fires for good at its sensor's next reading, which may still cancel
     it.  The result adds the timers still set that are due by the largest
-    ``clock`` seen so far.
+    ``clock`` of all readings so far, those without a temperature included.
     """
     work = _prepare(spark, "rising_stream", work)
-    rows = stream_table(spark, folder, "readings").where("temperature IS NOT NULL")
-    fired = _process(rows.select("seq", "id", "temperature", "clock"), udf.RisingAlerts(interval_seconds),
-                     "id STRING, fired_at TIMESTAMP", work, max_files_per_trigger, clock="clock")
-    saved = spark.read.format("statestore").option("stateVarName", SAVED).load(f"{work}/_checkpoint")
-    now = saved.agg(F.max("value.clock")).first()[0]
-    due = saved.where(F.col("value.timer") <= F.lit(now)).select(
-        F.col("key.id").alias("id"), F.timestamp_micros("value.timer").alias("fired_at"))
-    return fired.unionByName(due).withColumn("seconds", F.lit(interval_seconds))
+    rows = stream_table(spark, folder, "readings").select("seq", "id", "temperature", F.unix_micros("clock").alias("clock"))
+    fired = _process(rows, udf.RisingAlerts(interval_seconds * 1_000_000), "id STRING, fired_at BIGINT", work, rows_per_batch,
+                     clock="clock", highest="clock", prepare=lambda delivered: delivered.where("temperature IS NOT NULL"), ends_now=True)
+    return fired.select("id", F.timestamp_micros("fired_at").alias("fired_at"), F.lit(interval_seconds).alias("seconds"))
+
+
+def user_timers_silent_sensors(spark: SparkSession, folder: str, work: str | None = None,
+                               rows_per_batch: int = ROWS_PER_BATCH, silence_seconds: int = 10) -> DataFrame:
+    """Watchdog timers over the readings stream: one row for each time a sensor fell silent.
+
+    Processing time is the largest ``clock`` of all sensors' readings so far.
+    Every reading puts its sensor's timer off; those due by the end of the
+    input fire as well, though a later reading may still come.
+    """
+    work = _prepare(spark, "silence_stream", work)
+    rows = stream_table(spark, folder, "readings").select("seq", "id", F.unix_micros("clock").alias("clock"))
+    now = F.greatest(BEFORE, "clock").alias("now")
+    fired = _process(rows, udf.SilenceAlerts(silence_seconds * 1_000_000), "seq BIGINT, id STRING, last_seen BIGINT, fired_at BIGINT", work,
+                     rows_per_batch, clock="now", highest="clock", prepare=lambda delivered: delivered.select("seq", "id", now), ends_now=True)
+    return fired.select("seq", "id", *[F.timestamp_micros(c).alias(c) for c in ("last_seen", "fired_at")])
+
+
+def stream_session_window_min_last(spark: SparkSession, folder: str, work: str | None = None,
+                                   rows_per_batch: int = ROWS_PER_BATCH, gap: int = 10, delay: int = 3) -> DataFrame:
+    """Event-time sessions of each sensor, kept as merging intervals and closed for good by the watermark.
+
+    The watermark is taken per reading over all earlier readings, so the result
+    does not depend on how the input is cut.  Sessions still open at the end of
+    the input are part of the result; later readings may still extend them.
+    """
+    work = _prepare(spark, "session_stream", work)
+    rows = stream_table(spark, folder, "readings").where(
+        "timestamp IS NOT NULL AND temperature IS NOT NULL").select("seq", "id", "timestamp", "temperature")
+    sessions = _process(
+        rows, udf.OpenSessions(gap), "id STRING, first BIGINT, last BIGINT, rows BIGINT, min_temperature DOUBLE, last_timestamp BIGINT", work,
+        rows_per_batch, highest="timestamp", ends_now=True,
+        prepare=lambda delivered: delivered.select(*rows.columns, (F.col(BEFORE) - delay).alias("watermark")))
+    return sessions.select("id", F.timestamp_seconds("first").alias("session_start"), F.timestamp_seconds(F.col("last") + gap).alias("session_end"),
+                           "rows", F.coalesce("min_temperature", F.lit(float("nan"))).alias("min_temperature"),  # pandas gives NaN back as null
+                           "last_timestamp")
 
 
 def stream_average_upsert(spark: SparkSession, folder: str, work: str | None = None,
@@ -221,59 +269,35 @@ def stream_top2(spark: SparkSession, folder: str, work: str | None = None,
 
 
 def stream_windowed_min_last(spark: SparkSession, folder: str, work: str | None = None,
-                             max_files_per_trigger: int = FILES_PER_BATCH, delay: int = 3, size: int = 15,
-                             lateness: int = 60) -> DataFrame:
+                             rows_per_batch: int = ROWS_PER_BATCH, delay: int = 3, size: int = 15, lateness: int = 60) -> DataFrame:
     """Event-time windows with watermark and lateness, kept as an updating result table.
 
     The watermark is taken per reading over all earlier readings (not per
     batch), so the result does not depend on how the input is cut.  Spark's own
-    watermark moves per batch, so the highest event time and position before
-    each batch are stored beside the windows.
+    watermark, which moves per batch, lags behind by the allowed lateness as well:
+    it never drops an accepted reading, and lets the state of finished windows go.
     """
     work = _prepare(spark, "window_stream", work)
-    reached = KeyedTable(spark, f"{work}/reached", ["stream"], buckets=1)
     # Windows are bucketed by 15-minute slice of their start, so a batch rewrites
     # only the slices its readings fall in, not every window seen so far.
-    result = KeyedTable(spark, f"{work}/windows", ["id", "_ws"], buckets=64,
-                        bucket_by=F.pmod(F.floor(F.col("_ws") / 900), F.lit(64)))
+    result = KeyedTable(spark, f"{work}/windows", ["id", "window_start"], buckets=64,
+                        bucket_by=F.pmod(F.floor(F.unix_seconds("window_start") / 900), F.lit(64)))
     rows = stream_table(spark, folder, "readings").where(
         "timestamp IS NOT NULL AND temperature IS NOT NULL").select("seq", "id", "timestamp", "temperature")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            before = reached.read(reached.latest(before=batch_id))
-            high, last = (None, None) if before is None else before.select("time", "seq").first()
-            if last is not None:
-                refuse_late(batch.where(F.col("seq") <= last).count(), last, "seq")
-            classified = windows.classify_lateness(
-                batch, size=size, delay=delay, lateness=lateness, prior_max=None if high is None else F.lit(high))
-            kept = classified.where(F.col("status") != "dropped")
-            v = F.col("temperature")
-            fresh = kept.groupBy("id", "_ws").agg(
-                F.min(F.when(~F.isnan(v), v)).alias("low"), F.max(F.isnan(v)).alias("nan"),
-                F.max("seq").alias("last_seq"), F.max_by("timestamp", "seq").alias("last_timestamp"))
-            old = result.read(result.latest(before=batch_id))
-            if old is not None:
-                both = fresh.unionByName(old.join(fresh.select("id", "_ws"), ["id", "_ws"], "left_semi"))
-                fresh = both.groupBy("id", "_ws").agg(
-                    F.min("low").alias("low"), F.max("nan").alias("nan"), F.max("last_seq").alias("last_seq"),
-                    F.max_by("last_timestamp", "last_seq").alias("last_timestamp"))
-            result.merge(fresh, batch_id)
-            newest = batch.agg(F.greatest(F.max("timestamp"), F.lit(high).cast("bigint")).alias("time"),
-                               F.greatest(F.max("seq"), F.lit(last).cast("bigint")).alias("seq"))
-            reached.merge(newest.select(F.lit("readings").alias("stream"), "time", "seq"), batch_id)
-        finally:
-            batch.unpersist()
+    def follow(delivered: DataFrame) -> None:
+        status = windows.lateness_status(F.col("timestamp"), F.col(BEFORE) - delay, size, lateness)
+        kept = delivered.where(status != "dropped").withColumn("ts", F.timestamp_seconds("timestamp"))
+        grouped = kept.withWatermark("ts", f"{delay + lateness} seconds").groupBy("id", F.window("ts", f"{size} seconds").alias("w")).agg(*windows.min_last())
+        named = grouped.select("id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "min_temperature", "last_timestamp")
+        _update(named, work, lambda changed, batch_id: result.merge(changed, batch_id))
 
-    _update(in_order(rows, work, max_files_per_trigger), work, handle)
+    in_order(rows, work, follow, highest="timestamp", rows_per_batch=rows_per_batch)
     final = result.read()
     if final is None:
         return spark.createDataFrame([], "id STRING, window_start TIMESTAMP, window_end TIMESTAMP, "
                                          "min_temperature DOUBLE, last_timestamp BIGINT")
-    return final.select(
-        "id", F.timestamp_seconds("_ws").alias("window_start"), F.timestamp_seconds(F.col("_ws") + size).alias("window_end"),
-        F.when(F.col("nan"), F.lit(float("nan"))).otherwise(F.col("low")).alias("min_temperature"), "last_timestamp")
+    return final
 
 
 # ------------------------------------------------------------ change capture

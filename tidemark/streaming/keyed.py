@@ -1,20 +1,24 @@
-"""Per-key stream state in Spark's state store, repeats removed by position, and rows put in order."""
+"""Per-key stream state in Spark's state store, repeats removed by position, and rows delivered in order."""
 
 from __future__ import annotations
 
 import pickle
-import time
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from tidemark.operators.udf import KeyedProcess, KeyState, fire_timers, handle_row
+from tidemark.operators.windows import watermark
+from tidemark.session import stored
 from tidemark.streaming.batches import run_available
 
 SAVED = "saved"
-SORTED_ROWS = 100_000  # of a file sorted for a stream
+BEFORE = "before"
+ROWS_PER_BATCH = 2_000_000  # delivered at a time
 
 
 def each_once(stream: DataFrame, *position: str) -> DataFrame:
@@ -25,32 +29,82 @@ def each_once(stream: DataFrame, *position: str) -> DataFrame:
     return stream.dropDuplicates(list(position) or ["seq"])
 
 
-def in_order(rows: DataFrame, work: str, max_files_per_trigger: int, position: tuple[str, ...] = ("seq",)) -> DataFrame:
-    """The stream ``rows``, each once, as a stream in the order of the last column of ``position``.
+def _publish(rows: DataFrame, path: str) -> None:
+    """Write ``rows`` beside ``path`` and rename the finished folder, so that readers see all of it or nothing."""
+    spark = rows.sparkSession
+    draft = f"{path.rsplit('/', 2)[0]}/_drafts/{uuid.uuid4().hex}"
+    rows.write.parquet(draft)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(folder.getParent())
+    if not files.rename(spark._jvm.org.apache.hadoop.fs.Path(draft), folder):
+        raise RuntimeError(f"cannot rename {draft} to {path}")
 
-    What has arrived is sorted into files under ``<work>/_sorted``.  Streams
-    take files by modification time, so that rises with the files' rows.
+
+def _published(rows: DataFrame, path: str) -> bool:
+    folder = rows.sparkSession._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(rows.sparkSession._jsc.hadoopConfiguration()).exists(folder)
+
+
+def in_order(
+    rows: DataFrame, work: str, follow: Callable[[DataFrame], None], order: str = "seq", highest: str | None = None,
+    rows_per_batch: int = ROWS_PER_BATCH,
+) -> Row:
+    """Deliver the stream ``rows``, each once and in ``order``, to the query that ``follow`` runs on a stream of them.
+
+    What has arrived is put in order, in whatever order its files came, and cut
+    into slices of about ``rows_per_batch`` rows.  Each is stored in a folder of
+    its own under ``<work>/_sorted`` and followed to its end before the next,
+    so every slice is one batch of the following query.  A row that belongs
+    before those of an earlier run stops the job.
+
+    With ``highest``, a column of whole numbers, every row also gets its
+    largest value among all rows ``before`` it, over all keys and batches.
+    Returns the ``last`` position and the ``highest`` value reached so far.
     """
-    spark, path = rows.sparkSession, f"{work}/_sorted"
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        folder = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{batch_id}")
-        files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
-        if not files.exists(spark._jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")):
-            batch = batch.persist()
-            try:
-                count = -(-batch.count() // SORTED_ROWS)
-                batch.repartitionByRange(max(1, count), position[-1]).write.mode("append").parquet(f"{path}/{batch_id}")
-            finally:
-                batch.unpersist()
-        parts = sorted((f.getPath() for f in files.listStatus(folder)), key=lambda part: part.getName())
-        now = int(time.time() * 1000)
-        for i, part in enumerate(parts):
-            files.setTimes(part, now - len(parts) + i, -1)
-
-    run_available(each_once(rows, *position).writeStream.foreachBatch(publish)
-                  .option("checkpointLocation", f"{work}/_arrived").trigger(availableNow=True).start())
-    return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(f"{path}/*")
+    spark = rows.sparkSession
+    reached = f"last {dict(rows.dtypes)[order]}, highest {'long' if highest is None else dict(rows.dtypes)[highest]}"
+    names = [*rows.columns, *([BEFORE] if highest else [])]
+
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        prior = spark.read.schema(reached).parquet(f"{work}/_reached/{batch_id - 1}").first() if batch_id else Row(last=None, highest=None)
+        batch = batch.distinct().persist()  # rows that share a position are copies
+        try:
+            if prior.last is not None:
+                old = batch.where(F.col(order) <= prior.last)
+                first = old.agg(F.min(order)).first()[0]
+                if first is not None:
+                    known = spark.read.schema(rows.schema).parquet(f"{work}/_sorted/*").where(F.col(order) >= first).select(order)
+                    refuse_late(old.join(known, order, "left_anti").count(), prior.last, order)
+            fresh = batch if prior.last is None else batch.where(F.col(order) > prior.last)
+            ready = fresh if highest is None else watermark(
+                fresh, highest, order, 0, BEFORE, prior_max=None if prior.highest is None else F.lit(prior.highest))
+            ready = ready.select(*names)
+            left, number, low = fresh.count(), 0, prior.last
+            if left > rows_per_batch:
+                ready = stored(ready.repartitionByRange(order), "ordered")
+            while left > 0:
+                path = f"{work}/_sorted/{batch_id}-{number}"
+                if not _published(rows, path):
+                    rest = ready if low is None else ready.where(F.col(order) > low)
+                    if left > rows_per_batch:
+                        high = int(rest.approxQuantile(order, [rows_per_batch / left], 0.01)[0])
+                        rest = rest.where(F.col(order) <= high)
+                    _publish(rest, path)
+                follow(spark.readStream.schema(ready.schema).parquet(f"{work}/_sorted/*"))
+                done, low = spark.read.schema(ready.schema).parquet(path).agg(F.count("*"), F.max(order)).first()
+                left, number = left - done, number + 1
+            if not _published(rows, f"{work}/_reached/{batch_id}"):
+                top = F.lit(None) if highest is None else F.greatest(F.max(highest), F.lit(prior.highest))
+                _publish(fresh.agg(F.greatest(F.max(order), F.lit(prior.last)).alias("last"), top.cast("long").alias("highest")),
+                         f"{work}/_reached/{batch_id}")
+        finally:
+            batch.unpersist()
+
+    run_available(rows.writeStream.foreachBatch(deliver).option("checkpointLocation", f"{work}/_arrived").trigger(availableNow=True).start())
+    if not _published(rows, f"{work}/_reached"):
+        return Row(last=None, highest=None)
+    return spark.read.schema(reached).parquet(f"{work}/_reached/*").agg(F.max("last").alias("last"), F.max("highest").alias("highest")).first()
 
 
 def refuse_late(late: int, last: int, order: str) -> None:
@@ -61,42 +115,27 @@ def refuse_late(late: int, last: int, order: str) -> None:
 
 
 class StreamedProcess(StatefulProcessor):
-    """Runs a :class:`KeyedProcess` on a stream.
+    """Runs a :class:`KeyedProcess` on a stream whose batches come in order, as :func:`in_order` delivers them.
 
-    Per key, the state store holds the position of its last row, its largest
-    ``clock`` and next timer (microseconds), and the state of the user logic.
-    A key's rows of one batch are held together to be put in order, so the
-    files taken per batch bound the memory it needs.  Rows must come once and
-    in order, as :func:`in_order` gives them; a late one stops the job.
+    The state store holds each key's user state and timers.  A key's rows of one
+    batch are held together to be put in order, so the batch size bounds the
+    memory it needs.
     """
 
-    def __init__(self, process: KeyedProcess, key: str, order: str, out_columns: list[str], clock: str | None = None):
-        self.process, self.key, self.order, self.out_columns, self.clock = process, key, order, out_columns, clock
+    def __init__(self, process: KeyedProcess, order: str, out_columns: list[str], clock: str | None = None):
+        self.process, self.order, self.out_columns, self.clock = process, order, out_columns, clock
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.saved = handle.getValueState(SAVED, "position BIGINT, clock BIGINT, timer BIGINT, logic BINARY")
+        self.saved = handle.getValueState(SAVED, "logic BINARY")
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows), ignore_index=True)
-        clock = None
-        if self.saved.exists():
-            position, clock, _, logic = self.saved.get()
-            refuse_late(int((batch[self.order] <= position).sum()), position, self.order)
-            state = pickle.loads(logic)
-        else:
-            state = KeyState(self.process.open())
-        batch = batch.drop_duplicates(self.order).sort_values(self.order)
+        batch = pd.concat(list(rows), ignore_index=True).sort_values(self.order)
+        state = pickle.loads(self.saved.get()[0]) if self.saved.exists() else KeyState(self.process.open())
         clock_pos = None if self.clock is None else batch.columns.get_loc(self.clock)
         out = []
         for row in batch.itertuples(index=False):
             out.extend(handle_row(self.process, state, key[0], row, clock_pos))
-        timer = None
-        if self.clock is not None:
-            newest = batch[self.clock].max()
-            if not pd.isna(newest):
-                clock = max(newest.value // 1000, newest.value // 1000 if clock is None else clock)
-            timer = min(state.timers).value // 1000 if state.timers else None
-        self.saved.update((int(batch[self.order].iloc[-1]), clock, timer, pickle.dumps(state)))
+        self.saved.update((pickle.dumps(state),))
         if out:
             yield pd.DataFrame(out, columns=self.out_columns)
 
@@ -104,6 +143,27 @@ class StreamedProcess(StatefulProcessor):
         """Nothing to release: the state store outlives the batch."""
 
 
+def outstanding(states: DataFrame, process: KeyedProcess, out_schema: str, now) -> DataFrame:
+    """What ``process`` would still give if its stream ended at time ``now``; the stored state stays as it is.
+
+    ``states`` is the state store of :class:`StreamedProcess`.  Timers due by ``now`` fire, then ``close`` runs.
+    """
+    names = [f.strip().split()[0] for f in out_schema.split(",")]
+
+    def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            out = []
+            for key, logic in zip(part["key"], part["logic"]):
+                state = pickle.loads(logic)
+                if now is not None:
+                    out.extend(fire_timers(process, state, key, now))
+                out.extend(process.close(state, key))
+            if out:
+                yield pd.DataFrame(out, columns=names)
+
+    return states.select(F.col("key.*"), F.col("value.logic").alias("logic")).toDF("key", "logic").mapInPandas(run, out_schema)
+
+
 class HighestTwo(StatefulProcessor):
     """Each key's two highest distinct values, NaN left out; ``pad`` stands for a missing one.
 
