@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.session import stored
+
 ENVELOPE = "struct<before:string,after:string,op:string,_corrupt:string>"
 OPS = ("r", "c", "u", "d")
 # Operation names used in the JSON change text.
@@ -280,6 +282,61 @@ def keyed_images(changes: DataFrame) -> DataFrame:
     return rows.withColumn("pk", pk)
 
 
+def _with_chunk(keys: DataFrame, chunks: DataFrame) -> DataFrame:
+    """``keys`` (``db, table_name, pk``) with the positions ``low`` and ``high`` of the chunk that covers each.
+
+    Keys and chunk starts are put in order together, range by range, and each
+    key takes the last start before it; a range begins with the last start of
+    the ranges before.  Keys of a table without chunks get nulls.
+    """
+    names = ["db", "table_name", "pk"]
+    start = F.struct("db", "table_name", "low", "high")
+    marks = chunks.select("db", "table_name", F.col("first").alias("pk"), start.alias("start"))
+    order = [*names, F.col("start").isNull()]  # a key equal to a chunk's start belongs to it
+    both = keys.select(*names).distinct().withColumn("start", F.lit(None).cast(marks.schema["start"].dataType)).unionByName(marks)
+    dealt = stored(both.repartitionByRange(*order).withColumn("part", F.spark_partition_id()), "snapshot_keys")
+    last = F.max_by("start", F.when(F.col("start").isNotNull(), F.struct(*names)))
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row for each range
+    carried = dealt.groupBy("part").agg(last.alias("last")).select("part", F.last("last", ignorenulls=True).over(before).alias("carried"))
+    within = F.last("start", ignorenulls=True).over(Window.partitionBy("part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
+    found = dealt.withColumn("within", within).where("start IS NULL").join(F.broadcast(carried), "part").withColumn("chunk", F.coalesce("within", "carried"))
+    own = (F.col("chunk.db") == F.col("db")) & (F.col("chunk.table_name") == F.col("table_name"))
+    return found.select(*names, F.when(own, F.col("chunk.low")).alias("low"), F.when(own, F.col("chunk.high")).alias("high"))
+
+
+def live_snapshot(chunks: DataFrame, rows: DataFrame, log: DataFrame) -> DataFrame:
+    """Start-up on running tables: a snapshot read in key chunks joined to the change log, without gap or repeat.
+
+    A chunk ``(db, table_name, first, low, high)`` covers the keys from ``first``
+    up to the next chunk's in the order of their texts; a table's first chunk
+    starts at the empty text.  Its ``rows`` ``(db, table_name, pk, row)`` were read
+    while the log went from position ``low`` to ``high``, so nobody knows which
+    changes between the two they show.  The ``log`` does: its changes between
+    the two replace what was read.  Log and snapshot thus meet at ``high``.
+
+    Returns ``(seq, db, table_name, pk, is_read, is_add, row)``: each row that existed at
+    its chunk's ``high`` once as a read, then every later change of the log.
+    """
+    names = ["db", "table_name", "pk"]
+    images = keyed_images(cdc_decode(log, keep=("key",))).select(*names, "seq", "is_add", F.col("image").alias("row"))
+    read = rows.select(*names, F.lit(None).cast("bigint").alias("seq"), F.lit(True).alias("is_add"), "row")
+    both = stored(images.unionByName(read), "snapshot_changes")
+    placed = both.join(_with_chunk(both, chunks), names)
+    met = placed.where(F.col("seq").isNull() | ((F.col("seq") > F.col("low")) & (F.col("seq") <= F.col("high"))))
+    latest = F.max_by(F.struct("is_add", "row"), F.struct(F.coalesce("seq", "low").alias("at"), "is_add"))
+    existing = met.groupBy(*names).agg(latest.alias("l"), F.max("high").alias("seq")).where("l.is_add")
+    later = placed.where(F.col("high").isNull() | (F.col("seq") > F.col("high")))
+    columns = ["seq", *names, "is_read", "is_add", "row"]
+    return existing.select("*", F.lit(True).alias("is_read"), "l.*").select(*columns).unionByName(
+        later.withColumn("is_read", F.lit(False)).select(*columns))
+
+
+def present_rows(events: DataFrame) -> DataFrame:
+    """``(db, table_name, pk, row)`` for every row that exists after the events of :func:`live_snapshot`."""
+    last = F.max_by(F.struct("is_add", "row"), F.struct("seq", "is_add"))
+    return events.groupBy("db", "table_name", "pk").agg(last.alias("l")).where("l.is_add").select("db", "table_name", "pk", F.col("l.row").alias("row"))
+
+
 def row_history(records: DataFrame) -> DataFrame:
     """Every version of every captured row, with the log positions and times between which it was valid.
 
