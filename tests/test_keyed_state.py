@@ -5,8 +5,10 @@ import random
 
 import pytest
 from helpers import collect, rows
+from pyspark.sql import functions as F
 
 from tidemark.operators import state, udf
+from tidemark.operators.ordered import OrderedScan
 
 START = datetime.datetime(2024, 3, 4)
 
@@ -68,3 +70,20 @@ def test_map_and_list_state_while_they_change(readings, rows_per_chunk):
             lists[key] = second, kept[-n:]
             expected.append((key, second, restarted, kept[-n:]))
         assert collect(state.activity_history(df, n=n, rows_per_chunk=rows_per_chunk)) == rows(expected)
+
+
+def test_far_off_values_leave_chunks_even(spark):
+    rng = random.Random(3)
+    made = [(n, rng.randint(0, 3000) if n % 50 else 1709510400000 - n) for n in range(5000)]
+    scan = OrderedScan(spark.createDataFrame(made, "seq long, timestamp long"), [], "timestamp", rows_per_chunk=200)
+    sizes = [r["count"] for r in scan.rows.groupBy("_chunk").count().collect()]
+    assert max(sizes) <= 400 and len(sizes) >= 20
+    ends = scan.rows.groupBy("_chunk").agg(F.min("timestamp"), F.max("timestamp")).orderBy("_chunk").collect()
+    assert all(a[2] < b[1] for a, b in zip(ends, ends[1:]))
+
+
+def test_a_value_that_only_rises_alerts_each_interval(spark):
+    made = [(n, "a", float(n), START + datetime.timedelta(seconds=n)) for n in range(1, 41)]
+    df = spark.createDataFrame(made, "seq long, id string, temperature double, clock timestamp")
+    fired = sorted((r.fired_at - START).seconds for r in state.rising_alerts(df).collect())
+    assert fired == [11, 21, 31, 41]

@@ -19,7 +19,7 @@ def readings(spark, sf001):
 
 @pytest.mark.parametrize("op", [
     aggregates.rolling_min_latest, aggregates.rolling_min_by, aggregates.retract_aggregate, aggregates.group_avg,
-    ranking.top_distinct, ranking.retract_top2, state.value_state, state.bounded_history, state.rising_alerts,
+    ranking.top_distinct, ranking.retract_top2, state.value_state, state.bounded_history,
     windows.tumbling_window, windows.session_window,
 ], ids=lambda f: f.__name__)
 def test_builtin_operators_run_no_python(readings, op):

@@ -178,7 +178,6 @@ def test_chunked_scan_equals_single_chunk(spark, sf001):
         (state.value_state, {}),
         (state.jump_alerts_unseeded, {}),
         (state.bounded_history, {"n": 5}),
-        (state.rising_alerts, {}),
         (windows.session_window, {}),
     ]
     from helpers import collect

@@ -10,6 +10,7 @@ import pytest
 from helpers import collect, rows
 from test_streaming import split_table
 
+from tidemark.plans.messages import parse_sensor_messages
 from tidemark.streaming import jobs
 
 EPOCH = datetime.datetime(1970, 1, 1)
@@ -77,6 +78,46 @@ def test_stream_equals_sequential_replay(spark, data_dir, tmp_path, name, tables
     assert collect(got) == rows(expected) and len(expected) > 0
 
 
+def judged(readings, messages):
+    """Expected results of the connected check; ``messages`` are parsed ones with their append time."""
+    now, events = None, []
+    for r in in_order(readings):
+        clock = r["clock"].replace(tzinfo=None)
+        now = clock if now is None else max(now, clock)
+        if r["temperature"] is not None:
+            events.append((now, 1, 0, r["seq"], r["id"], r["temperature"]))
+    events += [(m["ts"].replace(tzinfo=None), 0, m["partition"], m["offset"], m["id"], m["temperature"]) for m in messages]
+    held, out = {}, []
+    for _, second, _, seq, key, value in sorted(events, key=lambda e: e[:4]):
+        if second:
+            expected = held.get(key)
+            far = expected is not None and abs(value - expected) > 10
+            out.append((seq, key, value, expected, "warning" if far else "healthy"))
+        else:
+            held[key] = value
+    return out
+
+
+@pytest.mark.parametrize("leader", ["readings", "sensor_messages"])
+def test_connected_inputs_give_the_same_whichever_comes_first(spark, data_dir, tmp_path, leader):
+    source = f"{data_dir}/sf0.001"
+    for folder in ("parts", "in"):
+        (tmp_path / folder).mkdir()
+    parts = {name: split_table(source, str(tmp_path / "parts"), name, order)
+             for name, order in (("readings", ["seq"]), ("sensor_messages", ["ts", "partition", "offset"]))}
+    for name, paths in parts.items():
+        pq.write_table(pq.read_table(paths[0]).slice(0, 0), f"{tmp_path}/in/{name}.parquet")
+    for count in (1, 3, 4):
+        for name, paths in parts.items():
+            for path in paths[: count if name == leader or count == 4 else count - 1]:
+                if not os.path.exists(f"{tmp_path}/in/{os.path.basename(path)}"):
+                    shutil.copy(path, f"{tmp_path}/in")
+        got = jobs.stream_connected_check(spark, f"{tmp_path}/in", work=f"{tmp_path}/work", rows_per_batch=3000)
+    stamps = spark.read.parquet(f"{source}/sensor_messages.parquet").select("partition", "offset", "ts")
+    parsed = parse_sensor_messages(spark, source).join(stamps, ["partition", "offset"])
+    assert collect(got) == rows(judged(pq.read_table(f"{source}/readings.parquet").to_pylist(), [r.asDict() for r in parsed.collect()]))
+
+
 def test_a_reading_without_temperature_moves_the_clock(spark, tmp_path):
     second = datetime.timedelta(seconds=1)
     start = datetime.datetime(2024, 3, 4, tzinfo=datetime.timezone.utc)

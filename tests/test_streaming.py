@@ -90,7 +90,12 @@ def orders_with_users(spark, folder):
     return joined.withColumn("user_found", F.col("_found").isNotNull())
 
 
+def user_aggregates(spark, folder):
+    return readings.table_aggregate_top2(spark, folder).join(readings.average_aggregate_function(spark, folder), "id")
+
+
 CASES = {
+    "stream_user_aggregates": ("readings", user_aggregates),
     "stream_jump_alerts": ("readings", lambda s, f: readings.jump_alerts_seeded(s, f)),
     "stream_route_high_low": ("readings", lambda s, f: readings.route_high_low_side_output(s, f)),
     "stream_top2": ("readings", lambda s, f: readings.top2_distinct_temps(s, f)),

@@ -11,6 +11,8 @@ fits in one chunk the carry is empty and the plan is a single keyed window.
 
 from __future__ import annotations
 
+import json
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -21,23 +23,31 @@ CHUNK = "_chunk"
 DEFAULT_ROWS_PER_CHUNK = 2_000_000
 
 
-def seq_chunking(df: DataFrame, order: str, rows_per_chunk: int | None) -> tuple[int, int] | None:
-    """Chunk origin and width in ``order`` units, or None for a single chunk.
+def chunk_cuts(df: DataFrame, order: str, rows_per_chunk: int | None) -> list[int] | None:
+    """Values of ``order`` that cut the rows into chunks of about equal size, or None for a single chunk.
 
-    Reads only the order column (Parquet can answer from footers), and keeps
-    each chunk near ``rows_per_chunk`` rows over all keys together, which also
-    bounds any one key's share of a chunk.
+    Each chunk holds near ``rows_per_chunk`` rows over all keys together, which
+    also bounds any one key's share of a chunk.  The cuts are quantiles, so far-off
+    values do not matter; only rows that share a value stay together.
     """
     if rows_per_chunk is None:
         return None
-    stats = df.agg(
-        F.count(F.col(order)).alias("n"), F.min(order).alias("lo"), F.max(order).alias("hi")
-    ).first()
-    n, lo, hi = stats["n"], stats["lo"], stats["hi"]
-    if not n or n <= rows_per_chunk:
+    count = df.agg(F.count(F.col(order))).first()[0]
+    if count <= rows_per_chunk:
         return None
-    width = max(1, ((hi - lo + 1) * rows_per_chunk) // n)
-    return lo, width
+    parts = -(-count // rows_per_chunk)
+    cuts = F.percentile_approx(order, [n / parts for n in range(1, parts)], max(10_000, 10 * parts))
+    return sorted(set(df.agg(cuts).first()[0]))
+
+
+def chunk_of(value: Column, cuts: list[int]) -> Column:
+    """The number of ``cuts`` below ``value``, looked up in two steps."""
+    step = max(1, math.isqrt(len(cuts)))
+    groups = [cuts[at : at + step] for at in range(0, len(cuts), step)]
+    below = lambda numbers: F.size(F.filter(numbers, lambda cut: cut < value))
+    group = below(F.from_json(F.lit(json.dumps([g[0] for g in groups])), "array<bigint>"))
+    own = F.element_at(F.from_json(F.lit(json.dumps(groups)), "array<array<bigint>>"), F.greatest(group, F.lit(1)))
+    return (F.greatest(group - 1, F.lit(0)) * step + below(own)).cast("bigint")
 
 
 class OrderedScan:
@@ -55,7 +65,6 @@ class OrderedScan:
         keys: Sequence[str],
         order: str,
         rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK,
-        chunking: tuple[int, int] | None | str = "auto",
         chunk_by: str | None = None,
     ):
         """``chunk_by`` names a numeric column that grows with ``order``
@@ -63,8 +72,8 @@ class OrderedScan:
         self.keys = list(keys)
         self.order = order
         chunk_by = chunk_by or order
-        self.chunking = seq_chunking(df, chunk_by, rows_per_chunk) if chunking == "auto" else chunking
-        if self.chunking is None:
+        self.cuts = chunk_cuts(df, chunk_by, rows_per_chunk)
+        if self.cuts is None:
             # One chunk: partition by the keys alone, so the de-duplication and
             # the window below reuse that single shuffle.
             self.part = list(self.keys)
@@ -74,18 +83,16 @@ class OrderedScan:
                 spread = df
             self.rows = spread.distinct()
         else:
-            lo, width = self.chunking
-            chunk = F.floor((F.col(chunk_by) - F.lit(lo)) / F.lit(width)).cast("bigint")
             self.part = [*self.keys, CHUNK]
             self.rows = (
-                df.withColumn(CHUNK, chunk)
+                df.withColumn(CHUNK, chunk_of(F.col(chunk_by), self.cuts))
                 .repartition(*[F.col(c) for c in self.part])
                 .distinct()
             )
 
     @property
     def chunked(self) -> bool:
-        return self.chunking is not None
+        return self.cuts is not None
 
     def window(self) -> WindowSpec:
         if not self.part:

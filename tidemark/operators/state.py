@@ -1,9 +1,9 @@
 """Keyed-state operators over readings in arrival order.
 
 Each is the batch form of a per-key state machine: value state becomes
-``lag``, list state a bounded frame, map state a ``max_by`` per sub-key,
-reducing state a grouped fold, and the rising-temperature timers a fold over
-the runs between falls.  Chunk carries (see ``ordered``) split hot keys.
+``lag``, list state a bounded frame, map state a ``max_by`` per sub-key and
+reducing state a grouped fold.  Chunk carries (see ``ordered``) split hot keys.
+Only the rising-temperature timers run as user logic, row by row.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.numeric import nan_aware_min
 from tidemark.operators.ordered import DEFAULT_ROWS_PER_CHUNK, OrderedScan
+from tidemark.operators.udf import RisingAlerts, keyed_process
 
 
 def _previous(scan: OrderedScan, frame: DataFrame, value: str) -> DataFrame:
@@ -218,109 +219,20 @@ def rising_alerts(
     clock: str = "clock",
     order: str = "seq",
     interval_seconds: int = 10,
-    initial: float = 0.0,
-    rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK,
 ) -> DataFrame:
     """Timer alerts for values that rose and did not fall for ``interval_seconds``.
 
-    Per key, state holds the last value (``initial`` at first) and at most one
+    Per key, state holds the last value (0.0 at first) and at most one
     timer.  For each row in order a timer due at or before its clock fires
     first; then a rise sets a timer for clock + interval unless one is set, a
     fall cancels it, and an equal value or NaN does neither.  A firing clears
     the timer, and timers pending at the end of input fire at their due
     times.  Output: ``(key, fired_at, seconds)``.
-    """
-    runs = rising_timer_runs(df, key, value, clock, order, interval_seconds, initial, rows_per_chunk)
-    due = F.concat(F.col("fired"), F.when(F.col("pending").isNotNull(), F.array("pending")).otherwise(F.array()))
-    return runs.select(key, F.explode(due).alias("_due")).select(
-        key,
-        F.timestamp_micros(F.col("_due")).alias("fired_at"),
-        F.lit(interval_seconds).cast("int").alias("seconds"),
-    )
 
-
-def rising_timer_runs(
-    df: DataFrame,
-    key: str,
-    value: str,
-    clock: str,
-    order: str,
-    interval_seconds: int,
-    initial: float,
-    rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK,
-) -> DataFrame:
-    """Fold each run between falls: ``(key, _run, fired, pending)``.
-
-    A fall resets the timer, so a key's rows are cut into runs starting at
-    each fall; each run is folded on its own with the JVM ``aggregate``, and
-    the fall that ends a run is added to it as its final trigger.  Inside a
-    run, the readings between two rises are merged into one step first, so
-    a run's fold holds its rises, not all its readings.  ``fired``
-    lists due times (microseconds) that fired inside the run and ``pending``
-    the timer still set at its end (only the last run of a key can have one).
+    When a timer is set depends on when the one before fired, so a key's rows go
+    through one task in order; it holds no more than the key's state.
     """
-    rows = df.where(F.col(value).isNotNull()).select(order, key, value, clock)
-    scan = OrderedScan(rows, [key], order, rows_per_chunk)
-    frame = _previous(scan, scan.rows, value)
-    prev = F.when(F.col("_has_prev"), F.col("_prev")).otherwise(F.lit(initial))
-    v = F.col(value)
-    # NaN compares false both ways (Spark would order it above every number).
-    comparable = ~F.isnan(v) & ~F.isnan(prev)
-    fall = comparable & (v < prev)
-    rise = comparable & (v > prev)
-    frame = frame.select(*scan.part, order, clock, rise.alias("_rise"), fall.alias("_fall"))
-    frame = scan.carry(
-        frame,
-        [F.count(F.when(F.col("_fall"), 1)).alias("_sfalls"), F.count(F.when(F.col("_rise"), 1)).alias("_srises")],
-        lambda earlier, _: [F.sum("_sfalls").over(earlier).alias("_cfalls"),
-                            F.sum("_srises").over(earlier).alias("_crises")],
-    )
-    running = scan.running()
-    run_id = F.coalesce(F.col("_cfalls"), F.lit(0)) + F.count(F.when(F.col("_fall"), 1)).over(running)
-    rises = F.coalesce(F.col("_crises"), F.lit(0)) + F.count(F.when(F.col("_rise"), 1)).over(running)
-    frame = frame.select(key, order, F.unix_micros(F.col(clock)).alias("_clock"), "_rise", "_fall",
-                         run_id.alias("_run"), rises.alias("_rises"))
-    # Between two rises nothing can set a timer, so such a stretch can only fire a
-    # pending timer, which it does iff its largest clock reaches the due time:
-    # it folds as one step.  A fall also closes the previous run as its trigger.
-    quiet = frame.where(~F.col("_rise")).groupBy(key, "_run", "_rises").agg(
-        F.min(order).alias("o"), F.max("_clock").alias("c"))
-    quiet = quiet.select(key, "_run", F.struct("o", F.lit(False).alias("term"), "c", F.lit(False).alias("r")).alias("e"))
-    loud = frame.where(F.col("_rise")).select(
-        key, "_run",
-        F.struct(F.col(order).alias("o"), F.lit(False).alias("term"), F.col("_clock").alias("c"), F.lit(True).alias("r")).alias("e"))
-    closing = frame.where(F.col("_fall")).select(
-        key, (F.col("_run") - 1).alias("_run"),
-        F.struct(F.col(order).alias("o"), F.lit(True).alias("term"), F.col("_clock").alias("c"), F.lit(False).alias("r")).alias("e"))
-    entries = quiet.unionByName(loud).unionByName(closing)
-    runs = entries.groupBy(key, "_run").agg(F.array_sort(F.collect_list("e")).alias("_steps"))
-    folded = runs.select(key, "_run", fold_timers(F.col("_steps"), interval_seconds * 1_000_000).alias("_r"))
-    return folded.select(key, "_run", F.col("_r.f").alias("fired"), F.col("_r.t").alias("pending"))
-
-
-def fold_timers(steps, interval_us: int):
-    """Fold one run's steps into ``(f, t)``: due times that fired, and the timer left set.
-
-    ``steps`` are structs ``(o, term, c, r)`` sorted by ``o``.  A
-    ``term`` step (the fall closing the run) may fire the timer and then
-    clears it.
-    """
-    start = F.struct(
-        F.lit(None).cast("bigint").alias("t"),
-        F.array().cast("array<bigint>").alias("f"),
-        F.lit(False).alias("done"),
-    )
-
-    def step(acc, e):
-        t, fired, done = acc["t"], acc["f"], acc["done"]
-        due = t.isNotNull() & (e["c"] >= t) & ~done
-        fired2 = F.when(due, F.array_append(fired, t)).otherwise(fired)
-        t2 = F.when(due, F.lit(None).cast("bigint")).otherwise(t)
-        t3 = (
-            F.when(done | e["term"], F.lit(None).cast("bigint"))
-            .when(e["r"] & t2.isNull(), e["c"] + F.lit(interval_us))
-            .otherwise(t2)
-        )
-        return F.struct(t3.alias("t"), fired2.alias("f"), (done | e["term"]).alias("done"))
-
-    return F.aggregate(steps, start, step, lambda acc: F.struct(acc["f"].alias("f"), acc["t"].alias("t")))
+    rows = df.where(F.col(value).isNotNull()).select(order, key, value, F.unix_micros(clock).alias(clock)).distinct()
+    logic = RisingAlerts(interval_seconds * 1_000_000, value, clock)
+    fired = keyed_process(rows, key, order, logic, f"{key} {dict(df.dtypes)[key]}, fired_at bigint", clock=clock)
+    return fired.select(key, F.timestamp_micros("fired_at").alias("fired_at"), F.lit(interval_seconds).cast("int").alias("seconds"))

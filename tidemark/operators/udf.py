@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 import json
+import pickle
 from typing import Any
 
 import numpy as np
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf, pandas_udf, udtf
 
-from tidemark.operators.ordered import CHUNK, DEFAULT_ROWS_PER_CHUNK, seq_chunking
+from tidemark.operators.ordered import CHUNK, DEFAULT_ROWS_PER_CHUNK, chunk_cuts, chunk_of
 from tidemark.session import ship_package
 
 
@@ -148,11 +149,8 @@ def average_function() -> AggregateFunction:
 
 def chunked(df: DataFrame, order: str, rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """Add ``_chunk``, a range of ``order`` holding about ``rows_per_chunk`` rows."""
-    plan = seq_chunking(df, order, rows_per_chunk)
-    if plan is None:
-        return df.withColumn(CHUNK, F.lit(0).cast("bigint"))
-    lo, width = plan
-    return df.withColumn(CHUNK, F.floor((F.col(order) - F.lit(lo)) / F.lit(width)).cast("bigint"))
+    cuts = chunk_cuts(df, order, rows_per_chunk)
+    return df.withColumn(CHUNK, F.lit(0).cast("bigint") if cuts is None else chunk_of(F.col(order), cuts))
 
 
 # ---------------------------------------------------------------- table aggregate
@@ -270,11 +268,10 @@ def reduce_records(
     def fold(rows: DataFrame, group: list[str], by: str) -> DataFrame:
         return rows.repartition(*group).sortWithinPartitions(*group, by).mapInArrow(folded(group), rows.schema)
 
-    plan = seq_chunking(df, order, rows_per_chunk)
-    if plan is None:
+    cuts = chunk_cuts(df, order, rows_per_chunk)
+    if cuts is None:
         return fold(df, [key], order)
-    chunk = F.floor((F.col(order) - F.lit(plan[0])) / F.lit(plan[1])).cast("bigint")
-    return fold(fold(df.withColumn(CHUNK, chunk), [key, CHUNK], order), [key], CHUNK).drop(CHUNK)
+    return fold(fold(df.withColumn(CHUNK, chunk_of(F.col(order), cuts)), [key, CHUNK], order), [key], CHUNK).drop(CHUNK)
 
 
 def latest_known(older: dict, newer: dict) -> dict:
@@ -338,22 +335,28 @@ def handle_row(process: KeyedProcess, state: KeyState, key, row, clock_pos: int
 def keyed_process(
     df: DataFrame,
     key: str,
-    order: str,
+    order: str | Sequence[str],
     process: KeyedProcess,
     out_schema: str,
     clock: str | None = None,
+    states: DataFrame | None = None,
 ) -> DataFrame:
     """Run ``process`` over each key's rows in ``order`` (batch form).
 
     Rows are hash partitioned by key and sorted within partitions, then
     streamed through the user logic batch by batch; only per-key state is
     held, never a whole group.  ``clock`` names the column whose values fire
-    timers.  ``streaming.jobs.keyed_process_stream`` is the form for streams.
+    timers.  ``states`` (the key and ``logic``, a pickled state) lets keys go on
+    from where a stream has left them.  ``streaming.jobs.keyed_process_stream`` is the form for streams.
     """
     ship_package(df.sparkSession)
+    order = [order] if isinstance(order, str) else list(order)
     out_cols = [f.strip().split()[0] for f in out_schema.split(",")]
     key_pos = df.columns.index(key)
     clock_pos = None if clock is None else df.columns.index(clock)
+    resumes = states is not None
+    if resumes:
+        df = df.unionByName(states.select(key, "logic"), allowMissingColumns=True)  # first of its key: its order is null
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current, state = None, None
@@ -370,14 +373,52 @@ def keyed_process(
                 if state is None or k != current:
                     out.extend(finish())
                     current, state = k, KeyState(process.open())
-                out.extend(handle_row(process, state, k, row, clock_pos))
+                if resumes and row.logic is not None:
+                    state = pickle.loads(row.logic)
+                else:
+                    out.extend(handle_row(process, state, k, row, clock_pos))
             if out:
                 yield pd.DataFrame(out, columns=out_cols)
         last = list(finish())
         if last:
             yield pd.DataFrame(last, columns=out_cols)
 
-    return df.repartition(F.col(key)).sortWithinPartitions(key, order).mapInPandas(run, out_schema)
+    return df.repartition(F.col(key)).sortWithinPartitions(key, *order).mapInPandas(run, out_schema)
+
+
+class ConnectedProcess(KeyedProcess):
+    """User logic over two inputs that share one state per key: ``first`` and ``second`` handle a row of either.
+
+    The inputs come merged, as one table in which ``second`` (a boolean column) tells them apart.
+    """
+
+    def first(self, state: KeyState, row) -> Sequence[tuple]:
+        return ()
+
+    def second(self, state: KeyState, row) -> Sequence[tuple]:
+        return ()
+
+    def process(self, state: KeyState, row):
+        return self.second(state, row) if row.second else self.first(state, row)
+
+
+class FarFromExpected(ConnectedProcess):
+    """Rows of the first input set the value expected of their key; those of the second are compared with it.
+
+    Gives ``(position, key, value, known, expected, far)``.
+    """
+
+    def __init__(self, threshold: float = 10.0, key: str = "id", value: str = "temperature", position: str = "position"):
+        self.threshold, self.key, self.value, self.position = threshold, key, value, position
+
+    def first(self, state: KeyState, row):
+        state["expected"] = getattr(row, self.value)
+        return ()
+
+    def second(self, state: KeyState, row):
+        value, expected = getattr(row, self.value), state.get("expected")
+        far = expected is not None and abs(value - expected) > self.threshold
+        return [(int(getattr(row, self.position)), getattr(row, self.key), value, expected is not None, expected, far)]
 
 
 class SeededJumps(KeyedProcess):

@@ -30,7 +30,7 @@ from tidemark.sources.messages import check_messages
 from tidemark.sources.tables import read_table, stream_table
 from tidemark.streaming.batches import run_available
 from tidemark.streaming.keyed import (
-    BEFORE, ROWS_PER_BATCH, SAVED, HighestTwo, StreamedProcess, each_once, in_order, outstanding,
+    BEFORE, ROWS_PER_BATCH, SAVED, HighestTwo, StreamedAggregates, StreamedProcess, each_once, exists, in_order, merge_in_order, outstanding,
 )
 
 READING_ALERT_SCHEMA = "seq BIGINT, id STRING, previous DOUBLE, current DOUBLE"
@@ -217,6 +217,72 @@ def stream_session_window_min_last(spark: SparkSession, folder: str, work: str |
                            "last_timestamp")
 
 
+def stream_connected_check(spark: SparkSession, folder: str, work: str | None = None, max_files_per_trigger: int = FILES_PER_BATCH,
+                           rows_per_batch: int = ROWS_PER_BATCH, threshold: float = 10.0) -> DataFrame:
+    """Compare every reading with its sensor's latest topic temperature: two connected streams sharing one state per sensor.
+
+    The inputs are merged by time, whichever arrives first: a reading's is the
+    largest ``clock`` so far, a message's its append time.  Readings that
+    messages still to come could bear on are judged by those that are there.
+    """
+    work = _prepare(spark, "connected_stream", work)
+    columns = ["time", "second", "part", "position", "id", "temperature"]
+
+    def stamped(delivered: DataFrame) -> None:
+        rows = delivered.where("temperature IS NOT NULL").select(
+            F.greatest(BEFORE, "clock").alias("time"), F.lit(True).alias("second"), F.lit(0).alias("part"), F.col("seq").alias("position"),
+            "id", "temperature")
+        _append(rows, f"{work}/readings")
+
+    rows = stream_table(spark, folder, "readings").select("seq", "id", "temperature", F.unix_micros("clock").alias("clock"))
+    reached = in_order(rows, f"{work}/readings", stamped, highest="clock", rows_per_batch=rows_per_batch)
+    checked = check_messages(stream_table(spark, folder, "sensor_messages", max_files_per_trigger))
+    messages = _append(checked.where("_reason IS NULL").select(
+        F.unix_micros("ts").alias("time"), F.lit(False).alias("second"), F.col("partition").alias("part"), F.col("offset").alias("position"),
+        F.col("_id").alias("id"), F.col("_temperature").alias("temperature")), f"{work}/messages")
+    schema = "seq BIGINT, id STRING, temperature DOUBLE, known BOOLEAN, expected DOUBLE, far BOOLEAN"
+    readings = spark.createDataFrame([], messages.schema) if reached.last is None else spark.read.schema(messages.schema).parquet(f"{work}/readings/out")
+
+    process, order = udf.FarFromExpected(threshold), columns[:4]
+    logic = StreamedProcess(process, order, [f.split()[0] for f in schema.split(", ")])
+    rest = merge_in_order(messages, readings, work, lambda delivered: _append(
+        delivered.groupBy("id").transformWithStateInPandas(logic, schema, "Append", "None"), work), "time", rows_per_batch)
+    judged, states = spark.createDataFrame([], schema), None
+    if exists(spark, f"{work}/out"):
+        judged = spark.read.schema(schema).parquet(f"{work}/out")
+        saved = spark.read.format("statestore").option("stateVarName", SAVED).load(f"{work}/_checkpoint")
+        states = saved.select(F.col("key.id").alias("id"), F.col("value.logic").alias("logic"))
+    judged = judged.unionByName(udf.keyed_process(rest, "id", order, process, schema, states=states))
+    nan = F.lit(float("nan"))  # pandas gives NaN back as null
+    return judged.select("seq", "id", F.coalesce("temperature", nan).alias("temperature"), F.when(F.col("known"), F.coalesce("expected", nan)).alias("expected"),
+                         F.when(F.col("far"), "warning").otherwise("healthy").alias("status"))
+
+
+def stream_user_aggregates(
+    spark: SparkSession, folder: str, work: str | None = None, rows_per_batch: int = ROWS_PER_BATCH,
+    table: udf.TableAggregate | None = None, functions: dict[str, udf.AggregateFunction] | None = None,
+) -> DataFrame:
+    """User aggregates of each sensor's temperatures over the readings stream, their accumulators kept across restarts.
+
+    ``table`` gives a sensor's rows (default: its two highest temperatures), and
+    ``functions`` a column of each (default: the average, as ``avg_temp``).
+    The result table is updated after each batch.
+    """
+    work = _prepare(spark, "aggregate_stream", work)
+    table, functions = table or udf.top2_table_aggregate(), functions or {"avg_temp": udf.average_function()}
+    schema = ", ".join(["id STRING", table.schema, *[f"{name} DOUBLE" for name in functions]])
+    logic = StreamedAggregates("id", "temperature", table, list(functions.values()), [f.split()[0] for f in schema.split(", ")])
+    result = KeyedTable(spark, f"{work}/table", ["id"])
+    in_order(stream_table(spark, folder, "readings").where("temperature IS NOT NULL").select("seq", "id", "temperature"), work, lambda delivered: _update(
+        delivered.groupBy("id").transformWithStateInPandas(logic, schema, "Update", "None"), work, lambda changed, batch_id: result.merge(changed, batch_id)),
+        rows_per_batch=rows_per_batch)
+    final = result.read()
+    if final is None:
+        return spark.createDataFrame([], schema)
+    # Null values are never accumulated, so a null result stands for NaN, which pandas gives back as null.
+    return final.select(*[F.coalesce(c, F.lit(float("nan"))).alias(c) if c in functions else c for c in final.columns])
+
+
 def stream_average_upsert(spark: SparkSession, folder: str, work: str | None = None,
                           max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Per-sensor averages over the readings stream, upserted into the average table after each batch.

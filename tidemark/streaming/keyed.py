@@ -7,11 +7,11 @@ import uuid
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
-from tidemark.operators.udf import KeyedProcess, KeyState, fire_timers, handle_row
+from tidemark.operators.udf import AggregateFunction, KeyedProcess, KeyState, TableAggregate, fire_timers, handle_row
 from tidemark.operators.windows import watermark
 from tidemark.session import stored
 from tidemark.streaming.batches import run_available
@@ -41,9 +41,27 @@ def _publish(rows: DataFrame, path: str) -> None:
         raise RuntimeError(f"cannot rename {draft} to {path}")
 
 
-def _published(rows: DataFrame, path: str) -> bool:
-    folder = rows.sparkSession._jvm.org.apache.hadoop.fs.Path(path)
-    return folder.getFileSystem(rows.sparkSession._jsc.hadoopConfiguration()).exists(folder)
+def exists(spark: SparkSession, path: str) -> bool:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
+
+
+def deliver_slices(ready: DataFrame, low, work: str, name: str, follow: Callable[[DataFrame], None], order: str, rows_per_batch: int) -> None:
+    """Store ``ready`` in slices of ascending ``order`` (above ``low``), and let ``follow`` run on a stream of them after each."""
+    spark, left, number = ready.sparkSession, ready.count(), 0
+    if left > rows_per_batch:
+        ready = stored(ready.repartitionByRange(order), "ordered")
+    while left > 0:
+        path = f"{work}/_sorted/{name}-{number}"
+        if not exists(spark, path):
+            rest = ready if low is None else ready.where(F.col(order) > low)
+            if left > rows_per_batch:
+                high = int(rest.approxQuantile(order, [rows_per_batch / left], 0.01)[0])
+                rest = rest.where(F.col(order) <= high)
+            _publish(rest, path)
+        follow(spark.readStream.schema(ready.schema).parquet(f"{work}/_sorted/*"))
+        done, low = spark.read.schema(ready.schema).parquet(path).agg(F.count("*"), F.max(order)).first()
+        left, number = left - done, number + 1
 
 
 def in_order(
@@ -80,21 +98,8 @@ def in_order(
             ready = fresh if highest is None else watermark(
                 fresh, highest, order, 0, BEFORE, prior_max=None if prior.highest is None else F.lit(prior.highest))
             ready = ready.select(*names)
-            left, number, low = fresh.count(), 0, prior.last
-            if left > rows_per_batch:
-                ready = stored(ready.repartitionByRange(order), "ordered")
-            while left > 0:
-                path = f"{work}/_sorted/{batch_id}-{number}"
-                if not _published(rows, path):
-                    rest = ready if low is None else ready.where(F.col(order) > low)
-                    if left > rows_per_batch:
-                        high = int(rest.approxQuantile(order, [rows_per_batch / left], 0.01)[0])
-                        rest = rest.where(F.col(order) <= high)
-                    _publish(rest, path)
-                follow(spark.readStream.schema(ready.schema).parquet(f"{work}/_sorted/*"))
-                done, low = spark.read.schema(ready.schema).parquet(path).agg(F.count("*"), F.max(order)).first()
-                left, number = left - done, number + 1
-            if not _published(rows, f"{work}/_reached/{batch_id}"):
+            deliver_slices(ready, prior.last, work, str(batch_id), follow, order, rows_per_batch)
+            if not exists(spark, f"{work}/_reached/{batch_id}"):
                 top = F.lit(None) if highest is None else F.greatest(F.max(highest), F.lit(prior.highest))
                 _publish(fresh.agg(F.greatest(F.max(order), F.lit(prior.last)).alias("last"), top.cast("long").alias("highest")),
                          f"{work}/_reached/{batch_id}")
@@ -102,11 +107,36 @@ def in_order(
             batch.unpersist()
 
     run_available(rows.writeStream.foreachBatch(deliver).option("checkpointLocation", f"{work}/_arrived").trigger(availableNow=True).start())
-    if not _published(rows, f"{work}/_reached"):
+    if not exists(spark, f"{work}/_reached"):
         return Row(last=None, highest=None)
     return spark.read.schema(reached).parquet(f"{work}/_reached/*").agg(F.max("last").alias("last"), F.max("highest").alias("highest")).first()
 
 
+def merge_in_order(
+    first: DataFrame, second: DataFrame, work: str, follow: Callable[[DataFrame], None], time: str, rows_per_batch: int = ROWS_PER_BATCH,
+) -> DataFrame:
+    """Deliver two stored inputs of the same columns to one following query, merged by ``time``, a column of whole numbers.
+
+    Rows are delivered once neither input can bring earlier ones: up to the time
+    that both have reached.  The rest is returned, and delivered in a later
+    run.  A row of a time already delivered stops the job.
+    """
+    spark = first.sparkSession
+    both, runs, last, rows = first.unionByName(second), 0, None, 0
+    if exists(spark, f"{work}/_reached"):
+        marks = spark.read.schema("last long, rows long").parquet(f"{work}/_reached/*")
+        runs, last, rows = marks.agg(F.count("*"), F.max("last"), F.sum("rows")).first()
+    tops = [part.agg(F.max(time)).first()[0] for part in (first, second)]
+    if None in tops:
+        return both
+    if last is not None:
+        refuse_late(both.where(F.col(time) < last).count() - rows, last, time)
+    ready = both.where((F.col(time) < min(tops)) & (F.lit(last is None) | (F.col(time) >= (last or 0))))
+    deliver_slices(ready, None if last is None else last - 1, work, str(runs), follow, time, rows_per_batch)
+    _publish(spark.createDataFrame([(min(tops), ready.count())], "last long, rows long"), f"{work}/_reached/{runs}")
+    return both.where(F.col(time) >= min(tops))
+
+
 def refuse_late(late: int, last: int, order: str) -> None:
     """Stop a job whose result depends on the order of rows, rather than leave rows out."""
     if late:
@@ -122,7 +152,7 @@ class StreamedProcess(StatefulProcessor):
     memory it needs.
     """
 
-    def __init__(self, process: KeyedProcess, order: str, out_columns: list[str], clock: str | None = None):
+    def __init__(self, process: KeyedProcess, order: str | list[str], out_columns: list[str], clock: str | None = None):
         self.process, self.order, self.out_columns, self.clock = process, order, out_columns, clock
 
     def init(self, handle: StatefulProcessorHandle) -> None:
@@ -164,6 +194,32 @@ def outstanding(states: DataFrame, process: KeyedProcess, out_schema: str, now)
     return states.select(F.col("key.*"), F.col("value.logic").alias("logic")).toDF("key", "logic").mapInPandas(run, out_schema)
 
 
+class StreamedAggregates(StatefulProcessor):
+    """Runs a table aggregate and any number of aggregates over each key's ``value``, with their accumulators in the state store.
+
+    Gives a changed key's rows of the table aggregate, each with the results of the others.
+    """
+
+    def __init__(self, key: str, value: str, table: TableAggregate, functions: list[AggregateFunction], out_columns: list[str]):
+        self.key, self.value, self.table, self.functions, self.out_columns = key, value, table, functions, out_columns
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.saved = handle.getValueState(SAVED, "accumulators BINARY")
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        every = [self.table, *self.functions]
+        held = pickle.loads(self.saved.get()[0]) if self.saved.exists() else [f.create() for f in every]
+        for part in rows:
+            for value in part[self.value].tolist():
+                held = [f.accumulate(acc, value) for f, acc in zip(every, held)]
+        self.saved.update((pickle.dumps(held),))
+        results = [f.result(acc) for f, acc in zip(self.functions, held[1:])]
+        yield pd.DataFrame([(key[0], *row, *results) for row in self.table.emit(held[0])], columns=self.out_columns)
+
+    def close(self) -> None:
+        """Nothing to release: the state store outlives the batch."""
+
+
 class HighestTwo(StatefulProcessor):
     """Each key's two highest distinct values, NaN left out; ``pad`` stands for a missing one.
 
