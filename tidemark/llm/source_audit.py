@@ -33,7 +33,7 @@ DOCUMENTS = 3  # of a language that must hold a term
 TOP_TERMS = 200
 BLOCK_TERMS = 1_000_000  # of one transducer
 BLOCKS_PER_PASS = 8  # transducers that a pass over the texts holds
-COMPARED_TERMS = 4096  # rows of a matrix of terms and sources
+COMPARED_TERMS = 512  # rows of a matrix of terms and sources
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
