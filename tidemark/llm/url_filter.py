@@ -13,6 +13,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.session import stored
 from tidemark.sources.tables import read_table
 
 #: ``(host and start of the path, verdict)``; a rule covers its host and all subdomains, and the longest one wins.
@@ -57,7 +58,7 @@ def url_features(urls: DataFrame) -> DataFrame:
 def train_url_filter(labelled: DataFrame, most: int = TRAINING_ROWS) -> LogisticRegressionModel | None:
     """Fit on ``(host, path, verdict)``, at most ``most`` different rows drawn by a hash; None without any row."""
     drawn = labelled.select("host", "path", "verdict").distinct().orderBy(F.xxhash64("host", "path"), "host", "path").limit(most)
-    rows = url_features(drawn).select("features", (F.col("verdict") == "block").cast("double").alias("label"))
+    rows = url_features(stored(drawn, "labelled_urls")).select("features", (F.col("verdict") == "block").cast("double").alias("label"))
     if rows.isEmpty():
         return None
     return LogisticRegression(maxIter=30, regParam=0.001).fit(rows)
