@@ -5,6 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.session import stored
+
+FEW = 1_000_000  # rows of a side that may be sent to every task
+
+
+def join_few(rows: DataFrame, others: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """``rows`` joined with a table of distinct keys, without bringing a key's rows together if those keys are few."""
+    others = stored(others, "keys")
+    return rows.join(F.broadcast(others) if others.count() <= FEW else others, on, how)
+
 
 def pair_blocks(members: DataFrame, bucket: str, member: str, size: int = 256) -> DataFrame:
     """``members`` with ``(first, second)``: the pairs of chunks that a member takes part in.
@@ -43,7 +53,7 @@ def search_blocks(members: DataFrame, bucket: str, member: str, asks: str, size:
     as_asked = F.transform(numbers("asking"), lambda i: F.struct(F.lit(False).alias(asks), i.alias("first"), F.pmod(drawn, "asked").cast("int").alias("second")))
     as_asking = F.transform(numbers("asked"), lambda i: F.struct(F.lit(True).alias(asks), F.pmod(drawn, "asking").cast("int").alias("first"), i.alias("second")))
     return (
-        members.join(chunks.where("asking > 0"), bucket)
+        join_few(members, chunks.where("asking > 0"), bucket)
         .withColumn("place", F.explode(F.when(F.col(asks), F.concat(as_asked, as_asking)).otherwise(as_asked)))
         .drop(asks, "asking", "asked")
         .select("*", "place.*")

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.blocks import search_blocks
+from tidemark.llm.blocks import join_few, search_blocks
 from tidemark.llm.components import components
 from tidemark.llm.minhash import band_keys, shingle_sets, signatures
 from tidemark.llm.words import SPACED, batch_words, mix, slices
@@ -184,7 +184,7 @@ def near_duplicates(
         .where("roots > 1")
         .drop("roots")
     )
-    open_places = placed.join(largest, "bucket").withColumn("minor", F.col("root") != F.col("major")).drop("major")
+    open_places = join_few(placed, largest, "bucket").withColumn("minor", F.col("root") != F.col("major")).drop("major")
     more = stored(
         search_blocks(open_places, "bucket", "node", "minor")
         .join(sets, "node")
