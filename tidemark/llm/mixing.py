@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.llm.blocks import join_few
 from tidemark.llm.ranks import numbered
 from tidemark.session import ship_package, stored
 from tidemark.sources.tables import read_table
@@ -126,7 +127,7 @@ def mix_sources(
     crowded = counts.where(F.col("count") > TOGETHER).select("place", "size", F.ceil(F.col("count") / TOGETHER).alias("chunks"))
     drawn = F.xxhash64("id")
     placed = stored(
-        placed.join(crowded, ["place", "size"], "left").withColumn("chunk", F.pmod(drawn, F.coalesce("chunks", F.lit(1)))).drop("chunks"), "placed")
+        join_few(placed, crowded, ["place", "size"], "left").withColumn("chunk", F.pmod(drawn, F.coalesce("chunks", F.lit(1)))).drop("chunks"), "placed")
     copies = (
         placed.groupBy("place", "size", "chunk").agg(F.count("*").alias("documents"), F.first("target").alias("target"))
         .groupBy("place").applyInArrow(_copies, "place long, size long, chunk long, documents long, copies long")
