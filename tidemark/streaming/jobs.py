@@ -148,8 +148,8 @@ def keyed_process_stream(
     ``where`` (SQL text, optional) keeps only matching rows, e.g. to leave
     out null values, which pandas would not tell apart from NaN.
 
-    A restart resumes every key where it stopped.  Repeats of a key's ``order``
-    are skipped; a new row below the last one handled stops the job.  Timers fire before the
+    A restart resumes every key where it stopped.  Repeats of a row are skipped;
+    a new row below the last one handled stops the job.  Timers fire before the
     key's next row whose ``clock`` (a timestamp column) has reached them, in
     whichever batch that comes.
     """
@@ -258,18 +258,16 @@ def stream_connected_check(spark: SparkSession, folder: str, work: str | None =
                          F.when(F.col("far"), "warning").otherwise("healthy").alias("status"))
 
 
-def stream_user_aggregates(
-    spark: SparkSession, folder: str, work: str | None = None, rows_per_batch: int = ROWS_PER_BATCH,
-    table: udf.TableAggregate | None = None, functions: dict[str, udf.AggregateFunction] | None = None,
+def user_aggregate_stream(
+    spark: SparkSession, folder: str, table: udf.TableAggregate, functions: dict[str, udf.AggregateFunction], work: str | None = None,
+    rows_per_batch: int = ROWS_PER_BATCH,
 ) -> DataFrame:
     """User aggregates of each sensor's temperatures over the readings stream, their accumulators kept across restarts.
 
-    ``table`` gives a sensor's rows (default: its two highest temperatures), and
-    ``functions`` a column of each (default: the average, as ``avg_temp``).
-    The result table is updated after each batch.
+    ``table`` gives a sensor's rows, and each of ``functions`` a column of its
+    name.  The result table is updated after each batch.
     """
     work = _prepare(spark, "aggregate_stream", work)
-    table, functions = table or udf.top2_table_aggregate(), functions or {"avg_temp": udf.average_function()}
     schema = ", ".join(["id STRING", table.schema, *[f"{name} DOUBLE" for name in functions]])
     logic = StreamedAggregates("id", "temperature", table, list(functions.values()), [f.split()[0] for f in schema.split(", ")])
     result = KeyedTable(spark, f"{work}/table", ["id"])
@@ -283,6 +281,12 @@ def stream_user_aggregates(
     return final.select(*[F.coalesce(c, F.lit(float("nan"))).alias(c) if c in functions else c for c in final.columns])
 
 
+def stream_user_aggregates(spark: SparkSession, folder: str, work: str | None = None, rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
+    """Each sensor's two highest temperatures and its average over the readings stream, by the user aggregates that also run on tables."""
+    result = user_aggregate_stream(spark, folder, udf.top2_table_aggregate(), {"avg_temp": udf.average_function()}, work, rows_per_batch)
+    return result.select("id", "rank", "temp", "avg_temp")
+
+
 def stream_average_upsert(spark: SparkSession, folder: str, work: str | None = None,
                           max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Per-sensor averages over the readings stream, upserted into the average table after each batch.
