@@ -7,8 +7,10 @@ random characters, so a low number of characters per token marks a random string
 from __future__ import annotations
 
 import base64
+import bisect
 import functools
 import hashlib
+import itertools
 import os
 import re
 from collections.abc import Iterator
@@ -69,8 +71,10 @@ def secret_spans(text: str, vocabulary: str) -> list[tuple[int, int, str]]:
     found = [(*m.span(), "assign") for m in _ASSIGN.finditer(text) if len(m[2]) >= 8]
     found += [(*m.span(), kind) for kind, shape in (("access", _ACCESS), ("hex", _HEX)) for m in shape.finditer(text)]
     known = sorted(found)
+    starts, reached = [start for start, _, _ in known], list(itertools.accumulate((end for _, end, _ in known), max))
     for m in _RUN.finditer(text):
-        if not any(s < m.end() and m.start() < e for s, e, _ in known) and is_random(m[0], vocabulary):
+        before = bisect.bisect_left(starts, m.end())  # known spans that start before the run's end
+        if not (before and reached[before - 1] > m.start()) and is_random(m[0], vocabulary):
             found.append((*m.span(), "random"))
     return sorted(found, key=lambda x: (x[0], KINDS.index(x[2])))
 
