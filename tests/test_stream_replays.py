@@ -125,3 +125,16 @@ def test_a_reading_without_temperature_moves_the_clock(spark, tmp_path):
     spark.createDataFrame(readings, "seq long, id string, temperature double, clock timestamp").write.parquet(f"{tmp_path}/readings.parquet")
     got = jobs.stream_rising_alerts(spark, str(tmp_path), work=f"{tmp_path}/work").collect()
     assert [(r.id, r.fired_at) for r in got] == [("a", datetime.datetime(2024, 3, 4, 0, 0, 10))]
+
+
+@pytest.mark.parametrize("name", ["stream_connected_check"])
+def test_state_is_kept_in_few_parts(spark, data_dir, tmp_path, name):
+    shuffles = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "24")
+    try:
+        getattr(jobs, name)(spark, f"{data_dir}/sf0.001", work=f"{tmp_path}/work")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "24"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", shuffles)
+    parts = [n for n in os.listdir(f"{tmp_path}/work/_checkpoint/state/0") if n.isdigit()]
+    assert 0 < len(parts) <= 2 * spark.sparkContext.defaultParallelism

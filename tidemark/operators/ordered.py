@@ -21,6 +21,17 @@ from pyspark.sql import functions as F
 CHUNK = "_chunk"
 # Rows per (key, chunk) above which a key's rows are split across tasks.
 DEFAULT_ROWS_PER_CHUNK = 2_000_000
+# Rows of all keys that one task is to hold at a time, to sort them and to remove copies.
+ROWS_PER_TASK = 250_000
+
+
+def in_parts(df: DataFrame, rows: int, *columns: str) -> DataFrame:
+    """``df``, of ``rows`` rows, hash partitioned by ``columns`` into parts whose size does not grow with the input.
+
+    Without a number, Spark joins parts until there are only about as many as cores.
+    """
+    parts = -(-rows // ROWS_PER_TASK)
+    return df.repartition(*columns) if parts <= 1 else df.repartition(parts, *columns)
 
 
 def chunk_cuts(df: DataFrame, order: str, rows_per_chunk: int | None) -> list[int] | None:
@@ -36,7 +47,7 @@ def chunk_cuts(df: DataFrame, order: str, rows_per_chunk: int | None) -> list[in
     if count <= rows_per_chunk:
         return None
     parts = -(-count // rows_per_chunk)
-    cuts = F.percentile_approx(order, [n / parts for n in range(1, parts)], max(10_000, 10 * parts))
+    cuts = F.percentile_approx(order, [n / parts for n in range(1, parts)], max(1_000, 20 * parts))
     return sorted(set(df.agg(cuts).first()[0]))
 
 
@@ -84,11 +95,8 @@ class OrderedScan:
             self.rows = spread.distinct()
         else:
             self.part = [*self.keys, CHUNK]
-            self.rows = (
-                df.withColumn(CHUNK, chunk_of(F.col(chunk_by), self.cuts))
-                .repartition(*[F.col(c) for c in self.part])
-                .distinct()
-            )
+            rows = (len(self.cuts) + 1) * rows_per_chunk
+            self.rows = in_parts(df.withColumn(CHUNK, chunk_of(F.col(chunk_by), self.cuts)), rows, *self.part).distinct()
 
     @property
     def chunked(self) -> bool:

@@ -163,8 +163,13 @@ class KeyedTable:
         if prev is None:
             rows = updates if deletes is None else updates.join(deletes.select(*self.keys), self.keys, "left_anti")
             return self.commit(rows, version)
-        manifest = self._manifest(prev)
-        updates = updates.withColumn(BUCKET, self._bucket())
+        updates = updates.withColumn(BUCKET, self._bucket()).persist()  # read more than once, and maybe the output of a whole batch
+        try:
+            return self._merge(updates, version, self._manifest(prev), deletes)
+        finally:
+            updates.unpersist()
+
+    def _merge(self, updates: DataFrame, version: int, manifest: dict, deletes: DataFrame | None) -> bool:
         touched_keys = updates.select(*self.keys, BUCKET)
         if deletes is not None:
             touched_keys = touched_keys.unionByName(deletes.select(*self.keys).withColumn(BUCKET, self._bucket()))

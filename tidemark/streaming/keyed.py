@@ -5,20 +5,26 @@ from __future__ import annotations
 import pickle
 import uuid
 from collections.abc import Callable, Iterator
+from functools import reduce
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Row, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
+from tidemark.operators.ordered import ROWS_PER_TASK
 from tidemark.operators.udf import AggregateFunction, KeyedProcess, KeyState, TableAggregate, fire_timers, handle_row
-from tidemark.operators.windows import watermark
-from tidemark.session import stored
+from tidemark.session import state_by_cores, stored
 from tidemark.streaming.batches import run_available
 
 SAVED = "saved"
 BEFORE = "before"
-ROWS_PER_BATCH = 2_000_000  # delivered at a time
+ROWS_PER_BATCH = 10_000_000  # delivered at a time
 
 
 def each_once(stream: DataFrame, *position: str) -> DataFrame:
@@ -46,11 +52,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
 
 
-def deliver_slices(ready: DataFrame, low, work: str, name: str, follow: Callable[[DataFrame], None], order: str, rows_per_batch: int) -> None:
-    """Store ``ready`` in slices of ascending ``order`` (above ``low``), and let ``follow`` run on a stream of them after each."""
-    spark, left, number = ready.sparkSession, ready.count(), 0
-    if left > rows_per_batch:
-        ready = stored(ready.repartitionByRange(order), "ordered")
+def deliver_slices(
+    spark: SparkSession, ready: DataFrame, left: int, low, work: str, name: str, follow: Callable[[DataFrame], None], order: str,
+    rows_per_batch: int,
+) -> None:
+    """Store the ``left`` rows of ``ready`` in slices of ascending ``order`` (above ``low``), and let ``follow`` run on a stream of them after each.
+
+    ``ready`` should be stored in ranges of ``order``, so that a slice reads few files.
+    The following stream runs in the session ``spark``: that of a batch holds the settings of its own stream.
+    """
+    number = 0
     while left > 0:
         path = f"{work}/_sorted/{name}-{number}"
         if not exists(spark, path):
@@ -59,11 +70,45 @@ def deliver_slices(ready: DataFrame, low, work: str, name: str, follow: Callable
                 high = int(rest.approxQuantile(order, [rows_per_batch / left], 0.01)[0])
                 rest = rest.where(F.col(order) <= high)
             _publish(rest, path)
-        follow(spark.readStream.schema(ready.schema).parquet(f"{work}/_sorted/*"))
+        with state_by_cores(spark):
+            follow(spark.readStream.schema(ready.schema).parquet(f"{work}/_sorted/*"))
         done, low = spark.read.schema(ready.schema).parquet(path).agg(F.count("*"), F.max(order)).first()
         left, number = left - done, number + 1
 
 
+def _in_ranges(rows: DataFrame, order: str, highest: str | None, prior: int | None) -> DataFrame:
+    """``rows`` stored in ranges of ``order``, each once; with ``highest``, also its largest value ``before`` each row, ``prior`` included.
+
+    Every task sorts one range and runs through it; the largest values of the ranges then join them.
+    """
+    parts = max(rows.sparkSession.sparkContext.defaultParallelism, -(-rows.count() // ROWS_PER_TASK))
+    lowest = np.iinfo(np.int64).min
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, last, most = TaskContext.get().partitionId(), None, lowest
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            places = batch.column(order)
+            new = pc.not_equal(places, pa.concat_arrays([pa.array([last], places.type), places[:-1]])).fill_null(True)
+            last, columns = places[-1].as_py(), {name: batch.column(name) for name in batch.schema.names}
+            if highest is not None:
+                values = pc.cast(batch.column(highest), pa.int64()).fill_null(lowest).to_numpy(zero_copy_only=False)
+                tops = np.maximum.accumulate(np.concatenate([[most], values]))
+                most, columns[BEFORE] = tops[-1], pa.array(tops[:-1], mask=tops[:-1] == lowest)
+            columns["_part"] = pa.array(np.full(batch.num_rows, part, dtype=np.int32))
+            yield pa.RecordBatch.from_pydict(columns).filter(new)
+
+    schema = StructType(rows.schema.fields + ([StructField(BEFORE, LongType())] if highest else []) + [StructField("_part", IntegerType())])
+    ranges = stored(rows.repartitionByRange(parts, order).sortWithinPartitions(order).mapInArrow(run, schema), "ordered")
+    if highest is None:
+        return ranges.drop("_part")
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    tops = ranges.groupBy("_part").agg(F.max(highest).alias("_top")).select("_part", F.max("_top").over(earlier).alias("_earlier"))
+    known = F.greatest(BEFORE, "_earlier", F.lit(prior).cast("long"))
+    return ranges.join(F.broadcast(tops), "_part").withColumn(BEFORE, known).drop("_part", "_earlier")
+
+
 def in_order(
     rows: DataFrame, work: str, follow: Callable[[DataFrame], None], order: str = "seq", highest: str | None = None,
     rows_per_batch: int = ROWS_PER_BATCH,
@@ -86,25 +131,19 @@ def in_order(
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
         prior = spark.read.schema(reached).parquet(f"{work}/_reached/{batch_id - 1}").first() if batch_id else Row(last=None, highest=None)
-        batch = batch.distinct().persist()  # rows that share a position are copies
-        try:
-            if prior.last is not None:
-                old = batch.where(F.col(order) <= prior.last)
-                first = old.agg(F.min(order)).first()[0]
-                if first is not None:
-                    known = spark.read.schema(rows.schema).parquet(f"{work}/_sorted/*").where(F.col(order) >= first).select(order)
-                    refuse_late(old.join(known, order, "left_anti").count(), prior.last, order)
-            fresh = batch if prior.last is None else batch.where(F.col(order) > prior.last)
-            ready = fresh if highest is None else watermark(
-                fresh, highest, order, 0, BEFORE, prior_max=None if prior.highest is None else F.lit(prior.highest))
-            ready = ready.select(*names)
-            deliver_slices(ready, prior.last, work, str(batch_id), follow, order, rows_per_batch)
-            if not exists(spark, f"{work}/_reached/{batch_id}"):
-                top = F.lit(None) if highest is None else F.greatest(F.max(highest), F.lit(prior.highest))
-                _publish(fresh.agg(F.greatest(F.max(order), F.lit(prior.last)).alias("last"), top.cast("long").alias("highest")),
-                         f"{work}/_reached/{batch_id}")
-        finally:
-            batch.unpersist()
+        batch = _in_ranges(batch, order, highest, prior.highest)  # rows that share a position are copies
+        if prior.last is not None:
+            old = batch.where(F.col(order) <= prior.last)
+            first = old.agg(F.min(order)).first()[0]
+            if first is not None:
+                known = spark.read.schema(rows.schema).parquet(f"{work}/_sorted/*").where(F.col(order) >= first).select(order)
+                refuse_late(old.join(known, order, "left_anti").count(), prior.last, order)
+        fresh = batch if prior.last is None else batch.where(F.col(order) > prior.last)
+        deliver_slices(spark, fresh.select(*names), fresh.count(), prior.last, work, str(batch_id), follow, order, rows_per_batch)
+        if not exists(spark, f"{work}/_reached/{batch_id}"):
+            top = F.lit(None) if highest is None else F.greatest(F.max(highest), F.lit(prior.highest))
+            _publish(fresh.agg(F.greatest(F.max(order), F.lit(prior.last)).alias("last"), top.cast("long").alias("highest")),
+                     f"{work}/_reached/{batch_id}")
 
     run_available(rows.writeStream.foreachBatch(deliver).option("checkpointLocation", f"{work}/_arrived").trigger(availableNow=True).start())
     if not exists(spark, f"{work}/_reached"):
@@ -132,8 +171,10 @@ def merge_in_order(
     if last is not None:
         refuse_late(both.where(F.col(time) < last).count() - rows, last, time)
     ready = both.where((F.col(time) < min(tops)) & (F.lit(last is None) | (F.col(time) >= (last or 0))))
-    deliver_slices(ready, None if last is None else last - 1, work, str(runs), follow, time, rows_per_batch)
-    _publish(spark.createDataFrame([(min(tops), ready.count())], "last long, rows long"), f"{work}/_reached/{runs}")
+    left = ready.count()
+    ranges = stored(ready.repartitionByRange(time), "ordered") if left > rows_per_batch else ready
+    deliver_slices(spark, ranges, left, None if last is None else last - 1, work, str(runs), follow, time, rows_per_batch)
+    _publish(spark.createDataFrame([(min(tops), left)], "last long, rows long"), f"{work}/_reached/{runs}")
     return both.where(F.col(time) >= min(tops))
 
 
@@ -210,8 +251,9 @@ class StreamedAggregates(StatefulProcessor):
         every = [self.table, *self.functions]
         held = pickle.loads(self.saved.get()[0]) if self.saved.exists() else [f.create() for f in every]
         for part in rows:
-            for value in part[self.value].tolist():
-                held = [f.accumulate(acc, value) for f, acc in zip(every, held)]
+            values = part[self.value].tolist()
+            for n, f in enumerate(every):
+                held[n] = reduce(f.accumulate, values, held[n])
         self.saved.update((pickle.dumps(held),))
         results = [f.result(acc) for f, acc in zip(self.functions, held[1:])]
         yield pd.DataFrame([(key[0], *row, *results) for row in self.table.emit(held[0])], columns=self.out_columns)
