@@ -87,3 +87,10 @@ def test_a_value_that_only_rises_alerts_each_interval(spark):
     df = spark.createDataFrame(made, "seq long, id string, temperature double, clock timestamp")
     fired = sorted((r.fired_at - START).seconds for r in state.rising_alerts(df).collect())
     assert fired == [11, 21, 31, 41]
+
+
+def test_parts_of_a_scan_do_not_grow_with_the_input(spark):
+    readings = spark.range(2_400_000).selectExpr("id AS seq", "concat('s', id % 997) AS id")
+    scan = OrderedScan(readings, ["id"], "seq")
+    sizes = [r["count"] for r in scan.rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 2_400_000 and max(sizes) < 400_000

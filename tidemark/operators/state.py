@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.numeric import nan_aware_min
-from tidemark.operators.ordered import DEFAULT_ROWS_PER_CHUNK, OrderedScan
+from tidemark.operators.ordered import DEFAULT_ROWS_PER_CHUNK, OrderedScan, in_parts
 from tidemark.operators.udf import RisingAlerts, keyed_process
 
 
@@ -175,7 +175,8 @@ def activity_history(
     """
     if n < 1:
         raise ValueError("n must be at least 1")
-    rows = df.where(F.col(value).isNotNull()).select(key, F.unix_seconds(clock).alias("_second"), order, value).distinct()
+    rows = df.where(F.col(value).isNotNull()).select(key, F.unix_seconds(clock).alias("_second"), order, value)
+    rows = in_parts(rows, rows.count(), key, "_second").distinct()
     # No more than the last n values of a second can matter.
     newest = Window.partitionBy(key, "_second").orderBy(F.col(order).desc())
     rows = rows.withColumn("_n", F.row_number().over(newest)).where(F.col("_n") <= n)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.numeric import nan_aware_min
-from tidemark.operators.ordered import DEFAULT_ROWS_PER_CHUNK, OrderedScan
+from tidemark.operators.ordered import DEFAULT_ROWS_PER_CHUNK, ROWS_PER_TASK, OrderedScan
 
 
 def _seconds(interval: int | str) -> int:
@@ -157,7 +157,7 @@ def watermark(
     order: str = "seq",
     delay: int | str = 3,
     name: str = "watermark",
-    rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK,
+    rows_per_chunk: int | None = ROWS_PER_TASK,
     prior_max: Column | None = None,
     chunk_by: str | None = None,
 ) -> DataFrame:
@@ -169,7 +169,7 @@ def watermark(
     ``order``) are removed.  ``prior_max`` adds a known earlier maximum, such
     as the state of a stream.
     """
-    scan = OrderedScan(df, [], order, rows_per_chunk, chunk_by=chunk_by)
+    scan = OrderedScan(df, [], order, rows_per_chunk, chunk_by=chunk_by)  # a whole chunk goes to one task
     before = scan.window().rowsBetween(Window.unboundedPreceding, -1)
     frame = scan.rows.select("*", F.max(time).over(before).alias("_wm_local"))
     frame = scan.carry(
@@ -191,7 +191,7 @@ def classify_lateness(
     size: int | str = 15,
     delay: int | str = 3,
     lateness: int | str = 60,
-    rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK,
+    rows_per_chunk: int | None = ROWS_PER_TASK,
     prior_max: Column | None = None,
     chunk_by: str | None = None,
 ) -> DataFrame:
