@@ -11,7 +11,7 @@ from helpers import collect, rows
 from test_streaming import split_table
 
 from tidemark.plans.messages import parse_sensor_messages
-from tidemark.streaming import jobs
+from tidemark.streaming import jobs, keyed
 
 EPOCH = datetime.datetime(1970, 1, 1)
 
@@ -138,3 +138,28 @@ def test_state_is_kept_in_few_parts(spark, data_dir, tmp_path, name):
         spark.conf.set("spark.sql.shuffle.partitions", shuffles)
     parts = [n for n in os.listdir(f"{tmp_path}/work/_checkpoint/state/0") if n.isdigit()]
     assert 0 < len(parts) <= 2 * spark.sparkContext.defaultParallelism
+
+
+def test_rows_reach_the_state_put_together_by_key(spark):
+    start = datetime.datetime(2024, 1, 1)
+    readings = [(n, f"s{n % 3}" if n else None, None if n == 4 else n / 2, start + datetime.timedelta(seconds=n)) for n in range(3000)]
+    df = spark.createDataFrame(readings, "seq long, id string, temperature double, clock timestamp").coalesce(1)
+    got = {r["id"]: r for r in keyed.in_lists(df, "id").collect()}
+    assert {key: len(r["seq"]) for key, r in got.items()} == {None: 1, "s0": 999, "s1": 1000, "s2": 1000}
+    assert got["s1"]["seq"] == list(range(1, 3000, 3)) and got["s1"]["temperature"][:2] == [0.5, None]
+    assert got["s1"]["clock"][1] - got["s1"]["clock"][0] == 3_000_000
+
+
+def test_arriving_rows_are_delivered_in_slices_each_once(spark, tmp_path):
+    readings = [(n, "a", (n * 7) % 1000) for n in range(1000)] * 2  # copies count for the size of a slice
+    spark.createDataFrame(readings, "seq long, id string, time long").repartition(3).write.parquet(f"{tmp_path}/in")
+    rows = spark.readStream.schema("seq long, id string, time long").parquet(f"{tmp_path}/in")
+    reached = keyed.in_order(rows, f"{tmp_path}/work", lambda delivered: None, highest="time", rows_per_batch=300)
+    assert tuple(reached) == (999, 999)
+    slices = [sorted(map(tuple, spark.read.parquet(f"{tmp_path}/work/_sorted/{name}").collect()))
+              for name in sorted(os.listdir(f"{tmp_path}/work/_sorted"))]
+    assert len(slices) == 7 and [r[:3] for part in slices for r in part] == readings[:1000]
+    highest = [None]
+    for _, _, time in readings[:999]:
+        highest.append(time if highest[-1] is None else max(highest[-1], time))
+    assert [r[3] for part in slices for r in part] == highest

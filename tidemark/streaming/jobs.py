@@ -30,7 +30,7 @@ from tidemark.sources.messages import check_messages
 from tidemark.sources.tables import read_table, stream_table
 from tidemark.streaming.batches import run_available
 from tidemark.streaming.keyed import (
-    BEFORE, ROWS_PER_BATCH, SAVED, HighestTwo, StreamedAggregates, StreamedProcess, each_once, exists, in_order, merge_in_order, outstanding,
+    BEFORE, ROWS_PER_BATCH, SAVED, HighestTwo, StreamedAggregates, StreamedProcess, each_once, exists, in_lists, in_order, merge_in_order, outstanding,
 )
 
 READING_ALERT_SCHEMA = "seq BIGINT, id STRING, previous DOUBLE, current DOUBLE"
@@ -120,7 +120,7 @@ def _process(
     spark, names = rows.sparkSession, [f.strip().split()[0] for f in out_schema.split(",")]
     logic = StreamedProcess(process, order, names, clock)
     reached = in_order(rows, work, lambda delivered: _append(
-        prepare(delivered).groupBy(key).transformWithStateInPandas(logic, out_schema, "Append", "None"), work), order, highest, rows_per_batch)
+        logic.run_on(prepare(delivered), key, out_schema), work), order, highest, rows_per_batch)
     if reached.last is None:
         return spark.createDataFrame([], out_schema)
     out = spark.read.schema(out_schema).parquet(f"{work}/out")
@@ -246,7 +246,7 @@ def stream_connected_check(spark: SparkSession, folder: str, work: str | None =
     process, order = udf.FarFromExpected(threshold), columns[:4]
     logic = StreamedProcess(process, order, [f.split()[0] for f in schema.split(", ")])
     rest = merge_in_order(messages, readings, work, lambda delivered: _append(
-        delivered.groupBy("id").transformWithStateInPandas(logic, schema, "Append", "None"), work), "time", rows_per_batch)
+        logic.run_on(delivered, "id", schema), work), "time", rows_per_batch)
     judged, states = spark.createDataFrame([], schema), None
     if exists(spark, f"{work}/out"):
         judged = spark.read.schema(schema).parquet(f"{work}/out")
@@ -272,7 +272,7 @@ def user_aggregate_stream(
     logic = StreamedAggregates("id", "temperature", table, list(functions.values()), [f.split()[0] for f in schema.split(", ")])
     result = KeyedTable(spark, f"{work}/table", ["id"])
     in_order(stream_table(spark, folder, "readings").where("temperature IS NOT NULL").select("seq", "id", "temperature"), work, lambda delivered: _update(
-        delivered.groupBy("id").transformWithStateInPandas(logic, schema, "Update", "None"), work, lambda changed, batch_id: result.merge(changed, batch_id)),
+        in_lists(delivered.select("id", "temperature"), "id").groupBy("id").transformWithStateInPandas(logic, schema, "Update", "None"), work, lambda changed, batch_id: result.merge(changed, batch_id)),
         rows_per_batch=rows_per_batch)
     final = result.read()
     if final is None:

@@ -4,27 +4,31 @@ from __future__ import annotations
 
 import pickle
 import uuid
+from collections import namedtuple
 from collections.abc import Callable, Iterator
 from functools import reduce
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
-from tidemark.operators.ordered import ROWS_PER_TASK
+from tidemark.operators.ordered import ROWS_PER_TASK, chunk_of
 from tidemark.operators.udf import AggregateFunction, KeyedProcess, KeyState, TableAggregate, fire_timers, handle_row
-from tidemark.session import state_by_cores, stored
+from tidemark.session import state_by_cores, stored, work_dir
 from tidemark.streaming.batches import run_available
 
 SAVED = "saved"
 BEFORE = "before"
-ROWS_PER_BATCH = 10_000_000  # delivered at a time
+ROWS_PER_BATCH = 30_000_000  # delivered at a time
+ROWS_PER_LIST = 1_000_000  # of all keys, put into lists at a time
+ROWS_IN_PYTHON = 100_000  # of a key, held as Python objects at a time
+STEPS = 5_000  # quantiles from which ranges are put together
 
 
 def each_once(stream: DataFrame, *position: str) -> DataFrame:
@@ -40,6 +44,11 @@ def _publish(rows: DataFrame, path: str) -> None:
     spark = rows.sparkSession
     draft = f"{path.rsplit('/', 2)[0]}/_drafts/{uuid.uuid4().hex}"
     rows.write.parquet(draft)
+    _move(spark, draft, path)
+
+
+def _move(spark: SparkSession, draft: str, path: str) -> None:
+    """Rename the finished folder ``draft`` to ``path``."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
     files.mkdirs(folder.getParent())
@@ -76,37 +85,52 @@ def deliver_slices(
         left, number = left - done, number + 1
 
 
-def _in_ranges(rows: DataFrame, order: str, highest: str | None, prior: int | None) -> DataFrame:
-    """``rows`` stored in ranges of ``order``, each once; with ``highest``, also its largest value ``before`` each row, ``prior`` included.
+def _in_slices(
+    rows: DataFrame, order: str, highest: str | None, prior: int | None, rows_per_batch: int,
+) -> tuple[list[str], int | None, int | None]:
+    """Store ``rows``, each once, in slices of ascending ``order`` with about ``rows_per_batch`` rows, copies included.
 
-    Every task sorts one range and runs through it; the largest values of the ranges then join them.
+    With ``highest``, rows also get its largest value ``before`` them, ``prior`` included.
+    Every task sorts one range of ``order``; it starts from the largest value of the ranges before its own.
+    Returns the folders of the slices, and the largest values of ``order`` and ``highest``.
     """
-    parts = max(rows.sparkSession.sparkContext.defaultParallelism, -(-rows.count() // ROWS_PER_TASK))
-    lowest = np.iinfo(np.int64).min
+    spark, lowest = rows.sparkSession, np.iinfo(np.int64).min
+    shares = F.percentile_approx(order, [n / STEPS for n in range(1, STEPS)], 10 * STEPS)
+    count, last, steps = rows.agg(F.count("*"), F.max(order), shares).first()
+    if not count:
+        return [], None, prior
+    size = min(rows_per_batch, ROWS_PER_TASK, -(-count // spark.sparkContext.defaultParallelism))
+    parts = min(-(-count // size), STEPS)
+    cuts = sorted({steps[n * STEPS // parts - 1] for n in range(1, parts)} - {last}) if steps else []
+    ranges, per_slice = len(cuts) + 1, max(1, rows_per_batch * parts // count)
+    placed = rows.withColumn("_part", (chunk_of(F.col(order), cuts) if cuts else F.lit(0)).cast("int"))
+    tops = [lowest if prior is None else prior] * (ranges + 1)
+    if highest is not None:
+        for part, top in placed.groupBy("_part").agg(F.max(highest).cast("long")).collect():
+            tops[part + 1] = lowest if top is None else top
+        tops = np.maximum.accumulate(tops).tolist()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, last, most = TaskContext.get().partitionId(), None, lowest
+        last, most = None, None
         for batch in batches:
             if not batch.num_rows:
                 continue
-            places = batch.column(order)
+            places, part = batch.column(order), batch.column("_part")[0].as_py()
             new = pc.not_equal(places, pa.concat_arrays([pa.array([last], places.type), places[:-1]])).fill_null(True)
-            last, columns = places[-1].as_py(), {name: batch.column(name) for name in batch.schema.names}
+            last, columns = places[-1].as_py(), {name: batch.column(name) for name in rows_schema.names}
             if highest is not None:
                 values = pc.cast(batch.column(highest), pa.int64()).fill_null(lowest).to_numpy(zero_copy_only=False)
-                tops = np.maximum.accumulate(np.concatenate([[most], values]))
-                most, columns[BEFORE] = tops[-1], pa.array(tops[:-1], mask=tops[:-1] == lowest)
-            columns["_part"] = pa.array(np.full(batch.num_rows, part, dtype=np.int32))
+                reached = np.maximum.accumulate(np.concatenate([[tops[part] if most is None else most], values]))
+                most, columns[BEFORE] = reached[-1], pa.array(reached[:-1], mask=reached[:-1] == lowest)
+            columns["_slice"] = pa.array(np.full(batch.num_rows, part // per_slice, dtype=np.int32))
             yield pa.RecordBatch.from_pydict(columns).filter(new)
 
-    schema = StructType(rows.schema.fields + ([StructField(BEFORE, LongType())] if highest else []) + [StructField("_part", IntegerType())])
-    ranges = stored(rows.repartitionByRange(parts, order).sortWithinPartitions(order).mapInArrow(run, schema), "ordered")
-    if highest is None:
-        return ranges.drop("_part")
-    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    tops = ranges.groupBy("_part").agg(F.max(highest).alias("_top")).select("_part", F.max("_top").over(earlier).alias("_earlier"))
-    known = F.greatest(BEFORE, "_earlier", F.lit(prior).cast("long"))
-    return ranges.join(F.broadcast(tops), "_part").withColumn(BEFORE, known).drop("_part", "_earlier")
+    rows_schema = rows.schema
+    schema = StructType(rows_schema.fields + ([StructField(BEFORE, LongType())] if highest else []) + [StructField("_slice", IntegerType())])
+    path = work_dir(spark, "ordered")
+    placed.repartitionById(ranges, F.col("_part")).sortWithinPartitions(order).mapInArrow(run, schema).write.partitionBy("_slice").parquet(path)
+    folders = [f"{path}/_slice={n}" for n in range(-(-ranges // per_slice))]
+    return [folder for folder in folders if exists(spark, folder)], last, None if tops[-1] == lowest else tops[-1]
 
 
 def in_order(
@@ -116,7 +140,7 @@ def in_order(
     """Deliver the stream ``rows``, each once and in ``order``, to the query that ``follow`` runs on a stream of them.
 
     What has arrived is put in order, in whatever order its files came, and cut
-    into slices of about ``rows_per_batch`` rows.  Each is stored in a folder of
+    into slices of about ``rows_per_batch`` rows.  Each is moved to a folder of
     its own under ``<work>/_sorted`` and followed to its end before the next,
     so every slice is one batch of the following query.  A row that belongs
     before those of an earlier run stops the job.
@@ -126,24 +150,35 @@ def in_order(
     Returns the ``last`` position and the ``highest`` value reached so far.
     """
     spark = rows.sparkSession
-    reached = f"last {dict(rows.dtypes)[order]}, highest {'long' if highest is None else dict(rows.dtypes)[highest]}"
-    names = [*rows.columns, *([BEFORE] if highest else [])]
+    reached = f"last {dict(rows.dtypes)[order]}, highest long"
+    schema = StructType(rows.schema.fields + ([StructField(BEFORE, LongType())] if highest else []))
+
+    def follow_sorted() -> None:
+        with state_by_cores(spark):
+            follow(spark.readStream.schema(schema).parquet(f"{work}/_sorted/*"))
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        prior = spark.read.schema(reached).parquet(f"{work}/_reached/{batch_id - 1}").first() if batch_id else Row(last=None, highest=None)
-        batch = _in_ranges(batch, order, highest, prior.highest)  # rows that share a position are copies
-        if prior.last is not None:
-            old = batch.where(F.col(order) <= prior.last)
+        last, top = spark.read.schema(reached).parquet(f"{work}/_reached/{batch_id - 1}").first() if batch_id else (None, None)
+        number = 0
+        while exists(spark, f"{work}/_sorted/{batch_id}-{number}"):  # left by a run that was stopped
+            done = spark.read.schema(schema).parquet(f"{work}/_sorted/{batch_id}-{number}")
+            last, top = done.agg(F.max(order), F.greatest(F.max(highest), F.lit(top)).cast("long") if highest else F.lit(None)).first()
+            number += 1
+        if number:
+            follow_sorted()
+        if last is not None:
+            old = batch.where(F.col(order) <= last).select(order).distinct()  # rows that share a position are copies
             first = old.agg(F.min(order)).first()[0]
             if first is not None:
-                known = spark.read.schema(rows.schema).parquet(f"{work}/_sorted/*").where(F.col(order) >= first).select(order)
-                refuse_late(old.join(known, order, "left_anti").count(), prior.last, order)
-        fresh = batch if prior.last is None else batch.where(F.col(order) > prior.last)
-        deliver_slices(spark, fresh.select(*names), fresh.count(), prior.last, work, str(batch_id), follow, order, rows_per_batch)
+                known = spark.read.schema(schema).parquet(f"{work}/_sorted/*").where(F.col(order) >= first).select(order)
+                refuse_late(old.join(known, order, "left_anti").count(), last, order)
+            batch = batch.where(F.col(order) > last)
+        slices, newest, top = _in_slices(batch, order, highest, top, rows_per_batch)
+        for number, path in enumerate(slices, number):
+            _move(spark, path, f"{work}/_sorted/{batch_id}-{number}")
+            follow_sorted()
         if not exists(spark, f"{work}/_reached/{batch_id}"):
-            top = F.lit(None) if highest is None else F.greatest(F.max(highest), F.lit(prior.highest))
-            _publish(fresh.agg(F.greatest(F.max(order), F.lit(prior.last)).alias("last"), top.cast("long").alias("highest")),
-                     f"{work}/_reached/{batch_id}")
+            _publish(spark.createDataFrame([(last if newest is None else newest, top)], reached), f"{work}/_reached/{batch_id}")
 
     run_available(rows.writeStream.foreachBatch(deliver).option("checkpointLocation", f"{work}/_arrived").trigger(availableNow=True).start())
     if not exists(spark, f"{work}/_reached"):
@@ -185,6 +220,40 @@ def refuse_late(late: int, last: int, order: str) -> None:
                          "run the job over all files with a new work folder")
 
 
+def in_lists(rows: DataFrame, key: str) -> DataFrame:
+    """``rows`` with those of a key put together: one row per key for up to about ``ROWS_PER_LIST`` rows, every other column a list.
+
+    A stateful processor is handed single rows, which takes longer than most logic; so it gets few large ones.
+    Timestamps become microseconds.
+    """
+    times = [name for name, kind in rows.dtypes if kind == "timestamp" and name != key]
+    rows = rows.withColumns({name: F.unix_micros(name) for name in times})
+
+    def together(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        table = pa.Table.from_batches(held).combine_chunks()
+        codes = pc.fill_null(table[key].combine_chunks().dictionary_encode().indices, -1).to_numpy(zero_copy_only=False)
+        by_key = np.argsort(codes, kind="stable")
+        starts = np.flatnonzero(np.diff(codes[by_key], prepend=-2))
+        table, ends = table.take(pa.array(by_key)), pa.array(np.append(starts, len(codes)), pa.int32())
+        columns = [table[name].combine_chunks() for name in table.column_names]
+        return pa.RecordBatch.from_arrays(
+            [c.take(pa.array(starts)) if name == key else pa.ListArray.from_arrays(ends, c) for name, c in zip(table.column_names, columns)],
+            names=table.column_names)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            held.append(batch)
+            size += batch.num_rows
+            if size >= ROWS_PER_LIST:
+                yield together(held)
+                held, size = [], 0
+        if size:
+            yield together(held)
+
+    return rows.mapInArrow(run, StructType([f if f.name == key else StructField(f.name, ArrayType(f.dataType)) for f in rows.schema.fields]))
+
+
 class StreamedProcess(StatefulProcessor):
     """Runs a :class:`KeyedProcess` on a stream whose batches come in order, as :func:`in_order` delivers them.
 
@@ -194,18 +263,32 @@ class StreamedProcess(StatefulProcessor):
     """
 
     def __init__(self, process: KeyedProcess, order: str | list[str], out_columns: list[str], clock: str | None = None):
-        self.process, self.order, self.out_columns, self.clock = process, order, out_columns, clock
+        self.process, self.order, self.out_columns, self.clock = process, [order] if isinstance(order, str) else order, out_columns, clock
+
+    def run_on(self, rows: DataFrame, key: str, out_schema: str) -> DataFrame:
+        """What the process gives for the stream ``rows``."""
+        self.key, self.columns = key, rows.columns
+        self.times = [name for name, kind in rows.dtypes if kind == "timestamp"]
+        return in_lists(rows, key).groupBy(key).transformWithStateInPandas(self, out_schema, "Append", "None")
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.saved = handle.getValueState(SAVED, "logic BINARY")
+        self.row = namedtuple("Row", self.columns, rename=True)
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows), ignore_index=True).sort_values(self.order)
-        state = pickle.loads(self.saved.get()[0]) if self.saved.exists() else KeyState(self.process.open())
-        clock_pos = None if self.clock is None else batch.columns.get_loc(self.clock)
+        parts = list(rows)
+        held = {name: np.concatenate([v for part in parts for v in part[name]]) for name in self.columns if name != self.key}
+        places = np.lexsort([held[name] for name in reversed(self.order)])
+        saved = self.saved.get()
+        state = KeyState(self.process.open()) if saved is None else pickle.loads(saved[0])
+        clock_pos = None if self.clock is None else self.columns.index(self.clock)
         out = []
-        for row in batch.itertuples(index=False):
-            out.extend(handle_row(self.process, state, key[0], row, clock_pos))
+        for start in range(0, len(places), ROWS_IN_PYTHON):
+            now = places[start : start + ROWS_IN_PYTHON]
+            values = [repeat(key[0]) if name == self.key else list(pd.to_datetime(held[name][now], unit="us")) if name in self.times
+                      else held[name][now].tolist() for name in self.columns]
+            for row in map(self.row._make, zip(*values)):
+                out.extend(handle_row(self.process, state, key[0], row, clock_pos))
         self.saved.update((pickle.dumps(state),))
         if out:
             yield pd.DataFrame(out, columns=self.out_columns)
@@ -238,7 +321,7 @@ def outstanding(states: DataFrame, process: KeyedProcess, out_schema: str, now)
 class StreamedAggregates(StatefulProcessor):
     """Runs a table aggregate and any number of aggregates over each key's ``value``, with their accumulators in the state store.
 
-    Gives a changed key's rows of the table aggregate, each with the results of the others.
+    Takes rows as :func:`in_lists` gives them.  Gives a changed key's rows of the table aggregate, each with the results of the others.
     """
 
     def __init__(self, key: str, value: str, table: TableAggregate, functions: list[AggregateFunction], out_columns: list[str]):
@@ -249,11 +332,13 @@ class StreamedAggregates(StatefulProcessor):
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         every = [self.table, *self.functions]
-        held = pickle.loads(self.saved.get()[0]) if self.saved.exists() else [f.create() for f in every]
+        saved = self.saved.get()
+        held = [f.create() for f in every] if saved is None else pickle.loads(saved[0])
         for part in rows:
-            values = part[self.value].tolist()
-            for n, f in enumerate(every):
-                held[n] = reduce(f.accumulate, values, held[n])
+            for values in part[self.value]:
+                values = values.tolist()
+                for n, f in enumerate(every):
+                    held[n] = reduce(f.accumulate, values, held[n])
         self.saved.update((pickle.dumps(held),))
         results = [f.result(acc) for f, acc in zip(self.functions, held[1:])]
         yield pd.DataFrame([(key[0], *row, *results) for row in self.table.emit(held[0])], columns=self.out_columns)
