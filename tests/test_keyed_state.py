@@ -1,5 +1,6 @@
 """Keyed-state operators give the same result however a key's rows are cut into chunks."""
 
+import bisect
 import datetime
 import random
 
@@ -8,7 +9,7 @@ from helpers import collect, rows
 from pyspark.sql import functions as F
 
 from tidemark.operators import state, udf
-from tidemark.operators.ordered import OrderedScan
+from tidemark.operators.ordered import OrderedScan, chunk_of
 
 START = datetime.datetime(2024, 3, 4)
 
@@ -94,3 +95,10 @@ def test_parts_of_a_scan_do_not_grow_with_the_input(spark):
     scan = OrderedScan(readings, ["id"], "seq")
     sizes = [r["count"] for r in scan.rows.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 2_400_000 and max(sizes) < 400_000
+
+
+@pytest.mark.parametrize("cuts", [[5], [1, 4, 9, 16, 25], list(range(0, 2100, 3))])
+def test_a_chunk_is_looked_up_by_halving(spark, cuts):
+    found = spark.range(-2, 2110).select("id", chunk_of(F.col("id"), cuts).alias("chunk"))
+    assert all(r.chunk == bisect.bisect_left(cuts, r.id) for r in found.collect())
+    assert "filter(" not in str(chunk_of(F.col("id"), cuts))  # which would compare a value with every cut of a group

@@ -12,7 +12,6 @@ fits in one chunk the carry is empty and the plan is a single keyed window.
 from __future__ import annotations
 
 import json
-import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -52,13 +51,11 @@ def chunk_cuts(df: DataFrame, order: str, rows_per_chunk: int | None) -> list[in
 
 
 def chunk_of(value: Column, cuts: list[int]) -> Column:
-    """The number of ``cuts`` below ``value``, looked up in two steps."""
-    step = max(1, math.isqrt(len(cuts)))
-    groups = [cuts[at : at + step] for at in range(0, len(cuts), step)]
-    below = lambda numbers: F.size(F.filter(numbers, lambda cut: cut < value))
-    group = below(F.from_json(F.lit(json.dumps([g[0] for g in groups])), "array<bigint>"))
-    own = F.element_at(F.from_json(F.lit(json.dumps(groups)), "array<array<bigint>>"), F.greatest(group, F.lit(1)))
-    return (F.greatest(group - 1, F.lit(0)) * step + below(own)).cast("bigint")
+    """The number of ``cuts`` below ``value``, looked up by halving."""
+    steps = F.array(*[F.lit(1 << n) for n in reversed(range(len(cuts).bit_length()))])
+    numbers = F.from_json(F.lit(json.dumps(cuts)), "array<bigint>")
+    below = lambda at, step: F.when(F.get(numbers, at + step - 1) < value, at + step).otherwise(at)
+    return F.aggregate(steps, F.lit(0), below).cast("bigint")
 
 
 class OrderedScan:
