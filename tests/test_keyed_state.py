@@ -3,6 +3,7 @@
 import bisect
 import datetime
 import random
+from collections import namedtuple
 
 import pytest
 from helpers import collect, rows
@@ -102,3 +103,13 @@ def test_a_chunk_is_looked_up_by_halving(spark, cuts):
     found = spark.range(-2, 2110).select("id", chunk_of(F.col("id"), cuts).alias("chunk"))
     assert all(r.chunk == bisect.bisect_left(cuts, r.id) for r in found.collect())
     assert "filter(" not in str(chunk_of(F.col("id"), cuts))  # which would compare a value with every cut of a group
+
+
+def test_rows_handled_together_meet_timers_in_order():
+    made = namedtuple("Row", "id temperature clock")
+    rows = [made("a", 1.0, 0), made("a", 2.0, None), made("a", 3.0, float("nan")), made("a", 4.0, 10), made("a", 3.0, 19), made("a", 5.0, 20), made("a", 5.0, 40)]
+    logic = udf.RisingAlerts(10)
+    once, apart = udf.KeyState(logic.open()), udf.KeyState(logic.open())
+    assert udf.handle_rows(logic, once, "a", rows, 2) == [("a", 10), ("a", 30)]
+    assert [out for row in rows for out in udf.handle_rows(logic, apart, "a", [row], 2)] == [("a", 10), ("a", 30)]
+    assert once == apart and once.timers == apart.timers == set()

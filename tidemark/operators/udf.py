@@ -10,7 +10,7 @@ without collecting a group.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 import json
 import pickle
 from typing import Any
@@ -324,12 +324,16 @@ def fire_timers(process: KeyedProcess, state: KeyState, key, now=None) -> Iterat
         yield from process.on_timer(state, key, due)
 
 
-def handle_row(process: KeyedProcess, state: KeyState, key, row, clock_pos: int | None) -> Iterator[tuple]:
-    """Output of one row, after that of the timers its clock (the column at ``clock_pos``) has reached."""
-    now = None if clock_pos is None else row[clock_pos]
-    if now is not None and not pd.isna(now):
-        yield from fire_timers(process, state, key, now)
-    yield from process.process(state, row)
+def handle_rows(process: KeyedProcess, state: KeyState, key, rows: Iterable, clock_pos: int | None) -> list[tuple]:
+    """Output of a key's next rows, each after that of the timers its clock (the column at ``clock_pos``) has reached."""
+    out, handle = [], process.process
+    for row in rows:
+        if clock_pos is not None and state.timers:
+            now = row[clock_pos]
+            if now is not None and min(state.timers) <= now:  # false for a missing time
+                out.extend(fire_timers(process, state, key, now))
+        out.extend(handle(state, row))
+    return out
 
 
 def keyed_process(
@@ -376,7 +380,7 @@ def keyed_process(
                 if resumes and row.logic is not None:
                     state = pickle.loads(row.logic)
                 else:
-                    out.extend(handle_row(process, state, k, row, clock_pos))
+                    out.extend(handle_rows(process, state, k, (row,), clock_pos))
             if out:
                 yield pd.DataFrame(out, columns=out_cols)
         last = list(finish())
@@ -499,7 +503,7 @@ class OpenSessions(KeyedProcess):
         return {"sessions": []}
 
     def process(self, state: KeyState, row):
-        time, value, mark = (getattr(row, c) for c in (self.time, self.value, self.watermark))
+        time, value, mark = getattr(row, self.time), getattr(row, self.value), getattr(row, self.watermark)
         closed, apart, joined = [], [], (time, time, 1, value, time)
         for session in state["sessions"]:
             first, last, rows, low, _ = session

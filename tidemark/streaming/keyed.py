@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
 from tidemark.operators.ordered import ROWS_PER_TASK, chunk_of
-from tidemark.operators.udf import AggregateFunction, KeyedProcess, KeyState, TableAggregate, fire_timers, handle_row
+from tidemark.operators.udf import AggregateFunction, KeyedProcess, KeyState, TableAggregate, fire_timers, handle_rows
 from tidemark.session import state_by_cores, stored, work_dir
 from tidemark.streaming.batches import run_available
 
@@ -287,8 +287,7 @@ class StreamedProcess(StatefulProcessor):
             now = places[start : start + ROWS_IN_PYTHON]
             values = [repeat(key[0]) if name == self.key else list(pd.to_datetime(held[name][now], unit="us")) if name in self.times
                       else held[name][now].tolist() for name in self.columns]
-            for row in map(self.row._make, zip(*values)):
-                out.extend(handle_row(self.process, state, key[0], row, clock_pos))
+            out.extend(handle_rows(self.process, state, key[0], map(self.row._make, zip(*values)), clock_pos))
         self.saved.update((pickle.dumps(state),))
         if out:
             yield pd.DataFrame(out, columns=self.out_columns)
