@@ -163,3 +163,13 @@ def test_arriving_rows_are_delivered_in_slices_each_once(spark, tmp_path):
     for _, _, time in readings[:999]:
         highest.append(time if highest[-1] is None else max(highest[-1], time))
     assert [r[3] for part in slices for r in part] == highest
+
+
+def test_a_query_that_sorts_by_key_gets_rows_as_they_arrived(spark, tmp_path):
+    made = [(n * 7 % 1000, "a", n) for n in range(1000)] + [(5, "a", 715)] * 3  # with copies
+    spark.createDataFrame(made, "seq long, id string, time long").repartition(3).write.parquet(f"{tmp_path}/in")
+    rows = spark.readStream.schema("seq long, id string, time long").parquet(f"{tmp_path}/in")
+    reached = keyed.in_order(rows, f"{tmp_path}/work", lambda delivered: None, highest="time", rows_per_batch=300, sort=False)
+    assert tuple(reached) == (999, 999)
+    slices = [sorted(map(tuple, spark.read.parquet(f"{tmp_path}/work/_sorted/0-{n}").collect())) for n in range(4)]
+    assert [row for part in slices for row in part] == sorted(made) and max(map(len, slices)) <= 310

@@ -110,17 +110,17 @@ def stream_sensor_messages(spark: SparkSession, folder: str, work: str | None =
 def _process(
     rows: DataFrame, process: udf.KeyedProcess, out_schema: str, work: str, rows_per_batch: int, key: str = "id", order: str = "seq",
     clock: str | None = None, highest: str | None = None, prepare: Callable[[DataFrame], DataFrame] = lambda delivered: delivered,
-    ends_now: bool = False,
+    ends_now: bool = False, sort: bool = False,
 ) -> DataFrame:
     """Run user logic over each key's rows in order; with ``ends_now``, add what it would give if the stream ended here.
 
-    ``prepare`` makes the logic's rows from those delivered, which have the
-    running maximum of ``highest`` (see :func:`in_order`).
+    ``prepare`` makes the logic's rows from those delivered, which with ``sort``
+    have the running maximum of ``highest`` (see :func:`in_order`).
     """
     spark, names = rows.sparkSession, [f.strip().split()[0] for f in out_schema.split(",")]
     logic = StreamedProcess(process, order, names, clock)
     reached = in_order(rows, work, lambda delivered: _append(
-        logic.run_on(prepare(delivered), key, out_schema), work), order, highest, rows_per_batch)
+        logic.run_on(prepare(delivered), key, out_schema), work), order, highest, rows_per_batch, sort)
     if reached.last is None:
         return spark.createDataFrame([], out_schema)
     out = spark.read.schema(out_schema).parquet(f"{work}/out")
@@ -193,7 +193,7 @@ def user_timers_silent_sensors(spark: SparkSession, folder: str, work: str | Non
     rows = stream_table(spark, folder, "readings").select("seq", "id", F.unix_micros("clock").alias("clock"))
     now = F.greatest(BEFORE, "clock").alias("now")
     fired = _process(rows, udf.SilenceAlerts(silence_seconds * 1_000_000), "seq BIGINT, id STRING, last_seen BIGINT, fired_at BIGINT", work,
-                     rows_per_batch, clock="now", highest="clock", prepare=lambda delivered: delivered.select("seq", "id", now), ends_now=True)
+                     rows_per_batch, clock="now", highest="clock", prepare=lambda delivered: delivered.select("seq", "id", now), ends_now=True, sort=True)
     return fired.select("seq", "id", *[F.timestamp_micros(c).alias(c) for c in ("last_seen", "fired_at")])
 
 
@@ -210,7 +210,7 @@ def stream_session_window_min_last(spark: SparkSession, folder: str, work: str |
         "timestamp IS NOT NULL AND temperature IS NOT NULL").select("seq", "id", "timestamp", "temperature")
     sessions = _process(
         rows, udf.OpenSessions(gap), "id STRING, first BIGINT, last BIGINT, rows BIGINT, min_temperature DOUBLE, last_timestamp BIGINT", work,
-        rows_per_batch, highest="timestamp", ends_now=True,
+        rows_per_batch, highest="timestamp", ends_now=True, sort=True,
         prepare=lambda delivered: delivered.select(*rows.columns, (F.col(BEFORE) - delay).alias("watermark")))
     return sessions.select("id", F.timestamp_seconds("first").alias("session_start"), F.timestamp_seconds(F.col("last") + gap).alias("session_end"),
                            "rows", F.coalesce("min_temperature", F.lit(float("nan"))).alias("min_temperature"),  # pandas gives NaN back as null
@@ -269,11 +269,11 @@ def user_aggregate_stream(
     """
     work = _prepare(spark, "aggregate_stream", work)
     schema = ", ".join(["id STRING", table.schema, *[f"{name} DOUBLE" for name in functions]])
-    logic = StreamedAggregates("id", "temperature", table, list(functions.values()), [f.split()[0] for f in schema.split(", ")])
+    logic = StreamedAggregates("id", "temperature", "seq", table, list(functions.values()), [f.split()[0] for f in schema.split(", ")])
     result = KeyedTable(spark, f"{work}/table", ["id"])
     in_order(stream_table(spark, folder, "readings").where("temperature IS NOT NULL").select("seq", "id", "temperature"), work, lambda delivered: _update(
-        in_lists(delivered.select("id", "temperature"), "id").groupBy("id").transformWithStateInPandas(logic, schema, "Update", "None"), work, lambda changed, batch_id: result.merge(changed, batch_id)),
-        rows_per_batch=rows_per_batch)
+        in_lists(delivered, "id").groupBy("id").transformWithStateInPandas(logic, schema, "Update", "None"), work, lambda changed, batch_id: result.merge(changed, batch_id)),
+        rows_per_batch=rows_per_batch, sort=False)
     final = result.read()
     if final is None:
         return spark.createDataFrame([], schema)

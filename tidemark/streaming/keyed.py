@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import pickle
 import uuid
 from collections import namedtuple
@@ -13,14 +14,15 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
-from tidemark.operators.ordered import ROWS_PER_TASK, chunk_of
+from tidemark.operators.ordered import ROWS_PER_TASK
 from tidemark.operators.udf import AggregateFunction, KeyedProcess, KeyState, TableAggregate, fire_timers, handle_rows
-from tidemark.session import state_by_cores, stored, work_dir
+from tidemark.session import one_pass_writes, state_by_cores, stored, work_dir
 from tidemark.streaming.batches import run_available
 
 SAVED = "saved"
@@ -28,7 +30,7 @@ BEFORE = "before"
 ROWS_PER_BATCH = 30_000_000  # delivered at a time
 ROWS_PER_LIST = 1_000_000  # of all keys, put into lists at a time
 ROWS_IN_PYTHON = 100_000  # of a key, held as Python objects at a time
-STEPS = 5_000  # quantiles from which ranges are put together
+STEPS = 1_000  # quantiles from which ranges are put together
 
 
 def each_once(stream: DataFrame, *position: str) -> DataFrame:
@@ -85,6 +87,24 @@ def deliver_slices(
         left, number = left - done, number + 1
 
 
+def _steps(order: str) -> Column:
+    """Quantiles of ``order``, for :func:`_cuts`."""
+    return F.percentile_approx(order, [n / STEPS for n in range(1, STEPS)], 2 * STEPS)
+
+
+def _cuts(steps: list[int] | None, parts: int) -> list[float]:
+    """Where to cut at the quantiles ``steps`` for about ``parts`` ranges of equal size."""
+    return sorted({float(steps[n * STEPS // parts - 1]) for n in range(1, parts)}) if steps else []
+
+
+def _in_ranges(rows: DataFrame, order: str, cuts: list[float], name: str) -> DataFrame:
+    """``rows`` with the number of their range of ``order``, each of which starts at one of ``cuts``."""
+    if not cuts:
+        return rows.withColumn(name, F.lit(0))
+    ranges = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=order, outputCol=name)
+    return ranges.transform(rows).withColumn(name, F.col(name).cast("int"))
+
+
 def _in_slices(
     rows: DataFrame, order: str, highest: str | None, prior: int | None, rows_per_batch: int,
 ) -> tuple[list[str], int | None, int | None]:
@@ -95,15 +115,14 @@ def _in_slices(
     Returns the folders of the slices, and the largest values of ``order`` and ``highest``.
     """
     spark, lowest = rows.sparkSession, np.iinfo(np.int64).min
-    shares = F.percentile_approx(order, [n / STEPS for n in range(1, STEPS)], 10 * STEPS)
-    count, last, steps = rows.agg(F.count("*"), F.max(order), shares).first()
+    count, last, steps = rows.agg(F.count("*"), F.max(order), _steps(order)).first()
     if not count:
         return [], None, prior
     size = min(rows_per_batch, ROWS_PER_TASK, -(-count // spark.sparkContext.defaultParallelism))
     parts = min(-(-count // size), STEPS)
-    cuts = sorted({steps[n * STEPS // parts - 1] for n in range(1, parts)} - {last}) if steps else []
+    cuts = _cuts(steps, parts)
     ranges, per_slice = len(cuts) + 1, max(1, rows_per_batch * parts // count)
-    placed = rows.withColumn("_part", (chunk_of(F.col(order), cuts) if cuts else F.lit(0)).cast("int"))
+    placed = _in_ranges(rows, order, cuts, "_part")
     tops = [lowest if prior is None else prior] * (ranges + 1)
     if highest is not None:
         for part, top in placed.groupBy("_part").agg(F.max(highest).cast("long")).collect():
@@ -128,14 +147,31 @@ def _in_slices(
     rows_schema = rows.schema
     schema = StructType(rows_schema.fields + ([StructField(BEFORE, LongType())] if highest else []) + [StructField("_slice", IntegerType())])
     path = work_dir(spark, "ordered")
-    placed.repartitionById(ranges, F.col("_part")).sortWithinPartitions(order).mapInArrow(run, schema).write.partitionBy("_slice").parquet(path)
+    with one_pass_writes(spark):
+        placed.repartitionById(ranges, F.col("_part")).sortWithinPartitions(order).mapInArrow(run, schema).write.partitionBy("_slice").parquet(path)
     folders = [f"{path}/_slice={n}" for n in range(-(-ranges // per_slice))]
     return [folder for folder in folders if exists(spark, folder)], last, None if tops[-1] == lowest else tops[-1]
 
 
+def _in_coarse_slices(
+    rows: DataFrame, order: str, highest: str | None, prior: int | None, rows_per_batch: int,
+) -> tuple[list[str], int | None, int | None]:
+    """As :func:`_in_slices`, but a slice holds its rows as they arrived, with their copies and without what was ``before`` them."""
+    spark = rows.sparkSession
+    top = F.greatest(F.max(highest), F.lit(prior)).cast("long") if highest else F.lit(None)
+    count, last, top, steps = rows.agg(F.count("*"), F.max(order), top, _steps(order)).first()
+    if not count:
+        return [], None, prior
+    cuts, path = _cuts(steps, min(-(-count // rows_per_batch), STEPS)), work_dir(spark, "ordered")
+    with one_pass_writes(spark):
+        _in_ranges(rows, order, cuts, "_slice").write.partitionBy("_slice").parquet(path)
+    folders = [f"{path}/_slice={n}" for n in range(len(cuts) + 1)]
+    return [folder for folder in folders if exists(spark, folder)], last, top
+
+
 def in_order(
     rows: DataFrame, work: str, follow: Callable[[DataFrame], None], order: str = "seq", highest: str | None = None,
-    rows_per_batch: int = ROWS_PER_BATCH,
+    rows_per_batch: int = ROWS_PER_BATCH, sort: bool = True,
 ) -> Row:
     """Deliver the stream ``rows``, each once and in ``order``, to the query that ``follow`` runs on a stream of them.
 
@@ -148,10 +184,15 @@ def in_order(
     With ``highest``, a column of whole numbers, every row also gets its
     largest value among all rows ``before`` it, over all keys and batches.
     Returns the ``last`` position and the ``highest`` value reached so far.
+
+    Without ``sort``, only the slices are in order: within one, rows come as
+    they arrived, copies included, and without that column.  That is much
+    less work, and enough for a query that puts each key's rows in order itself.
     """
     spark = rows.sparkSession
+    cut = _in_slices if sort else _in_coarse_slices
     reached = f"last {dict(rows.dtypes)[order]}, highest long"
-    schema = StructType(rows.schema.fields + ([StructField(BEFORE, LongType())] if highest else []))
+    schema = StructType(rows.schema.fields + ([StructField(BEFORE, LongType())] if highest and sort else []))
 
     def follow_sorted() -> None:
         with state_by_cores(spark):
@@ -173,7 +214,7 @@ def in_order(
                 known = spark.read.schema(schema).parquet(f"{work}/_sorted/*").where(F.col(order) >= first).select(order)
                 refuse_late(old.join(known, order, "left_anti").count(), last, order)
             batch = batch.where(F.col(order) > last)
-        slices, newest, top = _in_slices(batch, order, highest, top, rows_per_batch)
+        slices, newest, top = cut(batch, order, highest, top, rows_per_batch)
         for number, path in enumerate(slices, number):
             _move(spark, path, f"{work}/_sorted/{batch_id}-{number}")
             follow_sorted()
@@ -258,8 +299,8 @@ class StreamedProcess(StatefulProcessor):
     """Runs a :class:`KeyedProcess` on a stream whose batches come in order, as :func:`in_order` delivers them.
 
     The state store holds each key's user state and timers.  A key's rows of one
-    batch are held together to be put in order, so the batch size bounds the
-    memory it needs.
+    batch are held together to be put in order and rid of copies, so the batch
+    size bounds the memory it needs.
     """
 
     def __init__(self, process: KeyedProcess, order: str | list[str], out_columns: list[str], clock: str | None = None):
@@ -279,6 +320,8 @@ class StreamedProcess(StatefulProcessor):
         parts = list(rows)
         held = {name: np.concatenate([v for part in parts for v in part[name]]) for name in self.columns if name != self.key}
         places = np.lexsort([held[name] for name in reversed(self.order)])
+        positions = [held[name][places] for name in self.order]
+        places = places[np.append(True, np.any([p[1:] != p[:-1] for p in positions], axis=0))]  # rows that share a position are copies
         saved = self.saved.get()
         state = KeyState(self.process.open()) if saved is None else pickle.loads(saved[0])
         clock_pos = None if self.clock is None else self.columns.index(self.clock)
@@ -320,11 +363,11 @@ def outstanding(states: DataFrame, process: KeyedProcess, out_schema: str, now)
 class StreamedAggregates(StatefulProcessor):
     """Runs a table aggregate and any number of aggregates over each key's ``value``, with their accumulators in the state store.
 
-    Takes rows as :func:`in_lists` gives them.  Gives a changed key's rows of the table aggregate, each with the results of the others.
+    Takes rows as :func:`in_lists` gives them; those that share ``order`` are copies and count once.  Gives a changed key's rows of the table aggregate, each with the results of the others.
     """
 
-    def __init__(self, key: str, value: str, table: TableAggregate, functions: list[AggregateFunction], out_columns: list[str]):
-        self.key, self.value, self.table, self.functions, self.out_columns = key, value, table, functions, out_columns
+    def __init__(self, key: str, value: str, order: str, table: TableAggregate, functions: list[AggregateFunction], out_columns: list[str]):
+        self.key, self.value, self.order, self.table, self.functions, self.out_columns = key, value, order, table, functions, out_columns
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.saved = handle.getValueState(SAVED, "accumulators BINARY")
@@ -333,11 +376,13 @@ class StreamedAggregates(StatefulProcessor):
         every = [self.table, *self.functions]
         saved = self.saved.get()
         held = [f.create() for f in every] if saved is None else pickle.loads(saved[0])
-        for part in rows:
-            for values in part[self.value]:
-                values = values.tolist()
-                for n, f in enumerate(every):
-                    held[n] = reduce(f.accumulate, values, held[n])
+        parts = list(rows)
+        places, values = [np.concatenate([v for part in parts for v in part[name]]) for name in (self.order, self.value)]
+        values = values[np.unique(places, return_index=True)[1]]
+        for start in range(0, len(values), ROWS_IN_PYTHON):
+            now = values[start : start + ROWS_IN_PYTHON].tolist()
+            for n, f in enumerate(every):
+                held[n] = reduce(f.accumulate, now, held[n])
         self.saved.update((pickle.dumps(held),))
         results = [f.result(acc) for f, acc in zip(self.functions, held[1:])]
         yield pd.DataFrame([(key[0], *row, *results) for row in self.table.emit(held[0])], columns=self.out_columns)
