@@ -5,12 +5,15 @@ import datetime
 import random
 from collections import namedtuple
 
+import numpy as np
+import pandas as pd
 import pytest
 from helpers import collect, rows
 from pyspark.sql import functions as F
 
 from tidemark.operators import state, udf
 from tidemark.operators.ordered import OrderedScan, chunk_of
+from tidemark.streaming import keyed
 
 START = datetime.datetime(2024, 3, 4)
 
@@ -113,3 +116,43 @@ def test_rows_handled_together_meet_timers_in_order():
     assert udf.handle_rows(logic, once, "a", rows, 2) == [("a", 10), ("a", 30)]
     assert [out for row in rows for out in udf.handle_rows(logic, apart, "a", [row], 2)] == [("a", 10), ("a", 30)]
     assert once == apart and once.timers == apart.timers == set()
+
+
+class Held:
+    """A value state in memory."""
+
+    def __init__(self):
+        self.value = None
+
+    def get(self):
+        return self.value
+
+    def update(self, value):
+        self.value = value
+
+
+def test_user_aggregates_take_copies_in_a_batch_once():
+    logic = keyed.StreamedAggregates("id", "temperature", "seq", udf.top2_table_aggregate(), [udf.average_function()], ["id", "temp", "rank", "avg"])
+    logic.saved = Held()
+    parts = [pd.DataFrame({"seq": [np.array([3, 1])], "temperature": [np.array([8.0, 1.0])]}),
+             pd.DataFrame({"seq": [np.array([2, 3])], "temperature": [np.array([3.0, 8.0])]})]
+    (out,) = logic.handleInputRows(("a",), iter(parts), None)
+    assert out.values.tolist() == [["a", 8.0, 1, 4.0], ["a", 3.0, 2, 4.0]]
+
+
+def test_user_logic_takes_copies_in_a_batch_once_and_in_order():
+    class Seen(udf.KeyedProcess):
+        def process(self, state, row):
+            return [(row.seq, row.id)]
+
+    logic = keyed.StreamedProcess(Seen(), "seq", ["seq", "id"])
+    logic.key, logic.columns, logic.times, logic.row = "id", ["seq", "id"], [], namedtuple("Row", "seq id")
+    logic.saved = Held()
+    (out,) = logic.handleInputRows(("a",), iter([pd.DataFrame({"seq": [np.array([9, 4]), np.array([4, 5, 9])]})]), None)
+    assert out.values.tolist() == [[4, "a"], [5, "a"], [9, "a"]]
+
+
+@pytest.mark.parametrize("cuts", [[], [5.0], [1.0, 4.0, 9.0]])
+def test_rows_fall_into_ranges_without_a_lookup_for_each_cut(spark, cuts):
+    found = keyed._in_ranges(spark.range(-2, 20), "id", cuts, "part").collect()
+    assert len(found) == 22 and all(r.part == bisect.bisect_right(cuts, r.id) for r in found)
