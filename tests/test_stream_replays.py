@@ -173,3 +173,27 @@ def test_a_query_that_sorts_by_key_gets_rows_as_they_arrived(spark, tmp_path):
     assert tuple(reached) == (999, 999)
     slices = [sorted(map(tuple, spark.read.parquet(f"{tmp_path}/work/_sorted/0-{n}").collect())) for n in range(4)]
     assert [row for part in slices for row in part] == sorted(made) and max(map(len, slices)) <= 310
+
+
+def test_rows_in_order_know_the_highest_so_far(spark, tmp_path):
+    made = [(n, None if n < 2 else (n * 7) % 1000) for n in range(1000)]
+    spark.createDataFrame(made, "seq long, time long").repartition(3).write.parquet(f"{tmp_path}/in")
+    rows = spark.readStream.schema("seq long, time long").parquet(f"{tmp_path}/in")
+    keyed.in_order(rows, f"{tmp_path}/work", lambda delivered: None, highest="time", rows_per_batch=300, running=keyed.SO_FAR)
+    got = sorted(map(tuple, spark.read.parquet(f"{tmp_path}/work/_sorted/*").select("seq", keyed.SO_FAR).collect()))
+    assert got == [(n, None if n < 2 else max(time for _, time in made[2 : n + 1])) for n, _ in made]
+
+
+def test_connected_inputs_are_stored_once_before_and_once_after_merging(spark, tmp_path):
+    start = datetime.datetime(2024, 3, 4, tzinfo=datetime.timezone.utc)
+    times = [start + datetime.timedelta(seconds=n) for n in range(20)]
+    readings = [(n, "a", None if n == 4 else float(n), at) for n, at in enumerate(times)]
+    spark.createDataFrame(readings, "seq long, id string, temperature double, clock timestamp").write.parquet(f"{tmp_path}/readings.parquet")
+    messages = [(0, n, at, f"a,{n},30.0") for n, at in enumerate(times)]
+    spark.createDataFrame(messages, "partition int, offset long, ts timestamp, value string").write.parquet(f"{tmp_path}/sensor_messages.parquet")
+    got = jobs.stream_connected_check(spark, str(tmp_path), work=f"{tmp_path}/work").collect()
+    assert sorted((r.seq, r.expected, r.status) for r in got) == [(n, 30.0, "warning" if n < 20 else "healthy") for n in range(20) if n != 4]
+    stored = sum(pq.read_metadata(f"{folder}/{name}").num_rows for folder, _, names in os.walk(f"{tmp_path}/work")
+                 for name in names if name.endswith(".parquet") and "_reached" not in folder)
+    # 20 readings and 20 messages as they came, 18 and 19 of them merged, and 18 results; the last ones still wait
+    assert stored == 20 + 20 + 18 + 19 + 18

@@ -30,7 +30,7 @@ from tidemark.sources.messages import check_messages
 from tidemark.sources.tables import read_table, stream_table
 from tidemark.streaming.batches import run_available
 from tidemark.streaming.keyed import (
-    BEFORE, ROWS_PER_BATCH, SAVED, HighestTwo, StreamedAggregates, StreamedProcess, each_once, exists, in_lists, in_order, merge_in_order, outstanding,
+    BEFORE, ROWS_PER_BATCH, SAVED, SO_FAR, HighestTwo, StreamedAggregates, StreamedProcess, each_once, exists, in_lists, in_order, merge_in_order, outstanding,
 )
 
 READING_ALERT_SCHEMA = "seq BIGINT, id STRING, previous DOUBLE, current DOUBLE"
@@ -226,24 +226,21 @@ def stream_connected_check(spark: SparkSession, folder: str, work: str | None =
     messages still to come could bear on are judged by those that are there.
     """
     work = _prepare(spark, "connected_stream", work)
-    columns = ["time", "second", "part", "position", "id", "temperature"]
-
-    def stamped(delivered: DataFrame) -> None:
-        rows = delivered.where("temperature IS NOT NULL").select(
-            F.greatest(BEFORE, "clock").alias("time"), F.lit(True).alias("second"), F.lit(0).alias("part"), F.col("seq").alias("position"),
-            "id", "temperature")
-        _append(rows, f"{work}/readings")
-
     rows = stream_table(spark, folder, "readings").select("seq", "id", "temperature", F.unix_micros("clock").alias("clock"))
-    reached = in_order(rows, f"{work}/readings", stamped, highest="clock", rows_per_batch=rows_per_batch)
+    # The readings stay where they are put in order; only the merged rows are followed.
+    reached = in_order(rows, f"{work}/clocked", lambda delivered: None, highest="clock", rows_per_batch=rows_per_batch, running=SO_FAR)
     checked = check_messages(stream_table(spark, folder, "sensor_messages", max_files_per_trigger))
     messages = _append(checked.where("_reason IS NULL").select(
         F.unix_micros("ts").alias("time"), F.lit(False).alias("second"), F.col("partition").alias("part"), F.col("offset").alias("position"),
         F.col("_id").alias("id"), F.col("_temperature").alias("temperature")), f"{work}/messages")
     schema = "seq BIGINT, id STRING, temperature DOUBLE, known BOOLEAN, expected DOUBLE, far BOOLEAN"
-    readings = spark.createDataFrame([], messages.schema) if reached.last is None else spark.read.schema(messages.schema).parquet(f"{work}/readings/out")
+    readings = spark.createDataFrame([], messages.schema)
+    if reached.last is not None:
+        clocked = spark.read.schema(f"seq BIGINT, id STRING, temperature DOUBLE, {SO_FAR} BIGINT").parquet(f"{work}/clocked/_sorted/*")
+        readings = clocked.where("temperature IS NOT NULL").select(
+            F.col(SO_FAR).alias("time"), F.lit(True).alias("second"), F.lit(0).alias("part"), F.col("seq").alias("position"), "id", "temperature")
 
-    process, order = udf.FarFromExpected(threshold), columns[:4]
+    process, order = udf.FarFromExpected(threshold), ["time", "second", "part", "position"]
     logic = StreamedProcess(process, order, [f.split()[0] for f in schema.split(", ")])
     rest = merge_in_order(messages, readings, work, lambda delivered: _append(
         logic.run_on(delivered, "id", schema), work), "time", rows_per_batch)

@@ -7,7 +7,7 @@ import pickle
 import uuid
 from collections import namedtuple
 from collections.abc import Callable, Iterator
-from functools import reduce
+from functools import partial, reduce
 from itertools import repeat
 
 import numpy as np
@@ -27,6 +27,7 @@ from tidemark.streaming.batches import run_available
 
 SAVED = "saved"
 BEFORE = "before"
+SO_FAR = "so_far"
 ROWS_PER_BATCH = 30_000_000  # delivered at a time
 ROWS_PER_LIST = 1_000_000  # of all keys, put into lists at a time
 ROWS_IN_PYTHON = 100_000  # of a key, held as Python objects at a time
@@ -72,17 +73,19 @@ def deliver_slices(
     ``ready`` should be stored in ranges of ``order``, so that a slice reads few files.
     The following stream runs in the session ``spark``: that of a batch holds the settings of its own stream.
     """
-    number = 0
+    number, ends = 0, False
     while left > 0:
         path = f"{work}/_sorted/{name}-{number}"
         if not exists(spark, path):
-            rest = ready if low is None else ready.where(F.col(order) > low)
-            if left > rows_per_batch:
+            rest, ends = ready if low is None else ready.where(F.col(order) > low), left <= rows_per_batch
+            if not ends:
                 high = int(rest.approxQuantile(order, [rows_per_batch / left], 0.01)[0])
                 rest = rest.where(F.col(order) <= high)
             _publish(rest, path)
         with state_by_cores(spark):
             follow(spark.readStream.schema(ready.schema).parquet(f"{work}/_sorted/*"))
+        if ends:
+            return
         done, low = spark.read.schema(ready.schema).parquet(path).agg(F.count("*"), F.max(order)).first()
         left, number = left - done, number + 1
 
@@ -106,11 +109,11 @@ def _in_ranges(rows: DataFrame, order: str, cuts: list[float], name: str) -> Dat
 
 
 def _in_slices(
-    rows: DataFrame, order: str, highest: str | None, prior: int | None, rows_per_batch: int,
+    rows: DataFrame, order: str, highest: str | None, prior: int | None, rows_per_batch: int, running: str = BEFORE,
 ) -> tuple[list[str], int | None, int | None]:
     """Store ``rows``, each once, in slices of ascending ``order`` with about ``rows_per_batch`` rows, copies included.
 
-    With ``highest``, rows also get its largest value ``before`` them, ``prior`` included.
+    With ``highest``, rows also get its largest value ``before`` them, ``prior`` included, or with ``running=SO_FAR`` the largest ``so_far``.
     Every task sorts one range of ``order``; it starts from the largest value of the ranges before its own.
     Returns the folders of the slices, and the largest values of ``order`` and ``highest``.
     """
@@ -140,12 +143,13 @@ def _in_slices(
             if highest is not None:
                 values = pc.cast(batch.column(highest), pa.int64()).fill_null(lowest).to_numpy(zero_copy_only=False)
                 reached = np.maximum.accumulate(np.concatenate([[tops[part] if most is None else most], values]))
-                most, columns[BEFORE] = reached[-1], pa.array(reached[:-1], mask=reached[:-1] == lowest)
+                most, values = reached[-1], reached[:-1] if running == BEFORE else reached[1:]
+                columns[running] = pa.array(values, mask=values == lowest)
             columns["_slice"] = pa.array(np.full(batch.num_rows, part // per_slice, dtype=np.int32))
             yield pa.RecordBatch.from_pydict(columns).filter(new)
 
     rows_schema = rows.schema
-    schema = StructType(rows_schema.fields + ([StructField(BEFORE, LongType())] if highest else []) + [StructField("_slice", IntegerType())])
+    schema = StructType(rows_schema.fields + ([StructField(running, LongType())] if highest else []) + [StructField("_slice", IntegerType())])
     path = work_dir(spark, "ordered")
     with one_pass_writes(spark):
         placed.repartitionById(ranges, F.col("_part")).sortWithinPartitions(order).mapInArrow(run, schema).write.partitionBy("_slice").parquet(path)
@@ -171,7 +175,7 @@ def _in_coarse_slices(
 
 def in_order(
     rows: DataFrame, work: str, follow: Callable[[DataFrame], None], order: str = "seq", highest: str | None = None,
-    rows_per_batch: int = ROWS_PER_BATCH, sort: bool = True,
+    rows_per_batch: int = ROWS_PER_BATCH, sort: bool = True, running: str = BEFORE,
 ) -> Row:
     """Deliver the stream ``rows``, each once and in ``order``, to the query that ``follow`` runs on a stream of them.
 
@@ -182,7 +186,8 @@ def in_order(
     before those of an earlier run stops the job.
 
     With ``highest``, a column of whole numbers, every row also gets its
-    largest value among all rows ``before`` it, over all keys and batches.
+    largest value among all rows ``before`` it, over all keys and batches; with
+    ``running=SO_FAR``, its own value counts too, and the column is ``so_far``.
     Returns the ``last`` position and the ``highest`` value reached so far.
 
     Without ``sort``, only the slices are in order: within one, rows come as
@@ -190,9 +195,9 @@ def in_order(
     less work, and enough for a query that puts each key's rows in order itself.
     """
     spark = rows.sparkSession
-    cut = _in_slices if sort else _in_coarse_slices
+    cut = partial(_in_slices, running=running) if sort else _in_coarse_slices
     reached = f"last {dict(rows.dtypes)[order]}, highest long"
-    schema = StructType(rows.schema.fields + ([StructField(BEFORE, LongType())] if highest and sort else []))
+    schema = StructType(rows.schema.fields + ([StructField(running, LongType())] if highest and sort else []))
 
     def follow_sorted() -> None:
         with state_by_cores(spark):
@@ -241,17 +246,19 @@ def merge_in_order(
     if exists(spark, f"{work}/_reached"):
         marks = spark.read.schema("last long, rows long").parquet(f"{work}/_reached/*")
         runs, last, rows = marks.agg(F.count("*"), F.max("last"), F.sum("rows")).first()
-    tops = [part.agg(F.max(time)).first()[0] for part in (first, second)]
+    figures = F.max(time), F.count(time), F.count_if(F.col(time) < F.lit(last))
+    tops, counts, early = zip(*[part.agg(*figures).first() for part in (first, second)])
     if None in tops:
         return both
     if last is not None:
-        refuse_late(both.where(F.col(time) < last).count() - rows, last, time)
+        refuse_late(sum(early) - rows, last, time)
     ready = both.where((F.col(time) < min(tops)) & (F.lit(last is None) | (F.col(time) >= (last or 0))))
-    left = ready.count()
+    rest = both.where(F.col(time) >= min(tops))
+    left = sum(counts) - rows - rest.count()  # mostly few rows wait, and files without any are not read
     ranges = stored(ready.repartitionByRange(time), "ordered") if left > rows_per_batch else ready
     deliver_slices(spark, ranges, left, None if last is None else last - 1, work, str(runs), follow, time, rows_per_batch)
     _publish(spark.createDataFrame([(min(tops), left)], "last long, rows long"), f"{work}/_reached/{runs}")
-    return both.where(F.col(time) >= min(tops))
+    return rest
 
 
 def refuse_late(late: int, last: int, order: str) -> None:
