@@ -28,6 +28,16 @@ def test_scaled_hash_user_function_matches_builtin():
     assert list(out) == [h for _, h in HASHES]
 
 
+def test_user_hash_of_long_mixed_and_missing_texts_matches_builtin(spark):
+    import pandas as pd
+
+    texts = [None, "", "x" * 5000, "\x00\x7f", "\x80ÿ", "sensor_1🌡" * 700, "\uffff", None, " Sensor_1 "]
+    df = spark.createDataFrame(list(enumerate(texts)), "n int, s string")
+    expected = [h for _, h in sorted(map(tuple, df.select("n", scaled_hash("s")).collect()))]
+    got = ScaledHash(23)(pd.Series(texts, dtype=object))
+    assert [None if pd.isna(h) else h for h in got] == expected
+
+
 SPLITS = [
     ("a__b__", ["a", "", "b"]),
     ("_a", ["", "a"]),

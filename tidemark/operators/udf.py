scalar_function_hash: hash short texts in a plain loop

Symptom: the registered hash function took most of the query's CPU time, far more than reading and removing copies.
Evidence: 2006 of 2381 CPU seconds a GB were spent in Python (0.06 GB, 5 million readings). For every id the function built arrays of the powers of 31, one element at a time.
Fix: one pass over the text's UTF-16 units, as the hash is defined; ASCII texts need no conversion first. A new test compares long, mixed and missing texts with the built-in version; it also holds for the code before, as results are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2723 -> 541 s, shuffle 0.78 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 214 -> 33 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 13584 -> 3112 s, shuffle 4.73 -> 4.73 GB, spill 0.00 -> 0.00 GB, read 1.90 -> 1.90 GB, longest task 169 -> 30 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 2082 -> 639 s, shuffle 0.82 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 159 -> 37 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -55,13 +55,11 @@ class ScaledHash:
     def _one(self, s: Any):
         if s is None or (isinstance(s, float) and np.isnan(s)):
             return None
-        units = np.frombuffer(s.encode("utf-16-be"), dtype=">u2").astype(np.uint64)
-        n = len(units)
-        # h = sum(u_i * 31^(n-1-i)) mod 2^32; uint64 wraps mod 2^64, a multiple of 2^32.
-        powers = np.ones(n, dtype=np.uint64)
-        for i in range(n - 2, -1, -1):
-            powers[i] = (powers[i + 1] * np.uint64(31)) & np.uint64(0xFFFFFFFF)
-        h = int(np.sum(units * powers, dtype=np.uint64)) & 0xFFFFFFFF
+        # ASCII bytes are the UTF-16 units; texts are mostly short, for which a plain loop takes less time than arrays.
+        units = s.encode() if s.isascii() else map(int, np.frombuffer(s.encode("utf-16-le"), dtype="<u2"))
+        h = 0
+        for unit in units:
+            h = (31 * h + unit) & 0xFFFFFFFF
         v = (h * self.factor + self.offset) & 0xFFFFFFFF
         return v - (1 << 32) if v >= (1 << 31) else v
 
