@@ -13,7 +13,9 @@ from helpers import collect
 from pyspark.sql import functions as F
 
 from tidemark.plans import changes, messages, readings, windows
+from tidemark.session import configure
 from tidemark.streaming import jobs
+from tidemark.streaming.keyed import each_once
 
 PARTS = 4
 
@@ -214,3 +216,13 @@ def test_orders_follow_their_user(spark, tmp_path):
         spark.createDataFrame(log, "seq long, topic string, key string, value string, ts timestamp").write.parquet(f"{tmp_path}/in/{name}")
         got = jobs.stream_cdc_orders_with_users(spark, f"{tmp_path}/in", work=f"{tmp_path}/work").collect()
         assert [(r.user_found, r.user_name) for r in got] == ([] if expected is None else [expected])
+
+
+def test_seen_positions_are_stored_without_counting_them(spark, tmp_path):
+    configure(spark)
+    spark.range(100).toDF("seq").write.parquet(f"{tmp_path}/in")
+    once = each_once(spark.readStream.schema("seq long").parquet(f"{tmp_path}/in"))
+    query = once.writeStream.format("noop").option("checkpointLocation", f"{tmp_path}/work").trigger(availableNow=True).start()
+    query.awaitTermination()
+    state = query.lastProgress["stateOperators"][0]
+    assert (state["numRowsUpdated"], state["numRowsTotal"]) == (100, 0)  # a total would take a lookup for every stored row
